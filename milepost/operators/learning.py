@@ -1,0 +1,244 @@
+"""Small models that fill gaps in the catalog and point at what deserves a look.
+
+They are all made of counts and sums. So training is an aggregation, and a prediction can leave
+out what it must not know by subtracting it, instead of training once per fold.
+"""
+
+import datetime
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from milepost.functions.json_text import recorded_label
+from milepost.functions.values import finite, words
+from milepost.model import CHANGE_LABELS, SNAPSHOT_KEY, STATE_YEAR, UNCHANGED
+from milepost.operators.execution import materialize, materialize_measured
+from milepost.operators.ordering import BLOCK, number_rows, running_sums
+from milepost.operators.row_changes import count_changes
+from milepost.operators.stack import SnapshotStack
+
+# Logarithms are added as integers in these units. Integer sums do not depend on the order of
+# the rows, and subtracting a term removes every trace of it.
+_LOG_UNITS = 10_000
+_WORD_SMOOTHING = 0.5
+_PRIOR_WEIGHTS = (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 32.0)
+# From broad to narrow; each level groups by one more of these.
+_VOLUME_LEVELS = ["f_system", "lanes", "state", "road"]
+_VOLUME_PRIOR_WEIGHT = 2
+# No change smaller than this is treated as unusual, however quiet the other downloads are.
+_SMALLEST_USUAL_CHANGE = 0.01
+
+
+def suggest_topics(sources: DataFrame) -> DataFrame:
+    """Predict each source's topic from its description, by leave-one-out naive Bayes.
+
+    A source's own words and topic are taken out of the counts before it is scored, so a
+    suggestion that disagrees with the stored topic is real evidence against it.
+    """
+    documents = materialize(
+        sources.select(
+            F.col("id").alias("source_id"),
+            F.get("category", 0).alias("topic"),
+            F.array_distinct(words("description")).alias("words"),
+        ).withColumn("length", F.size("words"))
+    )
+    document = ["source_id", "topic", "length"]
+    tokens = documents.select(*document, F.explode("words").alias("word"))
+    by_word = tokens.groupBy("word", F.col("topic").alias("candidate")).count()
+    by_topic = (
+        documents.filter("topic IS NOT NULL")
+        .groupBy(F.col("topic").alias("candidate"))
+        .agg(F.count("*").alias("n_sources"), F.sum("length").alias("n_words"))
+    )
+    vocabulary = tokens.select("word").distinct().count()
+    commonest = by_topic.orderBy(F.desc("n_sources"), "candidate").take(2)
+
+    # Only topics that share a word with a source are scored, and the commonest as a fallback.
+    own = "int(topic <=> candidate)"
+    weight = f"bigint({_LOG_UNITS} * ln(1 + (count - {own}) / {_WORD_SMOOTHING}D))"
+    evidence = (
+        tokens.join(by_word.filter("candidate IS NOT NULL"), "word")
+        .filter(f"count > {own}")
+        .selectExpr(*document, "candidate", f"{weight} AS weight")
+        .union(documents.select(*document, _commonest_other_topic(commonest), F.lit(0)))
+        .groupBy(*document, "candidate")
+        .agg((F.sum("weight") / _LOG_UNITS).alias("evidence"))
+    )
+    score = f"""ln(n_sources - {own}) + evidence
+        - length * ln(n_words - {own} * length + {_WORD_SMOOTHING * (vocabulary + 1)}D)"""
+    ranked = (
+        evidence.join(by_topic, "candidate", "left")
+        .groupBy("source_id", "topic")
+        .agg(F.expr(f"sort_array(collect_list(struct(-({score}) AS cost, candidate))) AS options"))
+    )
+    odds = "reduce(options, 0D, (sum, option) -> sum + exp(options[0].cost - option.cost))"
+    return ranked.selectExpr(
+        "source_id", "topic", "options[0].candidate AS suggested", f"1 / {odds} AS confidence"
+    )
+
+
+def _commonest_other_topic(commonest: list[Row]) -> Column:
+    """The commonest topic among all other sources, given the two commonest among all."""
+    if not commonest:
+        return F.lit(None).cast("string")
+    first, *others = commonest
+    counts = {first.candidate: first.n_sources - 1, **{r.candidate: r.n_sources for r in others}}
+    left = [topic for topic in sorted(counts) if counts[topic] > 0]
+    without_own = max(left, key=counts.get, default=None)
+    return F.when(F.col("topic") == first.candidate, without_own).otherwise(first.candidate)
+
+
+def forecast_changes(views: DataFrame, cutoff: datetime.date) -> DataFrame:
+    """For each labelled view from ``cutoff`` on, the chance of a change as known just before it.
+
+    The forecast is the source's own rate of change so far, drawn towards the overall rate (a
+    beta-binomial model). The views before the cutoff decide the overall rate and its weight.
+    """
+    labelled = views.select("id", "source_id", "last_updated", _known_change().alias("is_changed"))
+    examples = materialize(labelled.dropna())
+    moments = examples.groupBy("source_id", "last_updated").agg(
+        F.count("*").alias("n"), F.count_if("is_changed").alias("k")
+    )
+    history = running_sums(
+        moments.withColumn(BLOCK, F.to_date("last_updated")),
+        ["source_id"],
+        ["last_updated"],
+        {"n_so_far": "n", "k_so_far": "k"},
+    )
+    is_training = F.col("last_updated") < F.lit(cutoff).cast("timestamp_ntz")
+    history, seen = materialize_measured(
+        history, n=F.sum(F.when(is_training, F.col("n"))), k=F.sum(F.when(is_training, F.col("k")))
+    )
+    overall = ((seen["k"] or 0) + 1) / ((seen["n"] or 0) + 2)
+
+    def forecast(weight: float) -> str:
+        return f"((k_so_far - k + {weight * overall}D) / (n_so_far - n + {weight}D))"
+
+    squared_errors = (
+        f"coalesce(sum(k * pow(1 - {forecast(w)}, 2) + (n - k) * pow({forecast(w)}, 2)), 0)"
+        for w in _PRIOR_WEIGHTS
+    )
+    errors = history.filter(is_training).selectExpr(*squared_errors).first()
+    _, best_weight = min(zip(errors, _PRIOR_WEIGHTS))
+    return examples.join(history.filter(~is_training), ["source_id", "last_updated"]).selectExpr(
+        "id AS view_id", "source_id", "is_changed", f"{forecast(best_weight)} AS probability"
+    )
+
+
+def _known_change() -> Column:
+    """Whether a view's recorded label is a change; null for a first version or no label."""
+    outcomes = {**dict.fromkeys(CHANGE_LABELS, True), UNCHANGED: False}
+    by_label = F.map_from_arrays(F.lit(list(outcomes)), F.lit(list(outcomes.values())))
+    return F.try_element_at(by_label, recorded_label(F.col("statistics")))
+
+
+def impute_volumes(stack: SnapshotStack) -> DataFrame:
+    """Estimate each latest segment's traffic volume from segments like it.
+
+    The estimate is a mean of logarithms over ever narrower groups, each drawn towards the broader
+    one. A code's own volumes, from any state or year, are left out of its estimate.
+    """
+    segments, overall = materialize_measured(
+        stack.latest_segments(["road", "f_system", "lanes", "aadt"])
+        .withColumn("aadt", F.expr("IF(aadt > 0, aadt, NULL)"))
+        .withColumn("log_volume", F.expr(f"bigint({_LOG_UNITS} * ln(aadt))")),
+        total=F.sum("log_volume"),
+        n=F.count("log_volume"),
+    )
+    levels = [_VOLUME_LEVELS[:depth] for depth in range(len(_VOLUME_LEVELS) + 1)]
+
+    # The broader sums are attached to the narrowest groups, so the segments are joined only once.
+    cells = segments.groupBy(*_VOLUME_LEVELS).agg(
+        F.expr("coalesce(sum(log_volume), 0) AS total"), F.count("log_volume").alias("n")
+    )
+    model = cells.selectExpr("*", f"{overall['total'] or 0}L AS total_0", f"{overall['n']}L AS n_0")
+    for depth, level in enumerate(levels[1:-1], start=1):
+        sums = cells.groupBy(F.struct(*level).alias("group")).agg(
+            F.sum("total").alias(f"total_{depth}"), F.sum("n").alias(f"n_{depth}")
+        )
+        model = model.withColumn("group", F.struct(*level)).join(sums, "group")
+    model = (
+        model.withColumn("group", F.struct(*_VOLUME_LEVELS))
+        .withColumnsRenamed({name: f"{name}_{len(_VOLUME_LEVELS)}" for name in ("total", "n")})
+        .drop(*_VOLUME_LEVELS)
+    )
+
+    mean, weight = "0D", 0
+    for depth, level in enumerate(levels):
+        own = f"OVER (PARTITION BY {', '.join(['tmc', *level])})"
+        others_total = f"total_{depth} - coalesce(sum(log_volume) {own}, 0)"
+        others_n = f"n_{depth} - count(log_volume) {own}"
+        mean = f"try_divide({weight} * {mean} + ({others_total}), {others_n} + {weight})"
+        weight = _VOLUME_PRIOR_WEIGHT
+    return (
+        segments.withColumn("group", F.struct(*_VOLUME_LEVELS))
+        .join(model, "group")
+        .repartition("tmc")  # one row per state and year, and one shuffle for all five windows
+        .withColumn("predicted", F.expr(f"exp({mean} / {_LOG_UNITS})"))
+        .selectExpr(
+            *STATE_YEAR,
+            "tmc",
+            "aadt",
+            "aadt IS NULL AS is_imputed",
+            "predicted",
+            "coalesce(aadt, predicted) AS filled",
+        )
+    )
+
+
+def score_anomalies(stack: SnapshotStack) -> DataFrame:
+    """Rank downloads by how unusual their change against the predecessor is.
+
+    For each measure of change, its median and its usual deviation are learned from all pairs. The
+    score adds up, on a log scale, how many usual deviations each measure is away from its median,
+    and ``main_cause`` names the measure that is furthest away.
+    """
+    changes = materialize(_measure_changes(stack))
+    measures = changes.drop(*SNAPSHOT_KEY, "prev_table_name").columns
+    deciles = changes.select(*(F.percentile_approx(m, [0.1, 0.5, 0.9]) for m in measures)).first()
+
+    surprises = []
+    for name, quantiles in zip(measures, deciles):
+        low, median, high = quantiles or (0.0, 0.0, 0.0)
+        usual = max(high - median, median - low, _SMALLEST_USUAL_CHANGE)
+        surprises.append(F.log1p(F.abs(F.col(name) - median) / usual))
+    causes = (F.struct(s.alias("size"), F.lit(m).alias("name")) for m, s in zip(measures, surprises))
+    scored = changes.withColumn("score", reduce(add, surprises)).withColumn(
+        "main_cause", F.when(F.col("score") > 0, F.greatest(*causes)["name"])
+    )
+    return number_rows(scored, [F.desc("score"), *SNAPSHOT_KEY], "suspicion_rank")
+
+
+def _measure_changes(stack: SnapshotStack) -> DataFrame:
+    """Per pair, unit-free measures of change that are all 0 if nothing changed."""
+    n_nulls = " + ".join(f"int({name} IS NULL)" for name in stack.content)
+    profile = F.struct(
+        F.count("*").alias("n_rows"),
+        F.expr(f"avg({n_nulls}) / {len(stack.content)} AS null_share"),
+        F.avg(F.log(finite("miles"))).alias("log_miles"),
+        F.avg(F.log("aadt")).alias("log_aadt"),
+    )
+    new = stack.rows_of(stack.snapshots).groupBy("snapshot_id").agg(profile.alias("new"))
+    new = materialize(new)
+    old = new.selectExpr("snapshot_id + 1 AS snapshot_id", "new AS old")
+    n_old, n_new = "coalesce(old.n_rows, 0)", "coalesce(new.n_rows, 0)"
+    shared_names = """try_divide(
+        size(array_intersect(columns, prev_columns)), size(array_union(columns, prev_columns)))"""
+    return (
+        count_changes(stack, stack.pairs)
+        .join(stack.lookup(new), "snapshot_id", "left")
+        .join(stack.lookup(old), "snapshot_id", "left")
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "prev_table_name",
+            f"ln(({n_new} + 1) / ({n_old} + 1)) AS size_shift",
+            f"n_removed / greatest({n_old}, 1) AS removed_share",
+            f"n_added / greatest({n_new}, 1) AS added_share",
+            "coalesce(new.null_share - old.null_share, 0) AS null_shift",
+            "coalesce(new.log_miles - old.log_miles, 0) AS miles_shift",
+            "coalesce(new.log_aadt - old.log_aadt, 0) AS volume_shift",
+            f"coalesce(1 - {shared_names}, 0) AS column_turnover",
+        )
+    )

@@ -1,0 +1,187 @@
+"""A lake of folders ``<state>/<table_name>``, in which every snapshot has its own schema."""
+
+import uuid
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+from itertools import chain, groupby
+from urllib.parse import quote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from milepost.functions.values import identifier
+from milepost.model import SNAPSHOT_KEY, TABLE_KEY, Family
+from milepost.operators.batches import runs_of
+from milepost.operators.chains import discover_snapshots, link_versions, named_like
+from milepost.operators.execution import materialize
+from milepost.operators.stack import SnapshotStack, stack_snapshots
+from milepost.sources import files
+from milepost.sources.footers import file_columns, open_location
+
+# Types that the Parquet reader can read as any later type of the same list, without loss.
+_WIDENINGS = [
+    ["smallint", "integer", "bigint"],
+    ["smallint", "integer", "double precision"],
+    ["real", "double precision"],
+]
+# What Spark reads the plain SQL spellings as.
+_SPARK_TYPES = {
+    "boolean": T.BooleanType(),
+    "smallint": T.ShortType(),
+    "integer": T.IntegerType(),
+    "bigint": T.LongType(),
+    "real": T.FloatType(),
+    "double precision": T.DoubleType(),
+    "text": T.StringType(),
+    "date": T.DateType(),
+    "timestamp without time zone": T.TimestampNTZType(),
+}
+
+
+def write_snapshot_folders(stack: SnapshotStack, columns: DataFrame, root: str) -> None:
+    """Write each snapshot into its own folder below a new ``root``, with just its live columns.
+
+    Integer columns get 64 bits where they are declared ``bigint``. An empty snapshot still gets a
+    file, which keeps its columns. Spark's writer takes one schema per job, so the tasks write the
+    files with Arrow and a single pass serves any number of schemas.
+    """
+    spark = stack.rows.sparkSession
+    if files.exists(spark, root):
+        raise FileExistsError(f"{root} exists; snapshot folders are only written to a new place")
+    stored = stack.rows.drop(*SNAPSHOT_KEY).columns
+    declared = F.struct(
+        "column_number",
+        F.array_position(F.lit(stored), F.col("column_name")).alias("field"),
+        (F.col("column_type") == "bigint").alias("is_bigint"),
+    )
+    layouts = materialize(
+        columns.withColumnRenamed("table_schema", "state")
+        .filter(named_like([stack.family]) & F.col("column_name").isin(stored))
+        .join(stack.lookup(stack.snapshots), SNAPSHOT_KEY)
+        .groupBy(*SNAPSHOT_KEY, "snapshot_id")
+        .agg(F.sort_array(F.collect_list(declared)).alias("layout"))
+        # Every row carries its layout, so it is kept short: field numbers, negative for 64 bits.
+        .withColumn("layout", F.expr("transform(layout, c -> smallint(IF(c.is_bigint, -1, 1) * c.field))"))
+    )
+    rows = stack.rows_of(layouts, ["snapshot_id", "layout"]).withColumn("is_row", F.lit(True))
+    (
+        rows.unionByName(layouts.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
+        .hint("rebalance", "snapshot_id")
+        .sortWithinPartitions("snapshot_id")
+        .mapInArrow(partial(_write_files, root=files.qualified(spark, root), stored=stored), "n bigint")
+        .count()
+    )
+    files.create_text(spark, f"{root}/_SUCCESS", "")
+
+
+def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> SnapshotStack:
+    """Discover a family's snapshots from the folders alone, and stack their rows by column name.
+
+    Names and columns come from paths and footers, so a snapshot without rows counts too.
+    """
+    footers = materialize(
+        file_columns(spark, [root]).withColumns(_table_of(F.col("path")))
+    )
+    own = footers.filter(named_like([family]))
+    snapshots = link_versions(discover_snapshots(own.select(*TABLE_KEY).distinct(), [family]))
+    columns = own.select(*TABLE_KEY, "column_name").distinct()
+    rows = _stack_files(spark, f"{root}/*/{family.name}_*", own)
+    return stack_snapshots(snapshots, {family: rows}, columns)[0]
+
+
+def _stack_files(spark: SparkSession, pattern: str, footers: DataFrame) -> DataFrame:
+    """Read files of differing schemas as one table; a column that a file lacks is null.
+
+    One scan reads all files as long as each column's types only differ in width. A column with
+    unrelated types is compared as text, and needs one scan per combination of such types.
+    """
+    # One row per distinct column definition, however many files there are.
+    examples: dict[str, dict[str, str]] = defaultdict(dict)
+    for name, spelling, path in footers.groupBy("column_name", "column_type").agg(F.min("path")).collect():
+        examples[name][spelling] = path
+    if not examples:
+        return footers.select(*TABLE_KEY)
+    common = {name: _widest(set(examples[name])) for name in sorted(examples)}
+    clashing = [name for name, spelling in common.items() if spelling is None]
+
+    def read(paths: list[str], spellings: dict[str, str | None]) -> DataFrame:
+        schema = T.StructType()
+        for name, spelling in spellings.items():
+            data_type = _SPARK_TYPES.get(spelling or "text")
+            schema.add(name, data_type or spark.read.parquet(examples[name][spelling]).schema[name].dataType)
+        rows = spark.read.schema(schema).parquet(*paths)
+        as_text = {name: _as_text(name, schema[name].dataType) for name in clashing}
+        return rows.withColumns({**_table_of(_unescape(F.col("_metadata.file_path"))), **as_text})
+
+    if not clashing:
+        return read([pattern], common)
+    definition = F.when(F.col("column_name").isin(clashing), F.struct("column_name", "column_type"))
+    groups = (
+        footers.groupBy("path")
+        .agg(F.sort_array(F.collect_list(definition)).alias("definitions"))
+        .groupBy("definitions")
+        .agg(F.collect_list("path").alias("paths"))
+    )
+    # Spark plans any scan from the list of its files, so this holds no more than a scan does.
+    scans = (read(paths, common | dict(definitions)) for definitions, paths in groups.collect())
+    return reduce(DataFrame.unionByName, scans)
+
+
+def _widest(spellings: set[str]) -> str | None:
+    if len(spellings) == 1:
+        return next(iter(spellings))
+    ladders = (ladder for ladder in _WIDENINGS if spellings <= set(ladder))
+    return next((max(spellings, key=ladder.index) for ladder in ladders), None)
+
+
+def _as_text(name: str, data_type: T.DataType) -> Column:
+    """A value as text, with whole numbers written alike whatever their type."""
+    value = F.col(identifier(name))
+    if not isinstance(data_type, T.FractionalType):
+        return value.cast("string")
+    whole = value.try_cast("bigint")
+    trimmed = F.regexp_replace(value.cast("string"), r"(\.\d*[1-9])0+\z", "$1")
+    return F.when(whole == value, whole.cast("string")).otherwise(trimmed)
+
+
+def _table_of(path: Column) -> dict[str, Column]:
+    folders = F.split(path, "/")
+    return {
+        "table_schema": _unescape(F.element_at(folders, -3)),
+        "table_name": _unescape(F.element_at(folders, -2)),
+    }
+
+
+def _unescape(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _write_files(
+    batches: Iterable[pa.RecordBatch], root: str, stored: list[str]
+) -> Iterator[pa.RecordBatch]:
+    """Write one file per snapshot of this partition. A retried task writes the same files again."""
+    file_system, base = open_location(root)
+    name = f"part-{TaskContext.get().partitionId():05d}.parquet"
+    runs = (run for batch in batches for run in runs_of(batch, "snapshot_id"))
+    for _, pieces in groupby(runs, key=lambda run: run["snapshot_id"][0].as_py()):
+        first = next(pieces)
+        snapshot = first.select([*SNAPSHOT_KEY, "layout"])[:1].to_pylist()[0]
+        schema = pa.schema(_field(first.schema, stored, number) for number in snapshot["layout"])
+        folder = f"{base}/{snapshot['state']}/{quote(snapshot['table_name'], safe='')}"
+        draft = f"{folder}/.{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        with pq.ParquetWriter(draft, schema, filesystem=file_system) as writer:
+            for piece in chain([first], pieces):
+                writer.write(piece.filter(piece["is_row"]).select(schema.names).cast(schema))
+        file_system.move(draft, f"{folder}/{name}")
+        yield pa.record_batch({"n": [1]})
+
+
+def _field(schema: pa.Schema, stored: list[str], number: int) -> pa.Field:
+    field = schema.field(stored[abs(number) - 1])
+    return field.with_type(pa.int64()) if number < 0 and pa.types.is_integer(field.type) else field
