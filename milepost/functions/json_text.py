@@ -1,8 +1,8 @@
 """Reading and writing JSON that is held as text.
 
 Spark's JSON readers stop at the end of the first value and so accept ``{"a": 1} junk``. The
-readers here wrap the text in a larger document that ends with the text's own hash. That seal is
-only found in its place if the text was exactly one JSON value.
+readers here put the text into a list, followed by its own hash as a seal. The seal only comes out
+as the second element if the text was exactly one JSON value.
 """
 
 from pyspark.sql import Column
@@ -17,8 +17,12 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def parse_strict(text: Column) -> Column:
     """The text as a variant; null if it is not strict JSON or repeats a member name."""
-    sealed = F.try_parse_json(_seal(text))
-    return _unseal(F.try_variant_get(sealed, "$", "struct<value: variant, seal: bigint>"), text)
+
+    def unseal(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, "$[1].seal", "bigint") == F.xxhash64(text)
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _once(F.try_parse_json(_seal(text)), unseal)
 
 
 def object_members(text: Column) -> Column:
@@ -32,7 +36,8 @@ def object_members(text: Column) -> Column:
 
 def recorded_label(statistics: Column) -> Column:
     """The change label in a view's statistics; null if they are malformed or have none."""
-    return as_string(_read_as(statistics, f"struct<{LABEL_MEMBER}: variant>")[LABEL_MEMBER])
+    members = _read_as(statistics, f"struct<{LABEL_MEMBER}: variant, seal: variant>")
+    return as_string(members[LABEL_MEMBER])
 
 
 def member(document: Column, path: str) -> Column:
@@ -42,7 +47,7 @@ def member(document: Column, path: str) -> Column:
 
 def as_string(value: Column) -> Column:
     """A variant's text if it is a JSON string. Other kinds give null instead of being cast."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return _once(value, lambda it: F.when(F.schema_of_variant(it) == "STRING", it.cast("string")))
 
 
 def as_number(value: Column) -> Column:
@@ -65,17 +70,19 @@ def object_text(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
-def _read_as(text: Column, value_type: str) -> Column:
-    return _unseal(F.from_json(_seal(text), f"value {value_type}, seal bigint", _STRICT), text)
+def _read_as(text: Column, object_type: str) -> Column:
+    """A strict JSON object as a map or a record with a ``seal`` field; null for other text."""
 
+    def unseal(pair: Column) -> Column:
+        is_intact = F.get(pair, 1)["seal"].try_cast("bigint") == F.xxhash64(text)
+        return F.when(is_intact, F.get(pair, 0))
 
-def _seal(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    return _once(F.from_json(_seal(text), f"array<{object_type}>", _STRICT), unseal)
 
 
-def _unseal(sealed: Column, text: Column) -> Column:
-    return _once(sealed, lambda it: F.when(it["seal"] == F.xxhash64(text), it["value"]))
+def _seal(text: Column) -> Column:
+    seal = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
 
 
 def _once(value: Column, use) -> Column:

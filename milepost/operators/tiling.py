@@ -24,6 +24,8 @@ def drawable_pieces(shapes: DataFrame) -> DataFrame:
     kind = """CASE WHEN part.type LIKE '%Point' THEN 'MultiPoint'
                    WHEN part.type LIKE '%LineString' THEN 'MultiLineString' ELSE 'Polygon' END"""
     flat = "transform(paths, path -> transform(path, point -> slice(point, 1, 2)))"
+    is_open = "kind = 'Polygon' AND path[0] != element_at(path, -1)"
+    closed = f"transform(paths, path -> IF({is_open}, array_append(path, path[0]), path))"
     return (
         valid_shapes(layered)
         .selectExpr(*kept, "inline(arrays_zip(features, geometries))")
@@ -32,6 +34,7 @@ def drawable_pieces(shapes: DataFrame) -> DataFrame:
         .filter("size(flatten(paths)) > 0")
         .withColumn("is_on_globe", F.expr(f"NOT exists(flatten(paths), {OFF_GLOBE})"))
         .withColumn("paths", F.expr(flat))
+        .withColumn("paths", F.expr(closed))
     )
 
 

@@ -10,7 +10,8 @@ from milepost.model import IDENTIFICATION, METADATA, SNAPSHOT_KEY
 from milepost.operators import archive, row_changes
 from milepost.operators.stack import SnapshotStack
 from milepost.session import fresh_folder
-from milepost.sources.folders import read_snapshot_folders, write_snapshot_folders
+from milepost.sources.folder_reader import read_snapshot_folders
+from milepost.sources.folder_writer import write_snapshot_folders
 from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
 

@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.sources import files
+
 # Files with line breaks inside values cannot be split between tasks, so they are kept moderate.
 MAX_ROWS_PER_FILE = 2_000_000
 
@@ -14,6 +16,7 @@ _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -30,7 +33,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     # Spark reads any field that equals the null marker as null, even a quoted one. With a marker
     # that no value can equal, only fields that are really empty become null.
     strict = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(**_CSV_DIALECT, **strict, multiLine=True).csv(folder)
+    return spark.read.schema(schema).options(**_CSV_DIALECT, **strict, multiLine=True).csv(files.literal(folder))
 
 
 def write_lines(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
@@ -40,7 +43,9 @@ def write_lines(rows: DataFrame, folder: str, by: Sequence[str]) -> None:
 
 def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what ``write_lines`` wrote."""
-    return spark.read.schema(schema).text(folder)
+    if not any("=" in name for name in files.list_names(spark, folder)):
+        return spark.createDataFrame([], schema)  # Without folders, Spark cannot see the keys.
+    return spark.read.schema(schema).text(files.literal(folder))
 
 
 def folder_of(by: Sequence[str]) -> Column:

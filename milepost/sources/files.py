@@ -1,10 +1,16 @@
 """Small file operations through Hadoop, so that they work wherever Spark can read and write."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which would take brackets and stars as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -36,7 +36,7 @@ class Lake:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema, so that no job is spent on inferring one."""
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(files.literal(self.path(table)))
 
     def live_columns(self) -> DataFrame:
         """The column inventory without dropped and system columns."""

@@ -95,7 +95,7 @@ class TableStore:
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
 
     def _latest_version(self) -> int:
         names = files.list_names(self.spark, f"{self.location}/_commits")
@@ -141,7 +141,7 @@ class Change:
         if n_rows == 0 and len(folders) > 1:
             folders.pop()
         self.n_written[table] += n_rows
-        return self._store.spark.read.schema(schema).parquet(folder)
+        return self._store.spark.read.schema(schema).parquet(files.literal(folder))
 
     def replace_folder(self, name: str) -> str:
         """Name a new folder for an export in any format; it takes the place of the last one."""

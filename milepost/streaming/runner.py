@@ -34,7 +34,7 @@ def read_stream(lake: Lake, table: str, store: TableStore, n_batches: int) -> Da
         (folder,) = store.folders(landing)
     per_batch = min(max(math.ceil(n_files / n_batches), 1), MAX_FILES_PER_BATCH)
     reader = lake.spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", per_batch).parquet(folder)
+    return reader.option("maxFilesPerTrigger", per_batch).parquet(files.literal(folder))
 
 
 def run_to_end(

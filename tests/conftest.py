@@ -5,12 +5,14 @@ import pytest
 
 from milepost.session import build_session
 from tests.lakes import SmallLake
+from tests.odd_lake import build_odd_lake
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -26,6 +28,27 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_lake(spark, tmp_path_factory) -> str:
+    """A lake full of nulls, repeats, NaNs and broken text."""
+    return build_odd_lake(tmp_path_factory.mktemp("odd"), seed=1)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def any_lake(request, samples, odd_lake) -> str:
+    """Runs a test on a sample lake and on the odd one."""
+    return odd_lake if request.param == "odd" else str(samples / "sf0.001")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging the partitions of tiny test data, as large data would."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> SmallLake:
     """An empty lake for the test to fill."""
