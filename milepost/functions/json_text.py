@@ -5,6 +5,8 @@ readers here put the text into a list, followed by its own hash as a seal. The s
 as the second element if the text was exactly one JSON value.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,13 +27,22 @@ def parse_strict(text: Column) -> Column:
     return _once(F.try_parse_json(_seal(text)), unseal)
 
 
-def object_members(text: Column) -> Column:
-    """The top-level ``(key, value)`` entries of a JSON object; empty for anything else.
+def other_members(text: Column, names: Iterable[str]) -> Column:
+    """The ``(key, value)`` entries of a JSON object, except the named ones; values are variants.
 
-    Of a repeated name only the last entry is kept. Values are variants.
+    Of a repeated name only the last entry is kept. Text that is no JSON object has no entries.
     """
-    entries = F.map_entries(_read_as(text, "map<string, variant>"))
-    return F.coalesce(_once(entries, _last_of_each_key), F.array())
+    entries = _once(F.map_entries(_read_as(text, "map<string, variant>")), _last_of_each_key)
+    return F.coalesce(F.filter(entries, lambda entry: ~entry["key"].isin(*names)), F.array())
+
+
+def with_members(text: Column, values: Mapping[str, Column]) -> Column:
+    """A JSON object with the given plain values and all ``other_members`` of the text."""
+    given = (member_text(F.lit(name), json_value(value)) for name, value in values.items())
+    kept = F.transform(
+        other_members(text, values), lambda old: member_text(old["key"], F.to_json(old["value"]))
+    )
+    return object_text(F.concat(F.array(*given), kept))
 
 
 def recorded_label(statistics: Column) -> Column:
@@ -55,14 +66,14 @@ def as_number(value: Column) -> Column:
     return F.when(F.schema_of_variant(value).rlike(f"^({NUMBER_TYPES})$"), value.try_cast("double"))
 
 
-def quoted(text: Column | str) -> Column:
-    """Text as a JSON string, quotes included. Non-ASCII characters stay unescaped."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def json_value(value: Column | str) -> Column:
+    """A text, number or time as JSON, which ``to_json`` only does for lists and records."""
+    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
 
 
-def member_text(name: Column | str, json_value: Column | str) -> Column:
+def member_text(name: Column | str, value: Column | str) -> Column:
     """One ``"name":value`` member, from a name and a value that is JSON already."""
-    return F.concat(quoted(name), F.lit(":"), json_value)
+    return F.concat(json_value(name), F.lit(":"), value)
 
 
 def object_text(members: Column) -> Column:

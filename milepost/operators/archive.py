@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from milepost.functions.values import fingerprint
 from milepost.model import SNAPSHOT_KEY
+from milepost.operators.joins import join_lookup
 from milepost.operators.row_changes import checksum, checksum_snapshots, row_diff
-from milepost.operators.stack import SnapshotStack, chain_of
+from milepost.operators.stack import SnapshotStack, chain_of, chain_start
 
 
 class ArchiveMismatchError(RuntimeError):
@@ -45,17 +46,19 @@ def restore_snapshots(index: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .filter("n_copies > 0")
     )
-    return periods.join(ends, "chain").selectExpr(
+    return join_lookup(periods, ends, ["chain"]).selectExpr(
         "explode(sequence(snapshot_id, coalesce(next_change - 1, last_id))) AS snapshot_id",
         *content,
         "n_copies",
     )
 
 
-def restore_snapshot(index: DataFrame, changes: DataFrame, state: str, table_name: str) -> DataFrame:
+def restore_snapshot(
+    index: DataFrame, changes: DataFrame, state: str, table_name: str
+) -> DataFrame:
     """The rows of one archived snapshot, repeats included. Only its chain's changes are read."""
     found = index.filter((F.col("state") == state) & (F.col("table_name") == table_name))
-    ids = found.select(F.shiftleft(chain_of(), 32), "snapshot_id").first()
+    ids = found.select(chain_start(), "snapshot_id").first()
     if ids is None:
         raise KeyError(f"{state}.{table_name} is not in the archive")
     content = _content(changes)

@@ -24,7 +24,9 @@ def attach_base_tables(cached: DataFrame, downloads: DataFrame) -> DataFrame:
     the newest download so far, so no snapshot is compared with all the others of its chain.
     """
     timeline = (
-        downloads.selectExpr(*STATE_YEAR, "stamp_time", "struct(stamp_time, stamp, table_name) AS download")
+        downloads.selectExpr(
+            *STATE_YEAR, "stamp_time", "struct(stamp_time, stamp, table_name) AS download"
+        )
         .unionByName(cached.select(*STATE_YEAR, "stamp_time", "snapshot_id"), True)
         .filter("stamp_time IS NOT NULL")
         .withColumn(BLOCK, F.to_date("stamp_time"))

@@ -16,6 +16,7 @@ from milepost.functions.values import total, words
 from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, TABLE_KEY, UNCHANGED
 from milepost.operators.catalog_upkeep import duplicate_key, representative_tables
 from milepost.operators.execution import materialize
+from milepost.operators.joins import join_lookup
 
 # The days that may pass between two versions, by a source's declared update interval.
 ALLOWED_DAYS = {"DAILY": 1, "WEEKLY": 7, "MONTHLY": 31, "QUARTERLY": 92, "YEARLY": 366}
@@ -75,7 +76,7 @@ def latest_views(views: DataFrame, sources: DataFrame) -> DataFrame:
 def with_source_name(rows: DataFrame, sources: DataFrame) -> DataFrame:
     """Add ``source_name``; null where ``source_id`` is unknown."""
     names = sources.selectExpr("id AS source_id", "name AS source_name")
-    return rows.join(names, "source_id", "left")
+    return join_lookup(rows, names, ["source_id"], "left")
 
 
 def allowed_days(update_interval: Column | str) -> Column:
@@ -121,7 +122,9 @@ def coverage_gaps(views: DataFrame) -> DataFrame:
         .groupBy(*area, "start_date")
         .agg(F.max("end_date").alias("end_date"))
     )
-    earlier = Window.partitionBy(*area).orderBy("start_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*area).orderBy("start_date").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     return (
         periods.withColumn("covered_until", F.max("end_date").over(earlier))
         .selectExpr(
@@ -216,4 +219,6 @@ def search_sources(
 def _rank_by_score(scored: DataFrame) -> DataFrame:
     """Rank through the histogram of scores, which has at most six rows per keyword."""
     rank = "sum(count) OVER (ORDER BY score DESC) - count + 1 AS score_rank"
-    return scored.join(F.broadcast(scored.groupBy("score").count().selectExpr("score", rank)), "score")
+    return scored.join(
+        F.broadcast(scored.groupBy("score").count().selectExpr("score", rank)), "score"
+    )

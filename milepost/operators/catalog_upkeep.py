@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.json_text import member_text, object_members, object_text
+from milepost.functions.json_text import other_members, recorded_label, with_members
 from milepost.functions.names import target_of
 from milepost.functions.values import finite, total
-from milepost.model import SNAPSHOT_KEY, TABLE_KEY
+from milepost.model import LABEL_MEMBER, SNAPSHOT_KEY, TABLE_KEY
 from milepost.operators.describe import simplified_schema_json, table_simplified_schemas
-from milepost.operators.stack import SnapshotStack
+from milepost.operators.joins import join_lookup
+from milepost.operators.row_changes import classify_versions
+from milepost.operators.stack import BY_ID, SnapshotStack
 
 MEASURES = ["n_rows", "n_segments", "total_miles"]
 
@@ -56,7 +58,7 @@ def delete_sources(
     deleted = sources.join(requested, "id", "left_semi").selectExpr("id AS source_id")
     return (
         sources.join(requested, "id", "left_anti"),
-        views.join(deleted, "source_id", "left_anti").select(*views.columns),
+        join_lookup(views, deleted, ["source_id"], "left_anti").select(*views.columns),
     )
 
 
@@ -86,9 +88,7 @@ def measure_views(views: DataFrame, stack: SnapshotStack) -> DataFrame:
     The ``MEASURES`` replace old members of the same name. All others are kept and named in
     ``kept_members``. Each snapshot is measured once, however many views it has.
     """
-    targets = views.select("id", "statistics", "data_table").withColumns(target_of("data_table"))
-    snapshots = stack.lookup(stack.snapshots.select(*SNAPSHOT_KEY, "snapshot_id"))
-    catalogued = targets.withColumnRenamed("table_schema", "state").join(snapshots, SNAPSHOT_KEY)
+    catalogued = _views_of_snapshots(views, stack)
     figures = (
         stack.rows_of(catalogued.select(*SNAPSHOT_KEY, "snapshot_id").distinct())
         .groupBy("tmc", "snapshot_id")
@@ -100,19 +100,57 @@ def measure_views(views: DataFrame, stack: SnapshotStack) -> DataFrame:
             total(F.when(F.isnotnull("tmc"), finite("least.miles"))).alias("total_miles"),
         )
     )
-    kept = F.filter(object_members(F.col("statistics")), lambda old: ~old["key"].isin(MEASURES))
-    members = F.concat(
-        F.array(*(member_text(F.lit(name), F.col(name).cast("string")) for name in MEASURES)),
-        F.transform("kept", lambda old: member_text(old["key"], F.to_json(old["value"]))),
-    )
+    old = F.col("statistics")
     return (
-        catalogued.join(stack.lookup(figures), "snapshot_id", "left")
+        stack.attach(catalogued, figures, BY_ID, "left")
         .fillna(0, MEASURES)
-        .withColumn("kept", kept)
         .select(
             "id",
             *MEASURES,
-            F.sort_array("kept.key").alias("kept_members"),
-            object_text(members).alias("statistics"),
+            F.sort_array(other_members(old, MEASURES)["key"]).alias("kept_members"),
+            with_members(old, {name: F.col(name) for name in MEASURES}).alias("statistics"),
         )
     )
+
+
+def check_labels(views: DataFrame, stack: SnapshotStack) -> DataFrame:
+    """Compare the label recorded in each view of the stack's snapshots with the true one.
+
+    ``statistics`` is the view's statistics with the true label put in.
+    """
+    catalogued = _views_of_snapshots(views, stack)
+    wanted = stack.attach(stack.snapshots, catalogued.select("snapshot_id").distinct(), BY_ID)
+    labels = classify_versions(stack, wanted).select("snapshot_id", "label")
+    old = F.col("statistics")
+    return stack.attach(catalogued, labels, BY_ID).select(
+        "id",
+        "data_table",
+        recorded_label(old).alias("recorded_label"),
+        "label",
+        with_members(old, {LABEL_MEMBER: F.col("label")}).alias("statistics"),
+    )
+
+
+def summarize_sources(sources: DataFrame, views: DataFrame) -> DataFrame:
+    """What each source's views amount to, also merged into the source's ``statistics``.
+
+    Views without a proper period count, but do not widen the source's period.
+    """
+    is_proper = "start_date <= end_date"
+    figures = views.groupBy(F.col("source_id").alias("id")).agg(
+        F.count("*").alias("n_views"),
+        F.count_distinct("geography_version").alias("n_areas"),
+        F.expr(f"min(IF({is_proper}, start_date, NULL)) AS start_date"),
+        F.expr(f"max(IF({is_proper}, end_date, NULL)) AS end_date"),
+        F.max("last_updated").alias("last_updated"),
+    )
+    names = figures.drop("id").columns
+    merged = with_members(F.col("statistics"), {name: F.col(name) for name in names})
+    summarized = sources.join(figures, "id", "left").fillna(0, ["n_views", "n_areas"])
+    return summarized.select("id", *names, merged.alias("statistics"))
+
+
+def _views_of_snapshots(views: DataFrame, stack: SnapshotStack) -> DataFrame:
+    targets = views.select("id", "statistics", "data_table").withColumns(target_of("data_table"))
+    snapshots = stack.snapshots.select(*SNAPSHOT_KEY, "snapshot_id")
+    return stack.attach(targets.withColumnRenamed("table_schema", "state"), snapshots, SNAPSHOT_KEY)

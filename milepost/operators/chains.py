@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import names
-from milepost.model import Family
+from milepost.model import TABLE_KEY, Family
+from milepost.operators.joins import join_lookup
 
 CHAIN = ["family", "state", "data_year"]
 _IN_CHAIN = "PARTITION BY family, state, data_year"
@@ -29,23 +30,54 @@ def discover_snapshots(listing: DataFrame, families: Sequence[Family] | None = N
     Tables that agree in family, state, year and stamp, such as an original and its ``_bak`` copy,
     are one snapshot. The least name holds it and ``n_copies`` counts the others.
     """
-    name, family = F.col("table_name"), F.col("family")
-    tables = listing.filter(names.is_state(F.col("table_schema")) & names.is_snapshot_name(name))
-    tables = tables.select(
-        names.family_of(name).alias("family"),
-        F.col("table_schema").alias("state"),
-        names.year_of(name).alias("data_year"),
-        "table_name",
-    )
+    tables, family = _versioned_tables(listing), F.col("family")
     if families is not None:
         tables = tables.filter(named_like(families) & family.isin([f.name for f in families]))
     return (
-        tables.groupBy(*CHAIN, names.stamp_of(name, family).alias("stamp"))
+        tables.groupBy(*CHAIN, "stamp")
         .agg(F.min("table_name").alias("table_name"), (F.count("*") - 1).alias("n_copies"))
         .withColumn("stamp_time", names.stamp_time(F.col("stamp"), family))
     )
 
 
+def explain_listing(listing: DataFrame) -> DataFrame:
+    """Give every listed table its ``role``: SNAPSHOT, COPY, NOT_A_STATE or UNVERSIONED.
+
+    For the first two, ``held_by`` names the table that holds the snapshot.
+    """
+    stamped = [*CHAIN, "stamp"]
+    holders = discover_snapshots(listing).selectExpr(*stamped, "table_name AS held_by")
+    versioned = join_lookup(_versioned_tables(listing), holders, stamped).selectExpr(
+        "state AS table_schema",
+        "table_name",
+        "IF(table_name = held_by, 'SNAPSHOT', 'COPY') AS role",
+        "family",
+        "data_year",
+        "stamp",
+        "held_by",
+    )
+    role = F.when(
+        names.is_snapshot_name(F.col("table_name")), "NOT_A_STATE"
+    ).otherwise("UNVERSIONED")
+    others = listing.filter(~_is_versioned()).select(*TABLE_KEY, role.alias("role"))
+    return versioned.unionByName(others, allowMissingColumns=True)
+
+
+def _is_versioned() -> Column:
+    return names.is_state(F.col("table_schema")) & names.is_snapshot_name(F.col("table_name"))
+
+
+def _versioned_tables(listing: DataFrame) -> DataFrame:
+    name = F.col("table_name")
+    tables = listing.filter(_is_versioned()).select(
+        names.family_of(name).alias("family"),
+        F.col("table_schema").alias("state"),
+        names.year_of(name).alias("data_year"),
+        "table_name",
+    )
+    return tables.withColumn("stamp", names.stamp_of(name, F.col("family")))
+
+
 def link_versions(snapshots: DataFrame, long_chains: bool = True) -> DataFrame:
     """Add each snapshot's place in its chain, and its ``year_version``.
 

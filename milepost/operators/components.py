@@ -4,7 +4,7 @@ In each pass, every task solves the bounded chunks of edges that it holds. Each
 the lowest-ranked root that any chunk gave it, and what is left to connect is a smaller graph over
 those roots. Ranks are hashed anew in every pass, which shrinks the graph by a constant factor in
 expectation, even for one very long path (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). A graph whose pieces each fit into a chunk takes a single pass.
+component analysis", 2020). Pieces that lie within one chunk are done after a single pass.
 """
 
 import itertools
@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.batches import dense_codes, in_chunks
-from milepost.operators.execution import materialize_measured
+from milepost.operators.execution import materialize, materialize_counted, materialize_measured
+from milepost.operators.joins import join_lookup
 
-CHUNK_EDGES = 1_000_000
+CHUNK_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
@@ -27,8 +28,8 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     Args:
         edges: ``scope``, ``a`` and ``b``, none of them null. Nodes are numbers or text, and are
-            only the same node within one scope. A scope's edges go to the same task unless they
-            are too many. A loop adds a node without connecting it.
+            only the same node within one scope. Edges go to tasks in ranges of scope and ``a``, so
+            most scopes stay together. A loop adds a node without connecting it.
         chunk_edges: The most edges that a task holds in memory.
 
     Returns:
@@ -45,18 +46,21 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     components = passes.pop()
     for earlier in reversed(passes):
         merged = components.toDF("scope", "component", "merged")
-        components = earlier.join(merged, ["scope", "component"], "left").selectExpr(
-            "scope", "node", "coalesce(merged, component) AS component"
+        traced = join_lookup(earlier, merged, ["scope", "component"], "left")
+        components = materialize(
+            traced.selectExpr("scope", "node", "coalesce(merged, component) AS component")
         )
     return components
 
 
 def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> tuple[DataFrame, int]:
     """Each node's roots and the one it joins, and how many nodes got more than one root."""
-    ranked = edges.hint("rebalance", "scope").selectExpr(
+    edges, n_edges = materialize_counted(edges)
+    n_tasks = 2 * n_edges // chunk_edges + 1  # half full, because ranges are only roughly even
+    ranked = edges.repartitionByRange(n_tasks, "scope", "a", "b").selectExpr(
         "scope", "a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank"
     )
-    local_roots = ranked.sortWithinPartitions("scope", "a").mapInArrow(
+    local_roots = ranked.mapInArrow(
         partial(_solve_chunks, chunk_edges=chunk_edges),
         edges.selectExpr("scope", "a AS node", "a AS root").schema,
     )
@@ -88,7 +92,9 @@ def _solve_chunks(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterat
         )
         scopes, _ = dense_codes(ends["scope"])
         names, n_names = dense_codes(ends["node"])
-        _, first, codes = np.unique(scopes * n_names + names, return_index=True, return_inverse=True)
+        _, first, codes = np.unique(
+            scopes * n_names + names, return_index=True, return_inverse=True
+        )
         by_rank = np.argsort(ends["rank"].to_numpy()[first], kind="stable")
         nodes = ends.take(first[by_rank])
         a, b = np.split(np.argsort(by_rank)[codes], 2)

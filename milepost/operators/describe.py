@@ -3,17 +3,31 @@
 Every function takes live columns. Nothing here looks at a table's rows.
 """
 
-from pyspark.sql import Column, DataFrame
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions import column_types
+from milepost.functions.geojson import FORMS, form_schema
 from milepost.functions.json_text import KEEP_NULLS, member_text, object_text
 from milepost.model import TABLE_KEY
 from milepost.operators.inventory import required_columns, sorted_list
+from milepost.operators.joins import join_lookup
 
 DRAFT_07 = "http://json-schema.org/draft-07/schema#"
 
 
+def standard_registry(spark: SparkSession) -> DataFrame:
+    """The JSON Schemas of the ten GeoJSON forms, as ``geojson_type`` and ``json_schema``."""
+    documents = [
+        json.dumps({"$schema": DRAFT_07, "title": f"GeoJSON {form}", **form_schema(form)})
+        for form in FORMS
+    ]
+    return spark.createDataFrame(pa.table({"geojson_type": FORMS, "json_schema": documents}))
+
+
 def match_geometry_schemas(columns: DataFrame, registry: DataFrame) -> DataFrame:
     """Add the ``geojson_type`` and ``json_schema`` that apply to each geometry column.
 
@@ -39,11 +53,15 @@ def spatial_columns(columns: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def map_json_types(columns: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``json_type``, the JSON Schema fragment of each column's declared type."""
+    """Add ``json_type``, the JSON Schema fragment of each column's declared type.
+
+    A lake has far fewer spellings than columns, so each spelling is mapped only once.
+    """
     compact = registry.withColumn("json_schema", F.to_json(F.parse_json("json_schema")))
+    spellings = match_geometry_schemas(columns.select("column_type").distinct(), compact)
     fragment = column_types.json_type(F.col("column_type"), F.col("json_schema"))
-    matched = match_geometry_schemas(columns, compact)
-    return matched.select(*columns.columns, fragment.alias("json_type"))
+    fragments = spellings.select("column_type", fragment.alias("json_type"))
+    return join_lookup(columns, fragments, ["column_type"]).select(*columns.columns, "json_type")
 
 
 def table_json_schemas(typed_columns: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Decisions about how a DataFrame is computed: checkpoints, broadcasts and parallelism."""
+"""Decisions about how a DataFrame is computed: checkpoints and parallelism."""
 
 from typing import Any
 
@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from milepost.session import shared_folder
 
-BROADCAST_LIMIT_SETTING = "spark.milepost.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
@@ -30,19 +27,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
-def materialize_lookup(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a lookup table and tell whether its measured size allows a broadcast."""
-    stored, measured = materialize_measured(
-        rows, n_bytes=F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
-    )
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return stored, (measured["n_bytes"] or 0) <= int(limit)
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly per row.
 
-    A scan that has enough partitions already, as any large table does, is not shuffled.
+    Spark cuts a small file into about one part per core, but a row group cannot be cut, so most
+    parts are empty. A scan with more parts than that, as any large table has, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan

@@ -8,8 +8,6 @@ surviving candidates are checked across tasks.
 A set of columns is a bit mask over the stack's content columns.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -19,11 +17,13 @@ from pyspark.sql import functions as F
 
 from milepost.functions.values import FINGERPRINT, fingerprint
 from milepost.model import SNAPSHOT_KEY
-from milepost.operators.batches import dense_codes, in_chunks, runs_of
-from milepost.operators.execution import materialize_measured
-from milepost.operators.stack import SnapshotStack
+from milepost.operators.batches import dense_codes
+from milepost.operators.execution import materialize, materialize_measured
+from milepost.operators.joins import join_lookup
+from milepost.operators.row_changes import count_rows
+from milepost.operators.stack import BY_ID, SnapshotStack
 
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 100_000
 _MAX_COLUMNS = 63
 
 
@@ -36,18 +36,20 @@ def candidate_keys(
     """
     if max_width < 1 or len(stack.content) > _MAX_COLUMNS:
         raise ValueError(f"Needs a positive max_width and at most {_MAX_COLUMNS} content columns")
-    rows = stack.rows_of(snapshots).select("snapshot_id", *stack.content).distinct()
+    rows = _distinct_rows_in_chunks(stack, snapshots, chunk_rows)
     minimal = _minimal_sets(len(stack.content), max_width)
 
-    found = _test_within_tasks(rows, max_width, chunk_rows)
-    while True:
-        found, measured = materialize_measured(
-            found.withColumn("unproven", F.expr(f"array_except({minimal}, proven)")),
-            n_open=F.count_if(F.size("unproven") > 0),
-        )
-        if not measured["n_open"]:
-            break
-        found = _test_across_tasks(stack, rows, found)
+    def take_stock(found: DataFrame) -> tuple[DataFrame, bool]:
+        found = found.withColumn("unproven", F.expr(f"array_except({minimal}, proven)"))
+        found, measured = materialize_measured(found, n_open=F.count_if(F.size("unproven") > 0))
+        return found, measured["n_open"] > 0
+
+    found, is_open = take_stock(_test_within_chunks(rows, max_width))
+    if is_open:
+        split = found.filter("size(unproven) > 0").select("snapshot_id")
+        rows = materialize(stack.attach(rows, split, BY_ID))
+    while is_open:  # Each pass leaves only wider candidates, so there are at most max_width.
+        found, is_open = take_stock(_test_across_chunks(stack, rows, found, max_width))
 
     names = F.filter(F.lit(stack.content), lambda _, index: F.getbit("key", index) == 1)
     return (
@@ -72,15 +74,27 @@ def _minimal_sets(n_columns: int, max_width: int) -> str:
     return f"array_except(survivors, flatten({grown}))"
 
 
-def _test_within_tasks(rows: DataFrame, max_width: int, chunk_rows: int) -> DataFrame:
+def _distinct_rows_in_chunks(
+    stack: SnapshotStack, snapshots: DataFrame, chunk_rows: int
+) -> DataFrame:
+    """The distinct rows, hashed into as many chunks as their snapshot's size calls for."""
+    sized = count_rows(stack, snapshots)
+    chunk = F.pmod(F.xxhash64(*stack.content), F.expr(f"n_rows DIV {chunk_rows} + 1"))
+    rows = stack.rows_of(sized, ["snapshot_id", "n_rows"])
+    return rows.select("snapshot_id", chunk.alias("chunk"), *stack.content).distinct()
+
+
+def _test_within_chunks(rows: DataFrame, max_width: int) -> DataFrame:
     """Per snapshot, the ``survivors`` of all its chunks; they are ``proven`` if it had only one."""
-    verdicts = (
-        rows.hint("rebalance", "snapshot_id")
-        .sortWithinPartitions("snapshot_id")
-        .mapInArrow(
-            partial(_test_chunks, max_width=max_width, chunk_rows=chunk_rows),
-            "snapshot_id bigint, mask bigint, n_rows bigint",
-        )
+
+    def test_chunk(chunk: pa.Table) -> pa.Table:
+        # Every chunk reports the empty set, which tallies the chunks and rows of its snapshot.
+        masks = [0, *_unique_sets(chunk.drop_columns(["snapshot_id", "chunk"]), max_width)]
+        ids = pa.repeat(chunk["snapshot_id"][0], len(masks))
+        return pa.table({"snapshot_id": ids, "mask": masks, "n_rows": [len(chunk)] * len(masks)})
+
+    verdicts = rows.groupBy("snapshot_id", "chunk").applyInArrow(
+        test_chunk, "snapshot_id bigint, mask bigint, n_rows bigint"
     )
     tallies = verdicts.groupBy("snapshot_id", "mask").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_chunks")
@@ -93,24 +107,31 @@ def _test_within_tasks(rows: DataFrame, max_width: int, chunk_rows: int) -> Data
             F.collect_list(F.struct("mask", "n_chunks")).alias("tallies"),  # one per candidate
         )
         .filter("n_rows > 1")
-        .selectExpr("*", "filter(tallies, t -> t.mask > 0 AND t.n_chunks = n_chunks).mask AS survivors")
+        .selectExpr(
+            "*", "filter(tallies, t -> t.mask > 0 AND t.n_chunks = n_chunks).mask AS survivors"
+        )
         .selectExpr(
             "snapshot_id", "n_rows", "survivors", "IF(n_chunks = 1, survivors, array()) AS proven"
         )
     )
 
 
-def _test_across_tasks(stack: SnapshotStack, rows: DataFrame, found: DataFrame) -> DataFrame:
-    """Settle the ``unproven`` sets by grouping all rows of their snapshot on them."""
+def _test_across_chunks(
+    stack: SnapshotStack, rows: DataFrame, found: DataFrame, max_width: int
+) -> DataFrame:
+    """Settle the ``unproven`` sets by grouping all rows of their snapshot on their fingerprints."""
     indexes = f"filter(sequence(0, {len(stack.content) - 1}), i -> getbit(mask, i) = 1) AS indexes"
     tests = found.selectExpr("snapshot_id", "explode(unproven) AS mask").selectExpr("*", indexes)
     lanes = zip(*(fingerprint([field]) for field in stack.content_fields))
     hashed = rows.select(
         "snapshot_id", *(F.array(*lane).alias(name) for name, lane in zip(FINGERPRINT, lanes))
     )
-    values = (F.expr(f"xxhash64(transform(indexes, i -> {name}[i]))") for name in FINGERPRINT)
+    values = (
+        F.xxhash64(*(F.expr(f"get({lane}, get(indexes, {i}))") for i in range(max_width)))
+        for lane in FINGERPRINT
+    )
     refuted = (
-        hashed.join(tests, "snapshot_id")
+        join_lookup(hashed.hint("rebalance"), tests, BY_ID)
         .groupBy("snapshot_id", "mask", *values)
         .count()
         .filter("count > 1")
@@ -125,22 +146,6 @@ def _test_across_tasks(stack: SnapshotStack, rows: DataFrame, found: DataFrame)
     )
 
 
-def _test_chunks(
-    batches: Iterable[pa.RecordBatch], max_width: int, chunk_rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Report each chunk's unique sets, and the empty set as a tally of the chunk itself."""
-    for chunk in in_chunks(batches, chunk_rows):
-        for rows in runs_of(chunk, "snapshot_id"):
-            masks = [0, *_unique_sets(rows.drop_columns("snapshot_id"), max_width)]
-            yield pa.record_batch(
-                {
-                    "snapshot_id": pa.repeat(rows["snapshot_id"][0], len(masks)),
-                    "mask": masks,
-                    "n_rows": [rows.num_rows] * len(masks),
-                }
-            )
-
-
 def _unique_sets(rows: pa.Table, max_width: int) -> set[int]:
     columns = [dense_codes(column) for column in rows.columns]
     unique: set[int] = set()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from milepost.functions.json_text import recorded_label
 from milepost.functions.values import finite, words
 from milepost.model import CHANGE_LABELS, SNAPSHOT_KEY, STATE_YEAR, UNCHANGED
-from milepost.operators.execution import materialize, materialize_measured
+from milepost.operators.execution import materialize, materialize_measured, spread
+from milepost.operators.joins import join_lookup
 from milepost.operators.ordering import BLOCK, number_rows, running_sums
 from milepost.operators.row_changes import count_changes
 from milepost.operators.stack import SnapshotStack
@@ -38,7 +39,7 @@ def suggest_topics(sources: DataFrame) -> DataFrame:
     suggestion that disagrees with the stored topic is real evidence against it.
     """
     documents = materialize(
-        sources.select(
+        spread(sources).select(
             F.col("id").alias("source_id"),
             F.get("category", 0).alias("topic"),
             F.array_distinct(words("description")).alias("words"),
@@ -59,7 +60,7 @@ def suggest_topics(sources: DataFrame) -> DataFrame:
     own = "int(topic <=> candidate)"
     weight = f"bigint({_LOG_UNITS} * ln(1 + (count - {own}) / {_WORD_SMOOTHING}D))"
     evidence = (
-        tokens.join(by_word.filter("candidate IS NOT NULL"), "word")
+        join_lookup(tokens, by_word.filter("candidate IS NOT NULL"), ["word"])
         .filter(f"count > {own}")
         .selectExpr(*document, "candidate", f"{weight} AS weight")
         .union(documents.select(*document, _commonest_other_topic(commonest), F.lit(0)))
@@ -69,7 +70,7 @@ def suggest_topics(sources: DataFrame) -> DataFrame:
     score = f"""ln(n_sources - {own}) + evidence
         - length * ln(n_words - {own} * length + {_WORD_SMOOTHING * (vocabulary + 1)}D)"""
     ranked = (
-        evidence.join(by_topic, "candidate", "left")
+        join_lookup(evidence, by_topic, ["candidate"], "left")
         .groupBy("source_id", "topic")
         .agg(F.expr(f"sort_array(collect_list(struct(-({score}) AS cost, candidate))) AS options"))
     )
@@ -98,7 +99,8 @@ def forecast_changes(views: DataFrame, cutoff: datetime.date) -> DataFrame:
     """
     labelled = views.select("id", "source_id", "last_updated", _known_change().alias("is_changed"))
     examples = materialize(labelled.dropna())
-    moments = examples.groupBy("source_id", "last_updated").agg(
+    moment = ["source_id", "last_updated"]
+    moments = examples.groupBy(*moment).agg(
         F.count("*").alias("n"), F.count_if("is_changed").alias("k")
     )
     history = running_sums(
@@ -122,8 +124,9 @@ def forecast_changes(views: DataFrame, cutoff: datetime.date) -> DataFrame:
     )
     errors = history.filter(is_training).selectExpr(*squared_errors).first()
     _, best_weight = min(zip(errors, _PRIOR_WEIGHTS))
-    return examples.join(history.filter(~is_training), ["source_id", "last_updated"]).selectExpr(
-        "id AS view_id", "source_id", "is_changed", f"{forecast(best_weight)} AS probability"
+    chances = history.filter(~is_training).selectExpr(*moment, f"{forecast(best_weight)} AS chance")
+    return join_lookup(examples, chances, moment).selectExpr(
+        "id AS view_id", "source_id", "is_changed", "chance AS probability"
     )
 
 
@@ -158,7 +161,7 @@ def impute_volumes(stack: SnapshotStack) -> DataFrame:
         sums = cells.groupBy(F.struct(*level).alias("group")).agg(
             F.sum("total").alias(f"total_{depth}"), F.sum("n").alias(f"n_{depth}")
         )
-        model = model.withColumn("group", F.struct(*level)).join(sums, "group")
+        model = join_lookup(model.withColumn("group", F.struct(*level)), sums, ["group"])
     model = (
         model.withColumn("group", F.struct(*_VOLUME_LEVELS))
         .withColumnsRenamed({name: f"{name}_{len(_VOLUME_LEVELS)}" for name in ("total", "n")})
@@ -173,8 +176,7 @@ def impute_volumes(stack: SnapshotStack) -> DataFrame:
         mean = f"try_divide({weight} * {mean} + ({others_total}), {others_n} + {weight})"
         weight = _VOLUME_PRIOR_WEIGHT
     return (
-        segments.withColumn("group", F.struct(*_VOLUME_LEVELS))
-        .join(model, "group")
+        join_lookup(segments.withColumn("group", F.struct(*_VOLUME_LEVELS)), model, ["group"])
         .repartition("tmc")  # one row per state and year, and one shuffle for all five windows
         .withColumn("predicted", F.expr(f"exp({mean} / {_LOG_UNITS})"))
         .selectExpr(
@@ -204,7 +206,9 @@ def score_anomalies(stack: SnapshotStack) -> DataFrame:
         low, median, high = quantiles or (0.0, 0.0, 0.0)
         usual = max(high - median, median - low, _SMALLEST_USUAL_CHANGE)
         surprises.append(F.log1p(F.abs(F.col(name) - median) / usual))
-    causes = (F.struct(s.alias("size"), F.lit(m).alias("name")) for m, s in zip(measures, surprises))
+    causes = (
+        F.struct(s.alias("size"), F.lit(m).alias("name")) for m, s in zip(measures, surprises)
+    )
     scored = changes.withColumn("score", reduce(add, surprises)).withColumn(
         "main_cause", F.when(F.col("score") > 0, F.greatest(*causes)["name"])
     )
@@ -228,8 +232,8 @@ def _measure_changes(stack: SnapshotStack) -> DataFrame:
         size(array_intersect(columns, prev_columns)), size(array_union(columns, prev_columns)))"""
     return (
         count_changes(stack, stack.pairs)
-        .join(stack.lookup(new), "snapshot_id", "left")
-        .join(stack.lookup(old), "snapshot_id", "left")
+        .join(new, "snapshot_id", "left")
+        .join(old, "snapshot_id", "left")
         .selectExpr(
             *SNAPSHOT_KEY,
             "prev_table_name",

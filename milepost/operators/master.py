@@ -39,14 +39,13 @@ def merge_into(
 
 def _sightings(stack: SnapshotStack, snapshots: DataFrame) -> DataFrame:
     """A master row for each segment of each snapshot, as if that were its only one."""
-    attributes = [name for name in stack.content if name != "tmc"]
-    return stack.with_snapshot(stack.segments_of(snapshots, attributes), _LEDGER).select(
+    return stack.with_snapshot(stack.segments_of(snapshots, stack.attributes), _LEDGER).select(
         "state",
         "tmc",
         _place().alias("first_seen"),
         _place().alias("last_seen"),
         F.expr("1L AS n_snapshots"),
-        *attributes,
+        *stack.attributes,
     )
 
 

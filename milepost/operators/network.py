@@ -11,9 +11,11 @@ from milepost.functions.values import finite
 from milepost.model import STATE_YEAR
 from milepost.operators.components import connected_components
 from milepost.operators.execution import materialize
+from milepost.operators.joins import join_lookup
 from milepost.operators.stack import SnapshotStack
 
 _START, _END = ["start_lat", "start_lon"], ["end_lat", "end_lon"]
+_COMPONENT = ["scope", "component"]
 # Places are written as lists of numbers, so no place starts like a code.
 _CODE_PREFIX = "#"
 
@@ -29,10 +31,8 @@ def network_components(stack: SnapshotStack) -> DataFrame:
     largest = groups.groupBy("scope").agg(
         F.expr("min(struct(-n_codes, least_code)).least_code AS main_code")
     )
-    labelled = (
-        members.join(groups.join(stack.lookup(largest), "scope"), ["scope", "component"])
-        .withColumnRenamed("scope", "snapshot_id")
-    )
+    groups = stack.attach(groups, largest, ["scope"])
+    labelled = join_lookup(members, groups, _COMPONENT).withColumnRenamed("scope", "snapshot_id")
     return stack.with_snapshot(labelled, STATE_YEAR).selectExpr(
         *STATE_YEAR,
         "tmc",
@@ -56,7 +56,7 @@ def segment_lineage(stack: SnapshotStack) -> DataFrame:
         F.col("state").alias("scope"), _code().alias("a"), _place_or_code(_START + _END).alias("b")
     )
     members, groups = _group_codes(edges)
-    lineages = members.join(groups, ["scope", "component"]).selectExpr(
+    lineages = join_lookup(members, groups, _COMPONENT).selectExpr(
         "scope AS state", "tmc", "least_code AS lineage_id", "n_codes"
     )
     return lineages.join(stretches.groupBy("state", "tmc").agg(*years), ["state", "tmc"])
@@ -69,7 +69,7 @@ def _group_codes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
         .filter(F.col("node").startswith(_CODE_PREFIX))
         .selectExpr("scope", "component", f"substr(node, {len(_CODE_PREFIX) + 1}) AS tmc")
     )
-    groups = members.groupBy("scope", "component").agg(
+    groups = members.groupBy(*_COMPONENT).agg(
         F.min("tmc").alias("least_code"), F.count("*").alias("n_codes")
     )
     return members, groups

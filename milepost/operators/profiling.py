@@ -9,10 +9,11 @@ from pyspark.sql import types as T
 from milepost.functions.column_types import fixed_length, max_length
 from milepost.functions.values import finite, total
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR
-from milepost.operators.execution import materialize, materialize_lookup
+from milepost.operators.execution import materialize
+from milepost.operators.joins import join_lookup
 from milepost.operators.ordering import cut_into_blocks, running_sums
 from milepost.operators.row_changes import count_rows
-from milepost.operators.stack import SnapshotStack
+from milepost.operators.stack import BY_ID, SnapshotStack
 
 # A snapshot is suspicious below or above these multiples of its chain's median size.
 SHRUNK_BELOW, SWOLLEN_ABOVE = 0.5, 1.5
@@ -46,7 +47,9 @@ def column_profiles(stack: SnapshotStack) -> DataFrame:
         )
     )
     declared = (
-        stack.snapshots.select("*", F.posexplode(F.lit(stack.content)).alias("position", "column_name"))
+        stack.snapshots.select(
+            "*", F.posexplode(F.lit(stack.content)).alias("position", "column_name")
+        )
         .filter("array_contains(columns, column_name)")
         .select("snapshot_id", "position", *SNAPSHOT_KEY, "column_name")
     )
@@ -62,19 +65,16 @@ def volume_anomalies(stack: SnapshotStack) -> DataFrame:
     sizes = materialize(count_rows(stack, stack.snapshots))
     medians = sizes.groupBy(*STATE_YEAR).agg(F.median("n_rows").alias("chain_median"))
     previous = sizes.selectExpr("snapshot_id + 1 AS snapshot_id", "n_rows AS n_previous")
-    return (
-        sizes.join(stack.lookup(previous), "snapshot_id", "left")
-        .join(stack.lookup(medians), STATE_YEAR)
-        .selectExpr(
-            *SNAPSHOT_KEY,
-            "n_rows",
-            "n_previous",
-            "chain_median",
-            f"""CASE WHEN n_rows = 0 THEN 'EMPTY'
-                     WHEN n_rows < {SHRUNK_BELOW} * chain_median THEN 'SHRUNK'
-                     WHEN n_rows > {SWOLLEN_ABOVE} * chain_median THEN 'SWOLLEN'
-                     ELSE 'NORMAL' END AS status""",
-        )
+    compared = stack.attach(stack.attach(sizes, previous, BY_ID, "left"), medians, STATE_YEAR)
+    return compared.selectExpr(
+        *SNAPSHOT_KEY,
+        "n_rows",
+        "n_previous",
+        "chain_median",
+        f"""CASE WHEN n_rows = 0 THEN 'EMPTY'
+                 WHEN n_rows < {SHRUNK_BELOW} * chain_median THEN 'SHRUNK'
+                 WHEN n_rows > {SWOLLEN_ABOVE} * chain_median THEN 'SWOLLEN'
+                 ELSE 'NORMAL' END AS status""",
     )
 
 
@@ -98,9 +98,9 @@ def distribution_drift(stack: SnapshotStack, columns: Sequence[str]) -> DataFram
         F.sum("old").alias("n_previous"), F.sum("new").alias("n_current")
     )
     gap = "abs(try_divide(old_so_far, n_previous) - try_divide(new_so_far, n_current))"
+    cumulative = running_sums(blocks, key, ["value"], {"old_so_far": "old", "new_so_far": "new"})
     distances = (
-        running_sums(blocks, key, ["value"], {"old_so_far": "old", "new_so_far": "new"})
-        .join(sizes, key)
+        join_lookup(cumulative, sizes, key)
         .groupBy(*key, "n_previous", "n_current")
         .agg(F.expr(f"max({gap}) AS distance"))
     )
@@ -119,7 +119,6 @@ def offending_rows(stack: SnapshotStack, columns: DataFrame) -> DataFrame:
     Consumers build on the first published schema, so a later snapshot is held to it even if it
     loosens its own declarations. Columns that the later snapshot no longer has are not checked.
     """
-    limits, is_small = materialize_lookup(_first_declarations(stack, columns))
     checks = []
     for index, field in enumerate(stack.content_fields):
         limit, value = f"limits[{index}]", field.name
@@ -134,7 +133,7 @@ def offending_rows(stack: SnapshotStack, columns: DataFrame) -> DataFrame:
         for name, rule, test in checks
     )
     return (
-        stack.rows.join(F.broadcast(limits) if is_small else limits, SNAPSHOT_KEY)
+        join_lookup(stack.rows, _first_declarations(stack, columns), SNAPSHOT_KEY)
         .filter(" OR ".join(f"({test})" for _, _, test in checks))
         .withColumn("violations", F.expr(f"array_compact(array({violations}))"))
         .drop("limits")
@@ -152,9 +151,8 @@ def _first_declarations(stack: SnapshotStack, columns: DataFrame) -> DataFrame:
     )
     first = stack.snapshots.filter("chain_position = 0").select(*SNAPSHOT_KEY, "data_year")
     declared = (
-        columns.withColumnRenamed("table_schema", "state")
+        stack.attach(columns.withColumnRenamed("table_schema", "state"), first, SNAPSHOT_KEY)
         .filter(F.col("column_name").isin(stack.content))
-        .join(stack.lookup(first), SNAPSHOT_KEY)
         .groupBy(*STATE_YEAR)
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", limit))).alias("declared"))
     )

@@ -6,13 +6,16 @@ snapshots there are. The shuffle key includes the content, so a very large snaps
 all tasks, and repeated rows are added up before they are shuffled.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.values import FINGERPRINT, fingerprint, identifier
 from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, SNAPSHOT_KEY, UNCHANGED
 from milepost.operators.execution import materialize
-from milepost.operators.stack import SnapshotStack
+from milepost.operators.joins import measure_lookup
+from milepost.operators.stack import BY_ID, SnapshotStack
 
 
 def row_diff(stack: SnapshotStack, pairs: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def row_diff(stack: SnapshotStack, pairs: DataFrame) -> DataFrame:
 
 def count_changes(stack: SnapshotStack, pairs: DataFrame) -> DataFrame:
     """Add ``n_removed`` and ``n_added`` to the pairs. An updated row counts once in each."""
-    return _add_surpluses(stack, pairs, stack.rows_of_pairs(pairs))
+    return _add_surpluses(stack, pairs, _hashed(stack).rows_of_pairs(pairs))
 
 
 def count_shared_column_changes(stack: SnapshotStack, pairs: DataFrame) -> DataFrame:
@@ -36,7 +39,8 @@ def count_shared_column_changes(stack: SnapshotStack, pairs: DataFrame) -> DataF
         for index, name in enumerate(stack.content)
     }
     rows = stack.rows_of_pairs(pairs, ["is_shared"]).withColumns(masked)
-    return _add_surpluses(stack, pairs.drop("is_shared"), rows)
+    hashed = rows.select("snapshot_id", "is_previous", *fingerprint(stack.content_fields))
+    return _add_surpluses(stack, pairs.drop("is_shared"), hashed)
 
 
 def classify_versions(
@@ -57,7 +61,8 @@ def classify_versions(
     snapshots = stack.snapshots if snapshots is None else snapshots
     is_first = F.col("prev_table_name").isNull()
     is_compared = ~is_first & ~F.col("schema_changed")
-    counted = _add_surpluses(stack, snapshots, stack.rows_of_pairs(snapshots.filter(is_compared)))
+    hashed = _hashed(stack).rows_of_pairs(snapshots.filter(is_compared))
+    counted = _add_surpluses(stack, snapshots, hashed)
     label = (
         F.when(is_first, INITIAL_VERSION)
         .when(F.col("schema_changed"), SCHEMA_CHANGED)
@@ -80,12 +85,7 @@ def checksum_snapshots(stack: SnapshotStack) -> DataFrame:
     The checksum is a sum of row fingerprints, so order does not matter, repeats do, and no row is
     shuffled. It is null for an empty snapshot.
     """
-    sums = (
-        stack.rows.select(*SNAPSHOT_KEY, *fingerprint(stack.content_fields))
-        .groupBy(*SNAPSHOT_KEY)
-        .agg(F.count("*").alias("n_rows"), checksum().alias("checksum"))
-    )
-    return stack.snapshots.join(sums, SNAPSHOT_KEY, "left").fillna(0, ["n_rows"])
+    return stack.snapshots.join(_table_checksums(stack), SNAPSHOT_KEY, "left").fillna(0, ["n_rows"])
 
 
 def checksum(n_copies: str = "1") -> Column:
@@ -93,7 +93,9 @@ def checksum(n_copies: str = "1") -> Column:
 
     They are added in 16-bit slices, which keeps the sums exact in plain 64-bit integers.
     """
-    slices = [f"shiftright({name}, {bit}) & 65535" for name in FINGERPRINT for bit in (0, 16, 32, 48)]
+    slices = [
+        f"shiftright({name}, {bit}) & 65535" for name in FINGERPRINT for bit in (0, 16, 32, 48)
+    ]
     return F.array(*(F.expr(f"sum(({bits}) * {n_copies})") for bits in slices))
 
 
@@ -109,7 +111,7 @@ def find_duplicates(stack: SnapshotStack) -> DataFrame:
     groups = snapshots.groupBy("identity").agg(
         F.min_by("table_name", "snapshot_id").alias("same_as"), F.count("*").alias("n_identical")
     )
-    return snapshots.join(groups, "identity").selectExpr(
+    return stack.attach(snapshots, groups, ["identity"]).selectExpr(
         *SNAPSHOT_KEY,
         "n_rows",
         "same_as",
@@ -118,6 +120,25 @@ def find_duplicates(stack: SnapshotStack) -> DataFrame:
     )
 
 
+def compare_copies(stack: SnapshotStack, copies: DataFrame) -> DataFrame:
+    """Count the rows that each copy lacks and adds against the table that it is ``held_by``."""
+    holders = stack.snapshots.selectExpr("state", "table_name AS held_by")
+    # Each copy is compared like a snapshot that follows its holder, under a number of its own.
+    pairs, is_small = measure_lookup(
+        stack.attach(copies, holders, holders.columns).withColumns(
+            {"prev_table_name": F.col("held_by"), "snapshot_id": F.monotonically_increasing_id()}
+        )
+    )
+    return count_changes(replace(stack, snapshots=pairs, is_small=is_small), pairs).selectExpr(
+        *SNAPSHOT_KEY, "held_by", "n_removed AS n_missing", "n_added AS n_extra"
+    )
+
+
+def _table_checksums(stack: SnapshotStack) -> DataFrame:
+    tables = _hashed(stack).rows.groupBy(*SNAPSHOT_KEY)
+    return tables.agg(F.count("*").alias("n_rows"), checksum().alias("checksum"))
+
+
 def _differing_counts(pair_rows: DataFrame, content: list[str]) -> DataFrame:
     is_previous = F.col("is_previous")
     return (
@@ -130,8 +151,12 @@ def _differing_counts(pair_rows: DataFrame, content: list[str]) -> DataFrame:
     )
 
 
-def _add_surpluses(stack: SnapshotStack, snapshots: DataFrame, pair_rows: DataFrame) -> DataFrame:
-    hashed = pair_rows.select("snapshot_id", "is_previous", *fingerprint(stack.content_fields))
+def _hashed(stack: SnapshotStack) -> SnapshotStack:
+    """The stack with each row's content replaced by its fingerprint."""
+    return stack.with_rows(stack.rows.select(*SNAPSHOT_KEY, *fingerprint(stack.content_fields)))
+
+
+def _add_surpluses(stack: SnapshotStack, snapshots: DataFrame, hashed: DataFrame) -> DataFrame:
     surpluses = (
         _differing_counts(hashed, FINGERPRINT)
         .groupBy("snapshot_id")
@@ -140,5 +165,5 @@ def _add_surpluses(stack: SnapshotStack, snapshots: DataFrame, pair_rows: DataFr
             F.expr("sum(greatest(n_current - n_previous, 0)) AS n_added"),
         )
     )
-    counted = snapshots.join(stack.lookup(surpluses), "snapshot_id", "left")
+    counted = stack.attach(snapshots, surpluses, BY_ID, "left")
     return counted.fillna(0, ["n_removed", "n_added"])

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.column_types import fits_into
 from milepost.model import SNAPSHOT_KEY
 from milepost.operators.inventory import attach_columns, column_definitions, column_names
+from milepost.operators.joins import join_lookup
 
 
 def schema_diff(pairs: DataFrame, columns: DataFrame) -> DataFrame:
@@ -24,18 +26,8 @@ def definition_drift(pairs: DataFrame, columns: DataFrame) -> DataFrame:
     Ranks count only the columns that both sides have, so adding or dropping a neighbour does not
     move a column. Most pairs are declared identically and drop out before anything is ranked.
     """
-    changed = attach_columns(pairs, column_definitions(columns)).filter("columns != prev_columns")
-    sides = changed.selectExpr(
-        *SNAPSHOT_KEY, "stack(2, true, prev_columns, false, columns) AS (is_old, definitions)"
-    ).selectExpr(*SNAPSHOT_KEY, "is_old", "explode(definitions) AS definition")
-    shared = (
-        sides.groupBy(*SNAPSHOT_KEY, "definition.column_name")
-        .agg(
-            F.expr("min(definition) FILTER (WHERE is_old) AS old"),
-            F.expr("min(definition) FILTER (WHERE NOT is_old) AS new"),
-        )
-        .filter("old IS NOT NULL AND new IS NOT NULL")
-    )
+    declared = attach_columns(pairs, column_definitions(columns))
+    shared = _match_columns(declared).filter("old IS NOT NULL AND new IS NOT NULL")
     in_pair = "PARTITION BY state, table_name"
     return shared.selectExpr(
         *SNAPSHOT_KEY,
@@ -49,6 +41,47 @@ def definition_drift(pairs: DataFrame, columns: DataFrame) -> DataFrame:
     ).filter("old_type != new_type OR old_not_null != new_not_null OR old_rank != new_rank")
 
 
+def breaking_changes(pairs: DataFrame, columns: DataFrame) -> DataFrame:
+    """The columns that break a consumer built on the predecessor's schema, with the ``reason``.
+
+    Such a consumer relies on each column being there, on its type and on it not being null.
+    Columns that are added, reordered or made stricter do no harm.
+    """
+    old_type, new_type = F.col("old.column_type"), F.col("new.column_type")
+    reason = (
+        F.when(F.isnull("new"), "DROPPED")
+        .when(~fits_into(new_type, old_type), "TYPE_CHANGED")
+        .when(F.expr("old.column_not_null AND NOT new.column_not_null"), "NOW_NULLABLE")
+    )
+    return (
+        _match_columns(attach_columns(pairs, column_definitions(columns)))
+        .filter("old IS NOT NULL")
+        .select(
+            *SNAPSHOT_KEY,
+            "column_name",
+            old_type.alias("old_type"),
+            new_type.alias("new_type"),
+            reason.alias("reason"),
+        )
+        .filter("reason IS NOT NULL")
+    )
+
+
+def _match_columns(declared_pairs: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` definition of each column of the pairs that differ at all."""
+    both = "stack(2, true, prev_columns, false, columns) AS (is_old, definitions)"
+    return (
+        declared_pairs.filter("columns != prev_columns")
+        .selectExpr(*SNAPSHOT_KEY, both)
+        .selectExpr(*SNAPSHOT_KEY, "is_old", "explode(definitions) AS definition")
+        .groupBy(*SNAPSHOT_KEY, "definition.column_name")
+        .agg(
+            F.expr("min(definition) FILTER (WHERE is_old) AS old"),
+            F.expr("min(definition) FILTER (WHERE NOT is_old) AS new"),
+        )
+    )
+
+
 def union_schema(snapshots: DataFrame, columns: DataFrame) -> DataFrame:
     """Every column that any snapshot of a family has, with all the types it was declared as."""
     family_sizes = snapshots.groupBy("family").agg(F.count("*").alias("family_size"))
@@ -59,7 +92,7 @@ def union_schema(snapshots: DataFrame, columns: DataFrame) -> DataFrame:
         F.max_by("column_type", F.struct("data_year", "stamp", "state")).alias("newest_type"),
         F.bool_and("column_not_null").alias("always_not_null"),
     )
-    return usage.join(family_sizes, "family").selectExpr(
+    return join_lookup(usage, family_sizes, ["family"]).selectExpr(
         "family",
         "column_name",
         "n_snapshots",

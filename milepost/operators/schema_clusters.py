@@ -22,6 +22,7 @@ from milepost.model import TABLE_KEY
 from milepost.operators.components import connected_components
 from milepost.operators.execution import materialize, spread
 from milepost.operators.inventory import column_names
+from milepost.operators.joins import join_lookup
 
 MAX_SUBSETS = 1200
 _VARIANT_BITS = 56
@@ -59,8 +60,8 @@ def cluster_schemas(
         F.sum("n_tables").alias("n_tables"),
         F.count("*").alias("n_variants"),
     )
-    labels = members.select("columns", "component").join(clusters, "component")
-    return relations.join(labels, "columns").selectExpr(
+    labels = join_lookup(members.select("columns", "component"), clusters, ["component"])
+    return join_lookup(relations, labels, ["columns"]).selectExpr(
         *TABLE_KEY,
         "least.table_schema AS cluster_schema",
         "least.table_name AS cluster_table",
@@ -114,7 +115,7 @@ def _link_by_subsets(variants: DataFrame, similarity: Fraction, widest: int) ->
     )
     allowance = _share("width - n_left_out", 1 / similarity - 1)
     return (
-        subsets.join(hubs, FINGERPRINT)
+        join_lookup(subsets, hubs, FINGERPRINT)
         .filter(f"n_left_out + shiftright(hub, {_VARIANT_BITS}) <= {allowance}")
         .selectExpr(f"hub % {2**_VARIANT_BITS} AS a", "variant AS b")
         .distinct()
@@ -132,14 +133,13 @@ def _link_by_rare_names(variants: DataFrame, similarity: Fraction, narrow: int)
     names = variants.selectExpr("variant", "width", "explode(columns) AS name")
     rarest_first = "row_number() OVER (PARTITION BY variant ORDER BY count, name) - 1"
     postings = (
-        names.join(names.groupBy("name").count(), "name")
+        join_lookup(names, names.groupBy("name").count(), ["name"])
         .withColumn("place", F.expr(rarest_first))
         .filter(f"count > 1 AND place <= {_share('width', 1 - similarity)}")
     )
     anchors = postings.groupBy("name").agg(F.expr("min_by(variant, xxhash64(variant)) AS a"))
-    tested = materialize(
-        _compare(postings.withColumnRenamed("variant", "b").join(anchors, "name"), variants, similarity)
-    )
+    anchored = join_lookup(postings.withColumnRenamed("variant", "b"), anchors, ["name"])
+    tested = materialize(_compare(anchored, variants, similarity))
 
     strays = tested.filter("NOT is_similar").selectExpr(
         "name", "b AS a", "width AS a_width", "place AS a_place"
@@ -154,7 +154,9 @@ def _link_by_rare_names(variants: DataFrame, similarity: Fraction, narrow: int)
         .distinct()
     )
     compared = _compare(candidates, variants, similarity)
-    return compared.unionByName(tested.select(*compared.columns)).filter("is_similar").select("a", "b")
+    return compared.unionByName(
+        tested.select(*compared.columns)
+    ).filter("is_similar").select("a", "b")
 
 
 def _compare(pairs: DataFrame, variants: DataFrame, similarity: Fraction) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.values import finite, total
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR
-from milepost.operators.stack import SnapshotStack, chain_of
+from milepost.operators.stack import BY_ID, SnapshotStack, chain_of
 
 RENAME_AGREEMENT_PERCENT = 90
 
@@ -85,7 +85,7 @@ def segment_history(stack: SnapshotStack) -> DataFrame:
     ``from_stamp`` is the run's first snapshot and ``to_stamp`` the first one after it, or null
     while the run lasts.
     """
-    attributes = _attributes(stack)
+    attributes = stack.attributes
     segments = stack.segments_of(stack.snapshots, attributes).select(
         chain_of().alias("chain"), "tmc", "snapshot_id", F.struct(*attributes).alias("content")
     )
@@ -98,7 +98,7 @@ def segment_history(stack: SnapshotStack) -> DataFrame:
         .withColumn("next_id", F.col("snapshot_id") + F.col("n_snapshots"))
     )
     successors = stack.snapshots.selectExpr("snapshot_id AS next_id", "stamp AS to_stamp")
-    ended = runs.join(stack.lookup(successors), "next_id", "left")
+    ended = stack.attach(runs, successors, ["next_id"], "left")
     return stack.with_snapshot(ended, [*STATE_YEAR, "stamp"]).selectExpr(
         *STATE_YEAR, "tmc", "stamp AS from_stamp", "to_stamp", "n_snapshots", "content.*"
     )
@@ -149,11 +149,8 @@ def detect_renames(stack: SnapshotStack) -> DataFrame:
         return dropped.withColumn("new_column", F.explode("added"))
 
     candidate = ["snapshot_id", "old_column", "new_column"]
-    shared = (
-        match_segments(stack, pairs, stack.content)
-        .filter("old IS NOT NULL AND new IS NOT NULL")
-        .join(stack.lookup(pairs.select("snapshot_id", "dropped", "added")), "snapshot_id")
-    )
+    kept = match_segments(stack, pairs, stack.content).dropna(subset=["old", "new"])
+    shared = stack.attach(kept, pairs.select("snapshot_id", "dropped", "added"), BY_ID)
     old_value = _value_as_text(stack, "old", "old_column")
     new_value = _value_as_text(stack, "new", "new_column")
     counts = (
@@ -174,22 +171,17 @@ def detect_renames(stack: SnapshotStack) -> DataFrame:
     )
 
 
-def _attributes(stack: SnapshotStack) -> list[str]:
-    return [name for name in stack.content if name != "tmc"]
-
-
 def _changed_segments(stack: SnapshotStack) -> DataFrame:
-    attributes = _attributes(stack)
+    attributes = stack.attributes
     differing = ", ".join(f"IF(old.{a} <=> new.{a}, NULL, '{a}')" for a in sorted(attributes))
     pairs = stack.pairs.selectExpr(
         "snapshot_id", *STATE_YEAR, "table_name", "array_intersect(columns, prev_columns) AS shared"
     )
     is_one_sided = "old IS NULL OR new IS NULL"
     changed = f"IF({is_one_sided}, array(), array_intersect(array({differing}), shared))"
+    unequal = match_segments(stack, stack.pairs, attributes).filter("NOT old <=> new")
     return (
-        match_segments(stack, stack.pairs, attributes)
-        .filter("NOT old <=> new")
-        .join(stack.lookup(pairs), "snapshot_id")
+        stack.attach(unequal, pairs, BY_ID)
         .withColumn("changed_columns", F.expr(changed))
         .filter(f"{is_one_sided} OR size(changed_columns) > 0")
     )

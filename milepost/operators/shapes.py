@@ -129,7 +129,7 @@ def reconcile_shapes(shapes: DataFrame, downloads: SnapshotStack) -> DataFrame:
         WHEN shape.miles IS NOT NULL AND NOT shape.miles <=> miles THEN 'DIFFERS'
         ELSE 'AGREES' END"""
     return (
-        drawn.join(downloads.lookup(downloads.latest), STATE_YEAR, "left_semi")
+        downloads.attach(drawn, downloads.latest.select(*STATE_YEAR), STATE_YEAR)
         .join(segments.withColumn("is_segment", F.lit(True)), segment, "full")
         .selectExpr(*STATE_YEAR, "tmc", "shape.shape_id", "road", "miles", f"{status} AS status")
     )

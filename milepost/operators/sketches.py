@@ -49,7 +49,9 @@ def column_quantiles(
     summaries = (
         F.struct(
             F.count(finite(name)).alias("n_values"),
-            F.percentile_approx(finite(name).cast("double"), shares, _RANK_ACCURACY).alias("values"),
+            F.percentile_approx(
+                finite(name).cast("double"), shares, _RANK_ACCURACY
+            ).alias("values"),
         ).alias(name)
         for name in columns
     )
@@ -76,7 +78,9 @@ def snapshot_similarity(stack: SnapshotStack) -> DataFrame:
     Each snapshot is reduced to one theta sketch, and rows are never compared. A snapshot asks for
     the sketches of its forerunners by id, so a long chain's comparisons spread over all tasks.
     """
-    hashed = stack.rows_of(stack.snapshots).select("snapshot_id", *fingerprint(stack.content_fields))
+    hashed = stack.rows_of(stack.snapshots).select(
+        "snapshot_id", *fingerprint(stack.content_fields)
+    )
     filled = hashed.groupBy("snapshot_id").agg(
         F.theta_sketch_agg("hash_high", _OVERLAP_LG_K).alias("sketch")
     )
@@ -103,7 +107,9 @@ def snapshot_similarity(stack: SnapshotStack) -> DataFrame:
 def frequent_values(stack: SnapshotStack, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that make up at least ``min_share`` of a text column within a state."""
     if not 0.005 <= min_share <= 1:
-        raise ValueError("min_share must lie between 0.005 and 1 to stand out from the sketch error")
+        raise ValueError(
+            "min_share must lie between 0.005 and 1 to stand out from the sketch error"
+        )
     # One more than can reach the share, because the sketch reports null as a value too.
     n_candidates = int(1 / min_share) + 1
     summaries = (

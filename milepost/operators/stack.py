@@ -12,9 +12,10 @@ from milepost.functions.json_text import parse_strict
 from milepost.functions.values import canonical, has_unordered_parts, identifier
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR, Family
 from milepost.operators.chains import named_like, pairs_of
-from milepost.operators.execution import materialize_lookup
 from milepost.operators.inventory import attach_columns, column_names
+from milepost.operators.joins import join_measured, measure_lookup
 
+BY_ID = ["snapshot_id"]
 _POSITION_BITS = 32
 
 
@@ -49,6 +50,11 @@ class SnapshotStack:
         """The names of ``content_fields``."""
         return [field.name for field in self.content_fields]
 
+    @property
+    def attributes(self) -> list[str]:
+        """The content columns that describe a segment: all but its code."""
+        return [name for name in self.content if name != "tmc"]
+
     @property
     def pairs(self) -> DataFrame:
         """The snapshots that have a predecessor."""
@@ -63,17 +69,20 @@ class SnapshotStack:
         """The same snapshots over other rows, which may hold maps, records and JSON text."""
         return replace(self, rows=comparable_rows(rows, json_columns))
 
-    def lookup(self, per_snapshot: DataFrame) -> DataFrame:
-        """Prepare a table with a row or two per snapshot for a join with data rows.
-
-        It is broadcast if the snapshots are small. Otherwise the join shuffles, and adaptive
-        execution splits the partitions of very large snapshots.
-        """
-        return F.broadcast(per_snapshot) if self.is_small else per_snapshot
+    def attach(
+        self, rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join any rows with facts that are no larger than ``snapshots``, safely for hot keys."""
+        return join_measured(rows, facts, self.is_small, keys, how)
 
     def rows_of(self, snapshots: DataFrame, carry: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-        """The rows of the given snapshots, each with the ``carry`` columns of its snapshot."""
-        return self.rows.join(self.lookup(snapshots.select(*SNAPSHOT_KEY, *carry)), SNAPSHOT_KEY)
+        """The rows of the given snapshots, each with the ``carry`` columns of its snapshot.
+
+        If the stacked table is partitioned by table, other snapshots' files are not read.
+        """
+        # Spark only prunes partitions through a join whose small side has a filter like this.
+        wanted = snapshots.filter(named_like([self.family])).select(*SNAPSHOT_KEY, *carry)
+        return self.attach(self.rows, wanted, SNAPSHOT_KEY)
 
     def rows_of_pairs(self, pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The rows of both sides of each pair, from a single scan.
@@ -113,8 +122,8 @@ class SnapshotStack:
 
     def with_snapshot(self, results: DataFrame, columns: Sequence[str] = SNAPSHOT_KEY) -> DataFrame:
         """Replace ``snapshot_id`` in row-level results by leading columns of the snapshot."""
-        named = self.lookup(self.snapshots.select("snapshot_id", *columns))
-        return named.join(results, "snapshot_id").drop("snapshot_id")
+        named = self.attach(results, self.snapshots.select("snapshot_id", *columns), BY_ID)
+        return named.select(*columns, *map(identifier, results.drop("snapshot_id").columns))
 
     def content_among(self, names: Column | str) -> Column:
         """Keep the content columns in a list of column names."""
@@ -135,7 +144,7 @@ def stack_snapshots(
         relations = column_names(columns.filter(named_like(list(rows))))
         changed = F.expr("prev_table_name IS NOT NULL AND columns != prev_columns")
         snapshots = attach_columns(snapshots, relations).withColumn("schema_changed", changed)
-    snapshots, is_small = materialize_lookup(snapshots.withColumn("snapshot_id", _snapshot_id()))
+    snapshots, is_small = measure_lookup(snapshots.withColumn("snapshot_id", _snapshot_id()))
     return [
         SnapshotStack(
             family,
@@ -168,6 +177,11 @@ def chain_of(snapshot_id: Column | str = "snapshot_id") -> Column:
     return F.shiftright(snapshot_id, _POSITION_BITS)
 
 
+def chain_start(snapshot_id: Column | str = "snapshot_id") -> Column:
+    """The id of the first snapshot in the same chain."""
+    return F.shiftleft(chain_of(snapshot_id), _POSITION_BITS)
+
+
 def _snapshot_id() -> Column:
     chain = F.conv("state", 36, 10).cast("bigint") * 10_000 + F.col("data_year")
     return F.shiftleft(chain, _POSITION_BITS) + F.col("chain_position")

@@ -110,7 +110,8 @@ def measure_months(readings: DataFrame, geography: DataFrame) -> DataFrame:
     distinct = readings.groupBy("state", "tmc", "measured_at").agg(
         F.count("*").alias("n_rows"), F.max("received_at").alias("last_updated")
     )
-    codes = distinct.groupBy("state", F.trunc(F.to_date("measured_at"), "month").alias("month"), "tmc").agg(
+    month = F.trunc(F.to_date("measured_at"), "month").alias("month")
+    codes = distinct.groupBy("state", month, "tmc").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("tmc").alias("n_readings"),
         F.expr("bit_or(shiftleft(1L, day(measured_at))) AS days"),

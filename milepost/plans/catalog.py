@@ -20,9 +20,11 @@ from milepost.sources.store import Change
 __all__ = [
     "backfill_source_metadata",
     "catalog_bootstrap",
+    "correct_view_labels",
     "dedupe_views",
     "delete_sources_cascade",
     "register_sources",
+    "update_source_statistics",
     "update_view_statistics",
     "upsert_sources",
 ]
@@ -63,11 +65,15 @@ def set_up(catalog: Catalog, change: Change) -> dict[str, DataFrame]:
 
     def absent(table: str, key: str) -> DataFrame:
         rows = catalog.lake.read(table)
-        return rows.join(catalog.read(table), key, "left_anti") if catalog.store.has(table) else rows
+        return rows.join(
+            catalog.read(table), key, "left_anti"
+        ) if catalog.store.has(table) else rows
 
     stored = catalog.sources if catalog.store.has(SOURCES) else catalog.sources.limit(0)
     sources = absent(SOURCES, "id")
-    added = change.append(SOURCES, sources.join(stored, "name", "left_anti").select(*stored.columns))
+    added = change.append(
+        SOURCES, sources.join(stored, "name", "left_anti").select(*stored.columns)
+    )
 
     source_ids = stored.union(added).selectExpr("id AS source_id")
     views = absent(VIEWS, "id")
@@ -137,7 +143,9 @@ def backfill(catalog: Catalog, change: Change, schema_name: str) -> DataFrame:
     """Write the backfilled sources as part of a change, and return them with ``is_filled``."""
     columns = catalog.lake.live_columns()
     sources = materialize(
-        catalog_upkeep.backfill_source_metadata(catalog.sources, catalog.views, columns, schema_name)
+        catalog_upkeep.backfill_source_metadata(
+            catalog.sources, catalog.views, columns, schema_name
+        )
     )
     catalog.replace(change, SOURCES, sources)
     return sources
@@ -189,3 +197,37 @@ def update_view_statistics(
     with catalog.store.commit() as change:
         change.replace(VIEWS, catalog.updated(VIEWS, measured.select("id", "statistics")))
     return measured
+
+
+def correct_view_labels(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+) -> DataFrame:
+    """Check the recorded label of every view of a road snapshot, and store the true one.
+
+    A label goes out of date when an older snapshot arrives late, and hand-entered ones were never
+    checked. Returns all checked views with both labels and ``is_corrected``.
+    """
+    catalog = Catalog(spark, data_dir, catalog_dir)
+    stacks = catalog.lake.stacks(with_columns=True)
+    checks = reduce(
+        DataFrame.union, (catalog_upkeep.check_labels(catalog.views, s) for s in stacks)
+    )
+    checked = materialize(checks.withColumn("is_corrected", F.expr("NOT recorded_label <=> label")))
+    corrections = checked.filter("is_corrected").select("id", "statistics")
+    with catalog.store.commit() as change:
+        change.replace(VIEWS, catalog.updated(VIEWS, corrections))
+    return checked.drop("statistics")
+
+
+def update_source_statistics(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None
+) -> DataFrame:
+    """Sum up each source's views in its statistics, which registration leaves empty.
+
+    Other members of the statistics are kept. Returns every source's id with its figures.
+    """
+    catalog = Catalog(spark, data_dir, catalog_dir)
+    summaries = materialize(catalog_upkeep.summarize_sources(catalog.sources, catalog.views))
+    with catalog.store.commit() as change:
+        change.replace(SOURCES, catalog.updated(SOURCES, summaries.select("id", "statistics")))
+    return summaries

@@ -66,7 +66,7 @@ def forecast_view_changes(
     catalog_dir: str | None = None,
     cutoff: datetime.date = datetime.date(2025, 1, 1),
 ) -> DataFrame:
-    """Predict whether each version from ``cutoff`` on really changed, from what was known before."""
+    """Predict whether each version from ``cutoff`` on really changed, from those before it."""
     return learning.forecast_changes(Catalog(spark, data_dir, catalog_dir).views, cutoff)
 
 

@@ -30,6 +30,7 @@ from milepost.sources.lake import Lake
 from milepost.sources.store import Change
 
 __all__ = [
+    "build_view_records",
     "load_identification_views",
     "load_metadata_views",
     "load_preflight",
@@ -105,6 +106,17 @@ def load_views_incremental(
     )
 
 
+def build_view_records(
+    spark: SparkSession, data_dir: str, catalog_dir: str | None = None, skip_existing: bool = False
+) -> DataFrame:
+    """Preview the views of both road families without ids and without writing anything.
+
+    Unlike a load, this also shows the views that would be incomplete, with nulls in the gaps.
+    """
+    records, _ = _prepare_views(Catalog(spark, data_dir, catalog_dir), ROAD_FAMILIES, skip_existing)
+    return records
+
+
 def append_views(
     catalog: Catalog, change: Change, families: Sequence[Family], skip_existing: bool = False
 ) -> DataFrame:
@@ -113,20 +125,28 @@ def append_views(
     Raises:
         LoadRefusedError: If a view would be incomplete. That is checked before any row is read.
     """
+    records, blockers = _prepare_views(catalog, families, skip_existing)
+    _refuse_if_blocked(blockers)
+    appended = catalog.insert(change, VIEWS, records, order=["source_id", "data_table"])
+    return catalog.conform(VIEWS, appended)
+
+
+def _prepare_views(
+    catalog: Catalog, families: Sequence[Family], skip_existing: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The view records of the snapshots to load, and what blocks any of them."""
     geography = catalog.lake.read(GEOGRAPHY)
     source_ids = view_records.resolve_source_ids(catalog.sources, [f.source_name for f in families])
     records, blockers = [], []
     for stack in catalog.lake.stacks(families, with_columns=True):
-        source_id, pending = source_ids.get(stack.family.source_name), stack.snapshots
+        family, pending = stack.family, stack.snapshots
+        source_id = source_ids.get(family.source_name)
         if skip_existing:
             pending = materialize(view_records.uncatalogued(pending, catalog.views, source_id))
         blockers.append(view_records.load_blockers(pending, geography, source_id))
         labelled = classify_versions(stack, pending)
-        records.append(view_records.build_view_records(labelled, stack.family, source_id, geography))
-
-    _refuse_if_blocked(reduce(DataFrame.union, blockers))
-    order = ["source_id", "data_table"]
-    return catalog.conform(VIEWS, catalog.insert(change, VIEWS, reduce(DataFrame.union, records), order))
+        records.append(view_records.build_view_records(labelled, family, source_id, geography))
+    return reduce(DataFrame.union, records), reduce(DataFrame.union, blockers)
 
 
 def report_refusal(change: Change, refusal: LoadRefusedError) -> None:
@@ -139,7 +159,9 @@ def _refuse_if_blocked(blockers: DataFrame) -> None:
     example = F.min(F.concat_ws(".", "state", "table_name"))
     causes = sorted(blockers.groupBy("problem").agg(F.count("*"), example).collect())
     if causes:
-        listed = ", ".join(f"{problem} for {n} snapshots, such as {name}" for problem, n, name in causes)
+        listed = ", ".join(
+            f"{problem} for {n} snapshots, such as {name}" for problem, n, name in causes
+        )
         raise LoadRefusedError(f"Nothing was loaded: {listed}", blockers)
 
 

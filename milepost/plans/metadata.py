@@ -49,7 +49,9 @@ def build_segment_metadata(
     def unwritten(per_year: DataFrame) -> DataFrame:
         name = F.format_string(f"{METADATA.name}_%04d_v{stamp}", "data_year").alias("table_name")
         named = per_year.select(F.col("state").alias("table_schema"), name, "*").drop("state")
-        return named.join(store.read(LISTING), TABLE_KEY, "left_anti") if store.has(LISTING) else named
+        return named.join(
+            store.read(LISTING), TABLE_KEY, "left_anti"
+        ) if store.has(LISTING) else named
 
     segments = cached_metadata.build_metadata(
         downloads, lake.shapes(), lake.read(READINGS), lake.read(GEOGRAPHY)
@@ -62,4 +64,6 @@ def build_segment_metadata(
         change.append(COLUMNS, declare_columns(tables, rows.drop(*TABLE_KEY).schema))
 
     stored = store.read(METADATA.name).filter(F.col("table_name").endswith(f"_v{stamp}"))
-    return stored.withColumnRenamed("table_schema", "state").drop("table_name", "direction", "f_system")
+    return stored.withColumnRenamed("table_schema", "state").drop(
+        "table_name", "direction", "f_system"
+    )

@@ -62,7 +62,8 @@ def export_segment_features(
     log.info("GeoJSON files are in %s", folder)
 
     properties = segments.select(*shapes.FEATURE_PROPERTIES).schema.simpleString()
-    layout = f"id string, properties {properties}, geometry struct<coordinates: array<array<double>>>"
+    line = "struct<coordinates: array<array<double>>>"
+    layout = f"id string, properties {properties}, geometry {line}"
     return written.withColumn("parsed", F.from_json("geojson", layout)).selectExpr(
         *STATE_YEAR,
         "parsed.id AS tmc",
@@ -87,7 +88,8 @@ def publish_map_tiles(
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
     pieces, seen = materialize_measured(
-        tiling.drawable_pieces(catalog.lake.shapes()), n_off_globe=F.expr("count_if(NOT is_on_globe)")
+        tiling.drawable_pieces(catalog.lake.shapes()),
+        n_off_globe=F.expr("count_if(NOT is_on_globe)"),
     )
     if seen["n_off_globe"]:
         log.warning("%d geometries lie off the globe and are not drawn", seen["n_off_globe"])
@@ -98,8 +100,12 @@ def publish_map_tiles(
     with catalog.store.commit() as change:
         folder = change.replace_folder(TILE_EXPORT)
         exports.write_lines(features.drop("shape_id"), folder, tile)
-        root = folder if base_url is None else folder.replace(catalog.store.location, base_url.rstrip("/"), 1)
-        template = F.concat(F.lit(f"{root}/"), exports.folder_of(STATE_YEAR), F.lit("/z={z}/x={x}/y={y}"))
+        root = folder if base_url is None else folder.replace(
+            catalog.store.location, base_url.rstrip("/"), 1
+        )
+        template = F.concat(
+            F.lit(f"{root}/"), exports.folder_of(STATE_YEAR), F.lit("/z={z}/x={x}/y={y}")
+        )
         layers = features.select(*STATE_YEAR).distinct().withColumn("tiles_url", template)
         if source_id is None:
             log.error("No view points at the tiles: %s is not registered", SHAPES_SOURCE)

@@ -58,7 +58,9 @@ def constraint_violations(
     ``rules`` is a list of rules, or the path of a JSON file that lists them.
     """
     if isinstance(rules, str):
-        rules = [constraints.rule_from_settings(r) for r in json.loads(files.read_text(spark, rules))]
+        rules = [
+            constraints.rule_from_settings(r) for r in json.loads(files.read_text(spark, rules))
+        ]
     return constraints.constraint_violations(Lake(spark, data_dir).read, rules)
 
 
@@ -106,6 +108,6 @@ def travel_time_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def candidate_keys(spark: SparkSession, data_dir: str, max_width: int = 3) -> DataFrame:
-    """Discover which column sets identify the rows of each latest download, which declare no key."""
+    """Discover which column sets identify the rows of each latest download; none declares a key."""
     stack = Lake(spark, data_dir).downloads(with_columns=True)
     return key_discovery.candidate_keys(stack, stack.latest, max_width)

@@ -12,7 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.json_text import recorded_label
-from milepost.model import CHANGE_LABELS, DESCRIPTORS, LISTING, ROAD_FAMILIES, SOURCES, VIEWS, Family
+from milepost.model import (
+    CHANGE_LABELS,
+    DESCRIPTORS,
+    LISTING,
+    ROAD_FAMILIES,
+    SOURCES,
+    VIEWS,
+    Family,
+)
 from milepost.plans.catalog import DEFAULT_SCHEMA_NAME, backfill, set_up
 from milepost.plans.loads import LoadRefusedError, append_views, report_refusal
 from milepost.sources.catalog import Catalog
@@ -119,7 +127,9 @@ def _summarize(catalog: Catalog, run: RefreshRun) -> DataFrame:
         .selectExpr("id", "metadata IS NOT NULL AS is_filled")
     )
     loads = filter(None, (run.after(f"load_{family.name}") for family in ROAD_FAMILIES))
-    new_views = reduce(DataFrame.union, (s.read_written(VIEWS) for s in loads), catalog.views.limit(0))
+    new_views = reduce(
+        DataFrame.union, (s.read_written(VIEWS) for s in loads), catalog.views.limit(0)
+    )
     by_source = F.col("source_id").alias("id")
     appended = new_views.groupBy(by_source).agg(
         F.count("*").alias("n_appended"),
@@ -131,5 +141,13 @@ def _summarize(catalog: Catalog, run: RefreshRun) -> DataFrame:
     summary = catalog.sources.select("id", "name")
     for facts in (registered, views, appended, filled):
         summary = summary.join(facts, "id", "left")
-    columns = ["name", "is_new", "n_views", "n_appended", "n_changed", "greatest_data_table", "is_filled"]
+    columns = [
+        "name",
+        "is_new",
+        "n_views",
+        "n_appended",
+        "n_changed",
+        "greatest_data_table",
+        "is_filled",
+    ]
     return summary.select(*columns).fillna(0).fillna(False)

@@ -74,7 +74,9 @@ def merge_current_segments(
     """
     stack, store = Lake(spark, data_dir).downloads(), TableStore(spark, output_dir)
     if store.has(MASTER):
-        segments, ledger = master.merge_into(store.read(MASTER), store.read(MERGED_SNAPSHOTS), stack)
+        segments, ledger = master.merge_into(
+            store.read(MASTER), store.read(MERGED_SNAPSHOTS), stack
+        )
     else:
         segments, ledger = master.start_master(stack)
     with store.commit() as change:

@@ -1,4 +1,5 @@
--- One row per feature of the valid shapes. The layout of the geometry's JSON is open and left out.
+-- One row per feature of the valid shapes.
+-- Open columns: geometry
 SELECT shape_id, feature_index::INT AS feature_index, state, data_year, tmc,
        CASE WHEN json_type(feature, '$.properties.road') = 'VARCHAR'
             THEN feature ->> '$.properties.road' END AS road,

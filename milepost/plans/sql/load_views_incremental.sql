@@ -1,5 +1,6 @@
--- The views of the road snapshots that have none yet. New ids are open and left out.
-SELECT source_id, data_table, geography_version, version, last_updated, label
+-- The views of the road snapshots that have none yet.
+SELECT (FROM last_view_id) + row_number() OVER (ORDER BY source_id, data_table) AS id,
+       source_id, data_table, geography_version, version, last_updated, label
 FROM snapshot_views s
 WHERE NOT EXISTS (
     FROM targeted_views v

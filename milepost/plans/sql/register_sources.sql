@@ -1,4 +1,6 @@
--- All sources after registration. The values of new ids are open, so ids are left out.
-SELECT * EXCLUDE (id), false AS is_new FROM catalog_sources
+-- All sources after registration.
+SELECT *, false AS is_new FROM catalog_sources
 UNION ALL
-SELECT name, update_interval, category, description, NULL, NULL, true FROM first_requests
+SELECT (FROM last_source_id) + row_number() OVER (ORDER BY descriptor_id),
+       name, update_interval, category, description, NULL, NULL, true
+FROM first_requests

@@ -39,6 +39,12 @@ FROM road_snapshots s
 LEFT JOIN state_codes USING (state)
 LEFT JOIN catalog_sources source ON source.name = 'ROADS:' || upper(family);
 
+CREATE VIEW last_view_id AS
+SELECT greatest(max(id), 0) FROM catalog_views;
+
+CREATE VIEW last_source_id AS
+SELECT greatest(max(id), 0) FROM catalog_sources;
+
 CREATE VIEW loaded_views AS
 SELECT * FROM snapshot_views QUALIFY bool_and(is_complete) OVER (PARTITION BY family);
 

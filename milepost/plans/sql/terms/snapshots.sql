@@ -10,6 +10,10 @@ FROM table_listing
 WHERE regexp_full_match(table_schema, '[a-z]{2}')
   AND regexp_matches(table_name, '(?s)^.+?_[0-9]{4}_v');
 
+CREATE VIEW held_tables AS
+SELECT *, min(table_name) OVER (PARTITION BY family, state, data_year, stamp) AS held_by
+FROM snapshot_tables;
+
 CREATE VIEW snapshots AS
 SELECT family, state, data_year, stamp, table_name, n_copies,
        CASE WHEN regexp_full_match(stamp, if(family = 'tmc_identification', '\d{8}[tT]\d{6}', '\d{14}'))

@@ -1,4 +1,5 @@
--- The figures of each catalogued download. The layout of the new statistics is open and left out.
+-- The figures of each catalogued download.
+-- Open columns: statistics
 WITH sizes AS (SELECT state, table_name, count(*) AS n FROM download_rows GROUP BY ALL),
 lengths AS (
     SELECT state, table_name, count(*) AS n, sum(miles) FILTER (isfinite(miles)) AS miles

@@ -1,4 +1,5 @@
--- Whether each shape is valid. The wording of the reason is open and left out.
+-- Whether each shape is valid.
+-- Open columns: reason
 SELECT shape_id, geojson_type,
        if(geojson IS NULL, NULL, shape_id IN (SELECT shape_id FROM valid_shapes)) AS is_valid
 FROM segment_shapes

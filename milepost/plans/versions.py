@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.values import total
-from milepost.model import IDENTIFICATION, METADATA, SNAPSHOT_KEY
+from milepost.model import IDENTIFICATION, LISTING, METADATA, ROAD_FAMILIES, SNAPSHOT_KEY
 from milepost.operators import archive, row_changes
+from milepost.operators.chains import explain_listing, named_like
 from milepost.operators.stack import SnapshotStack
 from milepost.session import fresh_folder
 from milepost.sources.folder_reader import read_snapshot_folders
@@ -20,6 +21,7 @@ __all__ = [
     "classify_snapshot_folders",
     "classify_versions",
     "classify_versions_symmetric",
+    "discover_snapshots",
     "duplicate_snapshots",
     "restore_archived_snapshot",
     "row_diff",
@@ -27,12 +29,18 @@ __all__ = [
     "shared_column_diff",
     "snapshot_chains",
     "snapshot_delta_archive",
+    "verify_snapshot_copies",
 ]
 
 ARCHIVE_INDEX = "archive_index"
 ARCHIVE_CHANGES = "archive_changes"
 
 
+def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every listed table whether it is a snapshot, and if not, why loads pass it over."""
+    return explain_listing(Lake(spark, data_dir).read(LISTING))
+
+
 def snapshot_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the versioned tables of every family, link each to its predecessor, number them."""
     return Lake(spark, data_dir).snapshots()
@@ -89,7 +97,9 @@ def shared_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell if data changed behind a SCHEMA_CHANGED label, by the columns both versions have."""
 
     def compared(stack: SnapshotStack) -> DataFrame:
-        counts = row_changes.count_shared_column_changes(stack, stack.pairs.filter("schema_changed"))
+        counts = row_changes.count_shared_column_changes(
+            stack, stack.pairs.filter("schema_changed")
+        )
         return counts.select(*SNAPSHOT_KEY, "shared_columns", "n_removed", "n_added")
 
     return reduce(DataFrame.union, map(compared, Lake(spark, data_dir).stacks(with_columns=True)))
@@ -104,6 +114,18 @@ def duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(row_changes.find_duplicates, stacks))
 
 
+def verify_snapshot_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each copy of a road snapshot, such as a ``_bak`` table, with the snapshot itself.
+
+    Loads ignore copies. One with ``n_extra`` above 0 holds rows that dropping it would lose, and
+    one with ``n_missing`` above 0 is no use as a backup.
+    """
+    lake = Lake(spark, data_dir)
+    listed = explain_listing(lake.read(LISTING).filter(named_like(ROAD_FAMILIES)))
+    copies = listed.filter("role = 'COPY'").withColumnRenamed("table_schema", "state")
+    return reduce(DataFrame.union, (row_changes.compare_copies(s, copies) for s in lake.stacks()))
+
+
 def classify_snapshot_folders(
     spark: SparkSession, data_dir: str, folders_dir: str | None = None
 ) -> DataFrame:
@@ -121,7 +143,9 @@ def classify_folders(spark: SparkSession, folders_dir: str) -> DataFrame:
     """Label the downloads in a lake of ``<state>/<table_name>`` folders, from the files alone."""
     stack = read_snapshot_folders(spark, folders_dir, IDENTIFICATION)
     labelled = row_changes.count_rows(stack, row_changes.classify_versions(stack))
-    return labelled.selectExpr(*SNAPSHOT_KEY, "bigint(size(columns)) AS n_columns", "n_rows", "label")
+    return labelled.selectExpr(
+        *SNAPSHOT_KEY, "bigint(size(columns)) AS n_columns", "n_rows", "label"
+    )
 
 
 def snapshot_delta_archive(

@@ -14,7 +14,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Column lists are gathered for many small groups; sorting after 128 groups is too early.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Versions repeat most rows, so files are small for the work in them; let them be split.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Streams and iterations run the same plans again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No row is ever too late, so streaming state only grows and must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -76,7 +76,7 @@ class Catalog:
         return change.replace(table, self.conform(table, rows))
 
     def updated(self, table: str, values: DataFrame) -> DataFrame:
-        """A table with the columns of ``values`` set, nulls included, in the rows with their ids."""
+        """A table with the columns of ``values`` set, nulls included, in the rows with its ids."""
         columns = values.drop("id").columns
         updates = values.select("id", F.struct(*columns).alias("update"))
         chosen = {name: F.expr(f"IF(update IS NULL, {name}, update.{name})") for name in columns}

@@ -1,20 +1,25 @@
 """Reading a lake of folders ``<state>/<table_name>``, in which each snapshot has its own schema."""
 
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from functools import reduce
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from milepost.functions.values import identifier
 from milepost.model import TABLE_KEY, Family
 from milepost.operators.chains import discover_snapshots, link_versions, named_like
 from milepost.operators.execution import materialize_measured
+from milepost.operators.inventory import sorted_list
 from milepost.operators.stack import SnapshotStack, stack_snapshots
 from milepost.sources import files
-from milepost.sources.footers import file_columns
+from milepost.sources.footers import file_columns, merge_file_columns, open_location
 
 # The files' columns get this prefix, so that one called ``state`` is not taken for the folder's.
 CONTENT_PREFIX = "file:"
@@ -50,7 +55,9 @@ def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> Sna
         has_others=F.bool_or(~named_like([family])),
     )
     own = footers.filter(named_like([family]))
-    found = discover_snapshots(own.filter("column_number = 1").select(*TABLE_KEY).distinct(), [family])
+    found = discover_snapshots(
+        own.filter("column_number = 1").select(*TABLE_KEY).distinct(), [family]
+    )
     snapshots = link_versions(found, long_chains=seen["n_files"] > _FEW_FILES)
 
     pattern = files.literal(root) + (f"/*/{family.name}_*" if seen["has_others"] else "")
@@ -59,53 +66,78 @@ def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> Sna
     return stack_snapshots(snapshots, {prefixed: _stack_files(pattern, own)}, columns)[0]
 
 
+def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """The column inventory of all ``<schema>/<table_name>`` folders below a root."""
+    footers = file_columns(spark, [root]).select("*", *_table_of(F.col("path")))
+    return merge_file_columns(footers, TABLE_KEY)
+
+
 def _stack_files(pattern: str, footers: DataFrame) -> DataFrame:
     """Read files of differing schemas as one table; a column that a file lacks is null.
 
-    One scan reads all files as long as each column's types only differ in width. A column with
-    unrelated types is compared as text, and needs one scan per combination of such types.
+    Spark's own scan does that as long as each column's types only differ in width. If a column
+    has unrelated types, the tasks read the files with Arrow and the column is compared as text.
     """
-    spark = footers.sparkSession
-    # One row per distinct column definition, however many files there are.
-    definitions = footers.groupBy("column_name", "column_type").agg(F.min("path")).collect()
-    types: dict[str, dict[str, T.DataType]] = defaultdict(dict)
-    for name, spelling, path in sorted(definitions):
-        types[name.lower()][spelling] = (
-            _SPARK_TYPES.get(spelling) or spark.read.parquet(files.literal(path)).schema[name].dataType
-        )
+    types = _types_by_column(footers)
     if not types:
         return footers.select(*TABLE_KEY)
-
     widest = {name: _widest(by_spelling) for name, by_spelling in types.items()}
-    clashing = [name for name, data_type in widest.items() if data_type is None]
-    if not clashing:
-        return _scan(spark, [pattern], widest, as_text=[])
-
-    name = F.lower("column_name").alias("name")
-    own_types = F.sort_array(F.collect_list(F.when(name.isin(clashing), F.struct(name, "column_type"))))
-    by_types = footers.groupBy("path").agg(own_types.alias("types")).groupBy("types")
-    scans = []
-    # Spark plans any scan from the list of its files, so this holds no more than a scan does.
-    for spellings, paths in by_types.agg(F.collect_list("path")).collect():
-        chosen = dict.fromkeys(clashing, T.StringType()) | {n: types[n][s] for n, s in spellings}
-        scans.append(_scan(spark, list(map(files.literal, paths)), widest | chosen, clashing))
-    return reduce(DataFrame.unionByName, scans)
-
-
-def _scan(
-    spark: SparkSession, patterns: list[str], types: dict[str, T.DataType], as_text: list[str]
-) -> DataFrame:
-    schema = T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
-    content = {name: F.col(identifier(name)) for name in types}
-    content |= {name: _as_text(content[name], types[name]) for name in as_text}
-    return (
-        spark.read.schema(schema)
-        .parquet(*patterns, recursiveFileLookup=True)
-        .select(
-            *_table_of(_unescape(F.col("_metadata.file_path"))),
-            *(value.alias(CONTENT_PREFIX + name) for name, value in content.items()),
-        )
-    )
+    if None in widest.values():
+        rows, content = _read_by_type(footers, types)
+        path = F.col("path")
+    else:
+        schema = T.StructType([T.StructField(name, widest[name]) for name in types])
+        rows = footers.sparkSession.read.schema(schema).parquet(pattern, recursiveFileLookup=True)
+        content = {name: F.col(identifier(name)) for name in types}
+        path = _unescape(F.col("_metadata.file_path"))
+    prefixed = (value.alias(CONTENT_PREFIX + name) for name, value in content.items())
+    return rows.select(*_table_of(path), *prefixed)
+
+
+def _types_by_column(footers: DataFrame) -> dict[str, dict[str, T.DataType]]:
+    """For each lower-cased column name, the Spark type of each spelling that it is stored in."""
+    # One row per distinct column definition, however many files there are.
+    definitions = footers.groupBy("column_name", "column_type").agg(F.min("path")).collect()
+    types = defaultdict(dict)
+    for name, spelling, path in sorted(definitions):
+        data_type = _SPARK_TYPES.get(spelling)
+        if data_type is None:
+            data_type = footers.sparkSession.read.parquet(files.literal(path)).schema[name].dataType
+        types[name.lower()][spelling] = data_type
+    return types
+
+
+def _read_by_type(
+    footers: DataFrame, types: dict[str, dict[str, T.DataType]]
+) -> tuple[DataFrame, dict[str, Column]]:
+    """The rows with a column per name and type, and the expressions that unite those by name."""
+    schema, content = T.StructType().add("path", T.StringType()), {}
+    for name, by_spelling in types.items():
+        values = []
+        for spelling, data_type in by_spelling.items():
+            schema.add(f"{name} {spelling}", data_type)
+            value = F.col(identifier(f"{name} {spelling}"))
+            values.append(value if len(by_spelling) == 1 else _as_text(value, data_type))
+        content[name] = F.coalesce(*values)
+
+    slot = F.expr("struct(column_number, lower(column_name) || ' ' || column_type AS name)")
+    per_file = footers.groupBy("path").agg(sorted_list(slot)["name"].alias("slots"))
+    dealt = per_file.repartition(footers.sparkSession.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(partial(_read_files, schema=to_arrow_schema(schema)), schema), content
+
+
+def _read_files(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        file_system, path = open_location(file["path"])
+        with pq.ParquetFile(path, filesystem=file_system) as parquet:
+            for rows in parquet.iter_batches():
+                held = dict(
+                    zip(file["slots"], rows.columns), path=pa.repeat(file["path"], len(rows))
+                )
+                missing = pa.nulls(len(rows))
+                yield pa.record_batch(
+                    [held.get(f.name, missing).cast(f.type) for f in schema], schema
+                )
 
 
 def _widest(types: dict[str, T.DataType]) -> T.DataType | None:

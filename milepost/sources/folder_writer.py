@@ -53,16 +53,15 @@ def write_snapshot_folders(stack: SnapshotStack, columns: DataFrame, root: str)
 
 
 def _layouts(stack: SnapshotStack, columns: DataFrame, stored: list[str]) -> DataFrame:
-    """Each snapshot's columns as places in ``stored``, such as ``1 2 16L``; every row carries it."""
+    """Each snapshot's columns as places in ``stored``, like ``1 2 16L``: short, for every row."""
     place = F.concat(
         F.array_position(F.lit(stored), F.col("column_name")).cast("string"),
         F.when(F.col("column_type") == "bigint", _BIGINT_MARK).otherwise(""),
     )
     places = sorted_list(F.struct("column_number", place.alias("place")))["place"]
+    held = columns.filter(named_like([stack.family]) & F.col("column_name").isin(stored))
     return (
-        columns.withColumnRenamed("table_schema", "state")
-        .filter(named_like([stack.family]) & F.col("column_name").isin(stored))
-        .join(stack.lookup(stack.snapshots), SNAPSHOT_KEY)
+        stack.attach(held.withColumnRenamed("table_schema", "state"), stack.snapshots, SNAPSHOT_KEY)
         .groupBy(*SNAPSHOT_KEY, "snapshot_id")
         .agg(F.array_join(places, " ").alias("layout"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.model import (
     COLUMNS,
+    GEOJSON_SCHEMAS,
     IDENTIFICATION,
     LISTING,
     ROAD_FAMILIES,
@@ -14,6 +15,7 @@ from milepost.model import (
     Family,
 )
 from milepost.operators.chains import discover_snapshots, link_versions
+from milepost.operators.describe import standard_registry
 from milepost.operators.execution import spread
 from milepost.operators.inventory import live_columns
 from milepost.operators.stack import SnapshotStack, stack_snapshots
@@ -35,7 +37,12 @@ class Lake:
         return f"{self.data_dir}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema, so that no job is spent on inferring one."""
+        """A table with its declared schema, so that no job is spent on inferring one.
+
+        A lake without GeoJSON schemas of its own gets the standard ones.
+        """
+        if table == GEOJSON_SCHEMAS and not files.exists(self.spark, self.path(table)):
+            return standard_registry(self.spark)
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(files.literal(self.path(table)))
 
     def live_columns(self) -> DataFrame:

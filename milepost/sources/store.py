@@ -3,7 +3,7 @@
 Spark writes every change into a new folder, and one small commit file then makes all folders of
 that change current together::
 
-    <location>/<table>/<random name>/part-*.parquet
+    <location>/<table>/0000000007-<random>/part-*.parquet
     <location>/_commits/0000000007.json
 
 A job that stops before its commit leaves the tables as they were. Nothing is overwritten or
@@ -70,6 +70,19 @@ class TableStore:
         folders = [folder for folder in self.folders(table) if folder not in older]
         return self._read_folders(table, folders) if folders else self.read(table).limit(0)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier commits and stopped jobs that this commit no longer uses.
+
+        They may be deleted once nobody reads an earlier commit. Folders of a job that is still
+        running are never among them, because their names start with a later commit's number.
+        """
+        return [
+            f"{self.location}/{table}/{name}"
+            for table, entry in self._state["tables"].items()
+            for name in sorted(files.list_names(self.spark, f"{self.location}/{table}"))
+            if f"{table}/{name}" not in entry["folders"] and name < f"{self.version + 1:010d}"
+        ]
+
     def note(self, key: str, default: Any = None) -> Any:
         """A value that a commit recorded next to its tables, such as a job's progress."""
         return self._state["notes"].get(key, default)
@@ -126,7 +139,7 @@ class Change:
         self.state["tables"].pop(table, None)
         return self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
         """Add rows to a table, creating it if needed. They must have the table's columns."""
         new_table = {"schema": rows.schema.jsonValue(), "folders": []}
         schema = StructType.fromJson(self.state["tables"].setdefault(table, new_table)["schema"])
@@ -136,7 +149,8 @@ class Change:
             )
         folder = self._add_folder(table)
         written = Observation()
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(folder)
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted.write.option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
         n_rows, folders = written.get["n_rows"], self.state["tables"][table]["folders"]
         if n_rows == 0 and len(folders) > 1:
             folders.pop()

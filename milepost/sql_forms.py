@@ -22,6 +22,12 @@ def load(name: str) -> str:
     return with_terms(path.read_text(encoding="utf-8"))
 
 
+def open_columns(statement: str) -> list[str]:
+    """The job's columns that a statement leaves out, because their exact values are not fixed."""
+    declared = re.search(r"(?m)^-- Open columns: (.*)$", statement)
+    return declared[1].split(", ") if declared else []
+
+
 def with_terms(query: str) -> str:
     """Put the shared definitions that a query uses, directly or through others, in front of it."""
     terms = {}

@@ -13,30 +13,37 @@ from milepost.sources.store import Change, TableStore
 
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+_MIN_ROWS_PER_FILE = 20_000
 _MAX_FOLDERS = 16
 
 
 def read_stream(lake: Lake, table: str, store: TableStore, n_batches: int) -> DataFrame:
-    """Watch a table's folder, taking the files that are there now in ``n_batches`` or more.
+    """Watch a table's folder, taking the files that are there now in about ``n_batches``.
 
-    A table that is a single file cannot be watched. It is cut into files in the store, once, and
-    those are streamed.
+    A table that is a single file cannot be watched. It is cut into files in the store, once and in
+    its own order, and those are streamed.
     """
     if n_batches < 1:
         raise ValueError("n_batches must be at least 1")
-    folder = lake.path(table)
-    if files.is_folder(lake.spark, folder):
-        n_files = len(lake.read(table).inputFiles())
-    else:
-        landing, n_files = f"landed_{table}", n_batches
-        if not store.has(landing):
-            store.publish(landing, lake.read(table).repartition(n_files))
-        (folder,) = store.folders(landing)
-    per_batch = min(max(math.ceil(n_files / n_batches), 1), MAX_FILES_PER_BATCH)
+    folder, rows = lake.path(table), lake.read(table)
+    if not files.is_folder(lake.spark, folder):
+        landed = f"landed_{table}"
+        if not store.has(landed):
+            with store.commit() as change:
+                change.append(landed, rows, max_rows_per_file=_rows_per_file(rows, n_batches))
+        (folder,), rows = store.folders(landed), store.read(landed)
+    per_batch = min(max(math.ceil(len(rows.inputFiles()) / n_batches), 1), MAX_FILES_PER_BATCH)
     reader = lake.spark.readStream.schema(TABLE_SCHEMAS[table])
     return reader.option("maxFilesPerTrigger", per_batch).parquet(files.literal(folder))
 
 
+def _rows_per_file(rows: DataFrame, n_batches: int) -> int:
+    """Give each batch a file per core, unless the files would be tiny."""
+    per_batch = math.ceil(rows.count() / n_batches)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(per_batch / min(per_batch // _MIN_ROWS_PER_FILE + 1, cores))
+
+
 def run_to_end(
     name: str, stream: DataFrame, store: TableStore, write: Callable[[Change, DataFrame], object]
 ) -> None:

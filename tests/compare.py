@@ -10,31 +10,16 @@ from pyspark.sql import DataFrame
 from milepost import sql_forms
 from milepost.model import TABLE_SCHEMAS
 
-# Columns whose values are open, so that SQL cannot state them. Other tests cover them.
-OPEN_COLUMNS = {
-    "flatten_features": ["geometry"],
-    "load_identification_views": ["id"],
-    "load_metadata_views": ["id"],
-    "load_shape_views": ["id"],
-    "load_travel_time_views": ["id"],
-    "load_views_incremental": ["id"],
-    "register_sources": ["id"],
-    "stream_register_sources": ["id", "descriptor_id", "update_interval", "category", "description"],
-    "update_view_statistics": ["statistics"],
-    "upsert_sources": ["id"],
-    "validate_geojson": ["reason"],
-}
-
 
 def run_sql(data_dir: str | Path, statement: str) -> list[dict]:
     """The rows of a DuckDB statement over a lake. It may use the shared definitions."""
     return _run(data_dir, sql_forms.with_terms(statement)).to_pylist()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str, open_columns=()):
-    """The result has the statement's columns and rows, apart from the ``open_columns``."""
+def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str):
+    """The result has the statement's columns and rows, apart from columns that it leaves open."""
     expected = _run(data_dir, statement)
-    actual = result.drop(*open_columns).toArrow()
+    actual = result.drop(*sql_forms.open_columns(statement)).toArrow()
     assert actual.column_names == expected.column_names
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 

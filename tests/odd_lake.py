@@ -16,7 +16,22 @@ from tests.lakes import SmallLake
 STATES = ["in", "or", "zy"]
 YEARS = [2019, 2021, 2022]
 CODES = ["a", "A", "a ", "b", "c", "d|e", "#f", "", "é", "g", "h", None]
-TEXTS = [None, "", " ", "x", "X", " x ", "a,b", 'q"q', "\\", "one\r\ntwo\n", "NULL", "😀", "￮", "01234"]
+TEXTS = [
+    None,
+    "",
+    " ",
+    "x",
+    "X",
+    " x ",
+    "a,b",
+    'q"q',
+    "\\",
+    "one\r\ntwo\n",
+    "NULL",
+    "😀",
+    "￮",
+    "01234",
+]
 DOUBLES = [None, 0.0, 1.5, 1.5, -2.25, 1e-7, 0.1 + 0.2, math.nan, math.inf, -math.inf]
 INTEGERS = [None, 0, 1, 2, -40_000, 32_767, 32_768, 2**31 - 1]
 BOXES = [None, [], [None], [1.0, None], [None, 1.0], [1.0, 2.0], [2.0, 1.0], [math.nan]]
@@ -53,7 +68,18 @@ OTHER_TYPES = [
     "geometry(Point,4326)[]",
     "geometry(CircularString,4326)",
 ]
-COLUMN_NAMES = ["id", "ID", "a.b", 'q"q', "año", "truck_count", "Bridge inspection", "trucks", "😀", "￮"]
+COLUMN_NAMES = [
+    "id",
+    "ID",
+    "a.b",
+    'q"q',
+    "año",
+    "truck_count",
+    "Bridge inspection",
+    "trucks",
+    "😀",
+    "￮",
+]
 STATISTICS = [
     None,
     "null",
@@ -64,9 +90,18 @@ STATISTICS = [
     '{"previous_version_comparison": "unchanged"}',
     '{"inner": {"previous_version_comparison": "UNCHANGED"}, "n_rows": 1, "é": null}',
     '{"note": 1, "note": 2}',
-    *(json.dumps({model.LABEL_MEMBER: label}) for label in [*model.CHANGE_LABELS, model.UNCHANGED] * 3),
+    *(
+        json.dumps({model.LABEL_MEMBER: label})
+        for label in [*model.CHANGE_LABELS, model.UNCHANGED] * 3
+    ),
+]
+METADATA_TEXTS = [None] * 4 + [
+    "null",
+    "{}",
+    "[]",
+    "[",
+    '[{"name": "id"}, {"name": 1}, "tmc", {"name": "gone"}]',
 ]
-METADATA_TEXTS = [None] * 4 + ["null", "{}", "[]", "[", '[{"name": "id"}, {"name": 1}, "tmc", {"name": "gone"}]']
 SOURCE_NAMES = ["Bridge", "bridge", "bridge ", "TRUCK_INSPECTION", "é", "é", "", "n1", "n2", "n3"]
 
 
@@ -119,7 +154,9 @@ def damage(pick: random.Random, value):
 
 def _coordinates(pick: random.Random, depth: int, min_positions: int) -> list:
     if depth == 1:
-        return [pick.choice([0, 1, 1.0, 2.5, 1e-7, -95, 181]) for _ in range(pick.choice([2, 2, 3]))]
+        return [
+            pick.choice([0, 1, 1.0, 2.5, 1e-7, -95, 181]) for _ in range(pick.choice([2, 2, 3]))
+        ]
     length = pick.randrange(3) + (min_positions if depth == 2 else 0)
     return [_coordinates(pick, depth - 1, min_positions) for _ in range(length)]
 
@@ -139,14 +176,20 @@ class _OddTables:
 
     def _time(self, year: int = 2021) -> datetime.datetime | None:
         hours = self.pick.choice([None, 0, 0, 1, 24, 25, 24 * 31, 24 * 181, 24 * 400])
-        return None if hours is None else datetime.datetime(year, 1, 1) + datetime.timedelta(hours=hours)
+        return None if hours is None else datetime.datetime(year, 1, 1) + datetime.timedelta(
+            hours=hours
+        )
 
     def _declare(self, schema: str, name: str, columns: dict[str, str], listed: bool = True):
         key = {"table_schema": schema, "table_name": name}
         if listed:
             self.rows[model.LISTING].append(key | {"listed_at": self._time()})
         live = [(n, t, self.pick.randrange(1, 9), False) for n, t in columns.items()]
-        for column, spelling, number, is_dropped in [*live, ("sys", "tid", -1, False), ("old", "-", 2, True)]:
+        for column, spelling, number, is_dropped in [
+            *live,
+            ("sys", "tid", -1, False),
+            ("old", "-", 2, True),
+        ]:
             definition = {"column_name": column, "column_type": spelling, "column_number": number}
             flags = {"column_not_null": self.pick.random() < 0.3, "is_dropped": is_dropped}
             self.rows[model.COLUMNS].append(key | definition | flags)
@@ -156,12 +199,16 @@ class _OddTables:
         types = dict(field.split() for field in model.TABLE_SCHEMAS[family.name].split(",")[2:])
 
         def value(column):
-            return pick.choice(CODES if column == "tmc" else VALUES.get(types[column], [self._time()]))
+            return pick.choice(
+                CODES if column == "tmc" else VALUES.get(types[column], [self._time()])
+            )
 
         rows = [{column: value(column) for column in types} for _ in range(10)]
         declared = set(types) - set(pick.sample(sorted(types), 2))
         for month in sorted(pick.sample(range(1, 13), pick.randrange(1, 8))):
-            step = pick.choice(["same", "add", "repeat", "remove", "update", "update", "columns", "empty"])
+            step = pick.choice(
+                ["same", "add", "repeat", "remove", "update", "update", "columns", "empty"]
+            )
             if step == "add":
                 rows = [*rows, {column: value(column) for column in types}]
             elif step == "repeat":
@@ -175,15 +222,26 @@ class _OddTables:
             separator = pick.choice("tT") if family is model.IDENTIFICATION else ""
             name = f"{family.name}_{year}_v2021{month:02d}01{separator}000000"
             for suffix in pick.choice([[""], [""], ["", "_bak"], ["_restored 100%+/é"]]):
-                spellings = {c: pick.choice(DECLARED_TYPES.get(types[c], ["real"])) for c in sorted(declared)}
+                spellings = {
+                    c: pick.choice(DECLARED_TYPES.get(types[c], ["real"])) for c in sorted(declared)
+                }
                 self._declare(state, name + suffix, {} if pick.random() < 0.05 else spellings)
                 key = {"table_schema": state, "table_name": name + suffix}
                 held = [] if step == "empty" else rows[len(suffix) // 4 :]
                 self.rows[family.name] += [key | {c: row[c] for c in declared} for row in held]
 
     def _small_families(self):
-        stamps = ["", "2021", "20210101000000", "20210101000060", "20210230000000", "20210301t00000"]
-        names = [f"{family}_2020_v{stamp}" for family in ("x", "x_2019_vy", "_") for stamp in stamps]
+        stamps = [
+            "",
+            "2021",
+            "20210101000000",
+            "20210101000060",
+            "20210230000000",
+            "20210301t00000",
+        ]
+        names = [
+            f"{family}_2020_v{stamp}" for family in ("x", "x_2019_vy", "_") for stamp in stamps
+        ]
         for schema in ["zy", "qq", "NY", "public", "zy\n"]:
             for name in self.pick.sample([*names, "plain", "_2020_v1", "x_20_v1"], 12):
                 columns = self.pick.sample(COLUMN_NAMES, self.pick.randrange(10))
@@ -199,7 +257,11 @@ class _OddTables:
 
     def _catalog(self):
         pick = self.pick
-        roads = [model.SHAPES_SOURCE, model.READINGS_SOURCE, *(f.source_name for f in model.ROAD_FAMILIES)]
+        roads = [
+            model.SHAPES_SOURCE,
+            model.READINGS_SOURCE,
+            *(f.source_name for f in model.ROAD_FAMILIES),
+        ]
         for number, name in enumerate(roads + SOURCE_NAMES[::2]):
             source = {"id": 3 * number, "name": name, "metadata": pick.choice(METADATA_TEXTS)}
             self.rows[model.SOURCES].append(source | self._details())
@@ -210,7 +272,9 @@ class _OddTables:
 
         tables = pick.sample(self.rows[model.LISTING], 40)
         for number in range(150):
-            quoting = pick.choice(['"{}".{}'] * 4 + ['"{}"."{}"', '"{}".{}.more', '"{1}"', '"{}".', None])
+            quoting = pick.choice(
+                ['"{}".{}'] * 4 + ['"{}"."{}"', '"{}".{}.more', '"{1}"', '"{}".', None]
+            )
             table = pick.choice(tables)
             start, end = (time and time.date() for time in (self._time(), self._time()))
             self.rows[model.VIEWS].append(
@@ -218,20 +282,27 @@ class _OddTables:
                     "id": 2 * number,
                     "source_id": pick.choice([-7, *range(0, 24, 3)]),
                     "geography_version": pick.choice([None, "01"]),
-                    "data_table": quoting and quoting.format(table["table_schema"], table["table_name"]),
+                    "data_table": quoting and quoting.format(
+                        table["table_schema"], table["table_name"]
+                    ),
                     "start_date": start,
                     "end_date": pick.choice([start, end]),
                     "last_updated": self._time(pick.choice([2024, 2025, 2026])),
                     "statistics": pick.choice(STATISTICS),
                 }
             )
-        self.rows[model.VIEWS] += [view | {"id": view["id"] + 1} for view in self.rows[model.VIEWS][:30]]
+        self.rows[model.VIEWS] += [
+            view | {"id": view["id"] + 1} for view in self.rows[model.VIEWS][:30]
+        ]
         for form in FORMS:
             schema = {"geojson_type": form, "json_schema": json.dumps(form_schema(form), indent=1)}
             self.rows[model.GEOJSON_SCHEMAS].append(schema)
         for state in [*STATES, "NY", None]:
             for county in pick.sample(TEXTS, 8):
-                codes = {"state_code": pick.choice(["10", "9", None]), "county_code": pick.choice(["1", "01", None])}
+                codes = {
+                    "state_code": pick.choice(["10", "9", None]),
+                    "county_code": pick.choice(["1", "01", None]),
+                }
                 self.rows[model.GEOGRAPHY].append({"state": state, "county": county} | codes)
 
     def _shapes(self):

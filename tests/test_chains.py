@@ -47,7 +47,10 @@ def test_the_family_is_the_shortest_prefix_that_fits(spark, lake):
     listing = Lake(spark, lake.write()).read(LISTING)
 
     found = rows(discover_snapshots(listing), "family", "data_year", "stamp")
-    assert found == [("a", 2019, "b_2020_v202101"), ("tmc_identification_extra", 2020, "20210101000000")]
+    assert found == [
+        ("a", 2019, "b_2020_v202101"),
+        ("tmc_identification_extra", 2020, "20210101000000"),
+    ]
     assert discover_snapshots(listing, [IDENTIFICATION]).isEmpty()
 
 

@@ -15,7 +15,11 @@ from tests.lakes import download_name
         ("catalog_search lake --keywords a b", "keywords", ["a", "b"]),
         ("publish_map_tiles lake --zooms 3 4", "zooms", [3, 4]),
         ("source_freshness lake --as-of 2020-02-03", "as_of", datetime.date(2020, 2, 3)),
-        ("segments_as_of lake --as-of 2020-02-03T04:05", "as_of", datetime.datetime(2020, 2, 3, 4, 5)),
+        (
+            "segments_as_of lake --as-of 2020-02-03T04:05",
+            "as_of",
+            datetime.datetime(2020, 2, 3, 4, 5),
+        ),
         ("schema_clusters lake --min-similarity 0.9", "min_similarity", Fraction(9, 10)),
         ("constraint_violations lake --rules rules.json", "rules", "rules.json"),
         ("classify_versions lake --symmetric", "symmetric", True),
@@ -31,4 +35,6 @@ def test_the_exit_status_tells_whether_a_strict_load_was_refused(spark, lake, lo
     options = ["--catalog-dir", location, "--strict", "--save", str(tmp_path / "result")]
     assert main(["load_identification_views", lake.write(), *options]) == 1
     assert main(["load_identification_views", lake.road_catalog().write(), *options]) == 0
-    assert spark.read.parquet(options[-1]).collect() == TableStore(spark, location).read(VIEWS).collect()
+    assert spark.read.parquet(options[-1]).collect() == TableStore(
+        spark, location
+    ).read(VIEWS).collect()

@@ -3,6 +3,7 @@ import json
 from milepost.functions.column_types import ANY_JSON
 from milepost.model import GEOJSON_SCHEMAS
 from milepost.plans import schemas
+from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
 from tests.compare import by_key, rows
 
@@ -70,8 +71,16 @@ def test_every_type_rule(spark, lake):
     assert entries == [(spelling, word, None) for spelling, (_, word) in TYPES.items()]
 
 
+def test_a_lake_without_geojson_schemas_gets_the_standard_ones(spark, tmp_path):
+    registry = by_key(Lake(spark, tmp_path).read(GEOJSON_SCHEMAS), "geojson_type", "json_schema")
+    assert len(registry) == 10
+    assert json.loads(registry["Point"])["properties"]["coordinates"]["minItems"] == 2
+
+
 def test_a_tables_document_has_sorted_members_and_required_names(spark, lake):
-    lake.table("ny", "t", [("tmc", "text NOT NULL"), ('año "x"', "text"), ("Z", "boolean NOT NULL")])
+    lake.table(
+        "ny", "t", [("tmc", "text NOT NULL"), ('año "x"', "text"), ("Z", "boolean NOT NULL")]
+    )
     assert schemas.table_json_schemas(spark, lake.write()).first().table_json_schema == compact(
         {
             "$schema": "http://json-schema.org/draft-07/schema#",

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, TABLE_SCHEMAS, UNCHANGED
-from milepost.plans.schemas import file_column_inventory
+from milepost.plans.schemas import file_column_inventory, folder_column_inventory
 from milepost.plans.versions import classify_folders, classify_snapshot_folders
 from milepost.sources.lake import Lake
 from tests.compare import by_key, rows
@@ -53,7 +53,9 @@ def test_types_that_spark_wrote_get_their_sql_spelling(spark, tmp_path):
     }
     table = spark.range(0).selectExpr(*(f"{value} AS c{n}" for n, value in enumerate(spellings)))
     folder = str(tmp_path / "with space")
-    table.withMetadata(table.columns[-1], {"sql_type": "geometry(Point,4326)"}).write.parquet(folder)
+    table.withMetadata(
+        table.columns[-1], {"sql_type": "geometry(Point,4326)"}
+    ).write.parquet(folder)
 
     inventory = file_column_inventory(spark, str(tmp_path), [folder])
     assert rows(inventory, "column_number", "column_type") == list(enumerate(spellings.values(), 1))
@@ -64,9 +66,13 @@ def test_a_column_is_required_only_if_all_files_require_it(spark, tmp_path):
         return [pa.field(name, pa.int32(), nullable=False) for name in names]
 
     write_file(tmp_path / "t", pa.schema(required("a", "b", "c")).empty_table(), "1.parquet")
-    write_file(tmp_path / "t" / "more", pa.schema([*required("a"), ("b", pa.int32())]).empty_table())
+    write_file(
+        tmp_path / "t" / "more", pa.schema([*required("a"), ("b", pa.int32())]).empty_table()
+    )
     inventory = file_column_inventory(spark, str(tmp_path), [str(tmp_path / "t")])
-    assert by_key(inventory, "column_name", "column_not_null") == {"a": True, "b": False, "c": False}
+    assert by_key(
+        inventory, "column_name", "column_not_null"
+    ) == {"a": True, "b": False, "c": False}
 
 
 def test_each_folder_gets_its_own_columns_even_without_rows(spark, lake, tmp_path):
@@ -84,6 +90,10 @@ def test_each_folder_gets_its_own_columns_even_without_rows(spark, lake, tmp_pat
         empty: (2, 0, DATA_CHANGED),
     }
     assert pq.read_table(root / "ny" / wide).schema == pa.schema({"aadt": "int64", "tmc": "string"})
+    inventory = folder_column_inventory(spark, str(root))
+    assert inventory.dtypes == Lake(spark, lake.write()).read("table_columns").dtypes
+    volumes = by_key(inventory.filter("column_name = 'aadt'"), "table_name", "column_type")
+    assert volumes == {narrow: "integer", wide: "bigint", empty: "integer"}
     with pytest.raises(FileExistsError):
         classify_snapshot_folders(spark, lake.write(), str(root))
 
@@ -124,4 +134,6 @@ def test_folders_may_have_columns_named_like_the_librarys_own(spark, tmp_path):
     def table(value):
         return pa.table({"state": [value], "table_name": ["t"], "snapshot_id": [1]})
 
-    assert labels_of(spark, tmp_path, table("NY"), table("NY"), table("NJ"))[1:] == [UNCHANGED, DATA_CHANGED]
+    assert labels_of(
+        spark, tmp_path, table("NY"), table("NY"), table("NJ")
+    )[1:] == [UNCHANGED, DATA_CHANGED]

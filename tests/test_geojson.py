@@ -28,7 +28,10 @@ CASES = [
     ("Point", '{"Type":"Point","Coordinates":[1,2]}', False),
     ("Point", POINT.replace('"', "'"), False),
     ("Point", json.dumps(POINT), False),
-    *(("Point", POINT + rest, False) for rest in (" x", "}", "]", POINT, ',"seal":0}', ',"other":1')),
+    *(
+        ("Point", POINT + rest, False)
+        for rest in (" x", "}", "]", POINT, ',"seal":0}', ',"other":1')
+    ),
     ("Point", "", False),
     ("Point", None, None),
     ("point", POINT, False),
@@ -48,7 +51,13 @@ CASES = [
     ("FeatureCollection", '{"type":"FeatureCollection","features":[]}', True),
     ("FeatureCollection", '{"type":"FeatureCollection","features":[null]}', False),
 ]
-JSON_TYPES = {"object": [dict], "array": [list], "string": [str], "number": [int, float], "null": [type(None)]}
+JSON_TYPES = {
+    "object": [dict],
+    "array": [list],
+    "string": [str],
+    "number": [int, float],
+    "null": [type(None)],
+}
 
 
 def satisfies(value, schema: dict) -> bool:
@@ -102,16 +111,23 @@ def test_a_long_line_is_read_to_its_end(spark, lake):
     for number, end in enumerate([[200, 1], [1, "1"]]):
         text = json.dumps({"type": "LineString", "coordinates": [*line, end]})
         lake.add(SHAPES, {"shape_id": number, "geojson_type": "LineString", "geojson": text})
-    assert rows(spatial.geojson_bounds(spark, lake.write()), "n_positions", "east") == [(30_001, 200.0)]
+    assert rows(
+        spatial.geojson_bounds(spark, lake.write()), "n_positions", "east"
+    ) == [(30_001, 200.0)]
     assert rows(spatial.geometry_quality_audit(spark, lake.write())) == [(0, "OFF_GLOBE", 1)]
 
 
 def test_flattened_features_keep_their_geometry(spark, lake):
     geometries = [None, {"type": "Point", "coordinates": [0.1 + 0.2, -1e-7, 3], "note": None}]
-    features = [{"type": "Feature", "properties": {"road": 5, "miles": 2}, "geometry": g} for g in geometries]
+    features = [
+        {"type": "Feature", "properties": {"road": 5, "miles": 2}, "geometry": g}
+        for g in geometries
+    ]
     text = json.dumps({"type": "FeatureCollection", "features": features})
     lake.add(SHAPES, {"shape_id": 1, "geojson_type": "FeatureCollection", "geojson": text})
 
-    found = by_key(spatial.flatten_features(spark, lake.write()), "feature_index", "road", "miles", "geometry")
+    found = by_key(
+        spatial.flatten_features(spark, lake.write()), "feature_index", "road", "miles", "geometry"
+    )
     assert found[0] == (None, 2.0, None)
     assert json.loads(found[1][2]) == geometries[1]

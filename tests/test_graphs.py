@@ -39,7 +39,9 @@ def groups_by_place(found, scope, places) -> dict:
         for place in (tuple(row[name] for name in names) for names in places):
             if all(number is not None and math.isfinite(number) for number in place):
                 at_place[node[:-1], place].append(node)
-    return groups_of(nodes, (pair for held in at_place.values() for pair in itertools.pairwise(held)))
+    return groups_of(
+        nodes, (pair for held in at_place.values() for pair in itertools.pairwise(held))
+    )
 
 
 def clusters_by_brute_force(data_dir, similarity):
@@ -66,7 +68,9 @@ def test_long_paths_and_stars_are_connected_across_small_chunks(spark):
     graph = spark.createDataFrame(scoped, "scope string, a bigint, b bigint")
 
     found = defaultdict(set)
-    for scope, node, component in rows(connected_components(graph, 200), "scope", "node", "component"):
+    for scope, node, component in rows(
+        connected_components(graph, 200), "scope", "node", "component"
+    ):
         found[scope, component].add((scope, node))
     links = [((scope, a), (scope, b)) for scope, a, b in scoped]
     expected = groups_of(itertools.chain(*links), links)
@@ -80,7 +84,8 @@ def test_network_components(spark, any_lake):
     for node, group in sorted(groups.items(), key=lambda item: (-len(item[1]), item[0])):
         main.setdefault(node[:2], group)
     assert rows(network_components(spark, any_lake)) == sorted(
-        (*node, min(group)[-1], len(group), group is main[node[:2]]) for node, group in groups.items()
+        (*node, min(group)[-1], len(group), group is main[node[:2]])
+        for node, group in groups.items()
     )
 
 
@@ -110,13 +115,18 @@ def test_a_lineage_follows_codes_and_places_in_turn_but_not_a_reversal(spark, la
 
 
 def test_schema_clusters(spark, any_lake):
-    assert rows(schema_clusters(spark, any_lake)) == clusters_by_brute_force(any_lake, Fraction(4, 5))
+    assert rows(
+        schema_clusters(spark, any_lake)
+    ) == clusters_by_brute_force(any_lake, Fraction(4, 5))
 
 
 @pytest.mark.parametrize(
-    ("similarity", "max_subsets"), [(Fraction(4, 5), 1200), (Fraction(4, 5), 1), (Fraction(2, 3), 100)]
+    ("similarity", "max_subsets"),
+    [(Fraction(4, 5), 1200), (Fraction(4, 5), 1), (Fraction(2, 3), 100)],
 )
-def test_both_methods_find_every_similar_pair_near_the_threshold(spark, lake, similarity, max_subsets):
+def test_both_methods_find_every_similar_pair_near_the_threshold(
+    spark, lake, similarity, max_subsets
+):
     pick = random.Random(11)
     vocabulary = [f"c{n}" for n in range(90)]
     for family, width in enumerate([4, 5, 8, 9, 12, 15, 16, 18, 19, 20, 21, 24, 25, 40] * 2):

@@ -65,7 +65,9 @@ def test_a_forecast_uses_only_strictly_earlier_labels(spark, lake):
         for number, (month, label) in enumerate(history):
             key = {"id": 10 * source_id + number, "source_id": source_id}
             statistics = json.dumps({LABEL_MEMBER: label})
-            lake.add(VIEWS, key | {"last_updated": moment(f"2025-{month}-01"), "statistics": statistics})
+            lake.add(
+                VIEWS, key | {"last_updated": moment(f"2025-{month}-01"), "statistics": statistics}
+            )
 
     chance = by_key(estimates.forecast_view_changes(spark, lake.write()), "view_id", "probability")
     assert chance[11] == chance[12] == chance[21] == chance[22]
@@ -81,9 +83,13 @@ def test_volumes_are_predicted_well(spark, samples):
 
 def test_every_latest_segment_gets_a_volume(spark, odd_lake):
     found = estimates.impute_traffic_volume(spark, odd_lake).collect()
-    latest = run_sql(odd_lake, "SELECT state, data_year, tmc, if(aadt > 0, aadt, NULL) FROM latest_segments")
+    latest = run_sql(
+        odd_lake, "SELECT state, data_year, tmc, if(aadt > 0, aadt, NULL) FROM latest_segments"
+    )
     assert sorted(row[:4] for row in found) == sorted(tuple(row.values()) for row in latest)
-    assert all(0 < row.predicted < math.inf and row.filled == (row.aadt or row.predicted) for row in found)
+    assert all(
+        0 < row.predicted < math.inf and row.filled == (row.aadt or row.predicted) for row in found
+    )
 
 
 def test_a_codes_own_volumes_are_unknown_to_it_in_every_state(spark, lake):
@@ -95,7 +101,9 @@ def test_a_codes_own_volumes_are_unknown_to_it_in_every_state(spark, lake):
 
 def test_faulty_downloads_rank_above_ordinary_changes(spark, lake):
     def network(version, unit=1.0, size=60):
-        return [segment(str(n), miles=(n + 1) * unit, aadt=900 + (n < version)) for n in range(size)]
+        return [
+            segment(str(n), miles=(n + 1) * unit, aadt=900 + (n < version)) for n in range(size)
+        ]
 
     lake.chain(*(network(version) for version in range(25)))
     _, in_kilometres = lake.chain(network(0), network(0, unit=1.609), year=2021)

@@ -86,7 +86,9 @@ def test_late_readings_update_their_months_view(spark, lake, location):
     def reading(measured_at, state="ny"):
         return {"tmc": "a", "state": state, "measured_at": measured_at and moment(measured_at)}
 
-    lake.road_catalog().add(READINGS, reading("2020-02-29"), reading(None), reading("2020-01-01", "zz"))
+    lake.road_catalog().add(
+        READINGS, reading("2020-02-29"), reading(None), reading("2020-01-01", "zz")
+    )
     loads.load_travel_time_views(spark, lake.write(), location)
     lake.add(READINGS, reading("2020-02-29"), reading("2020-02-01"), reading("2020-01-31"))
     views = loads.load_travel_time_views(spark, lake.write(), location)
@@ -108,10 +110,14 @@ def test_layers_are_only_loaded_under_their_source(spark, lake, location):
 
     views = loads.load_shape_views(spark, lake.road_catalog().write(), location)
     assert rows(views, "id", "data_table", "n_valid") == [(1, '"ny".shapes_2020', 1)]
-    assert rows(TableStore(spark, location).read(loads.REJECTED_SHAPES), "rejection") == [("BAD_YEAR",)]
+    assert rows(
+        TableStore(spark, location).read(loads.REJECTED_SHAPES), "rejection"
+    ) == [("BAD_YEAR",)]
 
 
-def test_a_refresh_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(spark, samples, location):
+def test_a_refresh_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(
+    spark, samples, location
+):
     data_dir = str(samples / "sf0.001")
     for _ in range(4):
         with stopped_at_commit(2):
@@ -135,5 +141,7 @@ def test_a_refresh_goes_on_after_a_refused_load(spark, lake, location):
     assert found["ROADS:TMC_METADATA"] == (False, 1, True)
     assert found["new"] == (True, 0, False)
     outcomes = RefreshRun(TableStore(spark, location), "monday").outcomes
-    assert [stage for stage in outcomes if not outcomes[stage]["finished"]] == ["load_tmc_identification"]
+    assert [
+        stage for stage in outcomes if not outcomes[stage]["finished"]
+    ] == ["load_tmc_identification"]
     assert "BAD_STAMP" in outcomes["load_tmc_identification"]["report"]

@@ -22,8 +22,12 @@ def test_no_rows_get_no_numbers(spark):
 @pytest.mark.parametrize(("running", "fold"), [(running_sums, sum), (running_maxima, max)])
 def test_running_aggregates_carry_over_the_blocks_of_a_hot_key(spark, running, fold):
     pick = random.Random(3)
-    data = [(pick.choice("aaaab"), n, pick.choice([None, None, *range(-n, n, 7)])) for n in range(300)]
-    blocks = cut_into_blocks(spark.createDataFrame(data, "key string, n int, x int"), ["key"], ["n"])
+    data = [
+        (pick.choice("aaaab"), n, pick.choice([None, None, *range(-n, n, 7)])) for n in range(300)
+    ]
+    blocks = cut_into_blocks(
+        spark.createDataFrame(data, "key string, n int, x int"), ["key"], ["n"]
+    )
     assert blocks.filter("key = 'a'").select("_block").distinct().count() > 3
 
     expected = []

@@ -96,7 +96,10 @@ def test_exported_features_hold_the_latest_segments(spark, any_lake):
             "type": "Feature",
             "id": row["tmc"],
             "properties": properties | {"miles": finite(row["miles"])},
-            "geometry": None if None in sum(line, []) else {"type": "LineString", "coordinates": line},
+            "geometry": None if None in sum(line, []) else {
+                "type": "LineString",
+                "coordinates": line,
+            },
         }
 
     exported = publishing.export_segment_features(spark, any_lake).collect()
@@ -111,15 +114,23 @@ def test_exported_features_hold_the_latest_segments(spark, any_lake):
 def test_tiles_hold_exactly_their_share_of_each_shape(spark, lake):
     pick, originals = random.Random(4), {}
     for number in range(60):
-        path = [[pick.uniform(-100, -60), pick.uniform(20, 60)] for _ in range(pick.randrange(4, 9))]
+        path = [
+            [pick.uniform(-100, -60), pick.uniform(20, 60)] for _ in range(pick.randrange(4, 9))
+        ]
         form, coordinates = pick.choice(
-            [("MultiPoint", path), ("MultiLineString", [path[:2], path[2:]]), ("Polygon", [[*path, path[0]]])]
+            [
+                ("MultiPoint", path),
+                ("MultiLineString", [path[:2], path[2:]]),
+                ("Polygon", [[*path, path[0]]]),
+            ]
         )
         add_shape(lake, number, form, coordinates)
         originals |= {(number, z): pytest.approx(measure(form, coordinates)) for z in (0, 5)}
 
     totals = defaultdict(float)
-    for tile in cut_into_tiles(drawable_pieces(Lake(spark, lake.write()).shapes()), [0, 5]).collect():
+    for tile in cut_into_tiles(
+        drawable_pieces(Lake(spark, lake.write()).shapes()), [0, 5]
+    ).collect():
         form, coordinates = json.loads(tile.feature)["geometry"].values()
         west, south, east, north = tile_box(tile.z, tile.x, tile.y)
         for lon, lat in coordinates if form == "MultiPoint" else itertools.chain(*coordinates):
@@ -145,7 +156,9 @@ def test_a_layers_view_points_at_its_tiles(spark, lake, location):
     (path,) = Path(tile.tiles_url.format(**tile.asDict()).removeprefix("file:")).glob("part-*")
     assert json.loads(path.read_text())["geometry"]["coordinates"] == [[-74.0, 40.7]]
 
-    publishing.publish_map_tiles(spark, lake.write(), location, [2], base_url="https://maps.example/")
+    publishing.publish_map_tiles(
+        spark, lake.write(), location, [2], base_url="https://maps.example/"
+    )
     views = TableStore(spark, location).read(VIEWS)
     ((code, url),) = rows(views, "geography_version", "tiles_url")
     assert code == "36" and url.startswith("https://maps.example/map_tiles/")

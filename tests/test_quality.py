@@ -15,12 +15,21 @@ from tests.lakes import download_name, metadata_name, segment
 def test_rules_can_come_from_a_file(spark, lake, tmp_path):
     keys = [("a|b", "c"), ("a|b", "c"), ("a", "b|c"), ("a", "b|c"), ("x|y", "z"), ("x", "y|z")]
     lake.add(GEOGRAPHY, *({"state": s, "county": c} for s, c in [*keys, ("a", None), ("a", None)]))
-    lake.add(SHAPES, *({"shape_id": n, "geojson_type": t} for n, t in enumerate(["Point", "Circle", None])))
+    lake.add(
+        SHAPES,
+        *({"shape_id": n, "geojson_type": t} for n, t in enumerate(["Point", "Circle", None])),
+    )
     rules = [
         {"kind": "unique", "name": "county", "tables": [GEOGRAPHY], "columns": ["state", "county"]},
         {"kind": "not_null", "name": "named", "tables": [GEOGRAPHY], "column": "county"},
         {"kind": "not_null", "name": "holds", "tables": [GEOGRAPHY], "column": "state"},
-        {"kind": "allowed_values", "name": "form", "table": SHAPES, "column": "geojson_type", "values": ["Point"]},
+        {
+            "kind": "allowed_values",
+            "name": "form",
+            "table": SHAPES,
+            "column": "geojson_type",
+            "values": ["Point"],
+        },
     ]
     path = tmp_path / "rules.json"
     path.write_text(json.dumps(rules))
@@ -30,7 +39,11 @@ def test_rules_can_come_from_a_file(spark, lake, tmp_path):
 
 
 def test_an_offending_row_is_quarantined_once_with_all_its_rules(spark, lake, location):
-    declared = [("tmc", "character(2) NOT NULL"), ("road", "character varying(2)"), ("aadt", "smallint")]
+    declared = [
+        ("tmc", "character(2) NOT NULL"),
+        ("road", "character varying(2)"),
+        ("aadt", "smallint"),
+    ]
     lake.snapshot(download_name(1), [segment("😀é", road="ab", aadt=-32768)], declared)
     bad = segment(None, road="ab ", aadt=32768)
     lake.snapshot(download_name(2), [bad, bad, segment("a")], ["tmc", "road"])
@@ -90,6 +103,8 @@ def test_built_metadata_appears_whole_and_leaves_earlier_snapshots(spark, lake,
     assert by_key(store.read(METADATA.name), "table_name", "tmc") == expected
     assert rows(store.read(LISTING), "table_name") == [(name,) for name in expected]
     boxes = store.read(COLUMNS).filter("column_name = 'bounding_box'")
-    assert by_key(boxes, "table_name", "column_type") == dict.fromkeys(expected, "double precision[]")
+    assert by_key(
+        boxes, "table_name", "column_type"
+    ) == dict.fromkeys(expected, "double precision[]")
     with pytest.raises(ValueError):
         build("2021017000000")

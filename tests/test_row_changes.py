@@ -20,7 +20,12 @@ A, B, C = segment("a", miles=1.0), segment("b", miles=math.nan), segment("b", mi
 # The rows before and after, and the label by default and when added rows count.
 CASES = {
     "reordered": ([A, B], [B, A], UNCHANGED, UNCHANGED),
-    "downloaded later": ([A], [A | {"download_timestamp": moment("2021-01-02")}], UNCHANGED, UNCHANGED),
+    "downloaded later": (
+        [A],
+        [A | {"download_timestamp": moment("2021-01-02")}],
+        UNCHANGED,
+        UNCHANGED,
+    ),
     "negative zero": ([segment("a", miles=0.0)], [segment("a", miles=-0.0)], UNCHANGED, UNCHANGED),
     "both empty": ([], [], UNCHANGED, UNCHANGED),
     "appended": ([A], [A, B], UNCHANGED, DATA_CHANGED),
@@ -32,7 +37,12 @@ CASES = {
     "repeats swapped": ([A, A], [B, B], DATA_CHANGED, DATA_CHANGED),
     "emptied": ([A], [], DATA_CHANGED, DATA_CHANGED),
     "null moved": ([segment("x")], [segment(None, road="x")], DATA_CHANGED, DATA_CHANGED),
-    "letter moved": ([segment("ab", road="c")], [segment("a", road="bc")], DATA_CHANGED, DATA_CHANGED),
+    "letter moved": (
+        [segment("ab", road="c")],
+        [segment("a", road="bc")],
+        DATA_CHANGED,
+        DATA_CHANGED,
+    ),
     "null emptied": ([segment("a")], [segment("a", road="")], DATA_CHANGED, DATA_CHANGED),
 }
 
@@ -45,7 +55,9 @@ def test_labels(spark, lake, symmetric):
         cases |= {first: f"before {case}", second: case}
         expected |= {f"before {case}": INITIAL_VERSION, case: labels[symmetric]}
 
-    labelled = by_key(versions.classify_versions(spark, lake.write(), symmetric), "table_name", "label")
+    labelled = by_key(
+        versions.classify_versions(spark, lake.write(), symmetric), "table_name", "label"
+    )
     assert {cases[name]: label for name, label in labelled.items()} == expected
 
 
@@ -85,7 +97,11 @@ def test_a_rollback_is_a_duplicate_but_the_latest_is_never_droppable(spark, lake
         ("map('a', 1, 'b', NULL)", "map('b', NULL, 'a', 1)", True),
         ("map('a', 1, 'b', NULL)", "map('a', NULL, 'b', 1)", False),
         ("map('a', 1, 'b', NULL)", "map('a', 1)", False),
-        ("array(struct(map(1, 'x', 2, 'y') AS m))", "array(struct(map(2, 'y', 1, 'x') AS m))", True),
+        (
+            "array(struct(map(1, 'x', 2, 'y') AS m))",
+            "array(struct(map(2, 'y', 1, 'x') AS m))",
+            True,
+        ),
         ("array(array(1), array(2, 3))", "array(array(1, 2), array(3))", False),
         ("array(1, NULL)", "array(NULL, 1)", False),
         ("slice(array(1), 2, 1)", "NULL", False),
@@ -112,7 +128,9 @@ ROW = st.tuples(st.sampled_from([None, "", "a"]), st.sampled_from([None, 0, 1]))
 @given(st.lists(st.lists(ROW, max_size=8), min_size=6, max_size=9))
 def test_any_family_is_compared_as_multisets(spark, chain):
     names = [f"counts_2020_v{number}" for number in range(len(chain))]
-    listing = spark.createDataFrame([("ny", n) for n in names], "table_schema string, table_name string")
+    listing = spark.createDataFrame(
+        [("ny", n) for n in names], "table_schema string, table_name string"
+    )
     stacked = spark.createDataFrame(
         [("ny", name, *row) for name, held in zip(names, chain) for row in held],
         "table_schema string, table_name string, site string, total int",
@@ -120,7 +138,9 @@ def test_any_family_is_compared_as_multisets(spark, chain):
     family = Family("counts", "COUNTS", "IN_HOUSE")
     (stack,) = stack_snapshots(link_versions(discover_snapshots(listing)), {family: stacked})
 
-    counted = by_key(row_changes.count_changes(stack, stack.pairs), "table_name", "n_removed", "n_added")
+    counted = by_key(
+        row_changes.count_changes(stack, stack.pairs), "table_name", "n_removed", "n_added"
+    )
     bags = [Counter(held) for held in chain]
     assert counted == {
         name: ((old - new).total(), (new - old).total())

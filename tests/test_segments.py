@@ -8,7 +8,9 @@ from tests.lakes import download_name, segment
 
 
 def test_the_stored_feed_has_old_and_new_content(spark, lake, location):
-    lake.snapshot(download_name(1), [segment("a", road="x", zip="1"), segment("b")], ["road", "zip"])
+    lake.snapshot(
+        download_name(1), [segment("a", road="x", zip="1"), segment("b")], ["road", "zip"]
+    )
     lake.snapshot(download_name(2), [segment("a", road="y"), segment("c"), segment(None)], ["road"])
     feed = segments.segment_change_feed(spark, lake.write(), location)
 
@@ -37,8 +39,15 @@ def test_a_gap_or_any_change_ends_a_run(spark, lake, location):
     segments.segment_history(spark, lake.write(), location)
 
     stored = TableStore(spark, location).read(segments.HISTORY)
-    days = stored.selectExpr("substr(from_stamp, 8, 1)", "substr(to_stamp, 8, 1)", "n_snapshots", "zip")
-    assert rows(days) == [("1", "3", 2, "1"), ("4", "5", 1, "1"), ("5", "6", 1, "2"), ("6", None, 2, "1")]
+    days = stored.selectExpr(
+        "substr(from_stamp, 8, 1)", "substr(to_stamp, 8, 1)", "n_snapshots", "zip"
+    )
+    assert rows(days) == [
+        ("1", "3", 2, "1"),
+        ("4", "5", 1, "1"),
+        ("5", "6", 1, "2"),
+        ("6", None, 2, "1"),
+    ]
 
 
 def test_only_a_change_that_is_undone_at_once_is_a_revert(spark, lake):
@@ -49,7 +58,9 @@ def test_only_a_change_that_is_undone_at_once_is_a_revert(spark, lake):
 
 def test_renames_need_the_same_type_and_nearly_all_values(spark, lake):
     old = [segment(str(n), zip=str(n)) for n in range(10)]
-    new = [segment(str(n), postal_code=str(n or "x"), county=str(n % 8), lanes=n) for n in range(10)]
+    new = [
+        segment(str(n), postal_code=str(n or "x"), county=str(n % 8), lanes=n) for n in range(10)
+    ]
     lake.snapshot(download_name(1), old, ["tmc", "zip"])
     lake.snapshot(download_name(2), new, ["tmc", "postal_code", "county", "lanes"])
     found = schemas.column_rename_detection(spark, lake.write())
@@ -72,7 +83,9 @@ def test_merging_in_any_order_equals_merging_at_once(spark, lake, location):
         stepwise = segments.merge_current_segments(spark, lake.write(), location)
     again = segments.merge_current_segments(spark, lake.write(), location)
 
-    assert rows(stepwise) == rows(again) == rows(segments.merge_current_segments(spark, lake.write()))
+    assert rows(stepwise) == rows(again) == rows(
+        segments.merge_current_segments(spark, lake.write())
+    )
     assert by_key(again, "tmc", "n_snapshots", "road", "is_active") == {
         "a": (3, None, True),
         "b": (1, None, False),
@@ -88,4 +101,6 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, lake, location):
         segments.merge_current_segments(spark, lake.write(), location)
 
     assert rows(TableStore(spark, location).read(segments.MASTER), "is_active") == [(True,)]
-    assert rows(segments.merge_current_segments(spark, lake.write(), location), "is_active") == [(False,)]
+    assert rows(
+        segments.merge_current_segments(spark, lake.write(), location), "is_active"
+    ) == [(False,)]

@@ -41,11 +41,19 @@ def download_rows(data_dir):
 def test_distinct_counts(spark, data_dir, download_rows):
     exact = defaultdict(set)
     for row, column in itertools.product(download_rows, ["tmc", "road", "cross_street"]):
-        for group in [(0, None, None), (1, row["state"], None), (2, row["state"], row["data_year"])]:
+        for group in [
+            (0, None, None),
+            (1, row["state"], None),
+            (2, row["state"], row["data_year"]),
+        ]:
             exact[*group, column].add(row[column])
 
-    found = {row[:4]: row.estimate for row in estimates.approx_distinct_rollup(spark, data_dir).collect()}
-    assert found == {key: pytest.approx(len(seen - {None}), rel=0.03) for key, seen in exact.items()}
+    found = {
+        row[:4]: row.estimate for row in estimates.approx_distinct_rollup(spark, data_dir).collect()
+    }
+    assert found == {
+        key: pytest.approx(len(seen - {None}), rel=0.03) for key, seen in exact.items()
+    }
 
 
 def test_quantiles(spark, data_dir, download_rows):
@@ -55,7 +63,9 @@ def test_quantiles(spark, data_dir, download_rows):
             exact[row["state"], row["table_name"], column].append(row[column])
 
     found = estimates.approx_column_quantiles(spark, data_dir).collect()
-    assert sorted(row[:4] for row in found) == sorted((*k, p) for k in exact for p in (1, 25, 50, 75, 99))
+    assert sorted(row[:4] for row in found) == sorted(
+        (*k, p) for k in exact for p in (1, 25, 50, 75, 99)
+    )
     for row in found:
         values = exact[row[:3]]
         assert row.n_values == len(values) and row.estimate in values
@@ -65,7 +75,9 @@ def test_quantiles(spark, data_dir, download_rows):
 
 def test_frequent_values(spark, data_dir, download_rows):
     exact = defaultdict(Counter)
-    for row, column in itertools.product(download_rows, ["road", "county", "cross_street", "direction"]):
+    for row, column in itertools.product(
+        download_rows, ["road", "county", "cross_street", "direction"]
+    ):
         if row[column] is not None:
             exact[row["state"], column][row[column]] += 1
 

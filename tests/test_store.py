@@ -24,7 +24,11 @@ def test_a_stop_before_the_commit_changes_nothing(spark, location):
     TableStore(spark, location).publish("a", spark.range(2))
     with stopped_at_commit(1):
         TableStore(spark, location).publish("a", spark.range(5))
-    assert TableStore(spark, location).read("a").count() == 2
+    store = TableStore(spark, location)
+    assert store.read("a").count() == 2 and store.superseded_folders() == []
+
+    store.publish("a", spark.range(3))
+    assert len(set(store.superseded_folders()) - set(store.folders("a"))) == 2
 
 
 def test_earlier_commits_stay_readable(spark, location):

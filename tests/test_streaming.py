@@ -9,7 +9,7 @@ from milepost.sources.store import TableStore
 from milepost.streaming import roads, runner
 from milepost.streaming.catalog import stream_register_sources
 from milepost.streaming.labels import stream_snapshot_labels
-from tests.compare import OPEN_COLUMNS, assert_matches_sql, by_key, rows
+from tests.compare import assert_matches_sql, by_key, rows
 from tests.failures import stopped_at_commit
 from tests.lakes import download_name, moment, segment
 
@@ -17,18 +17,22 @@ STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_that_stops_around_its_commits_loses_and_doubles_nothing(spark, odd_lake, location, name):
+def test_a_stream_that_stops_around_its_commits_loses_and_doubles_nothing(
+    spark, odd_lake, location, name
+):
     with stopped_at_commit(1, after=True):
         JOBS[name](spark, odd_lake, location)
     with stopped_at_commit(1):
         JOBS[name](spark, odd_lake, location)
 
     result = JOBS[name](spark, odd_lake, location)
-    assert_matches_sql(result, odd_lake, sql_forms.load(name), OPEN_COLUMNS.get(name, ()))
+    assert_matches_sql(result, odd_lake, sql_forms.load(name))
     assert TableStore(spark, location).version == runner.DEFAULT_BATCHES
 
 
-def test_a_late_snapshot_relabels_its_successor_and_an_original_replaces_its_copy(spark, lake, location):
+def test_a_late_snapshot_relabels_its_successor_and_an_original_replaces_its_copy(
+    spark, lake, location
+):
     first, late, last = download_name(1), download_name(2), download_name(3)
 
     def labels():
@@ -37,7 +41,10 @@ def test_a_late_snapshot_relabels_its_successor_and_an_original_replaces_its_cop
 
     lake.snapshot(first + "_bak", [segment("a")])
     lake.snapshot(last, [segment("a")])
-    assert labels() == {first + "_bak": (None, "INITIAL_VERSION"), last: (first + "_bak", "UNCHANGED")}
+    assert labels() == {
+        first + "_bak": (None, "INITIAL_VERSION"),
+        last: (first + "_bak", "UNCHANGED"),
+    }
 
     lake.snapshot(first, [])
     lake.snapshot(late, [segment("a"), segment("b")])
@@ -50,12 +57,18 @@ def test_a_late_snapshot_relabels_its_successor_and_an_original_replaces_its_cop
 
 def test_a_registered_name_keeps_its_id_and_details(spark, lake, location):
     def arrive(*requests):
-        lake.add(DESCRIPTORS, *({"descriptor_id": n, "name": name, "description": str(n)} for n, name in requests))
+        lake.add(
+            DESCRIPTORS,
+            *({"descriptor_id": n, "name": name, "description": str(n)} for n, name in requests),
+        )
         found = stream_register_sources(spark, lake.write(), location)
         return by_key(found, "name", "id", "descriptor_id", "description", "n_requests")
 
     lake.add(SOURCES, {"id": 5, "name": "known"})
-    assert arrive((8, "b"), (7, "b"), (6, None)) == {"known": (5, None, None, 0), "b": (6, 7, "7", 2)}
+    assert arrive((8, "b"), (7, "b"), (6, None)) == {
+        "known": (5, None, None, 0),
+        "b": (6, 7, "7", 2),
+    }
     assert arrive((1, "b"), (7, "b"), (2, "a"), (3, "known"), (6, None)) == {
         "known": (5, None, None, 1),
         "b": (6, 7, "7", 3),
@@ -68,7 +81,9 @@ def test_every_shape_lands_unchanged_in_one_of_two_tables(spark, odd_lake, locat
     roads.stream_geojson_quarantine(spark, odd_lake, location)
     store = TableStore(spark, location)
     accepted, quarantined = store.read(roads.ACCEPTED_SHAPES), store.read(roads.QUARANTINED_SHAPES)
-    assert rows(accepted.union(quarantined.drop("reason"))) == rows(Lake(spark, odd_lake).read(SHAPES))
+    assert rows(
+        accepted.union(quarantined.drop("reason"))
+    ) == rows(Lake(spark, odd_lake).read(SHAPES))
     assert quarantined.filter("reason IS NULL").isEmpty()
 
 
