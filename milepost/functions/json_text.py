@@ -5,7 +5,7 @@ readers here put the text into a list, followed by its own hash as a seal. The s
 as the second element if the text was exactly one JSON value.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,40 +15,71 @@ from milepost.model import LABEL_MEMBER
 NUMBER_TYPES = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
 KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A string, a bracket or comma, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+_SEPARATOR = "\x1f"  # Strict JSON has no raw control characters.
 
 
 def parse_strict(text: Column) -> Column:
     """The text as a variant; null if it is not strict JSON or repeats a member name."""
 
     def unseal(pair: Column) -> Column:
-        is_intact = F.try_variant_get(pair, "$[1].seal", "bigint") == F.xxhash64(text)
+        is_intact = F.try_variant_get(pair, "$[1]", "string") == _seal(text)
         return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
 
-    return _once(F.try_parse_json(_seal(text)), unseal)
+    return _once(F.try_parse_json(_sealed(text)), unseal)
 
 
-def other_members(text: Column, names: Iterable[str]) -> Column:
-    """The ``(key, value)`` entries of a JSON object, except the named ones; values are variants.
+def is_object(text: Column) -> Column:
+    """Whether the text is one strict JSON object. It may repeat member names."""
+    return text.rlike(r"\A\s*\{") & _is_json(text)
+
+
+def is_array(text: Column) -> Column:
+    """Whether the text is one strict JSON array."""
+    return text.rlike(r"\A\s*\[") & _is_json(text)
 
-    Of a repeated name only the last entry is kept. Text that is no JSON object has no entries.
+
+def children(text: Column) -> Column:
+    """The members of a valid object or the elements of a valid array, each exactly as written.
+
+    Parsing and writing them again would change numbers such as ``1.10`` and very long ones.
     """
-    entries = _once(F.map_entries(_read_as(text, "map<string, variant>")), _last_of_each_key)
-    return F.coalesce(F.filter(entries, lambda entry: ~entry["key"].isin(*names)), F.array())
 
+    def step(so_far: Column, token: Column) -> Column:
+        nesting = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        depth = so_far["depth"] + nesting
+        piece = F.when((token == ",") & (depth == 0), _SEPARATOR).otherwise(token)
+        return F.struct(depth.alias("depth"), F.concat(so_far["text"], piece).alias("text"))
+
+    inside = F.regexp_extract(text, r"(?s)\A\s*.\s*(.*)[\]}]\s*\z", 1)
+    tokens = F.regexp_extract_all(inside, F.lit(_TOKEN), 0)
+    marked = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)
+    return F.array_remove(F.split(marked["text"], _SEPARATOR), "")
 
-def with_members(text: Column, values: Mapping[str, Column]) -> Column:
-    """A JSON object with the given plain values and all ``other_members`` of the text."""
-    given = (member_text(F.lit(name), json_value(value)) for name, value in values.items())
-    kept = F.transform(
-        other_members(text, values), lambda old: member_text(old["key"], F.to_json(old["value"]))
-    )
-    return object_text(F.concat(F.array(*given), kept))
+
+def string_member(text: Column, name: str) -> Column:
+    """A top-level member of a JSON object if it is a string; null for anything else."""
+    value = F.from_json(text, f"`{name}` variant")[name]
+    return F.when(is_object(text), as_string(value))
 
 
 def recorded_label(statistics: Column) -> Column:
     """The change label in a view's statistics; null if they are malformed or have none."""
-    members = _read_as(statistics, f"struct<{LABEL_MEMBER}: variant, seal: variant>")
-    return as_string(members[LABEL_MEMBER])
+    return string_member(statistics, LABEL_MEMBER)
+
+
+def other_members(text: Column, names: Iterable[str]) -> Column:
+    """The ``(name, text)`` members of an object except the named ones; none for other text."""
+    members = F.arrays_zip(F.json_object_keys(text).alias("name"), children(text).alias("text"))
+    others = F.filter(members, lambda it: ~it["name"].isin(*names))
+    return F.when(is_object(text), others).otherwise(F.array())
+
+
+def with_members(text: Column, values: Mapping[str, Column]) -> Column:
+    """A JSON object with the given plain values and all ``other_members`` of the text."""
+    given = (member_text(F.lit(name), json_value(value)) for name, value in values.items())
+    return object_text(F.concat(F.array(*given), other_members(text, values)["text"]))
 
 
 def member(document: Column, path: str) -> Column:
@@ -81,29 +112,19 @@ def object_text(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
-def _read_as(text: Column, object_type: str) -> Column:
-    """A strict JSON object as a map or a record with a ``seal`` field; null for other text."""
+def _is_json(text: Column) -> Column:
+    pair = F.from_json(_sealed(text), "array<string>", _STRICT)
+    return F.get(pair, 1).eqNullSafe(_seal(text))
 
-    def unseal(pair: Column) -> Column:
-        is_intact = F.get(pair, 1)["seal"].try_cast("bigint") == F.xxhash64(text)
-        return F.when(is_intact, F.get(pair, 0))
 
-    return _once(F.from_json(_seal(text), f"array<{object_type}>", _STRICT), unseal)
+def _seal(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
 
 
-def _seal(text: Column) -> Column:
-    seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+def _sealed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]"))
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Apply ``use`` to a costly value that is evaluated once, however often ``use`` reads it."""
     return F.transform(F.array(value), use)[0]
-
-
-def _last_of_each_key(entries: Column) -> Column:
-    backwards = F.reverse(entries["key"])
-    return F.filter(
-        entries,
-        lambda entry, index: F.array_position(backwards, entry["key"]) == F.size(entries) - index,
-    )

@@ -8,6 +8,7 @@ from milepost.plans import (
     catalog,
     estimates,
     loads,
+    maintenance,
     metadata,
     publishing,
     quality,
@@ -34,6 +35,7 @@ _MODULES = (
     spatial,
     publishing,
     estimates,
+    maintenance,
     catalog_streams,
     labels,
     roads,

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.values import finite
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR
 from milepost.operators.execution import materialize
-from milepost.operators.geography import attach_geography, county_codes, county_key
+from milepost.operators.geography import attach_counties, attach_geography
 from milepost.operators.ordering import BLOCK, running_maxima
 from milepost.operators.row_changes import checksum_snapshots
 from milepost.operators.shapes import shape_bounds
@@ -117,12 +117,11 @@ def build_metadata(
         .groupBy(*_SEGMENT)
         .agg(F.expr(f"IF(sum(n_positions) > 0, {box}, NULL) AS bounding_box"))
     )
-    segments = attach_geography(downloads.latest_segments(COPIED_COLUMNS), geography)
+    segments = attach_counties(downloads.latest_segments(COPIED_COLUMNS), geography)
     return (
-        segments.join(speeds, _SEGMENT, "left")
+        attach_geography(segments, geography)
+        .join(speeds, _SEGMENT, "left")
         .join(boxes, _SEGMENT, "left")
-        .withColumn("county_key", county_key())
-        .join(county_codes(geography), ["state", "county_key"], "left")
         .selectExpr(
             *_SEGMENT,
             *COPIED_COLUMNS,

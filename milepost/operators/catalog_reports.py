@@ -10,12 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.json_text import as_string, member, parse_strict, recorded_label
+from milepost.functions.json_text import children, is_array, recorded_label, string_member
 from milepost.functions.names import target_of
 from milepost.functions.values import total, words
 from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, TABLE_KEY, UNCHANGED
 from milepost.operators.catalog_upkeep import duplicate_key, representative_tables
 from milepost.operators.execution import materialize
+from milepost.operators.inventory import column_names
 from milepost.operators.joins import join_lookup
 
 # The days that may pass between two versions, by a source's declared update interval.
@@ -165,22 +166,21 @@ def change_rates(views: DataFrame) -> DataFrame:
 
 def stale_metadata(sources: DataFrame, views: DataFrame, columns: DataFrame) -> DataFrame:
     """Compare the column list that each source documents with its representative table."""
-    actual = (
-        representative_tables(views)
-        .join(columns, TABLE_KEY)
-        .groupBy("source_id", *TABLE_KEY)
-        .agg(F.collect_list("column_name").alias("actual"))
-    )
-    entries = parse_strict(F.col("metadata")).try_cast("array<variant>")
-    names = F.array_compact(F.transform(entries, lambda entry: as_string(member(entry, "name"))))
-    documented = sources.select(F.col("id").alias("source_id"), names.alias("documented"))
+    representatives = representative_tables(views).filter("table_name IS NOT NULL")
+    wanted = columns.join(representatives.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
+    actual = join_lookup(representatives, column_names(wanted), TABLE_KEY)
+    metadata = F.col("metadata")
+    names = F.transform(children(metadata), lambda entry: string_member(entry, "name"))
+    documented = sources.filter(is_array(metadata)).select(
+        F.col("id").alias("source_id"), F.array_compact(names).alias("documented")
+    )
     return (
-        actual.join(documented.filter("documented IS NOT NULL"), "source_id")
+        actual.join(documented, "source_id")
         .selectExpr(
             "source_id",
             *TABLE_KEY,
-            "sort_array(array_except(actual, documented)) AS undocumented",
-            "sort_array(array_except(documented, actual)) AS obsolete",
+            "array_except(columns, documented) AS undocumented",
+            "sort_array(array_except(documented, columns)) AS obsolete",
         )
         .withColumn("is_stale", F.expr("size(undocumented) + size(obsolete) > 0"))
     )
@@ -196,7 +196,9 @@ def search_sources(
         return F.explode(F.array_intersect(wanted, words(text))).alias("keyword")
 
     tables = views.withColumns(target_of("data_table")).select("source_id", *TABLE_KEY).distinct()
-    in_columns = columns.select(*TABLE_KEY, hits("column_name")).distinct().join(tables, TABLE_KEY)
+    telling_names = columns.select("column_name").distinct().select("*", hits("column_name"))
+    in_tables = join_lookup(columns, telling_names, ["column_name"]).select(*TABLE_KEY, "keyword")
+    in_columns = in_tables.distinct().join(tables, TABLE_KEY)
     found = (
         in_columns.select("source_id", "keyword", F.lit(COLUMN_POINTS).alias("points"))
         .distinct()

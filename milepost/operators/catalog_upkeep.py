@@ -35,7 +35,7 @@ def backfill_source_metadata(
     representative and ``is_filled``.
     """
     lists = table_simplified_schemas(columns.filter(F.col("table_schema") == schema_name))
-    representatives = representative_tables(views).join(lists, TABLE_KEY, "left")
+    representatives = join_lookup(representative_tables(views), lists, TABLE_KEY, "left")
     offered = representatives.select(
         F.col("source_id").alias("id"), *TABLE_KEY, simplified_schema_json().alias("offered")
     )
@@ -101,13 +101,14 @@ def measure_views(views: DataFrame, stack: SnapshotStack) -> DataFrame:
         )
     )
     old = F.col("statistics")
+    kept_names = other_members(old, MEASURES)["name"]
     return (
         stack.attach(catalogued, figures, BY_ID, "left")
         .fillna(0, MEASURES)
         .select(
             "id",
             *MEASURES,
-            F.sort_array(other_members(old, MEASURES)["key"]).alias("kept_members"),
+            F.sort_array(F.array_distinct(kept_names)).alias("kept_members"),
             with_members(old, {name: F.col(name) for name in MEASURES}).alias("statistics"),
         )
     )

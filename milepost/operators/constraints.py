@@ -7,11 +7,14 @@ so a key with a great many offending rows is no harder than any other.
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import and_
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.execution import union_all
+
 TableReader = Callable[[str], DataFrame]
 
 
@@ -26,7 +29,7 @@ class Unique:
     def offending_keys(self, read: TableReader) -> DataFrame:
         """The repeated keys, with the ``count`` of their rows."""
         keys = _stacked(read, self.tables, self.columns)
-        complete = keys.filter(reduce(lambda a, b: a & b, map(F.isnotnull, self.columns)))
+        complete = keys.filter(reduce(and_, map(F.isnotnull, self.columns)))
         return complete.groupBy(*self.columns).count().filter("count > 1")
 
 
@@ -107,12 +110,12 @@ def constraint_violations(read: TableReader, rules: Iterable[Rule]) -> DataFrame
     if not reports:
         raise ValueError("At least one rule is needed")
     # Different keys can share a text if their values hold the separator.
-    found = reduce(DataFrame.union, reports).groupBy("rule", "key_text")
+    found = union_all(reports).groupBy("rule", "key_text")
     return found.agg(F.sum("count").alias("n_rows"))
 
 
 def _stacked(read: TableReader, tables: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    return reduce(DataFrame.union, (read(table).select(*columns) for table in tables))
+    return union_all(read(table).select(*columns) for table in tables)
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:

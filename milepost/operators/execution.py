@@ -1,5 +1,7 @@
-"""Decisions about how a DataFrame is computed: checkpoints and parallelism."""
+"""Helpers that every operator needs: checkpoints, unions and parallelism."""
 
+from collections.abc import Iterable
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -27,6 +29,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["n_rows"]
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of one or more DataFrames that have the same columns."""
+    return reduce(lambda so_far, frame: so_far.unionByName(frame), frames)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is small on disk but costly per row.
 

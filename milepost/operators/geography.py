@@ -1,14 +1,14 @@
-"""State and county codes. The lookup has one row per county, so Spark broadcasts it on its size."""
+"""State and county codes. Codes are text, and of several the least wins, so every job agrees."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.names import is_state
+from milepost.operators.joins import join_lookup
 
-def state_codes(geography: DataFrame) -> DataFrame:
-    """Per state, the code that the catalog uses and whether the lookup offers others too.
 
-    Codes are text and the least one wins, so that every load picks the same.
-    """
+def state_codes(geography: DataFrame) -> DataFrame:
+    """Per state, the code that the catalog uses and whether the lookup offers others too."""
     return geography.groupBy("state").agg(
         F.min("state_code").alias("geography_version"),
         F.expr("min(state_code) != max(state_code) AS has_several_codes"),
@@ -16,16 +16,15 @@ def state_codes(geography: DataFrame) -> DataFrame:
 
 
 def attach_geography(rows: DataFrame, geography: DataFrame) -> DataFrame:
-    """Add the ``geography_version`` of each row's state; null if the state has no code."""
-    return rows.join(state_codes(geography).drop("has_several_codes"), "state", "left")
-
-
-def county_key() -> Column:
-    """The form in which ``county`` is matched: without case and outer spaces."""
-    return F.lower(F.trim("county"))
-
-
-def county_codes(geography: DataFrame) -> DataFrame:
-    """The least code of each state and ``county_key``."""
-    counties = geography.groupBy("state", county_key().alias("county_key"))
-    return counties.agg(F.min("county_code").alias("county_code"))
+    """Add the ``state_codes`` to snapshots or their rows; null where the state has no code."""
+    codes = state_codes(geography.filter(is_state(F.col("state"))))  # at most 676 states
+    return rows.join(F.broadcast(codes), "state", "left")
+
+
+def attach_counties(rows: DataFrame, geography: DataFrame) -> DataFrame:
+    """Add ``county_code``, matching ``county`` within the state without case and outer spaces."""
+    key, spelling = ["state", "county_key"], F.lower(F.trim("county"))
+    counties = geography.withColumn("county_key", spelling).groupBy(*key)
+    codes = counties.agg(F.min("county_code").alias("county_code"))
+    coded = join_lookup(rows.withColumn("county_key", spelling), codes, key, "left")
+    return coded.drop("county_key")

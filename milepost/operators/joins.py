@@ -50,9 +50,10 @@ def join_measured(
         .limit(_MAX_SALTED_KEYS)
     )
     # Unlike a random salt, the partition number is the same when a lost task is run again.
-    salted = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.expr("spark_partition_id() % coalesce(_n_salts, 1)")
-    )
+    # Rows with a null key match nothing, so they can go anywhere.
+    has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    salt = f"spark_partition_id() % IF({has_null}, {2**31}, coalesce(_n_salts, 1))"
+    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.expr(salt))
     copies = facts.join(hot_keys, keys, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
     )

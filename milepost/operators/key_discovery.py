@@ -99,6 +99,7 @@ def _test_within_chunks(rows: DataFrame, max_width: int) -> DataFrame:
     tallies = verdicts.groupBy("snapshot_id", "mask").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_chunks")
     )
+    unique_in_all = "filter(tallies, tally -> tally.mask > 0 AND tally.n_chunks = n_chunks).mask"
     return (
         tallies.groupBy("snapshot_id")
         .agg(
@@ -107,9 +108,7 @@ def _test_within_chunks(rows: DataFrame, max_width: int) -> DataFrame:
             F.collect_list(F.struct("mask", "n_chunks")).alias("tallies"),  # one per candidate
         )
         .filter("n_rows > 1")
-        .selectExpr(
-            "*", "filter(tallies, t -> t.mask > 0 AND t.n_chunks = n_chunks).mask AS survivors"
-        )
+        .withColumn("survivors", F.expr(unique_in_all))
         .selectExpr(
             "snapshot_id", "n_rows", "survivors", "IF(n_chunks = 1, survivors, array()) AS proven"
         )

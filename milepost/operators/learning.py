@@ -39,11 +39,13 @@ def suggest_topics(sources: DataFrame) -> DataFrame:
     suggestion that disagrees with the stored topic is real evidence against it.
     """
     documents = materialize(
-        spread(sources).select(
+        spread(sources)
+        .select(
             F.col("id").alias("source_id"),
             F.get("category", 0).alias("topic"),
             F.array_distinct(words("description")).alias("words"),
-        ).withColumn("length", F.size("words"))
+        )
+        .withColumn("length", F.size("words"))
     )
     document = ["source_id", "topic", "length"]
     tokens = documents.select(*document, F.explode("words").alias("word"))

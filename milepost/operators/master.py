@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from milepost.operators.stack import SnapshotStack
 
+_SEGMENT = ["tmc", "state"]
+_SIGHTINGS = ["first_seen", "last_seen", "n_snapshots"]
 _SNAPSHOT = ["state", "data_year", "stamp"]
 _LEDGER = [*_SNAPSHOT, "table_name"]
 
@@ -17,7 +19,7 @@ _LEDGER = [*_SNAPSHOT, "table_name"]
 def start_master(stack: SnapshotStack) -> tuple[DataFrame, DataFrame]:
     """The master table of all snapshots in a stack, and the ledger that lists those snapshots."""
     ledger = stack.snapshots.select(*_LEDGER)
-    return _fold(_sightings(stack, stack.snapshots), ledger), ledger
+    return _mark_active(_summarize(stack, stack.snapshots), ledger), ledger
 
 
 def merge_into(
@@ -34,37 +36,52 @@ def merge_into(
 
     pending = stack.snapshots.join(ledger, _SNAPSHOT, "left_anti")
     ledger = ledger.unionByName(pending.select(*_LEDGER))
-    return _fold(master.drop("is_active").unionByName(_sightings(stack, pending)), ledger), ledger
-
-
-def _sightings(stack: SnapshotStack, snapshots: DataFrame) -> DataFrame:
-    """A master row for each segment of each snapshot, as if that were its only one."""
-    return stack.with_snapshot(stack.segments_of(snapshots, stack.attributes), _LEDGER).select(
-        "state",
-        "tmc",
-        _place().alias("first_seen"),
-        _place().alias("last_seen"),
-        F.expr("1L AS n_snapshots"),
-        *stack.attributes,
+    merged = _fold(master.drop("is_active").unionByName(_summarize(stack, pending)))
+    return _mark_active(merged, ledger), ledger
+
+
+def _summarize(stack: SnapshotStack, snapshots: DataFrame) -> DataFrame:
+    """The master rows that the given snapshots alone would make.
+
+    Snapshots are counted on the narrow key columns, so the wide rows are shuffled only once.
+    """
+    rows = stack.rows_of(snapshots).filter("tmc IS NOT NULL")
+    newest_first = F.struct(F.expr("-snapshot_id AS age"), *stack.attributes)
+    values = rows.groupBy(*_SEGMENT).agg(F.min(newest_first).alias("newest"))
+    sightings = (
+        rows.select(*_SEGMENT, "snapshot_id")
+        .distinct()
+        .groupBy(*_SEGMENT)
+        .agg(
+            F.min("snapshot_id").alias("first_id"),
+            F.max("snapshot_id").alias("last_id"),
+            F.count("*").alias("n_snapshots"),
+        )
     )
+    for end in ("first", "last"):
+        places = snapshots.select("snapshot_id", _place()).toDF(f"{end}_id", f"{end}_seen")
+        sightings = stack.attach(sightings, places, [f"{end}_id"])
+    summary = sightings.join(values, _SEGMENT)
+    return summary.select(*_SEGMENT, *_SIGHTINGS, "newest.*").drop("age")
 
 
-def _fold(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One master row per segment, active if it is in its state's last snapshot."""
-    attributes = rows.drop("state", "tmc", "first_seen", "last_seen", "n_snapshots").columns
-    ends = ledger.groupBy("state").agg(F.max(_place()).alias("state_end"))
-    folded = rows.groupBy("tmc", "state").agg(
+def _fold(rows: DataFrame) -> DataFrame:
+    """Combine master rows that come from different snapshots into one per segment."""
+    newest = F.max(F.struct("last_seen", *rows.drop(*_SEGMENT, *_SIGHTINGS).columns))
+    folded = rows.groupBy(*_SEGMENT).agg(
         F.min("first_seen").alias("first_seen"),
-        F.max(F.struct("last_seen", *attributes)).alias("newest"),
         F.sum("n_snapshots").alias("n_snapshots"),
+        newest.alias("newest"),
     )
-    return folded.join(F.broadcast(ends), "state").selectExpr(  # at most 676 states
-        "state",
-        "tmc",
-        "first_seen",
-        "n_snapshots",
-        "newest.*",
-        "newest.last_seen = state_end AS is_active",
+    return folded.select("*", "newest.*").select(*rows.columns)
+
+
+def _mark_active(rows: DataFrame, ledger: DataFrame) -> DataFrame:
+    ends = ledger.groupBy("state").agg(F.max(_place()).alias("state_end"))  # at most 676 states
+    return (
+        rows.join(F.broadcast(ends), "state")
+        .withColumn("is_active", F.expr("last_seen = state_end"))
+        .drop("state_end")
     )
 
 

@@ -1,4 +1,4 @@
-"""Exact measurements of snapshots: profiles, sizes, distributions and broken declarations."""
+"""Exact measurements of snapshots: profiles, sizes, distributions and coverage."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from milepost.functions.column_types import fixed_length, max_length
 from milepost.functions.values import finite, total
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR
 from milepost.operators.execution import materialize
@@ -113,56 +112,6 @@ def distribution_drift(stack: SnapshotStack, columns: Sequence[str]) -> DataFram
     )
 
 
-def offending_rows(stack: SnapshotStack, columns: DataFrame) -> DataFrame:
-    """The rows that break what their chain's first snapshot declared, each with ``violations``.
-
-    Consumers build on the first published schema, so a later snapshot is held to it even if it
-    loosens its own declarations. Columns that the later snapshot no longer has are not checked.
-    """
-    checks = []
-    for index, field in enumerate(stack.content_fields):
-        limit, value = f"limits[{index}]", field.name
-        tests = {"required": f"{limit}.is_required AND {value} IS NULL"}
-        if isinstance(field.dataType, T.StringType):
-            tests["length"] = f"length({value}) NOT BETWEEN {limit}.shortest AND {limit}.longest"
-        if isinstance(field.dataType, T.IntegralType):
-            tests["range"] = f"{limit}.is_smallint AND {value} NOT BETWEEN -32768 AND 32767"
-        checks += [(field.name, rule, test) for rule, test in tests.items()]
-    violations = ", ".join(
-        f"IF({test}, struct('{name}' AS column_name, '{rule}' AS rule), NULL)"
-        for name, rule, test in checks
-    )
-    return (
-        join_lookup(stack.rows, _first_declarations(stack, columns), SNAPSHOT_KEY)
-        .filter(" OR ".join(f"({test})" for _, _, test in checks))
-        .withColumn("violations", F.expr(f"array_compact(array({violations}))"))
-        .drop("limits")
-    )
-
-
-def _first_declarations(stack: SnapshotStack, columns: DataFrame) -> DataFrame:
-    """Per snapshot, the ``limits`` of each content column; null where there is nothing to check."""
-    scalar_type = F.when(~F.col("column_type").endswith("[]"), F.col("column_type"))
-    limit = F.struct(
-        F.col("column_not_null").alias("is_required"),
-        fixed_length(scalar_type).alias("shortest"),
-        F.coalesce(fixed_length(scalar_type), max_length(scalar_type)).alias("longest"),
-        (scalar_type == "smallint").alias("is_smallint"),
-    )
-    first = stack.snapshots.filter("chain_position = 0").select(*SNAPSHOT_KEY, "data_year")
-    declared = (
-        stack.attach(columns.withColumnRenamed("table_schema", "state"), first, SNAPSHOT_KEY)
-        .filter(F.col("column_name").isin(stack.content))
-        .groupBy(*STATE_YEAR)
-        .agg(F.map_from_entries(F.collect_list(F.struct("column_name", limit))).alias("declared"))
-    )
-    limits = F.transform(
-        F.lit(stack.content),
-        lambda name: F.when(F.array_contains("columns", name), F.try_element_at("declared", name)),
-    )
-    return stack.snapshots.join(declared, STATE_YEAR).select(*SNAPSHOT_KEY, limits.alias("limits"))
-
-
 def cross_state_segments(stack: SnapshotStack) -> DataFrame:
     """The codes that the latest snapshots of one year deliver under more than one state."""
     compared = ["road", "direction", "miles", "aadt"]

@@ -1,174 +1,49 @@
-"""Grouping tables whose sets of column names overlap strongly, without missing a similar pair.
+"""Grouping tables whose sets of column names overlap strongly, without missing a similar pair."""
 
-Tables with equal names collapse into one variant first. Clusters need only enough links to
-connect similar variants, not every similar pair, and two exact methods supply them:
-
-* A narrow variant lists the subsets that it could share with a similar one. All variants with the
-  same subset link to a single hub, so the work is linear however many of them are alike.
-* A wide variant has too many subsets. It is compared with the variants that share one of its
-  rarest names (prefix filtering; Xiao et al., "Efficient similarity joins for near duplicate
-  detection", 2008).
-"""
-
-import itertools
-import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.values import FINGERPRINT
 from milepost.model import TABLE_KEY
 from milepost.operators.components import connected_components
-from milepost.operators.execution import materialize, spread
+from milepost.operators.execution import materialize
 from milepost.operators.inventory import column_names
 from milepost.operators.joins import join_lookup
+from milepost.operators.set_links import link_similar_sets
 
-MAX_SUBSETS = 1200
-_VARIANT_BITS = 56
 
-
-def cluster_schemas(
-    columns: DataFrame, min_similarity: Fraction = Fraction(4, 5), max_subsets: int = MAX_SUBSETS
-) -> DataFrame:
+def cluster_schemas(columns: DataFrame, min_similarity: Fraction, **tuning: int) -> DataFrame:
     """Give every relation its cluster's least relation, size and number of variants.
 
+    Tables with equal names collapse into one variant before anything is compared.
+
     Args:
         columns: Live columns.
         min_similarity: The Jaccard similarity of the names from which two relations are linked.
-        max_subsets: The subsets per variant up to which it counts as narrow. This only moves work
-            between the two methods and never changes the result.
+        tuning: Passed on to ``link_similar_sets``.
     """
-    if not 0 < min_similarity < 1:
-        raise ValueError("min_similarity must lie between 0 and 1")
-    relations = materialize(column_names(columns))
+    relations = materialize(column_names(columns).withColumnRenamed("columns", "names"))
     variants = materialize(
-        relations.groupBy("columns")
+        relations.groupBy("names")
         .agg(F.count("*").alias("n_tables"), F.min(F.struct(*TABLE_KEY)).alias("least"))
-        .withColumns({"width": F.size("columns"), "variant": F.monotonically_increasing_id()})
-    )
-    narrow = _widest_narrow(min_similarity, max_subsets)
-    links = (
-        variants.selectExpr("variant AS a", "variant AS b")
-        .union(_link_by_subsets(variants.filter(f"width <= {narrow}"), min_similarity, narrow))
-        .union(_link_by_rare_names(variants, min_similarity, narrow))
+        .withColumns({"width": F.size("names"), "set_id": F.monotonically_increasing_id()})
     )
+    loops = variants.selectExpr("set_id AS a", "set_id AS b")
+    links = loops.union(link_similar_sets(variants, min_similarity, **tuning))
     components = connected_components(links.withColumn("scope", F.lit(0)))
-    members = variants.join(components.withColumnRenamed("node", "variant"), "variant")
+
+    members = variants.join(components.withColumnRenamed("node", "set_id"), "set_id")
     clusters = members.groupBy("component").agg(
         F.min("least").alias("least"),
         F.sum("n_tables").alias("n_tables"),
         F.count("*").alias("n_variants"),
     )
-    labels = join_lookup(members.select("columns", "component"), clusters, ["component"])
-    return join_lookup(relations, labels, ["columns"]).selectExpr(
+    labels = join_lookup(members.select("names", "component"), clusters, ["component"])
+    return join_lookup(relations, labels, ["names"]).selectExpr(
         *TABLE_KEY,
         "least.table_schema AS cluster_schema",
         "least.table_name AS cluster_table",
         "n_tables",
         "n_variants",
     )
-
-
-def _widest_narrow(similarity: Fraction, max_subsets: int) -> int:
-    def n_subsets(width: int) -> int:
-        return sum(math.comb(width, k) for k in range(int(width * (1 - similarity)) + 1))
-
-    return next(width for width in itertools.count() if n_subsets(width + 1) > max_subsets)
-
-
-def _share(count: str, fraction: Fraction) -> str:
-    """SQL for a fraction of a count, rounded down, in exact integer arithmetic."""
-    return f"({count}) * {fraction.numerator}L DIV {fraction.denominator}"
-
-
-def _link_by_subsets(variants: DataFrame, similarity: Fraction, widest: int) -> DataFrame:
-    """Link each variant to the hub of every subset, if what the two leave out keeps them similar.
-
-    The hub leaves out the fewest names. So if any two variants are similar through a subset, both
-    are similar to its hub. A subset is known by the XOR of its names' 128-bit hashes.
-    """
-    hashes = [
-        f"transform(columns, name -> xxhash64({seed}, name)) AS {lane}_parts"
-        for seed, lane in enumerate(FINGERPRINT)
-    ]
-    whole = [f"reduce({h}_parts, 0L, (sum, part) -> sum ^ part) AS {h}" for h in FINGERPRINT]
-    subsets = (
-        spread(variants)
-        .selectExpr("variant", "width", *hashes)
-        .selectExpr("*", *whole, "0 AS n_left_out", "width AS below")
-    )
-    # Each step leaves out one more name, from before the last one left out; -1 leaves out none.
-    may_go_on = f"n_left_out < {_share('width', 1 - similarity)}"
-    choices = f"sequence(-1, IF({may_go_on}, greatest(below - 1, -1), -1))"
-    without = {h: F.expr(f"{h} ^ coalesce(get({h}_parts, below), 0)") for h in FINGERPRINT}
-    for _ in range(int(widest * (1 - similarity))):
-        subsets = subsets.withColumn("below", F.explode(F.expr(choices))).withColumns(
-            {**without, "n_left_out": F.expr("n_left_out + int(below >= 0)")}
-        )
-
-    member = f"shiftleft(bigint(n_left_out), {_VARIANT_BITS}) + variant"
-    hubs = (
-        subsets.groupBy(*FINGERPRINT)
-        .agg(F.expr(f"min({member}) AS hub"), F.count("*").alias("n_members"))
-        .filter("n_members > 1")
-    )
-    allowance = _share("width - n_left_out", 1 / similarity - 1)
-    return (
-        join_lookup(subsets, hubs, FINGERPRINT)
-        .filter(f"n_left_out + shiftright(hub, {_VARIANT_BITS}) <= {allowance}")
-        .selectExpr(f"hub % {2**_VARIANT_BITS} AS a", "variant AS b")
-        .distinct()
-    )
-
-
-def _link_by_rare_names(variants: DataFrame, similarity: Fraction, narrow: int) -> DataFrame:
-    """Link the similar pairs whose wider variant has more than ``narrow`` names.
-
-    Under each name, all variants are first compared with one anchor. Those that match it are
-    connected through it, so only the others need to be compared further. That keeps a large group
-    of near copies from being compared with itself.
-    """
-    variants = variants.filter(f"width >= {math.ceil((narrow + 1) * similarity)}")
-    names = variants.selectExpr("variant", "width", "explode(columns) AS name")
-    rarest_first = "row_number() OVER (PARTITION BY variant ORDER BY count, name) - 1"
-    postings = (
-        join_lookup(names, names.groupBy("name").count(), ["name"])
-        .withColumn("place", F.expr(rarest_first))
-        .filter(f"count > 1 AND place <= {_share('width', 1 - similarity)}")
-    )
-    anchors = postings.groupBy("name").agg(F.expr("min_by(variant, xxhash64(variant)) AS a"))
-    anchored = join_lookup(postings.withColumnRenamed("variant", "b"), anchors, ["name"])
-    tested = materialize(_compare(anchored, variants, similarity))
-
-    strays = tested.filter("NOT is_similar").selectExpr(
-        "name", "b AS a", "width AS a_width", "place AS a_place"
-    )
-    # If this is the rarest name that two variants share, they share none of the names before it.
-    best_case = "least(width - place, a_width - a_place)"
-    candidates = (
-        strays.join(tested.select("name", "b", "width", "place"), "name")
-        .filter(f"a != b AND greatest(width, a_width) > {narrow}")
-        .filter(_is_similar(best_case, "width + a_width", similarity))
-        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        .distinct()
-    )
-    compared = _compare(candidates, variants, similarity)
-    return compared.unionByName(
-        tested.select(*compared.columns)
-    ).filter("is_similar").select("a", "b")
-
-
-def _compare(pairs: DataFrame, variants: DataFrame, similarity: Fraction) -> DataFrame:
-    """Add ``is_similar`` to pairs of variants ``a`` and ``b``."""
-    for end in ("a", "b"):
-        pairs = pairs.join(variants.selectExpr(f"variant AS {end}", f"columns AS {end}_names"), end)
-    is_similar = _is_similar(
-        "size(array_intersect(a_names, b_names))", "size(a_names) + size(b_names)", similarity
-    )
-    return pairs.withColumn("is_similar", is_similar).drop("a_names", "b_names")
-
-
-def _is_similar(n_shared: str, both_widths: str, similarity: Fraction) -> Column:
-    numerator, denominator = similarity.as_integer_ratio()
-    return F.expr(f"({n_shared}) * {numerator + denominator}L >= ({both_widths}) * {numerator}L")

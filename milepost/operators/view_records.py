@@ -66,8 +66,8 @@ def load_problems(snapshots: DataFrame, columns: DataFrame, geography: DataFrame
         "NO_COLUMNS": F.isnull("has_columns"),
     }
     return (
-        snapshots.join(relations.distinct(), SNAPSHOT_KEY, "left")
-        .join(state_codes(geography), "state", "left")
+        attach_geography(snapshots, geography)
+        .join(relations.distinct(), SNAPSHOT_KEY, "left")
         .select("family", *SNAPSHOT_KEY, _failed(checks), "geography_version")
     )
 
@@ -86,7 +86,8 @@ def measure_layers(shapes: DataFrame, geography: DataFrame) -> DataFrame:
     )
     rejection = """CASE WHEN geography_version IS NULL THEN 'NO_STATE_CODE'
                         WHEN (data_year BETWEEN 1 AND 9999) IS NOT TRUE THEN 'BAD_YEAR' END"""
-    return attach_geography(layers, geography).withColumn("rejection", F.expr(rejection))
+    coded = layers.join(state_codes(geography), "state", "left")
+    return coded.withColumn("rejection", F.expr(rejection))
 
 
 def layer_view_records(layers: DataFrame, source_id: int | None) -> DataFrame:
@@ -126,7 +127,8 @@ def measure_months(readings: DataFrame, geography: DataFrame) -> DataFrame:
     )
     rejection = """CASE WHEN geography_version IS NULL THEN 'NO_STATE_CODE'
                         WHEN month IS NULL THEN 'NO_TIME' END"""
-    return attach_geography(months, geography).withColumn("rejection", F.expr(rejection))
+    coded = months.join(state_codes(geography), "state", "left")
+    return coded.withColumn("rejection", F.expr(rejection))
 
 
 def month_view_records(months: DataFrame, source_id: int | None) -> DataFrame:

@@ -4,15 +4,14 @@ Every job here changes the catalog in a single commit, so it takes effect wholly
 and running it again changes no value.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.geojson import FORMS
 from milepost.model import DESCRIPTORS, GEOJSON_SCHEMAS, REMOVALS, SOURCES, TABLE_KEY, VIEWS
 from milepost.operators import catalog_upkeep
-from milepost.operators.execution import materialize
+from milepost.operators.execution import materialize, union_all
+from milepost.operators.joins import join_lookup
 from milepost.operators.registration import apply_corrections
 from milepost.sources.catalog import Catalog
 from milepost.sources.store import Change
@@ -57,33 +56,29 @@ def catalog_bootstrap(
             F.expr("count_if(NOT is_stored) AS n_rejected"),
         )
 
-    return reduce(DataFrame.union, map(summary, rejected))
+    return union_all(map(summary, rejected))
 
 
 def set_up(catalog: Catalog, change: Change) -> dict[str, DataFrame]:
     """Store the lake's catalog rows whose key is absent. Returns the rejected rows by table."""
-
-    def absent(table: str, key: str) -> DataFrame:
-        rows = catalog.lake.read(table)
-        return rows.join(
-            catalog.read(table), key, "left_anti"
-        ) if catalog.store.has(table) else rows
-
     stored = catalog.sources if catalog.store.has(SOURCES) else catalog.sources.limit(0)
-    sources = absent(SOURCES, "id")
-    added = change.append(
-        SOURCES, sources.join(stored, "name", "left_anti").select(*stored.columns)
+    sources = catalog.not_yet_stored(SOURCES, "id")
+    freely_named = sources.join(stored, "name", "left_anti").select(*sources.columns)
+    source_ids = stored.union(change.append(SOURCES, freely_named)).selectExpr("id AS source_id")
+
+    views = catalog.not_yet_stored(VIEWS, "id")
+    unknown = views.select("source_id").distinct().join(source_ids, "source_id", "left_anti")
+    checked = join_lookup(
+        views, unknown.selectExpr("*", "true AS is_orphan"), ["source_id"], "left"
     )
+    change.append(VIEWS, checked.filter("is_orphan IS NULL").select(*views.columns))
 
-    source_ids = stored.union(added).selectExpr("id AS source_id")
-    views = absent(VIEWS, "id")
-    change.append(VIEWS, views.join(source_ids, "source_id", "left_semi").select(*views.columns))
-
-    schemas, is_known = absent(GEOJSON_SCHEMAS, "geojson_type"), F.col("geojson_type").isin(FORMS)
+    schemas = catalog.not_yet_stored(GEOJSON_SCHEMAS, "geojson_type")
+    is_known = F.col("geojson_type").isin(FORMS)
     change.append(GEOJSON_SCHEMAS, schemas.filter(is_known))
     return {
         SOURCES: sources.join(stored, "name", "left_semi"),
-        VIEWS: views.join(source_ids, "source_id", "left_anti"),
+        VIEWS: checked.filter("is_orphan").select(*views.columns),
         GEOJSON_SCHEMAS: schemas.filter(~is_known),
     }
 
@@ -142,11 +137,10 @@ def backfill_source_metadata(
 def backfill(catalog: Catalog, change: Change, schema_name: str) -> DataFrame:
     """Write the backfilled sources as part of a change, and return them with ``is_filled``."""
     columns = catalog.lake.live_columns()
-    sources = materialize(
-        catalog_upkeep.backfill_source_metadata(
-            catalog.sources, catalog.views, columns, schema_name
-        )
+    sources = catalog_upkeep.backfill_source_metadata(
+        catalog.sources, catalog.views, columns, schema_name
     )
+    sources = materialize(sources)
     catalog.replace(change, SOURCES, sources)
     return sources
 
@@ -156,15 +150,15 @@ def delete_sources_cascade(
 ) -> DataFrame:
     """Delete the requested sources with all their views, and list the records that remain.
 
-    Deleted ids are never given out again, so an old request cannot hit a new source.
+    Deleted ids are remembered. So an old request cannot hit a new source, and a later setup does
+    not bring the rows back.
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
     removals = catalog.lake.read(REMOVALS)
     remaining = catalog_upkeep.delete_sources(catalog.sources, catalog.views, removals)
     with catalog.store.commit() as change:
         for table, rows in zip((SOURCES, VIEWS), remaining):
-            catalog.reserve_ids(change, table)
-            catalog.replace(change, table, rows)
+            catalog.keep_only(change, table, rows)
     sources = catalog.sources.selectExpr(
         "'source' AS record_kind", "id", "id AS source_id", "name AS title"
     )
@@ -179,8 +173,7 @@ def dedupe_views(spark: SparkSession, data_dir: str, catalog_dir: str | None = N
     catalog = Catalog(spark, data_dir, catalog_dir)
     kept = materialize(catalog_upkeep.dedupe_views(catalog.views))
     with catalog.store.commit() as change:
-        catalog.reserve_ids(change, VIEWS)
-        catalog.replace(change, VIEWS, kept)
+        catalog.keep_only(change, VIEWS, kept)
     return kept.select("id", "source_id", "data_table", "n_dropped", "is_conflicting")
 
 
@@ -209,9 +202,7 @@ def correct_view_labels(
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
     stacks = catalog.lake.stacks(with_columns=True)
-    checks = reduce(
-        DataFrame.union, (catalog_upkeep.check_labels(catalog.views, s) for s in stacks)
-    )
+    checks = union_all(catalog_upkeep.check_labels(catalog.views, stack) for stack in stacks)
     checked = materialize(checks.withColumn("is_corrected", F.expr("NOT recorded_label <=> label")))
     corrections = checked.filter("is_corrected").select("id", "statistics")
     with catalog.store.commit() as change:

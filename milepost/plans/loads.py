@@ -5,7 +5,6 @@ A load writes all its views in one commit, or none.
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from milepost.model import (
     Family,
 )
 from milepost.operators import view_records
-from milepost.operators.execution import materialize
+from milepost.operators.execution import materialize, union_all
 from milepost.operators.row_changes import classify_versions
 from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
@@ -146,7 +145,7 @@ def _prepare_views(
         blockers.append(view_records.load_blockers(pending, geography, source_id))
         labelled = classify_versions(stack, pending)
         records.append(view_records.build_view_records(labelled, family, source_id, geography))
-    return reduce(DataFrame.union, records), reduce(DataFrame.union, blockers)
+    return union_all(records), union_all(blockers)
 
 
 def report_refusal(change: Change, refusal: LoadRefusedError) -> None:

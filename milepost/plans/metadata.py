@@ -44,14 +44,16 @@ def build_segment_metadata(
     if datetime.datetime.strptime(stamp, _STAMP_FORMAT).strftime(_STAMP_FORMAT) != stamp:
         raise ValueError(f"The stamp {stamp!r} is not written as yyyyMMddHHmmss")
     lake, store = Lake(spark, data_dir), TableStore(spark, output_dir)
-    downloads = lake.downloads()
+    downloads, is_stamped = lake.downloads(), F.col("table_name").endswith(f"_v{stamp}")
 
     def unwritten(per_year: DataFrame) -> DataFrame:
         name = F.format_string(f"{METADATA.name}_%04d_v{stamp}", "data_year").alias("table_name")
         named = per_year.select(F.col("state").alias("table_schema"), name, "*").drop("state")
-        return named.join(
-            store.read(LISTING), TABLE_KEY, "left_anti"
-        ) if store.has(LISTING) else named
+        if not store.has(LISTING):
+            return named
+        return downloads.attach(
+            named, store.read(LISTING).filter(is_stamped), TABLE_KEY, "left_anti"
+        )
 
     segments = cached_metadata.build_metadata(
         downloads, lake.shapes(), lake.read(READINGS), lake.read(GEOGRAPHY)
@@ -63,7 +65,5 @@ def build_segment_metadata(
         tables = change.append(LISTING, listed)
         change.append(COLUMNS, declare_columns(tables, rows.drop(*TABLE_KEY).schema))
 
-    stored = store.read(METADATA.name).filter(F.col("table_name").endswith(f"_v{stamp}"))
-    return stored.withColumnRenamed("table_schema", "state").drop(
-        "table_name", "direction", "f_system"
-    )
+    stored = store.read(METADATA.name).filter(is_stamped).withColumnRenamed("table_schema", "state")
+    return stored.drop("table_name", "direction", "f_system")

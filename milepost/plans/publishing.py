@@ -1,4 +1,4 @@
-"""Files for people outside the lake: CSV and GeoJSON downloads, and web map tiles.
+"""Files for people outside the lake: CSV, Parquet and GeoJSON downloads, and web map tiles.
 
 Each run writes a new folder and then commits it as the current export, so a download in progress
 is never pulled away. ``TableStore(spark, output_dir).folders(name)`` tells where that is.
@@ -16,12 +16,19 @@ from milepost.operators.execution import materialize, materialize_measured
 from milepost.operators.view_records import layer_view_records
 from milepost.sources import exports
 from milepost.sources.catalog import Catalog
+from milepost.sources.folder_writer import write_snapshot_folders
 from milepost.sources.lake import Lake
-from milepost.sources.store import TableStore
+from milepost.sources.store import Change, TableStore
 
-__all__ = ["export_segment_features", "export_snapshot_csv", "publish_map_tiles"]
+__all__ = [
+    "export_segment_features",
+    "export_snapshot_csv",
+    "export_snapshot_folders",
+    "publish_map_tiles",
+]
 
 CSV_EXPORT = "segments_csv"
+FOLDER_EXPORT = "snapshot_folders"
 FEATURE_EXPORT = "segments_geojson"
 TILE_EXPORT = "map_tiles"
 
@@ -41,6 +48,21 @@ def export_snapshot_csv(
     return exports.read_csv(spark, folder, rows.schema).select(*rows.columns)
 
 
+def export_snapshot_folders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish every download as a Parquet folder ``<state>/<table_name>`` with its own columns.
+
+    Returns the files that were written, each with its number of rows.
+    """
+    lake = Lake(spark, data_dir)
+    with TableStore(spark, output_dir).commit() as change:
+        root = change.replace_folder(FOLDER_EXPORT)
+        written = write_snapshot_folders(lake.downloads(), lake.live_columns(), root)
+    log.info("Snapshot folders are in %s", root)
+    return written
+
+
 def export_segment_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -96,24 +118,27 @@ def publish_map_tiles(
     features = materialize(tiling.cut_into_tiles(pieces.filter("is_on_globe"), zooms))
     tile = [*STATE_YEAR, *tiling.TILE]
 
-    source_id = catalog.source_id(SHAPES_SOURCE)
     with catalog.store.commit() as change:
-        folder = change.replace_folder(TILE_EXPORT)
-        exports.write_lines(features.drop("shape_id"), folder, tile)
-        root = folder if base_url is None else folder.replace(
-            catalog.store.location, base_url.rstrip("/"), 1
-        )
-        template = F.concat(
-            F.lit(f"{root}/"), exports.folder_of(STATE_YEAR), F.lit("/z={z}/x={x}/y={y}")
-        )
-        layers = features.select(*STATE_YEAR).distinct().withColumn("tiles_url", template)
-        if source_id is None:
-            log.error("No view points at the tiles: %s is not registered", SHAPES_SOURCE)
-            views = layers.selectExpr("*", "bigint(NULL) AS id")
-        else:
-            views = catalog.upsert_views(change, layer_view_records(layers, source_id))
+        root = change.replace_folder(TILE_EXPORT)
+        exports.write_lines(features.drop("shape_id"), root, tile)
+        if base_url is not None:
+            root = base_url.rstrip("/") + root.removeprefix(catalog.store.location)
+        views = _point_views_at(catalog, change, features.select(*STATE_YEAR).distinct(), root)
 
     sizes = features.groupBy(*tile).agg(
         F.count("*").alias("n_features"), F.sum(F.octet_length("feature") + 1).alias("n_bytes")
     )
     return sizes.join(views.selectExpr(*STATE_YEAR, "id AS view_id", "tiles_url"), STATE_YEAR)
+
+
+def _point_views_at(catalog: Catalog, change: Change, layers: DataFrame, root: str) -> DataFrame:
+    """Store each layer's ``tiles_url``, and return the layers with it and their view's ``id``."""
+    template = F.format_string(
+        "%s/%s/z={z}/x={x}/y={y}", F.lit(root), exports.folder_of(STATE_YEAR)
+    )
+    layers = layers.withColumn("tiles_url", template)
+    source_id = catalog.source_id(SHAPES_SOURCE)
+    if source_id is None:
+        log.error("No view points at the tiles: %s is not registered", SHAPES_SOURCE)
+        return layers.selectExpr("*", "bigint(NULL) AS id")
+    return catalog.upsert_views(change, layer_view_records(layers, source_id))

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,8 @@ from milepost.model import (
 )
 from milepost.operators import constraints, key_discovery, profiling
 from milepost.operators.constraints import ForeignKey, NotNull, Rule, Unique
+from milepost.operators.execution import union_all
+from milepost.operators.row_validation import offending_rows
 from milepost.sources import files
 from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
@@ -73,7 +74,7 @@ def validate_rows_against_schema(
     counts them by snapshot, column and rule: ``required``, ``length`` or ``range``.
     """
     lake = Lake(spark, data_dir)
-    offending = profiling.offending_rows(lake.downloads(with_columns=True), lake.live_columns())
+    offending = offending_rows(lake.downloads(with_columns=True), lake.live_columns())
     quarantined = TableStore(spark, output_dir).publish(QUARANTINED_ROWS, offending)
     violations = quarantined.selectExpr(*SNAPSHOT_KEY, "inline(violations)")
     return violations.groupBy(*violations.columns).agg(F.count("*").alias("n_rows"))
@@ -86,7 +87,7 @@ def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag road snapshots as EMPTY, SHRUNK or SWOLLEN against the usual size in their chain."""
-    return reduce(DataFrame.union, map(profiling.volume_anomalies, Lake(spark, data_dir).stacks()))
+    return union_all(map(profiling.volume_anomalies, Lake(spark, data_dir).stacks()))
 
 
 def column_distribution_drift(

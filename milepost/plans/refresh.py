@@ -6,7 +6,7 @@ stage either finished or never begun, and goes on with the first one that is not
 
 import logging
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from milepost.model import (
     VIEWS,
     Family,
 )
+from milepost.operators.execution import union_all
 from milepost.plans.catalog import DEFAULT_SCHEMA_NAME, backfill, set_up
 from milepost.plans.loads import LoadRefusedError, append_views, report_refusal
 from milepost.sources.catalog import Catalog
@@ -91,11 +92,12 @@ class RefreshRun:
 def _inputs_id(lake: Lake, schema_name: str) -> str:
     tables = lake.read(LISTING).selectExpr("xxhash64(table_schema, table_name) AS hash")
     inputs = tables.union(lake.read(DESCRIPTORS).selectExpr("xxhash64(descriptor_id)"))
-    return f"{schema_name}:{inputs.agg(F.sum(F.col('hash').cast('decimal(28,0)'))).first()[0]}"
+    (checksum,) = inputs.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()
+    return f"{schema_name}:{checksum}"
 
 
 def _set_up(catalog: Catalog, change: Change) -> str:
-    rejected = reduce(DataFrame.union, (rows.select() for rows in set_up(catalog, change).values()))
+    rejected = union_all(rows.select() for rows in set_up(catalog, change).values())
     return f"{change.n_written.total()} rows stored, {rejected.count()} rejected"
 
 
@@ -127,9 +129,7 @@ def _summarize(catalog: Catalog, run: RefreshRun) -> DataFrame:
         .selectExpr("id", "metadata IS NOT NULL AS is_filled")
     )
     loads = filter(None, (run.after(f"load_{family.name}") for family in ROAD_FAMILIES))
-    new_views = reduce(
-        DataFrame.union, (s.read_written(VIEWS) for s in loads), catalog.views.limit(0)
-    )
+    new_views = union_all([catalog.views.limit(0), *(load.read_written(VIEWS) for load in loads)])
     by_source = F.col("source_id").alias("id")
     appended = new_views.groupBy(by_source).agg(
         F.count("*").alias("n_appended"),
@@ -141,13 +141,7 @@ def _summarize(catalog: Catalog, run: RefreshRun) -> DataFrame:
     summary = catalog.sources.select("id", "name")
     for facts in (registered, views, appended, filled):
         summary = summary.join(facts, "id", "left")
-    columns = [
-        "name",
-        "is_new",
-        "n_views",
-        "n_appended",
-        "n_changed",
-        "greatest_data_table",
-        "is_filled",
-    ]
-    return summary.select(*columns).fillna(0).fillna(False)
+    summary = summary.select(
+        "name", "is_new", "n_views", "n_appended", "n_changed", "greatest_data_table", "is_filled"
+    )
+    return summary.fillna(0).fillna(False)

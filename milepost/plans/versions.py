@@ -1,7 +1,5 @@
 """Version chains, and how the rows of each snapshot differ from those of its predecessor."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,16 +7,14 @@ from milepost.functions.values import total
 from milepost.model import IDENTIFICATION, LISTING, METADATA, ROAD_FAMILIES, SNAPSHOT_KEY
 from milepost.operators import archive, row_changes
 from milepost.operators.chains import explain_listing, named_like
+from milepost.operators.execution import union_all
 from milepost.operators.stack import SnapshotStack
-from milepost.session import fresh_folder
 from milepost.sources.folder_reader import read_snapshot_folders
-from milepost.sources.folder_writer import write_snapshot_folders
 from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
 
 __all__ = [
     "classify_folders",
-    "classify_snapshot_folders",
     "classify_versions",
     "classify_versions_symmetric",
     "discover_snapshots",
@@ -58,7 +54,7 @@ def classify_versions(spark: SparkSession, data_dir: str, symmetric: bool = Fals
         counted = row_changes.count_rows(stack, labels)
         return counted.select("family", *SNAPSHOT_KEY, "n_rows", "n_removed", "n_added", "label")
 
-    return reduce(DataFrame.union, map(labelled, Lake(spark, data_dir).stacks(with_columns=True)))
+    return union_all(map(labelled, Lake(spark, data_dir).stacks(with_columns=True)))
 
 
 def classify_versions_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +98,7 @@ def shared_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return counts.select(*SNAPSHOT_KEY, "shared_columns", "n_removed", "n_added")
 
-    return reduce(DataFrame.union, map(compared, Lake(spark, data_dir).stacks(with_columns=True)))
+    return union_all(map(compared, Lake(spark, data_dir).stacks(with_columns=True)))
 
 
 def duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +107,7 @@ def duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     Rollbacks and repeats across years count. Nothing is deleted.
     """
     stacks = Lake(spark, data_dir).stacks(with_columns=True)
-    return reduce(DataFrame.union, map(row_changes.find_duplicates, stacks))
+    return union_all(map(row_changes.find_duplicates, stacks))
 
 
 def verify_snapshot_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,20 +119,7 @@ def verify_snapshot_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     listed = explain_listing(lake.read(LISTING).filter(named_like(ROAD_FAMILIES)))
     copies = listed.filter("role = 'COPY'").withColumnRenamed("table_schema", "state")
-    return reduce(DataFrame.union, (row_changes.compare_copies(s, copies) for s in lake.stacks()))
-
-
-def classify_snapshot_folders(
-    spark: SparkSession, data_dir: str, folders_dir: str | None = None
-) -> DataFrame:
-    """Lay the downloads out as one folder each below a new ``folders_dir``, and label those.
-
-    Each folder gets only its own declared columns, so this also proves that the folders carry
-    everything that change detection needs.
-    """
-    lake, root = Lake(spark, data_dir), folders_dir or fresh_folder(spark, "snapshots")
-    write_snapshot_folders(lake.downloads(), lake.live_columns(), root)
-    return classify_folders(spark, root)
+    return union_all(row_changes.compare_copies(s, copies) for s in lake.stacks())
 
 
 def classify_folders(spark: SparkSession, folders_dir: str) -> DataFrame:

@@ -49,14 +49,19 @@ class Catalog:
         """The id of the source with exactly this name, if there is one."""
         return resolve_source_ids(self.sources, [name]).get(name)
 
+    def not_yet_stored(self, table: str, key: str) -> DataFrame:
+        """The lake's rows of a table whose key the catalog neither holds nor has deleted."""
+        rows = self.lake.read(table)
+        for known in filter(self.store.has, [table, _deleted(table)]):
+            rows = rows.join(self.store.read(known), key, "left_anti")
+        return rows
+
     def last_id(self, table: str) -> int:
         """The greatest id that the table has or once had; 0 if it never had one."""
-        greatest = self.read(table).agg(F.max("id")).first()[0]
-        return max(greatest or 0, self.store.note(f"last_id:{table}", 0))
-
-    def reserve_ids(self, change: Change, table: str) -> None:
-        """Keep the table's ids from being given out again after their rows are deleted."""
-        change.set_note(f"last_id:{table}", self.last_id(table))
+        ids = self.read(table).select("id")
+        if self.store.has(_deleted(table)):
+            ids = ids.union(self.store.read(_deleted(table)))
+        return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
     def with_new_ids(self, table: str, records: DataFrame, order: Sequence[str]) -> DataFrame:
         """Give records the next free ids of a table, in the given order."""
@@ -75,6 +80,11 @@ class Catalog:
         """Rewrite a table from rows that have its columns and perhaps more."""
         return change.replace(table, self.conform(table, rows))
 
+    def keep_only(self, change: Change, table: str, rows: DataFrame) -> None:
+        """Delete all other rows of a table, and add their ids to ``deleted_<table>``."""
+        kept = self.replace(change, table, rows)
+        change.append(_deleted(table), self.read(table).select("id").join(kept, "id", "left_anti"))
+
     def updated(self, table: str, values: DataFrame) -> DataFrame:
         """A table with the columns of ``values`` set, nulls included, in the rows with its ids."""
         columns = values.drop("id").columns
@@ -122,3 +132,7 @@ class Catalog:
     def conform(self, table: str, rows: DataFrame) -> DataFrame:
         """The rows with exactly the columns of a table. Those that they lack are null."""
         return rows.to(StructType.fromDDL(TABLE_SCHEMAS[table]))
+
+
+def _deleted(table: str) -> str:
+    return f"deleted_{table}"

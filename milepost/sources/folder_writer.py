@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.model import SNAPSHOT_KEY
-from milepost.operators.batches import runs_of
+from milepost.operators.batches import in_chunks, runs_of
 from milepost.operators.chains import named_like
 from milepost.operators.execution import materialize
 from milepost.operators.inventory import sorted_list
@@ -26,10 +26,11 @@ from milepost.sources import files
 from milepost.sources.footers import open_location
 
 _BIGINT_MARK = "L"
+_ROW_GROUP_ROWS = 500_000
 
 
-def write_snapshot_folders(stack: SnapshotStack, columns: DataFrame, root: str) -> int:
-    """Write each snapshot below a new ``root`` with just its live columns, and count the files.
+def write_snapshot_folders(stack: SnapshotStack, columns: DataFrame, root: str) -> DataFrame:
+    """Write each snapshot below a new ``root`` with just its live columns, and list the files.
 
     Integer columns get 64 bits where they are declared ``bigint``. An empty snapshot still gets a
     file, which keeps its columns. ``_SUCCESS`` appears in the root once all files are there.
@@ -41,15 +42,14 @@ def write_snapshot_folders(stack: SnapshotStack, columns: DataFrame, root: str)
     layouts = materialize(_layouts(stack, columns, stored))
     rows = stack.rows_of(layouts, ["snapshot_id", "layout"]).withColumn("is_row", F.lit(True))
     write = partial(_write_files, root=files.qualified(spark, root), stored=stored)
-    n_files = (
+    written = materialize(
         rows.unionByName(layouts.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
         .hint("rebalance", "snapshot_id")
         .sortWithinPartitions("snapshot_id")
-        .mapInArrow(write, "path string")
-        .count()
+        .mapInArrow(write, "state string, table_name string, path string, n_rows bigint")
     )
     files.create_text(spark, f"{root}/_SUCCESS", "")
-    return n_files
+    return written
 
 
 def _layouts(stack: SnapshotStack, columns: DataFrame, stored: list[str]) -> DataFrame:
@@ -78,14 +78,17 @@ def _write_files(
         first = next(pieces)
         state, table_name, layout = (first[c][0].as_py() for c in (*SNAPSHOT_KEY, "layout"))
         schema = pa.schema(_field(first.schema, stored, place) for place in layout.split())
-        folder = f"{base}/{state}/{quote(table_name, safe='')}"
-        draft = f"{folder}/.{uuid.uuid4().hex}"
-        file_system.create_dir(folder)
+        folder = f"{state}/{quote(table_name, safe='')}"
+        draft, n_rows = f"{base}/{folder}/.{uuid.uuid4().hex}", 0
+        file_system.create_dir(f"{base}/{folder}")
         with pq.ParquetWriter(draft, schema, filesystem=file_system) as writer:
-            for piece in chain([first], pieces):
-                writer.write(piece.filter(piece["is_row"]).select(schema.names).cast(schema))
-        file_system.move(draft, f"{folder}/{name}")
-        yield pa.record_batch({"path": [f"{folder}/{name}"]})
+            for piece in in_chunks(chain([first], pieces), _ROW_GROUP_ROWS):
+                rows = piece.filter(piece["is_row"]).select(schema.names).cast(schema)
+                writer.write_table(rows)
+                n_rows += len(rows)
+        file_system.move(draft, f"{base}/{folder}/{name}")
+        file = {"state": state, "table_name": table_name, "path": f"{root}/{folder}/{name}"}
+        yield pa.RecordBatch.from_pylist([file | {"n_rows": n_rows}])
 
 
 def _field(schema: pa.Schema, stored: list[str], place: str) -> pa.Field:

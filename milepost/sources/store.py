@@ -47,6 +47,11 @@ class TableStore:
         if self.version:
             self._state = json.loads(files.read_text(spark, self._commit_file(self.version)))
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of all tables and exports."""
+        return sorted(self._state["tables"])
+
     def has(self, table: str) -> bool:
         """Whether the table has been written."""
         return table in self._state["tables"]

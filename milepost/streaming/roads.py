@@ -7,6 +7,7 @@ from milepost.functions.names import is_state
 from milepost.functions.values import finite
 from milepost.model import IDENTIFICATION, READINGS, SHAPES, STATE_YEAR, TABLE_KEY
 from milepost.operators.execution import materialize, spread
+from milepost.operators.joins import join_lookup
 from milepost.operators.shapes import validate_geojson
 from milepost.sources.lake import Lake
 from milepost.sources.store import Change, TableStore
@@ -141,7 +142,8 @@ def _same_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored readings of the days that have new ones. Files of older days are skipped."""
     first, last = arrived.agg(F.min("measured_date"), F.max("measured_date")).first()
     recent = stored.filter(F.col("measured_date").between(first, last))
-    return recent.join(arrived.select(*_DAY).distinct(), _DAY, "left_semi").select(*stored.columns)
+    touched = join_lookup(recent, arrived.select(*_DAY).distinct(), _DAY, "left_semi")
+    return touched.select(*stored.columns)
 
 
 def _daily_statistics(readings: DataFrame) -> DataFrame:

@@ -35,6 +35,5 @@ def test_the_exit_status_tells_whether_a_strict_load_was_refused(spark, lake, lo
     options = ["--catalog-dir", location, "--strict", "--save", str(tmp_path / "result")]
     assert main(["load_identification_views", lake.write(), *options]) == 1
     assert main(["load_identification_views", lake.road_catalog().write(), *options]) == 0
-    assert spark.read.parquet(options[-1]).collect() == TableStore(
-        spark, location
-    ).read(VIEWS).collect()
+    stored = TableStore(spark, location).read(VIEWS)
+    assert spark.read.parquet(options[-1]).collect() == stored.collect()

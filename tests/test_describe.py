@@ -106,6 +106,24 @@ def test_published_column_lists_keep_null_members(spark, lake, location):
     assert rows(stored) == [("ny", "t", '[{"name":"é","type":null,"desc":null}]')]
 
 
+def test_only_changes_that_allow_new_values_break_a_consumer(spark, lake):
+    changes = {
+        ("bigint", "integer"): None,
+        ("integer", "bigint"): "TYPE_CHANGED",
+        ("double precision", "bigint"): "TYPE_CHANGED",
+        ("text", "character(5)"): None,
+        ("character varying(9)", "character varying(10)"): "TYPE_CHANGED",
+        ("character(5)", "character(3)"): "TYPE_CHANGED",
+        ("text", "character(5)[]"): "TYPE_CHANGED",
+        ("date", "date NOT NULL"): None,
+        ("date NOT NULL", "date"): "NOW_NULLABLE",
+    }
+    lake.table("ny", "x_2020_v1", ["gone", *((str(change), change[0]) for change in changes)])
+    lake.table("ny", "x_2020_v2", [*((str(change), change[1]) for change in changes), "added"])
+    found = by_key(schemas.breaking_schema_changes(spark, lake.write()), "column_name", "reason")
+    assert found == {"gone": "DROPPED"} | {str(c): why for c, why in changes.items() if why}
+
+
 def test_a_new_neighbour_does_not_move_a_column(spark, lake):
     lake.table("ny", "x_2020_v1", ["a", "b", "c"])
     lake.table("ny", "x_2020_v2", ["new", "a", "b", ("c", "text NOT NULL")])

@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, TABLE_SCHEMAS, UNCHANGED
+from milepost.plans.publishing import export_snapshot_folders
 from milepost.plans.schemas import file_column_inventory, folder_column_inventory
-from milepost.plans.versions import classify_folders, classify_snapshot_folders
+from milepost.plans.versions import classify_folders
 from milepost.sources.lake import Lake
 from tests.compare import by_key, rows
 from tests.lakes import download_name, segment
@@ -70,20 +70,21 @@ def test_a_column_is_required_only_if_all_files_require_it(spark, tmp_path):
         tmp_path / "t" / "more", pa.schema([*required("a"), ("b", pa.int32())]).empty_table()
     )
     inventory = file_column_inventory(spark, str(tmp_path), [str(tmp_path / "t")])
-    assert by_key(
-        inventory, "column_name", "column_not_null"
-    ) == {"a": True, "b": False, "c": False}
+    found = by_key(inventory, "column_name", "column_not_null")
+    assert found == {"a": True, "b": False, "c": False}
 
 
-def test_each_folder_gets_its_own_columns_even_without_rows(spark, lake, tmp_path):
+def test_each_folder_gets_its_own_columns_even_without_rows(spark, lake, location):
     row = segment("a", road="not declared", aadt=5)
     narrow = lake.snapshot(download_name(1), [row], ["tmc", ("aadt", "integer"), "not_stacked"])
     wide = lake.snapshot(download_name(2), [row], [("aadt", "bigint"), "tmc"])
     lake.snapshot(download_name(3), [row], ["not_stacked"])
     empty = lake.snapshot(download_name(4), [], ["tmc", "aadt"])
-    root = tmp_path / "folders"
+    written = export_snapshot_folders(spark, lake.write(), location)
+    assert by_key(written, "table_name", "n_rows") == {narrow: 1, wide: 1, empty: 0}
 
-    labelled = classify_snapshot_folders(spark, lake.write(), str(root))
+    root = Path(written.first().path.removeprefix("file:")).parents[2]
+    labelled = classify_folders(spark, str(root))
     assert by_key(labelled, "table_name", "n_columns", "n_rows", "label") == {
         narrow: (2, 1, INITIAL_VERSION),
         wide: (2, 1, UNCHANGED),
@@ -94,8 +95,12 @@ def test_each_folder_gets_its_own_columns_even_without_rows(spark, lake, tmp_pat
     assert inventory.dtypes == Lake(spark, lake.write()).read("table_columns").dtypes
     volumes = by_key(inventory.filter("column_name = 'aadt'"), "table_name", "column_type")
     assert volumes == {narrow: "integer", wide: "bigint", empty: "integer"}
-    with pytest.raises(FileExistsError):
-        classify_snapshot_folders(spark, lake.write(), str(root))
+
+
+def test_folders_of_other_families_are_not_read(spark, tmp_path):
+    write_file(tmp_path / "ny" / "bridges_2020_v20210101000000", pa.table({"n": ["text"]}))
+    write_file(tmp_path / "public" / "notes", pa.table({"n": [[1.5]]}))
+    assert labels_of(spark, tmp_path, *[pa.table({"n": [1]})] * 2) == [INITIAL_VERSION, UNCHANGED]
 
 
 def test_numbers_compare_by_value_across_types(spark, tmp_path):

@@ -111,9 +111,8 @@ def test_a_long_line_is_read_to_its_end(spark, lake):
     for number, end in enumerate([[200, 1], [1, "1"]]):
         text = json.dumps({"type": "LineString", "coordinates": [*line, end]})
         lake.add(SHAPES, {"shape_id": number, "geojson_type": "LineString", "geojson": text})
-    assert rows(
-        spatial.geojson_bounds(spark, lake.write()), "n_positions", "east"
-    ) == [(30_001, 200.0)]
+    found = rows(spatial.geojson_bounds(spark, lake.write()), "n_positions", "east")
+    assert found == [(30_001, 200.0)]
     assert rows(spatial.geometry_quality_audit(spark, lake.write())) == [(0, "OFF_GLOBE", 1)]
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from milepost.operators.components import connected_components
 from milepost.operators.schema_clusters import cluster_schemas
+from milepost.operators.set_links import link_similar_sets
 from milepost.plans.schemas import schema_clusters
 from milepost.plans.segments import network_components, segment_lineage
 from milepost.sources.lake import Lake
@@ -115,18 +116,19 @@ def test_a_lineage_follows_codes_and_places_in_turn_but_not_a_reversal(spark, la
 
 
 def test_schema_clusters(spark, any_lake):
-    assert rows(
-        schema_clusters(spark, any_lake)
-    ) == clusters_by_brute_force(any_lake, Fraction(4, 5))
+    found = rows(schema_clusters(spark, any_lake))
+    assert found == clusters_by_brute_force(any_lake, Fraction(4, 5))
 
 
 @pytest.mark.parametrize(
-    ("similarity", "max_subsets"),
-    [(Fraction(4, 5), 1200), (Fraction(4, 5), 1), (Fraction(2, 3), 100)],
+    ("similarity", "tuning"),
+    [
+        (Fraction(4, 5), {}),
+        (Fraction(4, 5), {"max_subsets": 1, "crowd_size": 12}),
+        (Fraction(2, 3), {"max_subsets": 100}),
+    ],
 )
-def test_both_methods_find_every_similar_pair_near_the_threshold(
-    spark, lake, similarity, max_subsets
-):
+def test_both_methods_find_every_similar_pair_near_the_threshold(spark, lake, similarity, tuning):
     pick = random.Random(11)
     vocabulary = [f"c{n}" for n in range(90)]
     for family, width in enumerate([4, 5, 8, 9, 12, 15, 16, 18, 19, 20, 21, 24, 25, 40] * 2):
@@ -139,4 +141,13 @@ def test_both_methods_find_every_similar_pair_near_the_threshold(
     expected = clusters_by_brute_force(lake.write(), similarity)
     assert len({row[3] for row in expected}) in range(30, 200)
     columns = Lake(spark, lake.write()).live_columns()
-    assert rows(cluster_schemas(columns, similarity, max_subsets)) == expected
+    assert rows(cluster_schemas(columns, similarity, **tuning)) == expected
+
+
+@pytest.mark.parametrize("n_shared", [10, 40])
+def test_a_crowd_of_near_copies_gets_few_links(spark, n_shared):
+    names = f"array_append(transform(sequence(1, {n_shared}), n -> 'c' || n), 'own' || id) AS names"
+    sets = spark.range(2000).selectExpr("id AS set_id", names, f"{n_shared + 1} AS width")
+    links = rows(link_similar_sets(sets, Fraction(4, 5)))
+    assert len(links) < 20 * 2000
+    assert len(groups_of(range(2000), links)[0]) == 2000

@@ -110,9 +110,8 @@ def test_layers_are_only_loaded_under_their_source(spark, lake, location):
 
     views = loads.load_shape_views(spark, lake.road_catalog().write(), location)
     assert rows(views, "id", "data_table", "n_valid") == [(1, '"ny".shapes_2020', 1)]
-    assert rows(
-        TableStore(spark, location).read(loads.REJECTED_SHAPES), "rejection"
-    ) == [("BAD_YEAR",)]
+    found = rows(TableStore(spark, location).read(loads.REJECTED_SHAPES), "rejection")
+    assert found == [("BAD_YEAR",)]
 
 
 def test_a_refresh_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(
@@ -141,7 +140,6 @@ def test_a_refresh_goes_on_after_a_refused_load(spark, lake, location):
     assert found["ROADS:TMC_METADATA"] == (False, 1, True)
     assert found["new"] == (True, 0, False)
     outcomes = RefreshRun(TableStore(spark, location), "monday").outcomes
-    assert [
-        stage for stage in outcomes if not outcomes[stage]["finished"]
-    ] == ["load_tmc_identification"]
+    unfinished = [stage for stage, outcome in outcomes.items() if not outcome["finished"]]
+    assert unfinished == ["load_tmc_identification"]
     assert "BAD_STAMP" in outcomes["load_tmc_identification"]["report"]

@@ -103,8 +103,7 @@ def test_built_metadata_appears_whole_and_leaves_earlier_snapshots(spark, lake,
     assert by_key(store.read(METADATA.name), "table_name", "tmc") == expected
     assert rows(store.read(LISTING), "table_name") == [(name,) for name in expected]
     boxes = store.read(COLUMNS).filter("column_name = 'bounding_box'")
-    assert by_key(
-        boxes, "table_name", "column_type"
-    ) == dict.fromkeys(expected, "double precision[]")
+    found = by_key(boxes, "table_name", "column_type")
+    assert found == dict.fromkeys(expected, "double precision[]")
     with pytest.raises(ValueError):
         build("2021017000000")

@@ -101,6 +101,5 @@ def test_a_stopped_merge_leaves_the_earlier_table(spark, lake, location):
         segments.merge_current_segments(spark, lake.write(), location)
 
     assert rows(TableStore(spark, location).read(segments.MASTER), "is_active") == [(True,)]
-    assert rows(
-        segments.merge_current_segments(spark, lake.write(), location), "is_active"
-    ) == [(False,)]
+    found = rows(segments.merge_current_segments(spark, lake.write(), location), "is_active")
+    assert found == [(False,)]

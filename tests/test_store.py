@@ -2,6 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from milepost.plans.maintenance import compact_store
 from milepost.session import shared_folder
 from milepost.sources.store import ConcurrentWriteError, TableStore
 from tests.compare import rows
@@ -43,6 +44,18 @@ def test_earlier_commits_stay_readable(spark, location):
     assert rows(store.read_written("a")) == [(8,)]
 
 
+def test_compacting_keeps_the_rows_and_names_the_folders_to_delete(spark, location):
+    store = TableStore(spark, location)
+    for start in range(3):
+        with store.commit() as change:
+            change.append("a", spark.range(start, start + 2))
+
+    superseded = compact_store(spark, location, max_folders=2)
+    compacted = TableStore(spark, location)
+    assert rows(compacted.read("a")) == rows(store.read("a")) and len(compacted.folders("a")) == 1
+    assert [folder for (folder,) in rows(superseded)] == store.folders("a")
+
+
 def test_appending_nothing_makes_no_commit(spark, location):
     store = TableStore(spark, location)
     store.publish("a", spark.range(2))

@@ -81,9 +81,8 @@ def test_every_shape_lands_unchanged_in_one_of_two_tables(spark, odd_lake, locat
     roads.stream_geojson_quarantine(spark, odd_lake, location)
     store = TableStore(spark, location)
     accepted, quarantined = store.read(roads.ACCEPTED_SHAPES), store.read(roads.QUARANTINED_SHAPES)
-    assert rows(
-        accepted.union(quarantined.drop("reason"))
-    ) == rows(Lake(spark, odd_lake).read(SHAPES))
+    found = rows(accepted.union(quarantined.drop("reason")))
+    assert found == rows(Lake(spark, odd_lake).read(SHAPES))
     assert quarantined.filter("reason IS NULL").isEmpty()
 
 
