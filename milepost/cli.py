@@ -25,7 +25,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     try:
         result = JOBS[name](build_session(f"milepost {name}"), **arguments)
-    except (LoadRefusedError, ConcurrentWriteError) as error:
+    except (LoadRefusedError, ConcurrentWriteError, FileNotFoundError) as error:
         log.error("%s failed: %s", name, error)
         return 1
     if result_dir:

@@ -76,10 +76,16 @@ def fingerprint(fields: Iterable[T.StructField]) -> list[Column]:
 
 def _hash_inputs(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
-        element = _hash_inputs("element", data_type.elementType)
-        parts = [f"array_size({value})", f"transform({value}, element -> struct({element}))"]
+        parts = [f"array_size({value})", _delimited_elements(value, data_type.elementType)]
     elif isinstance(data_type, T.StructType):
         parts = [_hash_inputs(f"{value}.{identifier(f.name)}", f.dataType) for f in data_type]
     else:
         parts = [value]
     return ", ".join([f"isnull({value})", *parts])
+
+
+def _delimited_elements(array: str, element_type: T.DataType) -> str:
+    if isinstance(element_type, (T.IntegralType, T.FloatType, T.DoubleType)):
+        # No number hashes like a single byte, and without a lambda Spark can generate code.
+        return f"arrays_zip({array}, array_repeat(',', array_size({array})))"
+    return f"transform({array}, element -> struct({_hash_inputs('element', element_type)}))"

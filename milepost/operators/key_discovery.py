@@ -8,6 +8,7 @@ surviving candidates are checked across tasks.
 A set of columns is a bit mask over the stack's content columns.
 """
 
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +25,7 @@ from milepost.operators.row_changes import count_rows
 from milepost.operators.stack import BY_ID, SnapshotStack
 
 CHUNK_ROWS = 100_000
+_HEAD_ROWS = 2_000  # Most candidates collide early, which saves sorting the whole chunk.
 _MAX_COLUMNS = 63
 
 
@@ -146,21 +148,36 @@ def _test_across_chunks(
 
 
 def _unique_sets(rows: pa.Table, max_width: int) -> set[int]:
-    columns = [dense_codes(column) for column in rows.columns]
-    unique: set[int] = set()
+    """The sets that are unique in these rows. Two rows that collide rule out all they agree in."""
+    codes = np.stack([dense_codes(column)[0] for column in rows.columns])
+    unique, agreements = set(), []
     for width in range(1, max_width + 1):
-        for indexes in combinations(range(len(columns)), width):
-            mask = sum(1 << index for index in indexes)
-            has_unique_subset = any(mask ^ (1 << index) in unique for index in indexes)
-            if has_unique_subset or _is_unique([columns[i] for i in indexes], rows.num_rows):
+        for indexes in combinations(range(len(codes)), width):
+            mask = _mask_of(indexes)
+            if any(mask ^ (1 << index) in unique for index in indexes):
                 unique.add(mask)
+            elif not any(mask & agreement == mask for agreement in agreements):
+                pair = _collision(codes[indexes, :_HEAD_ROWS])
+                if pair is None and len(rows) > _HEAD_ROWS:
+                    pair = _collision(codes[indexes, :])
+                if pair is None:
+                    unique.add(mask)
+                else:
+                    agreements.append(_mask_of(np.flatnonzero(np.equal(*codes[:, pair].T))))
     return unique
 
 
-def _is_unique(columns: list[tuple[np.ndarray, int]], n_rows: int) -> bool:
-    combined, n_possible = 0, 1
-    for codes, n_values in columns:
-        if n_possible * n_values >= 2**63:
-            combined, n_possible = np.unique(combined, return_inverse=True)[1], n_rows
-        combined, n_possible = combined * n_values + codes, n_possible * n_values
-    return n_possible >= n_rows and bool(np.diff(np.sort(combined)).all())
+def _collision(codes: np.ndarray) -> np.ndarray | None:
+    """The positions of two rows that agree in all the given columns, if there are any."""
+    combined, n_rows = codes[0], codes.shape[1]
+    for column in codes[1:]:
+        if combined.max() >= 2**62 // n_rows:
+            combined = np.unique(combined, return_inverse=True)[1]
+        combined = combined * n_rows + column
+    ordered = np.sort(combined)
+    repeated = ordered[1:][ordered[1:] == ordered[:-1]]
+    return np.flatnonzero(combined == repeated[0])[:2] if len(repeated) else None
+
+
+def _mask_of(indexes: Iterable[int]) -> int:
+    return sum(1 << int(index) for index in indexes)

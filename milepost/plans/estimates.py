@@ -5,7 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.operators import learning, sketches
+from milepost.operators import sketches
+from milepost.operators.anomalies import score_anomalies
+from milepost.operators.change_forecast import forecast_changes
+from milepost.operators.topics import suggest_topics
+from milepost.operators.traffic_volumes import impute_volumes
 from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
 
@@ -57,7 +61,8 @@ def suggest_source_categories(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
     """Suggest a topic for every dataset from its description, to fill or question categories."""
-    return learning.suggest_topics(Catalog(spark, data_dir, catalog_dir).sources)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
+    return suggest_topics(catalog.sources)
 
 
 def forecast_view_changes(
@@ -67,12 +72,13 @@ def forecast_view_changes(
     cutoff: datetime.date = datetime.date(2025, 1, 1),
 ) -> DataFrame:
     """Predict whether each version from ``cutoff`` on really changed, from those before it."""
-    return learning.forecast_changes(Catalog(spark, data_dir, catalog_dir).views, cutoff)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
+    return forecast_changes(catalog.views, cutoff)
 
 
 def impute_traffic_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing traffic volumes of the latest downloads from similar segments."""
-    return learning.impute_volumes(Lake(spark, data_dir).downloads())
+    return impute_volumes(Lake(spark, data_dir).downloads())
 
 
 def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +86,4 @@ def snapshot_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has the measures of change behind its score, and names the most unusual one.
     """
-    return learning.score_anomalies(Lake(spark, data_dir).downloads(with_columns=True))
+    return score_anomalies(Lake(spark, data_dir).downloads(with_columns=True))

@@ -28,13 +28,13 @@ def catalog_lake_reconciliation(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
     """Find the tables that the catalog lacks and the views that point at tables that are gone."""
-    catalog = Catalog(spark, data_dir, catalog_dir)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
     return catalog_reports.reconcile_with_lake(catalog.lake.read(LISTING), catalog.views)
 
 
 def latest_views(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Resolve the newest catalogued version of each dataset, area and period."""
-    catalog = Catalog(spark, data_dir, catalog_dir)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
     return catalog_reports.latest_views(catalog.views, catalog.sources)
 
 
@@ -42,7 +42,8 @@ def representative_tables(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
     """Show which table stands for each source when its column list is filled in or checked."""
-    return catalog_upkeep.representative_tables(Catalog(spark, data_dir, catalog_dir).views)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
+    return catalog_upkeep.representative_tables(catalog.views)
 
 
 def source_freshness(
@@ -52,7 +53,7 @@ def source_freshness(
     as_of: datetime.date = datetime.date(2026, 1, 1),
 ) -> DataFrame:
     """Report each dataset as FRESH, OVERDUE, UNSCHEDULED or NEVER_LOADED on a given day."""
-    catalog = Catalog(spark, data_dir, catalog_dir)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
     return catalog_reports.source_freshness(catalog.sources, catalog.views, as_of)
 
 
@@ -60,7 +61,8 @@ def source_coverage_gaps(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
     """Find the periods, between covered ones, for which a dataset has no version in an area."""
-    return catalog_reports.coverage_gaps(Catalog(spark, data_dir, catalog_dir).views)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
+    return catalog_reports.coverage_gaps(catalog.views)
 
 
 def change_rate_rollup(
@@ -70,14 +72,15 @@ def change_rate_rollup(
 
     ``depth`` is the number of those three that a row is grouped by, so 0 is the total.
     """
-    return catalog_reports.change_rates(Catalog(spark, data_dir, catalog_dir).views)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
+    return catalog_reports.change_rates(catalog.views)
 
 
 def stale_source_metadata(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
     """Find the column lists that no longer match their table; a backfill never corrects those."""
-    catalog = Catalog(spark, data_dir, catalog_dir)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
     columns = catalog.lake.live_columns()
     return catalog_reports.stale_metadata(catalog.sources, catalog.views, columns)
 
@@ -92,6 +95,6 @@ def catalog_search(
 
     A keyword earns 3, 2 and 1 points in those places, once each. Case does not matter.
     """
-    catalog = Catalog(spark, data_dir, catalog_dir)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
     columns = catalog.lake.live_columns()
     return catalog_reports.search_sources(catalog.sources, catalog.views, columns, keywords)

@@ -125,7 +125,7 @@ def verify_snapshot_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_folders(spark: SparkSession, folders_dir: str) -> DataFrame:
     """Label the downloads in a lake of ``<state>/<table_name>`` folders, from the files alone."""
     stack = read_snapshot_folders(spark, folders_dir, IDENTIFICATION)
-    labelled = row_changes.count_rows(stack, row_changes.classify_versions(stack))
+    labelled = row_changes.classify_versions(stack)
     return labelled.selectExpr(
         *SNAPSHOT_KEY, "bigint(size(columns)) AS n_columns", "n_rows", "label"
     )

@@ -31,6 +31,14 @@ class Catalog:
         self.lake = Lake(spark, data_dir)
         self.store = TableStore(spark, catalog_dir)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, data_dir: str, catalog_dir: str | None) -> "Catalog":
+        """A catalog to read from. A mistyped location fails instead of showing the lake's rows."""
+        catalog = cls(spark, data_dir, catalog_dir)
+        if catalog_dir and not catalog.store.version:
+            raise FileNotFoundError(f"There is no catalog at {catalog_dir}")
+        return catalog
+
     def read(self, table: str) -> DataFrame:
         """A catalog table as of the last commit."""
         return self.store.read(table) if self.store.has(table) else self.lake.read(table)

@@ -1,11 +1,29 @@
-"""Small file operations through Hadoop, so that they work wherever Spark can read and write."""
+"""Small file operations that work on shared file systems as well as on local ones."""
 
 import re
 import uuid
+from functools import cache
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
+class ArrowFileSystems:
+    """How Python tasks, which have no Hadoop client, reach files. One connection per store."""
+
+    def __init__(self):
+        self._connect = cache(pyarrow.fs.FileSystem.from_uri)
+
+    def resolve(self, location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        """The file system of a ``qualified`` path, and the path within it."""
+        scheme, _, rest = location.partition(":")
+        if scheme == "file":
+            return pyarrow.fs.LocalFileSystem(), "/" + rest.lstrip("/")
+        authority, _, path = rest.removeprefix("//").partition("/")
+        file_system, root = self._connect(f"{scheme.replace('s3a', 's3')}://{authority}/")
+        return file_system, f"{root.rstrip('/')}/{path}"
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which would take brackets and stars as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -13,13 +13,14 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from milepost.functions.values import identifier
-from milepost.model import TABLE_KEY, Family
+from milepost.model import SNAPSHOT_KEY, TABLE_KEY, Family
 from milepost.operators.chains import discover_snapshots, link_versions, named_like
 from milepost.operators.execution import materialize_measured
 from milepost.operators.inventory import sorted_list
+from milepost.operators.joins import join_lookup
 from milepost.operators.stack import SnapshotStack, stack_snapshots
 from milepost.sources import files
-from milepost.sources.footers import file_columns, merge_file_columns, open_location
+from milepost.sources.footers import file_columns, merge_file_columns
 
 # The files' columns get this prefix, so that one called ``state`` is not taken for the folder's.
 CONTENT_PREFIX = "file:"
@@ -47,7 +48,8 @@ _FEW_FILES = 1_000_000
 def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> SnapshotStack:
     """Discover a family's snapshots from the folders alone, and stack their rows by column name.
 
-    Names and columns come from paths and footers, so a snapshot without rows counts too.
+    Names, columns and each snapshot's ``n_rows`` come from paths and footers, so a snapshot
+    without rows counts too.
     """
     footers, seen = materialize_measured(
         file_columns(spark, [root]).select("*", *_table_of(F.col("path"))),
@@ -55,15 +57,16 @@ def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> Sna
         has_others=F.bool_or(~named_like([family])),
     )
     own = footers.filter(named_like([family]))
-    found = discover_snapshots(
-        own.filter("column_number = 1").select(*TABLE_KEY).distinct(), [family]
-    )
-    snapshots = link_versions(found, long_chains=seen["n_files"] > _FEW_FILES)
+    own_files = own.filter("column_number = 1")
+    tables = own_files.groupBy(*TABLE_KEY).agg(F.sum("n_rows").alias("n_rows"))
+    linked = link_versions(discover_snapshots(tables, [family]), seen["n_files"] > _FEW_FILES)
+    snapshots = linked.join(tables.withColumnRenamed("table_schema", "state"), SNAPSHOT_KEY)
 
     pattern = files.literal(root) + (f"/*/{family.name}_*" if seen["has_others"] else "")
+    rows = join_lookup(_stack_files(pattern, own), own_files.select("uri", *TABLE_KEY), ["uri"])
     prefixed = replace(family, ignored=tuple(CONTENT_PREFIX + name for name in family.ignored))
     columns = own.select(*TABLE_KEY, "column_name").distinct()
-    return stack_snapshots(snapshots, {prefixed: _stack_files(pattern, own)}, columns)[0]
+    return stack_snapshots(snapshots, {prefixed: rows.drop("uri")}, columns)[0]
 
 
 def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -73,25 +76,25 @@ def folder_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stack_files(pattern: str, footers: DataFrame) -> DataFrame:
-    """Read files of differing schemas as one table; a column that a file lacks is null.
+    """Read files of differing schemas as one table by ``uri``; a column that a file lacks is null.
 
     Spark's own scan does that as long as each column's types only differ in width. If a column
     has unrelated types, the tasks read the files with Arrow and the column is compared as text.
     """
     types = _types_by_column(footers)
     if not types:
-        return footers.select(*TABLE_KEY)
+        return footers.select("uri")
     widest = {name: _widest(by_spelling) for name, by_spelling in types.items()}
     if None in widest.values():
         rows, content = _read_by_type(footers, types)
-        path = F.col("path")
+        uri = F.col("uri")
     else:
         schema = T.StructType([T.StructField(name, widest[name]) for name in types])
         rows = footers.sparkSession.read.schema(schema).parquet(pattern, recursiveFileLookup=True)
+        uri = F.col("_metadata.file_path")
         content = {name: F.col(identifier(name)) for name in types}
-        path = _unescape(F.col("_metadata.file_path"))
     prefixed = (value.alias(CONTENT_PREFIX + name) for name, value in content.items())
-    return rows.select(*_table_of(path), *prefixed)
+    return rows.select(uri.alias("uri"), *prefixed)
 
 
 def _types_by_column(footers: DataFrame) -> dict[str, dict[str, T.DataType]]:
@@ -111,7 +114,7 @@ def _read_by_type(
     footers: DataFrame, types: dict[str, dict[str, T.DataType]]
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The rows with a column per name and type, and the expressions that unite those by name."""
-    schema, content = T.StructType().add("path", T.StringType()), {}
+    schema, content = T.StructType().add("uri", T.StringType()), {}
     for name, by_spelling in types.items():
         values = []
         for spelling, data_type in by_spelling.items():
@@ -121,23 +124,20 @@ def _read_by_type(
         content[name] = F.coalesce(*values)
 
     slot = F.expr("struct(column_number, lower(column_name) || ' ' || column_type AS name)")
-    per_file = footers.groupBy("path").agg(sorted_list(slot)["name"].alias("slots"))
+    per_file = footers.groupBy("path", "uri").agg(sorted_list(slot)["name"].alias("slots"))
     dealt = per_file.repartition(footers.sparkSession.sparkContext.defaultParallelism)
     return dealt.mapInArrow(partial(_read_files, schema=to_arrow_schema(schema)), schema), content
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    file_systems = files.ArrowFileSystems()
     for file in (file for batch in batches for file in batch.to_pylist()):
-        file_system, path = open_location(file["path"])
+        file_system, path = file_systems.resolve(file["path"])
         with pq.ParquetFile(path, filesystem=file_system) as parquet:
             for rows in parquet.iter_batches():
-                held = dict(
-                    zip(file["slots"], rows.columns), path=pa.repeat(file["path"], len(rows))
-                )
-                missing = pa.nulls(len(rows))
-                yield pa.record_batch(
-                    [held.get(f.name, missing).cast(f.type) for f in schema], schema
-                )
+                held = dict(zip(file["slots"], rows.columns), uri=pa.repeat(file["uri"], len(rows)))
+                columns = [held.get(f.name, pa.nulls(len(rows))).cast(f.type) for f in schema]
+                yield pa.record_batch(columns, schema=schema)
 
 
 def _widest(types: dict[str, T.DataType]) -> T.DataType | None:

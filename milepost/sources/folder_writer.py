@@ -23,7 +23,6 @@ from milepost.operators.execution import materialize
 from milepost.operators.inventory import sorted_list
 from milepost.operators.stack import SnapshotStack
 from milepost.sources import files
-from milepost.sources.footers import open_location
 
 _BIGINT_MARK = "L"
 _ROW_GROUP_ROWS = 500_000
@@ -71,7 +70,7 @@ def _write_files(
     batches: Iterable[pa.RecordBatch], root: str, stored: list[str]
 ) -> Iterator[pa.RecordBatch]:
     """Write one file per snapshot of this partition. A retried task writes the same files again."""
-    file_system, base = open_location(root)
+    file_system, base = files.ArrowFileSystems().resolve(root)
     name = f"part-{TaskContext.get().partitionId():05d}.parquet"
     runs = (run for batch in batches for run in runs_of(batch, "snapshot_id"))
     for _, pieces in groupby(runs, key=lambda run: run["snapshot_id"][0].as_py()):

@@ -11,7 +11,9 @@ from milepost.model import (
     LISTING,
     ROAD_FAMILIES,
     SHAPES,
+    SOURCES,
     TABLE_SCHEMAS,
+    VIEWS,
     Family,
 )
 from milepost.operators.chains import discover_snapshots, link_versions
@@ -39,11 +41,15 @@ class Lake:
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema, so that no job is spent on inferring one.
 
-        A lake without GeoJSON schemas of its own gets the standard ones.
+        A lake need not bring catalog tables. It then has no sources and views yet, and gets the
+        standard GeoJSON schemas.
         """
-        if table == GEOJSON_SCHEMAS and not files.exists(self.spark, self.path(table)):
-            return standard_registry(self.spark)
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(files.literal(self.path(table)))
+        schema, path = TABLE_SCHEMAS[table], self.path(table)
+        if table in (SOURCES, VIEWS, GEOJSON_SCHEMAS) and self._lacks(path):
+            if table == GEOJSON_SCHEMAS:
+                return standard_registry(self.spark)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(files.literal(path))
 
     def live_columns(self) -> DataFrame:
         """The column inventory without dropped and system columns."""
@@ -75,3 +81,7 @@ class Lake:
     def downloads(self, with_columns: bool = False) -> SnapshotStack:
         """The stack of downloaded segment tables, which most jobs work on."""
         return self.stacks([IDENTIFICATION], with_columns)[0]
+
+    def _lacks(self, path: str) -> bool:
+        """Whether the lake is there but this table is not; a wrong folder must still fail."""
+        return not files.exists(self.spark, path) and files.exists(self.spark, self.data_dir)

@@ -52,7 +52,9 @@ def run_to_end(
     Spark repeats a batch if it stops before noting the batch as done. The commit records the
     batch's number with its writes, so a repeat of a committed batch writes nothing.
     """
-    progress = f"stream:{name}"
+    progress, checkpoint = f"stream:{name}", f"{store.location}/_streams/{name}"
+    if store.note(progress) is not None and not files.exists(store.spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so new batches would be taken for repeats")
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.note(progress, -1):
@@ -64,7 +66,7 @@ def run_to_end(
 
     query = (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.location}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(commit_batch)
         .start()

@@ -50,3 +50,10 @@ def test_a_snapshot_that_is_split_over_chunks_gets_the_same_keys(spark, lake, ch
     found = rows(key_discovery.candidate_keys(stack, stack.latest, 3, chunk_rows))
     assert found == keys_by_brute_force(lake.write(), 3)
     assert {"road,tmc", "f_system,lanes,road"} <= {key for _, _, key, _, _ in found}
+
+
+def test_a_single_collision_among_many_rows_is_found(spark, lake):
+    held = [segment(str(n), aadt=n, lanes=1) for n in range(20_000)]
+    lake.chain([*held, segment("7", aadt=-1, lanes=2)], columns=["tmc", "aadt", "lanes"])
+    keys = candidate_keys(spark, lake.write(), max_width=5)
+    assert rows(keys, "key_columns") == [("aadt",), ("lanes,tmc",)]

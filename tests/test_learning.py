@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.model import DATA_CHANGED, LABEL_MEMBER, SOURCES, UNCHANGED, VIEWS
-from milepost.operators import learning
+from milepost.operators.topics import suggest_topics
 from milepost.plans import estimates
 from milepost.sources.lake import Lake
 from tests.compare import by_key, rows, run_sql
@@ -28,7 +28,7 @@ def test_a_sources_own_topic_has_no_say_in_its_suggestion(spark, samples):
 
     def suggestion(topic):
         category = F.when(F.col("id") == chosen, F.lit([topic])).otherwise(F.col("category"))
-        suggested = learning.suggest_topics(sources.withColumn("category", category))
+        suggested = suggest_topics(sources.withColumn("category", category))
         return by_key(suggested, "source_id", "suggested", "confidence")[chosen]
 
     assert suggestion("TRAFFIC") == suggestion("UNHEARD OF") == suggestion(None)
@@ -106,12 +106,13 @@ def test_faulty_downloads_rank_above_ordinary_changes(spark, lake):
         ]
 
     lake.chain(*(network(version) for version in range(25)))
-    _, in_kilometres = lake.chain(network(0), network(0, unit=1.609), year=2021)
-    _, cut_off = lake.chain(network(0), network(0, size=9), year=2022)
+    _, in_kilometres, mended = lake.chain(network(0), network(0, unit=1.609), network(1), year=2021)
+    _, cut_off, whole = lake.chain(network(0), network(0, size=9), network(0), year=2022)
     scores = estimates.snapshot_anomaly_scores(spark, lake.write())
 
     ranked = rows(scores, "suspicion_rank", "score", "table_name")
-    assert [rank for rank, _, _ in ranked] == list(range(1, 27))
+    assert [rank for rank, _, _ in ranked] == list(range(1, 29))
     assert {name for _, _, name in ranked[:2]} == {in_kilometres, cut_off}
     assert ranked[1][1] > 10 * ranked[2][1]
     assert by_key(scores, "table_name", "main_cause")[cut_off] == "size_shift"
+    assert rows(scores.filter("is_recovery"), "table_name") == [(mended,), (whole,)]

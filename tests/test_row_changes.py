@@ -104,6 +104,9 @@ def test_a_rollback_is_a_duplicate_but_the_latest_is_never_droppable(spark, lake
         ),
         ("array(array(1), array(2, 3))", "array(array(1, 2), array(3))", False),
         ("array(1, NULL)", "array(NULL, 1)", False),
+        ("array(44Y, NULL)", "array(NULL, 44Y)", False),
+        ("array(',', NULL)", "array(NULL, ',')", False),
+        ("array(0D, NULL, double('nan'))", "array(double('-0.0'), NULL, double('nan'))", True),
         ("slice(array(1), 2, 1)", "NULL", False),
         ("struct(int(NULL) AS x)", "NULL", False),
         ("""parse_json('{"a": [1], "b": 2}')""", """parse_json('{"b":2,"a":[1]}')""", True),

@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from milepost import sql_forms
@@ -7,7 +9,7 @@ from milepost.sources.catalog import REJECTED_DESCRIPTORS
 from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
 from milepost.streaming import roads, runner
-from milepost.streaming.catalog import stream_register_sources
+from milepost.streaming.catalog import DESCRIPTIONS, stream_register_sources, stream_table_columns
 from milepost.streaming.labels import stream_snapshot_labels
 from tests.compare import assert_matches_sql, by_key, rows
 from tests.failures import stopped_at_commit
@@ -99,6 +101,19 @@ def test_a_revision_years_later_changes_the_stored_day(spark, lake, location):
     assert arrive("2015-01-01", "2015-01-02", 99.0) == [(3, 1, 1, 0, 30.0), (1, 1, 1, 0, 10.0)]
 
 
+def test_a_single_file_is_streamed_in_several_batches_and_only_once(spark, samples, location):
+    for _ in range(2):
+        stream_table_columns(spark, str(samples / "sf0.001"), location, n_batches=4)
+        assert len(TableStore(spark, location).folders(DESCRIPTIONS)) == 4
+
+
+def test_a_stream_refuses_to_go_on_without_its_checkpoint(spark, lake, location, tmp_path):
+    stream_table_columns(spark, lake.write(), location)
+    shutil.copytree(location, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="taken for repeats"):
+        stream_table_columns(spark, lake.write(), str(tmp_path / "copy"))
+
+
 def test_a_keyed_table_folds_its_merges(spark, location, monkeypatch):
     monkeypatch.setattr(runner, "_MAX_FOLDERS", 3)
     store = TableStore(spark, location)
