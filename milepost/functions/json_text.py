@@ -89,7 +89,13 @@ def member(document: Column, path: str) -> Column:
 
 def as_string(value: Column) -> Column:
     """A variant's text if it is a JSON string. Other kinds give null instead of being cast."""
-    return _once(value, lambda it: F.when(F.schema_of_variant(it) == "STRING", it.cast("string")))
+
+    def text_of(variant: Column) -> Column:
+        # Objects are ruled out first, because Spark cannot infer a type for some odd names.
+        is_string = F.to_json(variant).startswith('"') & (F.schema_of_variant(variant) == "STRING")
+        return F.when(is_string, variant.cast("string"))
+
+    return _once(value, text_of)
 
 
 def as_number(value: Column) -> Column:

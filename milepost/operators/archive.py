@@ -37,7 +37,7 @@ def restore_snapshots(index: DataFrame, changes: DataFrame) -> DataFrame:
     ends = index.groupBy(chain_of().alias("chain")).agg(F.max("snapshot_id").alias("last_id"))
     in_order = Window.partitionBy("chain", *content).orderBy("snapshot_id")
     periods = (
-        changes.withColumn("chain", chain_of())
+        join_lookup(changes.withColumn("chain", chain_of()), ends, ["chain"])
         .withColumns(
             {
                 "n_copies": F.sum("change").over(in_order),
@@ -46,7 +46,7 @@ def restore_snapshots(index: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .filter("n_copies > 0")
     )
-    return join_lookup(periods, ends, ["chain"]).selectExpr(
+    return periods.selectExpr(
         "explode(sequence(snapshot_id, coalesce(next_change - 1, last_id))) AS snapshot_id",
         *content,
         "n_copies",

@@ -18,52 +18,62 @@ _SEGMENT = [*STATE_YEAR, "tmc"]
 
 
 def attach_base_tables(cached: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Add ``base_table``: the download of the same state and year that was current at the time.
+    """Add ``base_id`` and ``base_table``: the download of that state and year current at the time.
 
     This is an as-of join. Both kinds of snapshot go on one timeline, and each cached one takes
     the newest download so far, so no snapshot is compared with all the others of its chain.
     """
+    moment = [*STATE_YEAR, "stamp_time"]
     timeline = (
-        downloads.selectExpr(
-            *STATE_YEAR, "stamp_time", "struct(stamp_time, stamp, table_name) AS download"
-        )
-        .unionByName(cached.select(*STATE_YEAR, "stamp_time", "snapshot_id"), True)
+        downloads.selectExpr(*moment, "struct(stamp_time, snapshot_id, table_name) AS download")
+        .unionByName(cached.select(*moment, "snapshot_id"), allowMissingColumns=True)
         .filter("stamp_time IS NOT NULL")
         .withColumn(BLOCK, F.to_date("stamp_time"))
     )
     # Downloads have no id here, so at equal times they sort first.
     order = ["stamp_time", "snapshot_id"]
     current = running_maxima(timeline, STATE_YEAR, order, {"base": "download"})
-    bases = current.selectExpr("snapshot_id", "base.table_name AS base_table")
+    bases = current.selectExpr(
+        "snapshot_id", "base.snapshot_id AS base_id", "base.table_name AS base_table"
+    )
     return cached.join(bases, "snapshot_id", "left")
 
 
 def reconcile_with_downloads(cache: SnapshotStack, downloads: SnapshotStack) -> DataFrame:
-    """Count, per cached snapshot, the segments that agree and disagree with its base download."""
-    snapshots = materialize(attach_base_tables(cache.snapshots, downloads.snapshots))
-    based = snapshots.filter("base_table IS NOT NULL")
-    bases = based.selectExpr("snapshot_id", "state", "base_table AS table_name")
+    """Count, per cached snapshot, the segments that agree and disagree with its base download.
 
-    def values(stack: SnapshotStack, chosen: DataFrame, name: str) -> DataFrame:
-        segments = stack.segments_of(chosen, COPIED_COLUMNS)
-        return segments.select("tmc", "snapshot_id", F.struct(*COPIED_COLUMNS).alias(name))
+    A base is read once however many cached snapshots rest on it. What only the base has follows
+    from its size.
+    """
+    snapshots = materialize(attach_base_tables(cache.snapshots, downloads.snapshots))
+    based = snapshots.filter("base_id IS NOT NULL")
+    bases = based.selectExpr("base_id", "state", "base_table AS table_name").distinct()
+    copied = F.struct(*COPIED_COLUMNS)
 
-    conditions = {
-        "n_only_metadata": "base IS NULL",
-        "n_only_base": "cached IS NULL",
-        "n_differing": "cached != base",
-        "n_equal": "cached = base",
-    }
-    counts = (
-        values(cache, based, "cached")
-        .join(values(downloads, bases, "base"), ["tmc", "snapshot_id"], "full")
+    cached = cache.segments_of(based, COPIED_COLUMNS, by=["snapshot_id", "base_id"])
+    base = downloads.segments_of(bases, COPIED_COLUMNS, by=["base_id"])
+    base = base.select("tmc", "base_id", copied.alias("base"))
+    matches = (
+        cached.join(base, ["tmc", "base_id"], "left")
         .groupBy("snapshot_id")
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+        .agg(
+            F.count_if(F.isnull("base")).alias("n_only_metadata"),
+            F.count_if(copied != F.col("base")).alias("n_differing"),
+            F.count_if(copied == F.col("base")).alias("n_equal"),
+        )
     )
-    return snapshots.join(counts, "snapshot_id", "left").selectExpr(
-        *SNAPSHOT_KEY,
-        "base_table",
-        *(f"IF(base_table IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in conditions),
+    sizes = base.groupBy("base_id").agg(F.count("*").alias("n_base"))
+    counts = ["n_only_metadata", "n_only_base", "n_differing", "n_equal"]
+    return (
+        snapshots.join(matches, "snapshot_id", "left")
+        .join(sizes, "base_id", "left")
+        .fillna(0)
+        .withColumn("n_only_base", F.expr("n_base - n_differing - n_equal"))
+        .selectExpr(
+            *SNAPSHOT_KEY,
+            "base_table",
+            *(f"IF(base_table IS NULL, NULL, {name}) AS {name}" for name in counts),
+        )
     )
 
 
@@ -85,8 +95,8 @@ def find_stale(cached: DataFrame, downloads: SnapshotStack) -> DataFrame:
     status = """CASE WHEN metadata_table IS NULL THEN 'MISSING'
                      WHEN n_missed > 0 THEN 'STALE' ELSE 'CURRENT' END"""
     return (
-        snapshots.join(previous, "snapshot_id", "left")
-        .join(newest, STATE_YEAR, "left")
+        downloads.attach(snapshots, newest, STATE_YEAR, "left")
+        .join(previous, "snapshot_id", "left")
         .groupBy(*STATE_YEAR, "metadata_table")
         .agg(
             F.count_if(is_missed).alias("n_missed"),

@@ -123,9 +123,8 @@ def coverage_gaps(views: DataFrame) -> DataFrame:
         .groupBy(*area, "start_date")
         .agg(F.max("end_date").alias("end_date"))
     )
-    earlier = Window.partitionBy(*area).orderBy("start_date").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    by_start = Window.partitionBy(*area).orderBy("start_date")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
         periods.withColumn("covered_until", F.max("end_date").over(earlier))
         .selectExpr(
@@ -206,21 +205,20 @@ def search_sources(
         .union(sources.select("id", hits("description"), F.lit(DESCRIPTION_POINTS)))
     )
     scored = materialize(
-        found.groupBy("source_id").agg(
+        found.groupBy("source_id")
+        .agg(
             F.sum("points").cast("int").alias("score"),
             F.sort_array(F.collect_set("keyword")).alias("matched"),
         )
+        .join(sources.selectExpr("id AS source_id", "name"), "source_id")
+        .select("source_id", "name", "score", "matched")
     )
-    return (
-        scored.join(sources.selectExpr("id AS source_id", "name"), "source_id")
-        .transform(_rank_by_score)
-        .select("source_id", "name", "score", "matched", "score_rank")
-    )
+    return scored.withColumn("score_rank", _rank_of_score(scored))
 
 
-def _rank_by_score(scored: DataFrame) -> DataFrame:
+def _rank_of_score(scored: DataFrame) -> Column:
     """Rank through the histogram of scores, which has at most six rows per keyword."""
-    rank = "sum(count) OVER (ORDER BY score DESC) - count + 1 AS score_rank"
-    return scored.join(
-        F.broadcast(scored.groupBy("score").count().selectExpr("score", rank)), "score"
-    )
+    histogram = dict(scored.groupBy("score").count().collect())
+    ranks = [1 + sum(n for other, n in histogram.items() if other > score) for score in histogram]
+    by_score = F.map_from_arrays(F.lit(list(histogram)), F.lit(ranks)).cast("map<int, bigint>")
+    return by_score[F.col("score")]

@@ -56,9 +56,8 @@ def explain_listing(listing: DataFrame) -> DataFrame:
         "stamp",
         "held_by",
     )
-    role = F.when(
-        names.is_snapshot_name(F.col("table_name")), "NOT_A_STATE"
-    ).otherwise("UNVERSIONED")
+    is_well_named = names.is_snapshot_name(F.col("table_name"))
+    role = F.when(is_well_named, "NOT_A_STATE").otherwise("UNVERSIONED")
     others = listing.filter(~_is_versioned()).select(*TABLE_KEY, role.alias("role"))
     return versioned.unionByName(others, allowMissingColumns=True)
 

@@ -26,5 +26,5 @@ def attach_counties(rows: DataFrame, geography: DataFrame) -> DataFrame:
     key, spelling = ["state", "county_key"], F.lower(F.trim("county"))
     counties = geography.withColumn("county_key", spelling).groupBy(*key)
     codes = counties.agg(F.min("county_code").alias("county_code"))
-    coded = join_lookup(rows.withColumn("county_key", spelling), codes, key, "left")
+    coded = join_lookup(rows.withColumn("county_key", spelling), codes, key, "left", costly=True)
     return coded.drop("county_key")

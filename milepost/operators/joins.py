@@ -9,42 +9,46 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.execution import materialize_measured
+from milepost.operators.execution import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.milepost.broadcastLimitBytes"
 ROWS_PER_SALT_SETTING = "spark.milepost.rowsPerSalt"
 _DEFAULTS = {BROADCAST_LIMIT_SETTING: 64 * 1024 * 1024, ROWS_PER_SALT_SETTING: 2_000_000}
+# What a row takes in a hash table on top of its values.
+_ROW_OVERHEAD_BYTES = 64
 # Any further key has at most one row in this many, and is joined without salt.
 _MAX_SALTED_KEYS = 100_000
 
 
 def join_lookup(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
     """Join rows with facts in whichever of the two ways the size of the facts calls for."""
     facts, is_small = measure_lookup(facts)
-    return join_measured(rows, facts, is_small, keys, how)
+    if is_small:
+        return rows.join(F.broadcast(facts), list(keys), how)
+    return salted_join(rows, facts, keys, how, costly)
 
 
 def measure_lookup(facts: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize a table of facts, and tell whether its size allows a broadcast."""
-    n_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    n_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
     stored, measured = materialize_measured(facts, n_bytes=n_bytes)
     return stored, (measured["n_bytes"] or 0) <= _setting(facts, BROADCAST_LIMIT_SETTING)
 
 
-def join_measured(
-    rows: DataFrame, facts: DataFrame, is_small: bool, keys: Sequence[str], how: str = "inner"
+def salted_join(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False
 ) -> DataFrame:
-    """Like ``join_lookup``, for facts whose size is known. ``how`` is inner or any left join."""
-    keys = list(keys)
-    if is_small:
-        return rows.join(F.broadcast(facts), keys, how)
+    """An inner or left join that spreads each hot key over as many tasks as its rows call for.
 
-    rows_per_salt = _setting(rows, ROWS_PER_SALT_SETTING)
+    The rows are read twice, first only to count their keys. Rows that are ``costly`` to compute
+    are materialized for that.
+    """
+    keys, rows = list(keys), materialize(rows) if costly else rows
     hot_keys = F.broadcast(
         rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / _setting(rows, ROWS_PER_SALT_SETTING)).alias("_n_salts"))
         .filter("_n_salts > 1")
         .orderBy(F.desc("_n_salts"), *keys)
         .limit(_MAX_SALTED_KEYS)

@@ -45,10 +45,9 @@ def column_profiles(stack: SnapshotStack) -> DataFrame:
             F.max("text").alias("max_text"),
         )
     )
+    named = F.posexplode(F.lit(stack.content)).alias("position", "column_name")
     declared = (
-        stack.snapshots.select(
-            "*", F.posexplode(F.lit(stack.content)).alias("position", "column_name")
-        )
+        stack.snapshots.select("*", named)
         .filter("array_contains(columns, column_name)")
         .select("snapshot_id", "position", *SNAPSHOT_KEY, "column_name")
     )
@@ -99,7 +98,7 @@ def distribution_drift(stack: SnapshotStack, columns: Sequence[str]) -> DataFram
     gap = "abs(try_divide(old_so_far, n_previous) - try_divide(new_so_far, n_current))"
     cumulative = running_sums(blocks, key, ["value"], {"old_so_far": "old", "new_so_far": "new"})
     distances = (
-        join_lookup(cumulative, sizes, key)
+        join_lookup(cumulative, sizes, key, costly=True)
         .groupBy(*key, "n_previous", "n_current")
         .agg(F.expr(f"max({gap}) AS distance"))
     )

@@ -85,7 +85,9 @@ def checksum_snapshots(stack: SnapshotStack) -> DataFrame:
     The checksum is a sum of row fingerprints, so order does not matter, repeats do, and no row is
     shuffled. It is null for an empty snapshot.
     """
-    return stack.snapshots.join(_table_checksums(stack), SNAPSHOT_KEY, "left").fillna(0, ["n_rows"])
+    tables = _hashed(stack).rows.groupBy(*SNAPSHOT_KEY)
+    sums = tables.agg(F.count("*").alias("n_rows"), checksum().alias("checksum"))
+    return stack.snapshots.join(sums, SNAPSHOT_KEY, "left").fillna(0, ["n_rows"])
 
 
 def checksum(n_copies: str = "1") -> Column:
@@ -134,11 +136,6 @@ def compare_copies(stack: SnapshotStack, copies: DataFrame) -> DataFrame:
     )
 
 
-def _table_checksums(stack: SnapshotStack) -> DataFrame:
-    tables = _hashed(stack).rows.groupBy(*SNAPSHOT_KEY)
-    return tables.agg(F.count("*").alias("n_rows"), checksum().alias("checksum"))
-
-
 def _differing_counts(pair_rows: DataFrame, content: list[str]) -> DataFrame:
     is_previous = F.col("is_previous")
     return (

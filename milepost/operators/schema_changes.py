@@ -92,7 +92,7 @@ def union_schema(snapshots: DataFrame, columns: DataFrame) -> DataFrame:
         F.max_by("column_type", F.struct("data_year", "stamp", "state")).alias("newest_type"),
         F.bool_and("column_not_null").alias("always_not_null"),
     )
-    return join_lookup(usage, family_sizes, ["family"]).selectExpr(
+    return join_lookup(usage, family_sizes, ["family"], costly=True).selectExpr(
         "family",
         "column_name",
         "n_snapshots",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.values import finite, fingerprint
@@ -46,19 +46,16 @@ def column_quantiles(
 ) -> DataFrame:
     """Quantiles of the finite values of numeric columns, per snapshot."""
     shares = [percent / 100 for percent in percents]
-    summaries = (
-        F.struct(
-            F.count(finite(name)).alias("n_values"),
-            F.percentile_approx(
-                finite(name).cast("double"), shares, _RANK_ACCURACY
-            ).alias("values"),
-        ).alias(name)
-        for name in columns
-    )
+
+    def summary(name: str) -> Column:
+        value = finite(name).cast("double")
+        values = F.percentile_approx(value, shares, _RANK_ACCURACY)
+        return F.struct(F.count(value).alias("n_values"), values.alias("values")).alias(name)
+
     quantiles = (
         stack.rows_of(stack.snapshots)
         .groupBy("snapshot_id")
-        .agg(*summaries)
+        .agg(*map(summary, columns))
         .unpivot("snapshot_id", list(columns), "column_name", "summary")
         .selectExpr("*", "posexplode(summary.values) AS (position, estimate)")
         .select(
@@ -107,9 +104,7 @@ def snapshot_similarity(stack: SnapshotStack) -> DataFrame:
 def frequent_values(stack: SnapshotStack, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that make up at least ``min_share`` of a text column within a state."""
     if not 0.005 <= min_share <= 1:
-        raise ValueError(
-            "min_share must lie between 0.005 and 1 to stand out from the sketch error"
-        )
+        raise ValueError("min_share must lie between 0.005, well above the sketch error, and 1")
     # One more than can reach the share, because the sketch reports null as a value too.
     n_candidates = int(1 / min_share) + 1
     summaries = (

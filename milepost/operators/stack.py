@@ -13,7 +13,7 @@ from milepost.functions.values import canonical, has_unordered_parts, identifier
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR, Family
 from milepost.operators.chains import named_like, pairs_of
 from milepost.operators.inventory import attach_columns, column_names
-from milepost.operators.joins import join_measured, measure_lookup
+from milepost.operators.joins import measure_lookup, salted_join
 
 BY_ID = ["snapshot_id"]
 _POSITION_BITS = 32
@@ -70,10 +70,17 @@ class SnapshotStack:
         return replace(self, rows=comparable_rows(rows, json_columns))
 
     def attach(
-        self, rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        facts: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        costly: bool = True,
     ) -> DataFrame:
-        """Join any rows with facts that are no larger than ``snapshots``, safely for hot keys."""
-        return join_measured(rows, facts, self.is_small, keys, how)
+        """Like ``join_lookup``, for facts of a row or two per snapshot, which need no measuring."""
+        if self.is_small:
+            return rows.join(F.broadcast(facts), list(keys), how)
+        return salted_join(rows, facts, keys, how, costly)
 
     def rows_of(self, snapshots: DataFrame, carry: Sequence[str] = ("snapshot_id",)) -> DataFrame:
         """The rows of the given snapshots, each with the ``carry`` columns of its snapshot.
@@ -82,7 +89,7 @@ class SnapshotStack:
         """
         # Spark only prunes partitions through a join whose small side has a filter like this.
         wanted = snapshots.filter(named_like([self.family])).select(*SNAPSHOT_KEY, *carry)
-        return self.attach(self.rows, wanted, SNAPSHOT_KEY)
+        return self.attach(self.rows, wanted, SNAPSHOT_KEY, costly=False)
 
     def rows_of_pairs(self, pairs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
         """The rows of both sides of each pair, from a single scan.
@@ -103,8 +110,6 @@ class SnapshotStack:
         """
         carry = [name for name in by if name not in SNAPSHOT_KEY]
         rows = self.rows_of(snapshots, carry).filter("tmc IS NOT NULL")
-        if not columns:
-            return rows.select(*by, "tmc").distinct()
         least = rows.groupBy("tmc", *by).agg(F.min(self.sort_key(columns)).alias("least"))
         return least.select(*by, "tmc", *(f"least.{name}" for name in columns))
 

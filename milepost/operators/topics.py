@@ -50,7 +50,7 @@ def suggest_topics(sources: DataFrame) -> DataFrame:
         - length * ln(n_words - {_IS_OWN} * length + {unseen_words}D)"""
     option = F.struct((-F.expr(log_likelihood)).alias("cost"), "candidate")
     ranked = (
-        join_lookup(evidence, topics, ["candidate"], "left")
+        join_lookup(evidence, topics, ["candidate"], "left", costly=True)
         .groupBy("source_id", "topic")
         .agg(F.sort_array(F.collect_list(option)).alias("options"))  # one per topic
     )

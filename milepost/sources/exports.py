@@ -33,9 +33,8 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     # Spark reads any field that equals the null marker as null, even a quoted one. With a marker
     # that no value can equal, only fields that are really empty become null.
     strict = {"mode": "FAILFAST", "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-    return spark.read.schema(schema).options(
-        **_CSV_DIALECT, **strict, multiLine=True
-    ).csv(files.literal(folder))
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, **strict, multiLine=True)
+    return reader.csv(files.literal(folder))
 
 
 def write_lines(rows: DataFrame, folder: str, by: Sequence[str]) -> None:

@@ -51,7 +51,8 @@ def stream_register_sources(
     arriving = read_stream(catalog.lake, DESCRIPTORS, catalog.store, n_batches)
     run_to_end("register_sources", arriving, catalog.store, register)
 
-    per_name = catalog.store.read(REQUESTS).groupBy("name").agg(
+    received = catalog.store.read(REQUESTS)
+    per_name = received.groupBy("name").agg(
         F.count_distinct("descriptor_id").alias("n_requests"),
         F.expr("min(IF(is_granted, descriptor_id, NULL)) AS descriptor_id"),
     )
@@ -85,7 +86,8 @@ def stream_change_alerts(
         .filter(F.col("label").isin(CHANGE_LABELS))
     )
     alerts = F.collect_set(F.struct("data_table", "last_updated", "label")).alias("alerts")
-    days = changes.groupBy(*day).agg(alerts).selectExpr(
+    per_day = changes.groupBy(*day).agg(alerts)
+    days = per_day.selectExpr(
         *day,
         f"bigint(size(array_remove(alerts.label, '{DATA_CHANGED}'))) AS n_schema_changed",
         f"bigint(size(array_remove(alerts.label, '{SCHEMA_CHANGED}'))) AS n_data_changed",

@@ -39,6 +39,8 @@ def test_only_a_top_level_string_of_a_strict_object_is_a_string_member(spark):
         ' {"x": {"y": 1, "y": 2}, "name": "\\u00e9"} ': "é",
         '{"name": ""}': "",
         '{"name": 1}': None,
+        '{"name": 1e400}': None,
+        '{"name": {"\\ud800": 1, "a": 2}}': None,
         '{"name": null}': None,
         '{"name": ["a"]}': None,
         '{"Name": "a"}': None,

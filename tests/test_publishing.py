@@ -59,6 +59,7 @@ def test_csv_keeps_any_text_and_number(spark, location):
     texts = [None, *sorted({"".join(three) for three in itertools.product(pieces, repeat=3)})]
     numbers = [None, math.nan, math.inf, -math.inf, -0.0, 5e-324, 2e-3, 1.7976931348623157e308]
     data = [(text, number, text, "09") for text, number in zip(texts, itertools.cycle(numbers))]
+    data += [(None, None, None, "09"), ("", None, None, "9")]
     table = spark.createDataFrame(data, "first string, number double, last string, code string")
 
     exports.write_csv(table, location, ["code"])
