@@ -17,6 +17,7 @@ from milepost.plans import (
     schemas,
     segments,
     spatial,
+    steps,
     versions,
 )
 from milepost.streaming import catalog as catalog_streams
@@ -35,6 +36,7 @@ _MODULES = (
     spatial,
     publishing,
     estimates,
+    steps,
     maintenance,
     catalog_streams,
     labels,

@@ -37,11 +37,15 @@ def match_geometry_schemas(columns: DataFrame, registry: DataFrame) -> DataFrame
     return columns.join(registry, kind == F.col("geojson_type"), "left")
 
 
+def is_spatial() -> Column:
+    """Whether ``column_type`` mentions geometry or geography, with or without a subtype."""
+    return F.col("column_type").contains("geometry") | F.col("column_type").contains("geography")
+
+
 def spatial_columns(columns: DataFrame, registry: DataFrame) -> DataFrame:
     """The geometry and geography columns, with subtype, coordinate system and GeoJSON schema."""
     column_type = F.col("column_type")
-    spatial = columns.filter(column_type.contains("geometry") | column_type.contains("geography"))
-    return match_geometry_schemas(spatial, registry).select(
+    return match_geometry_schemas(columns.filter(is_spatial()), registry).select(
         *TABLE_KEY,
         "column_name",
         "column_type",

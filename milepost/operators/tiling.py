@@ -12,6 +12,8 @@ from milepost.operators.shapes import OFF_GLOBE, valid_shapes
 
 TILE = ["z", "x", "y"]
 MAX_ZOOM = 24
+# A layer's state and year become part of its tiles' address.
+_HAS_LAYER = r"state RLIKE r'\A\w+\z' AND data_year BETWEEN 1 AND 9999"
 
 
 def drawable_pieces(shapes: DataFrame) -> DataFrame:
@@ -19,7 +21,6 @@ def drawable_pieces(shapes: DataFrame) -> DataFrame:
 
     ``is_on_globe`` is false for a piece with an impossible position, which cannot be drawn.
     """
-    layered = shapes.filter(r"state RLIKE r'\A\w+\z' AND data_year BETWEEN 1 AND 9999")
     kept = ["shape_id", *STATE_YEAR]
     kind = """CASE WHEN part.type LIKE '%Point' THEN 'MultiPoint'
                    WHEN part.type LIKE '%LineString' THEN 'MultiLineString' ELSE 'Polygon' END"""
@@ -27,7 +28,7 @@ def drawable_pieces(shapes: DataFrame) -> DataFrame:
     is_open = "kind = 'Polygon' AND path[0] != element_at(path, -1)"
     closed = f"transform(paths, path -> IF({is_open}, array_append(path, path[0]), path))"
     return (
-        valid_shapes(layered)
+        valid_shapes(shapes.filter(_HAS_LAYER))
         .selectExpr(*kept, "inline(arrays_zip(features, geometries))")
         .selectExpr(*kept, "features.properties", "explode(geometries) AS part")
         .selectExpr(*kept, "properties", f"{kind} AS kind", "explode(part.polygons) AS paths")
@@ -38,6 +39,16 @@ def drawable_pieces(shapes: DataFrame) -> DataFrame:
     )
 
 
+def undrawn_shapes(shapes: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The shapes that the tiles lack wholly or in part, each with the ``reason``."""
+    drawn = pieces.groupBy("shape_id").agg(F.bool_and("is_on_globe").alias("is_on_globe"))
+    reason = f"""CASE WHEN ({_HAS_LAYER}) IS NOT TRUE THEN 'NO_LAYER'
+                      WHEN is_on_globe IS NULL THEN 'INVALID_OR_EMPTY'
+                      WHEN NOT is_on_globe THEN 'OFF_GLOBE' END"""
+    reasons = shapes.join(drawn, "shape_id", "left").selectExpr("shape_id", f"{reason} AS reason")
+    return reasons.filter("reason IS NOT NULL")
+
+
 def cut_into_tiles(pieces: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """One row per piece and tile that it reaches, with the clipped piece as a GeoJSON ``feature``.
 

@@ -4,6 +4,8 @@ Every job here changes the catalog in a single commit, so it takes effect wholly
 and running it again changes no value.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ __all__ = [
     "catalog_bootstrap",
     "correct_view_labels",
     "dedupe_views",
+    "delete_sources",
     "delete_sources_cascade",
     "register_sources",
     "update_source_statistics",
@@ -145,6 +148,28 @@ def backfill(catalog: Catalog, change: Change, schema_name: str) -> DataFrame:
     return sources
 
 
+def delete_sources(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    ids: Sequence[int] | None = None,
+) -> DataFrame:
+    """Delete the sources with the given ids, or else the requested ones, with all their views.
+
+    Returns the deleted sources, each with the number of views that went with it.
+    """
+    catalog = Catalog(spark, data_dir, catalog_dir)
+    sources, views = catalog.sources, catalog.views
+    if ids is None:
+        _delete(catalog, catalog.lake.read(REMOVALS))
+    else:
+        _delete(catalog, spark.createDataFrame([(number,) for number in ids], "source_id bigint"))
+
+    counts = views.groupBy(F.col("source_id").alias("id")).agg(F.count("*").alias("n_views"))
+    deleted = sources.select("id", "name").join(catalog.sources, "id", "left_anti")
+    return deleted.join(counts, "id", "left").fillna(0, ["n_views"])
+
+
 def delete_sources_cascade(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None
 ) -> DataFrame:
@@ -154,17 +179,20 @@ def delete_sources_cascade(
     not bring the rows back.
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
-    removals = catalog.lake.read(REMOVALS)
-    remaining = catalog_upkeep.delete_sources(catalog.sources, catalog.views, removals)
-    with catalog.store.commit() as change:
-        for table, rows in zip((SOURCES, VIEWS), remaining):
-            catalog.keep_only(change, table, rows)
+    _delete(catalog, catalog.lake.read(REMOVALS))
     sources = catalog.sources.selectExpr(
         "'source' AS record_kind", "id", "id AS source_id", "name AS title"
     )
     return sources.union(catalog.views.selectExpr("'view'", "id", "source_id", "data_table"))
 
 
+def _delete(catalog: Catalog, removals: DataFrame) -> None:
+    sources, views = catalog_upkeep.delete_sources(catalog.sources, catalog.views, removals)
+    with catalog.store.commit() as change:
+        catalog.keep_only(change, SOURCES, sources)
+        catalog.keep_only(change, VIEWS, views)
+
+
 def dedupe_views(spark: SparkSession, data_dir: str, catalog_dir: str | None = None) -> DataFrame:
     """Remove the views that rerun loads have repeated, keeping the first of each.
 

@@ -24,11 +24,13 @@ from milepost.model import (
 from milepost.operators import view_records
 from milepost.operators.execution import materialize, union_all
 from milepost.operators.row_changes import classify_versions
+from milepost.operators.stack import SnapshotStack
 from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
 from milepost.sources.store import Change
 
 __all__ = [
+    "append_views",
     "build_view_records",
     "load_identification_views",
     "load_metadata_views",
@@ -85,6 +87,22 @@ def load_metadata_views(
     return _load_or_report(Catalog(spark, data_dir, catalog_dir), [METADATA], strict)
 
 
+def append_views(
+    spark: SparkSession,
+    data_dir: str,
+    catalog_dir: str | None = None,
+    strict: bool = False,
+    skip_existing: bool = False,
+) -> DataFrame:
+    """Load both road families in one commit, and return the complete new views.
+
+    With ``skip_existing``, snapshots that a view of their source points at are left out. It fails
+    like ``load_identification_views``, for both families together.
+    """
+    catalog = Catalog(spark, data_dir, catalog_dir)
+    return _load_or_report(catalog, ROAD_FAMILIES, strict, skip_existing)
+
+
 def load_views_incremental(
     spark: SparkSession, data_dir: str, catalog_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -93,8 +111,7 @@ def load_views_incremental(
     This is the load to schedule: a rerun appends nothing, and only the new snapshots and their
     predecessors are compared. It fails like ``load_identification_views``.
     """
-    catalog = Catalog(spark, data_dir, catalog_dir)
-    return _load_or_report(catalog, ROAD_FAMILIES, strict, skip_existing=True).select(
+    return append_views(spark, data_dir, catalog_dir, strict, skip_existing=True).select(
         "id",
         "source_id",
         "data_table",
@@ -112,32 +129,34 @@ def build_view_records(
 
     Unlike a load, this also shows the views that would be incomplete, with nulls in the gaps.
     """
-    records, _ = _prepare_views(Catalog(spark, data_dir, catalog_dir), ROAD_FAMILIES, skip_existing)
+    catalog = Catalog(spark, data_dir, catalog_dir)
+    records, _ = _prepare_views(catalog, catalog.lake.stacks(with_columns=True), skip_existing)
     return records
 
 
-def append_views(
-    catalog: Catalog, change: Change, families: Sequence[Family], skip_existing: bool = False
+def append_snapshots(
+    catalog: Catalog, change: Change, stacks: Sequence[SnapshotStack], skip_existing: bool = False
 ) -> DataFrame:
-    """Append the families' snapshots to the views as part of a change, and return the new views.
+    """Append the stacks' snapshots to the views as part of a change, and return the new views.
 
     Raises:
         LoadRefusedError: If a view would be incomplete. That is checked before any row is read.
     """
-    records, blockers = _prepare_views(catalog, families, skip_existing)
+    records, blockers = _prepare_views(catalog, stacks, skip_existing)
     _refuse_if_blocked(blockers)
     appended = catalog.insert(change, VIEWS, records, order=["source_id", "data_table"])
     return catalog.conform(VIEWS, appended)
 
 
 def _prepare_views(
-    catalog: Catalog, families: Sequence[Family], skip_existing: bool
+    catalog: Catalog, stacks: Sequence[SnapshotStack], skip_existing: bool
 ) -> tuple[DataFrame, DataFrame]:
     """The view records of the snapshots to load, and what blocks any of them."""
     geography = catalog.lake.read(GEOGRAPHY)
-    source_ids = view_records.resolve_source_ids(catalog.sources, [f.source_name for f in families])
+    source_names = [stack.family.source_name for stack in stacks]
+    source_ids = view_records.resolve_source_ids(catalog.sources, source_names)
     records, blockers = [], []
-    for stack in catalog.lake.stacks(families, with_columns=True):
+    for stack in stacks:
         family, pending = stack.family, stack.snapshots
         source_id = source_ids.get(family.source_name)
         if skip_existing:
@@ -167,9 +186,10 @@ def _refuse_if_blocked(blockers: DataFrame) -> None:
 def _load_or_report(
     catalog: Catalog, families: Sequence[Family], strict: bool, skip_existing: bool = False
 ) -> DataFrame:
+    stacks = catalog.lake.stacks(families, with_columns=True)
     try:
         with catalog.store.commit() as change:
-            return append_views(catalog, change, families, skip_existing)
+            return append_snapshots(catalog, change, stacks, skip_existing)
     except LoadRefusedError as refusal:
         with catalog.store.commit() as change:
             report_refusal(change, refusal)

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.model import SHAPES_SOURCE, STATE_YEAR
+from milepost.model import SHAPES, SHAPES_SOURCE, STATE_YEAR
 from milepost.operators import shapes, tiling
-from milepost.operators.execution import materialize, materialize_measured
+from milepost.operators.execution import materialize
 from milepost.operators.view_records import layer_view_records
 from milepost.sources import exports
 from milepost.sources.catalog import Catalog
@@ -31,6 +31,7 @@ CSV_EXPORT = "segments_csv"
 FOLDER_EXPORT = "snapshot_folders"
 FEATURE_EXPORT = "segments_geojson"
 TILE_EXPORT = "map_tiles"
+UNDRAWN_SHAPES = "undrawn_shapes"
 
 log = logging.getLogger(__name__)
 
@@ -109,12 +110,7 @@ def publish_map_tiles(
     one. Returns one row per tile with its size, its view and the layer's address template.
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
-    pieces, seen = materialize_measured(
-        tiling.drawable_pieces(catalog.lake.shapes()),
-        n_off_globe=F.expr("count_if(NOT is_on_globe)"),
-    )
-    if seen["n_off_globe"]:
-        log.warning("%d geometries lie off the globe and are not drawn", seen["n_off_globe"])
+    pieces = materialize(tiling.drawable_pieces(catalog.lake.shapes()))
     features = materialize(tiling.cut_into_tiles(pieces.filter("is_on_globe"), zooms))
     tile = [*STATE_YEAR, *tiling.TILE]
 
@@ -124,6 +120,9 @@ def publish_map_tiles(
         if base_url is not None:
             root = base_url.rstrip("/") + root.removeprefix(catalog.store.location)
         views = _point_views_at(catalog, change, features.select(*STATE_YEAR).distinct(), root)
+        change.replace(UNDRAWN_SHAPES, tiling.undrawn_shapes(catalog.lake.read(SHAPES), pieces))
+    if n_undrawn := change.n_written[UNDRAWN_SHAPES]:
+        log.warning("%d shapes are not drawn in full; see %s", n_undrawn, UNDRAWN_SHAPES)
 
     sizes = features.groupBy(*tile).agg(
         F.count("*").alias("n_features"), F.sum(F.octet_length("feature") + 1).alias("n_bytes")

@@ -12,18 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.json_text import recorded_label
-from milepost.model import (
-    CHANGE_LABELS,
-    DESCRIPTORS,
-    LISTING,
-    ROAD_FAMILIES,
-    SOURCES,
-    VIEWS,
-    Family,
-)
+from milepost.model import CHANGE_LABELS, DESCRIPTORS, LISTING, ROAD_FAMILIES, SOURCES, VIEWS
 from milepost.operators.execution import union_all
+from milepost.operators.stack import SnapshotStack
 from milepost.plans.catalog import DEFAULT_SCHEMA_NAME, backfill, set_up
-from milepost.plans.loads import LoadRefusedError, append_views, report_refusal
+from milepost.plans.loads import LoadRefusedError, append_snapshots, report_refusal
 from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
 from milepost.sources.store import Change, TableStore
@@ -52,8 +45,8 @@ def catalog_refresh(
     run = RefreshRun(catalog.store, run_id or _inputs_id(catalog.lake, schema_name))
     run.stage("set_up", partial(_set_up, catalog))
     run.stage("register", partial(_register, catalog))
-    for family in ROAD_FAMILIES:
-        run.stage(f"load_{family.name}", partial(_load, catalog, family))
+    for stack in catalog.lake.stacks(ROAD_FAMILIES, with_columns=True):
+        run.stage(f"load_{stack.family.name}", partial(_load, catalog, stack))
     run.stage("backfill", partial(_backfill, catalog, schema_name))
     return _summarize(catalog, run)
 
@@ -108,8 +101,8 @@ def _register(catalog: Catalog, change: Change) -> str:
     return f"{change.n_written[SOURCES]} sources registered, {n_rejected} descriptors rejected"
 
 
-def _load(catalog: Catalog, family: Family, change: Change) -> str:
-    append_views(catalog, change, [family])
+def _load(catalog: Catalog, stack: SnapshotStack, change: Change) -> str:
+    append_snapshots(catalog, change, [stack])
     return f"{change.n_written[VIEWS]} views appended"
 
 

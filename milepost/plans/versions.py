@@ -17,7 +17,6 @@ __all__ = [
     "classify_folders",
     "classify_versions",
     "classify_versions_symmetric",
-    "discover_snapshots",
     "duplicate_snapshots",
     "restore_archived_snapshot",
     "row_diff",
@@ -32,11 +31,6 @@ ARCHIVE_INDEX = "archive_index"
 ARCHIVE_CHANGES = "archive_changes"
 
 
-def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every listed table whether it is a snapshot, and if not, why loads pass it over."""
-    return explain_listing(Lake(spark, data_dir).read(LISTING))
-
-
 def snapshot_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the versioned tables of every family, link each to its predecessor, number them."""
     return Lake(spark, data_dir).snapshots()

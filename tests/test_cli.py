@@ -13,6 +13,7 @@ from tests.lakes import download_name
     ("command", "option", "value"),
     [
         ("catalog_search lake --keywords a b", "keywords", ["a", "b"]),
+        ("delete_sources lake --ids 3 4", "ids", [3, 4]),
         ("publish_map_tiles lake --zooms 3 4", "zooms", [3, 4]),
         ("source_freshness lake --as-of 2020-02-03", "as_of", datetime.date(2020, 2, 3)),
         (

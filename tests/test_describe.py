@@ -106,6 +106,17 @@ def test_published_column_lists_keep_null_members(spark, lake, location):
     assert rows(stored) == [("ny", "t", '[{"name":"é","type":null,"desc":null}]')]
 
 
+def test_published_descriptions_can_be_looked_up_by_table(spark, lake, location):
+    for schema, columns in [("ny", ["a", "b"]), ("nj", ["c"])]:
+        lake.table(schema, "t", columns)
+    schemas.table_json_schemas(spark, lake.write(), location)
+    schemas.table_simplified_schemas(spark, lake.write(), location)
+
+    (found,) = schemas.look_up_table(spark, location, "nj", "t").collect()
+    assert list(json.loads(found.table_json_schema)["properties"]) == ["c"]
+    assert json.loads(found.simplified_schema) == [{"name": "c", "type": "string", "desc": None}]
+
+
 def test_only_changes_that_allow_new_values_break_a_consumer(spark, lake):
     changes = {
         ("bigint", "integer"): None,

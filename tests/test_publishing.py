@@ -150,12 +150,16 @@ def test_an_open_ring_is_closed_before_it_is_cut(spark, lake):
 def test_a_layers_view_points_at_its_tiles(spark, lake, location):
     add_shape(lake.road_catalog(), 1, "Point", [-74.0, 40.7])
     add_shape(lake, 2, "Point", [-740.0, 40.7])
+    add_shape(lake, 3, "Point", [1])
+    lake.add(SHAPES, {"shape_id": 4})
     load_shape_views(spark, lake.write(), location)
     (tile,) = publishing.publish_map_tiles(spark, lake.write(), location, zooms=[10]).collect()
 
     assert (tile.z, tile.x, tile.y, tile.n_features, tile.view_id) == (10, 301, 385, 1, 1)
     (path,) = Path(tile.tiles_url.format(**tile.asDict()).removeprefix("file:")).glob("part-*")
     assert json.loads(path.read_text())["geometry"]["coordinates"] == [[-74.0, 40.7]]
+    undrawn = TableStore(spark, location).read(publishing.UNDRAWN_SHAPES)
+    assert rows(undrawn) == [(2, "OFF_GLOBE"), (3, "INVALID_OR_EMPTY"), (4, "NO_LAYER")]
 
     publishing.publish_map_tiles(
         spark, lake.write(), location, [2], base_url="https://maps.example/"
