@@ -57,8 +57,11 @@ def _contract(edges: DataFrame, seed: int, chunk_edges: int) -> tuple[DataFrame,
     """Each node's roots and the one it joins, and how many nodes got more than one root."""
     edges, n_edges = materialize_counted(edges)
     n_tasks = 2 * n_edges // chunk_edges + 1  # half full, because ranges are only roughly even
-    ranked = edges.repartitionByRange(n_tasks, "scope", "a", "b").selectExpr(
-        "scope", "a", "b", f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank"
+    edge = ["scope", "a", "b"]
+    ranked = (
+        edges.repartitionByRange(n_tasks, *edge)
+        .sortWithinPartitions(*edge)  # A task that is run again must cut the same chunks.
+        .selectExpr(*edge, f"xxhash64(a, {seed}) AS a_rank", f"xxhash64(b, {seed}) AS b_rank")
     )
     local_roots = ranked.mapInArrow(
         partial(_solve_chunks, chunk_edges=chunk_edges),

@@ -17,6 +17,7 @@ from milepost.operators.joins import measure_lookup, salted_join
 
 BY_ID = ["snapshot_id"]
 _POSITION_BITS = 32
+_MAX_PUSHED_SNAPSHOTS = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,6 +70,18 @@ class SnapshotStack:
         """The same snapshots over other rows, which may hold maps, records and JSON text."""
         return replace(self, rows=comparable_rows(rows, json_columns))
 
+    def narrowed_to(self, snapshots: DataFrame) -> "SnapshotStack":
+        """A stack for work on just these snapshots and their predecessors.
+
+        If they are few, their names become a filter that Parquet checks against its statistics.
+        Other snapshots' rows are then skipped even if the stacked table is not partitioned.
+        """
+        found = snapshots.select("table_name", "prev_table_name").take(_MAX_PUSHED_SNAPSHOTS + 1)
+        if len(found) > _MAX_PUSHED_SNAPSHOTS:
+            return self
+        names = sorted({name for pair in found for name in pair if name})
+        return replace(self, rows=self.rows.filter(F.col("table_name").isin(names)))
+
     def attach(
         self,
         rows: DataFrame,

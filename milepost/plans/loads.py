@@ -161,6 +161,7 @@ def _prepare_views(
         source_id = source_ids.get(family.source_name)
         if skip_existing:
             pending = materialize(view_records.uncatalogued(pending, catalog.views, source_id))
+            stack = stack.narrowed_to(pending)
         blockers.append(view_records.load_blockers(pending, geography, source_id))
         labelled = classify_versions(stack, pending)
         records.append(view_records.build_view_records(labelled, family, source_id, geography))

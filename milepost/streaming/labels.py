@@ -39,7 +39,7 @@ def stream_snapshot_labels(
             pending, n_pending = materialize_counted(_new_pairs(pending, known))
             if not n_pending:
                 return
-        labelled = classify_versions(stack, pending)
+        labelled = classify_versions(stack.narrowed_to(pending), pending)
         labels.merge(change, labelled.select(*_SNAPSHOT, "table_name", "prev_table_name", "label"))
 
     run_to_end("snapshot_labels", read_stream(lake, LISTING, store, n_batches), store, relabel)

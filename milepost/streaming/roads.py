@@ -119,9 +119,8 @@ def stream_travel_time_statistics(
         )
         readings = change.append(RECEIVED_READINGS, _fold_readings(versions))
         if store.has(RECEIVED_READINGS):
-            readings = _fold_readings(
-                _same_days(store.read(RECEIVED_READINGS), readings).union(readings)
-            )
+            earlier = _same_days(store.read(RECEIVED_READINGS), readings)
+            readings = _fold_readings(earlier.union(readings))
         statistics.merge(change, _daily_statistics(readings))
 
     arriving = read_stream(Lake(spark, data_dir), READINGS, store, n_batches)

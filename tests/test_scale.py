@@ -12,7 +12,7 @@ from milepost.operators import joins, row_changes
 from milepost.sources import lake as lake_module
 from milepost.sources.lake import Lake
 from tests.compare import assert_matches_sql, rows
-from tests.lakes import segment
+from tests.lakes import download_name, segment
 
 
 @pytest.fixture
@@ -94,3 +94,19 @@ def test_a_stack_that_is_partitioned_by_table_is_only_read_where_needed(spark, l
         path.write_text("damaged on purpose, so that reading it would fail")
 
     assert rows(partitioned.downloads().latest_segments(["road"]), "tmc") == [("b",)]
+
+
+def test_an_incremental_load_skips_the_rows_of_older_snapshots(spark, lake, location):
+    lake.road_catalog().chain([segment("a")])
+    lake.write()
+    lake.snapshot(download_name(2), [segment("b")])
+    JOBS["load_views_incremental"](spark, lake.write(), location)
+
+    # The first snapshot's data is damaged on purpose; only its footer can still be read.
+    oldest = lake.root / f"{IDENTIFICATION.name}.parquet" / "part-000.parquet"
+    oldest.write_bytes(bytes(300) + oldest.read_bytes()[300:])
+    lake.snapshot(download_name(3), [segment("c")])
+    loaded = JOBS["load_views_incremental"](spark, lake.write(), location)
+    assert rows(loaded, "label") == [("DATA_CHANGED",)]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        JOBS["classify_versions"](spark, lake.write()).collect()
