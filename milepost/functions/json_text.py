@@ -64,6 +64,15 @@ def string_member(text: Column, name: str) -> Column:
     return F.when(is_object(text), as_string(value))
 
 
+def listed_strings(text: Column, name: str) -> Column:
+    """The string members called ``name`` of the objects in a valid JSON array."""
+    elements = F.try_parse_json(text).try_cast("array<variant>")
+    at_once = F.transform(elements, lambda element: as_string(member(element, name)))
+    # A variant cannot hold repeated member names, so such a list is read element by element.
+    one_by_one = F.transform(children(text), lambda element: string_member(element, name))
+    return F.array_compact(F.coalesce(at_once, one_by_one))
+
+
 def recorded_label(statistics: Column) -> Column:
     """The change label in a view's statistics; null if they are malformed or have none."""
     return string_member(statistics, LABEL_MEMBER)

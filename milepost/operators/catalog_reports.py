@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.json_text import children, is_array, recorded_label, string_member
+from milepost.functions.json_text import is_array, listed_strings, recorded_label
 from milepost.functions.names import target_of
 from milepost.functions.values import total, words
 from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, TABLE_KEY, UNCHANGED
@@ -169,9 +169,8 @@ def stale_metadata(sources: DataFrame, views: DataFrame, columns: DataFrame) ->
     wanted = columns.join(representatives.select(*TABLE_KEY).distinct(), TABLE_KEY, "left_semi")
     actual = join_lookup(representatives, column_names(wanted), TABLE_KEY)
     metadata = F.col("metadata")
-    names = F.transform(children(metadata), lambda entry: string_member(entry, "name"))
     documented = sources.filter(is_array(metadata)).select(
-        F.col("id").alias("source_id"), F.array_compact(names).alias("documented")
+        F.col("id").alias("source_id"), listed_strings(metadata, "name").alias("documented")
     )
     return (
         actual.join(documented, "source_id")

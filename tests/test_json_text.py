@@ -52,3 +52,13 @@ def test_only_a_top_level_string_of_a_strict_object_is_a_string_member(spark):
         '{"name": "a", "x": NaN}': None,
     }
     assert applied(spark, lambda text: json_text.string_member(text, "name"), expected) == expected
+
+
+def test_names_are_listed_with_and_without_repeated_members(spark):
+    elements = '{"name": "a"}, {"name": 1}, null, "{\\"name\\": \\"b\\"}", [{"name": "c"}]'
+    expected = {
+        "[]": [],
+        f"[{elements}]": ["a"],
+        f'[{elements}, {{"x": 1, "x": 2, "name": "d"}}]': ["a", "d"],
+    }
+    assert applied(spark, lambda text: json_text.listed_strings(text, "name"), expected) == expected
