@@ -16,6 +16,7 @@ class BasicForm(NamedTuple):
     min_positions: int
 
 
+# The six geometries that have coordinates (RFC 7946), and then all ten forms.
 BASIC_FORMS = {
     "Point": BasicForm(depth=1, min_positions=0),
     "LineString": BasicForm(depth=2, min_positions=2),

@@ -13,6 +13,7 @@ READINGS = "travel_times"
 GEOGRAPHY = "fips_codes"
 GEOJSON_SCHEMAS = "geojson_schemas"
 
+# The columns of each table, in order. JSON is held as text, and times have no zone.
 TABLE_SCHEMAS = {
     LISTING: "table_schema string, table_name string, listed_at timestamp_ntz",
     COLUMNS: """
@@ -54,6 +55,7 @@ TABLE_KEY = ["table_schema", "table_name"]
 SNAPSHOT_KEY = ["state", "table_name"]
 STATE_YEAR = ["state", "data_year"]
 
+# The labels that say how a snapshot differs from its predecessor.
 INITIAL_VERSION = "INITIAL_VERSION"
 SCHEMA_CHANGED = "SCHEMA_CHANGED"
 DATA_CHANGED = "DATA_CHANGED"
@@ -62,6 +64,7 @@ CHANGE_LABELS = [SCHEMA_CHANGED, DATA_CHANGED]
 # The member of a view's statistics that holds its label.
 LABEL_MEMBER = "previous_version_comparison"
 
+# The catalog sources of the two road datasets that do not come as snapshots.
 SHAPES_SOURCE = "ROADS:SHAPES"
 READINGS_SOURCE = "ROADS:TRAVEL_TIMES"
 

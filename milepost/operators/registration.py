@@ -1,6 +1,8 @@
 """Turning dataset descriptors into catalog sources. Names match exactly."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What a descriptor says about a source. Statistics and metadata are measured, never submitted.
@@ -41,7 +43,7 @@ def apply_corrections(sources: DataFrame, descriptors: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_name(descriptors: DataFrame, choose_by) -> DataFrame:
+def _one_per_name(descriptors: DataFrame, choose_by: Callable[..., Column]) -> DataFrame:
     chosen = choose_by(F.struct("descriptor_id", *DETAILS), "descriptor_id")
     named = descriptors.filter("name IS NOT NULL")
     return named.groupBy("name").agg(chosen.alias("chosen")).select("name", "chosen.*")

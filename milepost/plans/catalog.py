@@ -31,6 +31,7 @@ __all__ = [
     "upsert_sources",
 ]
 
+# A source's representative lies in its last state by name, so that state fills the most lists.
 DEFAULT_SCHEMA_NAME = "zy"
 
 

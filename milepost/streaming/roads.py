@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.names import is_state
 from milepost.functions.values import finite
 from milepost.model import IDENTIFICATION, READINGS, SHAPES, STATE_YEAR, TABLE_KEY
-from milepost.operators.execution import materialize, spread
+from milepost.operators.execution import spread
 from milepost.operators.joins import join_lookup
 from milepost.operators.shapes import validate_geojson
 from milepost.sources.lake import Lake
@@ -38,10 +38,13 @@ def stream_geojson_quarantine(
     store = TableStore(spark, output_dir)
 
     def route(change: Change, shapes: DataFrame) -> None:
-        verdicts = materialize(validate_geojson(spread(shapes)))
-        change.append(ACCEPTED_SHAPES, verdicts.filter("is_valid").select(*shapes.columns))
-        rejected = verdicts.filter("is_valid IS NOT TRUE").drop("is_valid")
-        change.append(QUARANTINED_SHAPES, rejected.fillna({"reason": "there is no text"}))
+        verdicts = validate_geojson(spread(shapes)).persist()
+        try:
+            change.append(ACCEPTED_SHAPES, verdicts.filter("is_valid").select(*shapes.columns))
+            rejected = verdicts.filter("is_valid IS NOT TRUE").drop("is_valid")
+            change.append(QUARANTINED_SHAPES, rejected.fillna({"reason": "there is no text"}))
+        finally:
+            verdicts.unpersist()
 
     arriving = read_stream(Lake(spark, data_dir), SHAPES, store, n_batches)
     run_to_end("geojson_quarantine", arriving, store, route)

@@ -1,6 +1,7 @@
-"""Stopping a job at a chosen commit, as a lost cluster would."""
+"""Failures that a cluster has: a job stopped at a chosen commit, and lost executors."""
 
 import itertools
+import threading
 from contextlib import contextmanager
 from unittest import mock
 
@@ -28,3 +29,22 @@ def stopped_at_commit(number: int, after: bool = False):
     with mock.patch.object(files, "create_text", commit):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
+
+
+@contextmanager
+def losing_executors(spark):
+    """Make Spark forget all shuffle output a few times, as it does when an executor is lost."""
+    environment, finished = spark.sparkContext._jsc.sc().env(), threading.Event()
+
+    def lose():
+        for _ in range(3):  # Spark gives a stage up at its fourth failure.
+            if not finished.wait(1):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()

@@ -36,6 +36,10 @@ def segment(tmc: str | None, **values) -> dict:
     return {"tmc": tmc, **values}
 
 
+def view(number: int, source_id: int, data_table: str | None = None, **details) -> dict:
+    return {"id": number, "source_id": source_id, "data_table": data_table, **details}
+
+
 class SmallLake:
     """Collects rows, and writes those added since the last time as one more file per table."""
 

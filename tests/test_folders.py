@@ -2,6 +2,7 @@
 
 import decimal
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from milepost.model import DATA_CHANGED, INITIAL_VERSION, SCHEMA_CHANGED, TABLE_
 from milepost.plans.publishing import export_snapshot_folders
 from milepost.plans.schemas import file_column_inventory, folder_column_inventory
 from milepost.plans.versions import classify_folders
+from milepost.sources.files import ArrowFileSystems
 from milepost.sources.lake import Lake
 from tests.compare import by_key, rows
 from tests.lakes import download_name, segment
@@ -74,6 +76,15 @@ def test_a_column_is_required_only_if_all_files_require_it(spark, tmp_path):
     assert found == {"a": True, "b": False, "c": False}
 
 
+def test_tasks_connect_once_per_remote_store():
+    with mock.patch("pyarrow.fs.FileSystem") as file_system:
+        file_system.from_uri.return_value = ("connection", "bucket")
+        file_systems = ArrowFileSystems()
+        resolved = [file_systems.resolve(f"s3a://bucket/a b/{name}") for name in ("x", "y%2F")]
+    assert resolved == [("connection", "bucket/a b/x"), ("connection", "bucket/a b/y%2F")]
+    file_system.from_uri.assert_called_once_with("s3://bucket/")
+
+
 def test_each_folder_gets_its_own_columns_even_without_rows(spark, lake, location):
     row = segment("a", road="not declared", aadt=5)
     narrow = lake.snapshot(download_name(1), [row], ["tmc", ("aadt", "integer"), "not_stacked"])

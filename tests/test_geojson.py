@@ -116,6 +116,18 @@ def test_a_long_line_is_read_to_its_end(spark, lake):
     assert rows(spatial.geometry_quality_audit(spark, lake.write())) == [(0, "OFF_GLOBE", 1)]
 
 
+def test_the_audit_compares_only_longitude_and_latitude(spark, lake):
+    closed, unclosed = [[0, 0, 5], [1, 0], [1.0, 0, 9], [0, 0]], [[0, 0], [1, 0], [1, 1], [180, 90]]
+    parts = [
+        {"type": "Polygon", "coordinates": [closed, unclosed]},
+        {"type": "MultiPoint", "coordinates": [[0, 91], [0, 91]]},
+    ]
+    text = json.dumps({"type": "GeometryCollection", "geometries": parts, "bbox": [0, 0, 1, 1]})
+    lake.add(SHAPES, {"shape_id": 1, "geojson_type": "GeometryCollection", "geojson": text})
+    found = by_key(spatial.geometry_quality_audit(spark, lake.write()), "problem", "n_cases")
+    assert found == {"OPEN_RING": 1, "REPEATED_POSITION": 1, "OFF_GLOBE": 2, "OUTSIDE_BBOX": 3}
+
+
 def test_flattened_features_keep_their_geometry(spark, lake):
     geometries = [None, {"type": "Point", "coordinates": [0.1 + 0.2, -1e-7, 3], "note": None}]
     features = [

@@ -73,6 +73,31 @@ def test_the_distance_is_exact_when_a_pair_is_split_over_tasks(spark, lake):
     assert_matches_sql(result, lake.write(), sql_forms.load("column_distribution_drift"))
 
 
+def test_sizes_exactly_at_the_limits_are_normal(spark, lake):
+    sizes = [4, 0, 1, 2, 4, 4, 6, 7]
+    lake.chain(*([segment("a")] * size for size in sizes))
+    found = quality.snapshot_volume_anomalies(spark, lake.write())
+    assert set(rows(found.filter("status != 'NORMAL'"), "n_rows", "chain_median", "status")) == {
+        (0, 4.0, "EMPTY"),
+        (1, 4.0, "SHRUNK"),
+        (7, 4.0, "SWOLLEN"),
+    }
+
+
+def test_a_cached_snapshot_is_checked_against_the_download_of_its_time(spark, lake):
+    held = [segment("same", road="x"), segment("other", road="x"), segment("missed")]
+    base = lake.snapshot(download_name(2), held)
+    lake.snapshot(download_name(4))
+    cached = [segment("same", road="x"), segment("other"), segment("extra"), segment(None)]
+    for made_on, rows_held in [(1, cached), (2, cached), (3, [])]:
+        lake.snapshot(metadata_name(made_on), rows_held)
+    assert [row[2:] for row in rows(metadata.metadata_reconciliation(spark, lake.write()))] == [
+        (None, None, None, None, None),
+        (base, 1, 1, 1, 1),
+        (base, 0, 3, 0, 0),
+    ]
+
+
 def test_a_download_that_changes_nothing_does_not_make_the_cache_stale(spark, lake):
     for year, last in [(2019, [segment("a")]), (2020, [segment("a"), segment("a")])]:
         lake.chain([segment("a")], [segment("a")], last, year=year)

@@ -12,6 +12,7 @@ from milepost.operators import joins, row_changes
 from milepost.sources import lake as lake_module
 from milepost.sources.lake import Lake
 from tests.compare import assert_matches_sql, rows
+from tests.failures import losing_executors
 from tests.lakes import download_name, segment
 
 
@@ -52,6 +53,14 @@ def test_jobs_give_the_same_rows_without_broadcasts(spark, odd_lake, name):
     assert_matches_sql(result, odd_lake, sql_forms.load(name))
 
 
+@pytest.mark.usefixtures("as_if_large", "many_partitions")
+@pytest.mark.parametrize("name", ["append_views", "snapshot_delta_archive"])
+def test_jobs_that_write_survive_lost_executors(spark, odd_lake, name):
+    with losing_executors(spark):
+        result = JOBS[name](spark, odd_lake)
+    assert_matches_sql(result, odd_lake, sql_forms.load(name))
+
+
 @pytest.mark.usefixtures("as_if_large", "many_partitions")
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, how):
