@@ -17,11 +17,29 @@ from milepost.operators.execution import materialize
 from milepost.operators.joins import measure_lookup
 from milepost.operators.stack import BY_ID, SnapshotStack
 
+# How many consecutive pairs are compared in one group. As a power of two, it never joins chains.
+_PAIRS_PER_GROUP = 8
+
 
 def row_diff(stack: SnapshotStack, pairs: DataFrame) -> DataFrame:
-    """Each content whose count differs within a pair, with ``n_previous`` and ``n_current``."""
-    content = [identifier(name) for name in stack.content]
-    return _differing_counts(stack.rows_of_pairs(pairs), content)
+    """Each content whose count differs within a pair, with ``n_previous`` and ``n_current``.
+
+    Whole rows are costly to shuffle. So a group holds one content's counts in several consecutive
+    snapshots, and most rows are sent once instead of once for each of their two pairs.
+    """
+    rows = stack.rows_of(_group_members(pairs), ["first_id", "wanted", "slot"])
+    counts = rows.groupBy("first_id", "wanted", *map(identifier, stack.content)).agg(
+        *(F.expr(f"count_if(slot = {slot}) AS n_{slot}") for slot in range(_PAIRS_PER_GROUP + 1))
+    )
+    steps = ", ".join(f"{slot}, n_{slot}, n_{slot + 1}" for slot in range(_PAIRS_PER_GROUP))
+    return (
+        counts.selectExpr(
+            "*", f"stack({_PAIRS_PER_GROUP}, {steps}) AS (slot, n_previous, n_current)"
+        )
+        .filter("n_previous != n_current AND getbit(wanted, slot) = 1")
+        .withColumn("snapshot_id", F.expr("first_id + slot"))
+        .select("snapshot_id", *map(identifier, stack.content), "n_previous", "n_current")
+    )
 
 
 def count_changes(stack: SnapshotStack, pairs: DataFrame) -> DataFrame:
@@ -136,16 +154,19 @@ def compare_copies(stack: SnapshotStack, copies: DataFrame) -> DataFrame:
     )
 
 
-def _differing_counts(pair_rows: DataFrame, content: list[str]) -> DataFrame:
-    is_previous = F.col("is_previous")
-    return (
-        pair_rows.groupBy("snapshot_id", *content)
-        .agg(
-            F.count_if(is_previous).alias("n_previous"),
-            F.count_if(~is_previous).alias("n_current"),
-        )
-        .filter("n_previous != n_current")
+def _group_members(pairs: DataFrame) -> DataFrame:
+    """The tables of each group of pairs by ``slot``. Pair i compares slot i with slot i + 1.
+
+    ``wanted`` has a bit for each of the group's pairs that was asked for.
+    """
+    slot = f"int(snapshot_id % {_PAIRS_PER_GROUP})"
+    sides = f"""array(struct(prev_table_name AS table_name, {slot} AS slot),
+                      struct(table_name, {slot} + 1 AS slot))"""
+    groups = pairs.groupBy("state", F.expr(f"snapshot_id - {slot} AS first_id")).agg(
+        F.expr(f"bit_or(shiftleft(1, {slot})) AS wanted"),
+        F.expr(f"array_distinct(flatten(collect_list({sides}))) AS members"),
     )
+    return groups.selectExpr("state", "first_id", "wanted", "inline(members)")
 
 
 def _hashed(stack: SnapshotStack) -> SnapshotStack:
@@ -155,11 +176,13 @@ def _hashed(stack: SnapshotStack) -> SnapshotStack:
 
 def _add_surpluses(stack: SnapshotStack, snapshots: DataFrame, hashed: DataFrame) -> DataFrame:
     surpluses = (
-        _differing_counts(hashed, FINGERPRINT)
+        hashed.groupBy("snapshot_id", *FINGERPRINT)
+        .agg(F.expr("sum(IF(is_previous, -1, 1)) AS change"))
+        .filter("change != 0")
         .groupBy("snapshot_id")
         .agg(
-            F.expr("sum(greatest(n_previous - n_current, 0)) AS n_removed"),
-            F.expr("sum(greatest(n_current - n_previous, 0)) AS n_added"),
+            F.expr("sum(greatest(-change, 0)) AS n_removed"),
+            F.expr("sum(greatest(change, 0)) AS n_added"),
         )
     )
     counted = stack.attach(snapshots, surpluses, BY_ID, "left")

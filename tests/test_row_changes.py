@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -151,6 +152,19 @@ def test_any_family_is_compared_as_multisets(spark, chain):
     }
 
 
+def test_a_long_chain_is_compared_pair_by_pair_across_groups_and_schema_changes(spark, lake):
+    pick, expected, before = random.Random(6), [], None
+    for number in range(1, 28):
+        codes = Counter(pick.choices("abc", k=pick.randrange(6)))
+        columns = ["tmc", "road"] if number in (4, 9, 17, 18) else ["tmc"]
+        name = lake.snapshot(download_name(number), map(segment, codes.elements()), columns)
+        if before and before[1] == columns:
+            expected += [(name, *lost) for lost in sorted((before[0] - codes).items())]
+        before = codes, columns
+    lost_rows = versions.row_diff(spark, lake.write())
+    assert rows(lost_rows, "table_name", "tmc", "n_removed") == expected
+
+
 def test_the_archive_holds_only_changes_and_restores_every_snapshot(spark, lake, location):
     chain = [[A, A, C], [A, A, C], [A], [], [C] * 25_000]
     names = lake.chain(*chain)
