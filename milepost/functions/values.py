@@ -74,6 +74,11 @@ def fingerprint(fields: Iterable[T.StructField]) -> list[Column]:
     ]
 
 
+def row_hash(fields: Iterable[T.StructField]) -> Column:
+    """A 64-bit hash of columns of any type, to deal rows out or to break ties repeatably."""
+    return F.xxhash64(*(canonical(F.col(identifier(f.name)), f.dataType) for f in fields))
+
+
 def _hash_inputs(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.ArrayType):
         parts = [f"array_size({value})", _delimited_elements(value, data_type.elementType)]

@@ -101,11 +101,11 @@ def _solve_chunks(batches: Iterable[pa.RecordBatch], chunk_edges: int) -> Iterat
         by_rank = np.argsort(ends["rank"].to_numpy()[first], kind="stable")
         nodes = ends.take(first[by_rank])
         a, b = np.split(np.argsort(by_rank)[codes], 2)
-        roots = nodes["node"].take(_least_reachable(a, b, nodes.num_rows))
+        roots = nodes["node"].take(least_reachable(a, b, nodes.num_rows))
         yield from nodes.drop_columns("rank").append_column("root", roots).to_batches()
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that the edges connect each one with."""
     parent = np.arange(n_nodes)
     while len(a):

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.values import row_hash
 from milepost.operators.execution import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.milepost.broadcastLimitBytes"
@@ -53,11 +54,12 @@ def salted_join(
         .orderBy(F.desc("_n_salts"), *keys)
         .limit(_MAX_SALTED_KEYS)
     )
-    # Unlike a random salt, the partition number is the same when a lost task is run again.
-    # Rows with a null key match nothing, so they can go anywhere.
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition
+    # number parts equal rows. Rows with a null key match nothing, so they can go anywhere.
     has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
-    salt = f"spark_partition_id() % IF({has_null}, {2**31}, coalesce(_n_salts, 1))"
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.expr(salt))
+    n_salts = F.expr(f"IF({has_null}, {2**31}, coalesce(_n_salts, 1))")
+    hashed = rows.withColumn("_salt", F.xxhash64(row_hash(rows.schema), F.spark_partition_id()))
+    salted = hashed.join(hot_keys, keys, "left").withColumn("_salt", F.pmod("_salt", n_salts))
     copies = facts.join(hot_keys, keys, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
     )

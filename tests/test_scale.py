@@ -61,6 +61,13 @@ def test_jobs_that_write_survive_lost_executors(spark, odd_lake, name):
     assert_matches_sql(result, odd_lake, sql_forms.load(name))
 
 
+@pytest.mark.usefixtures("as_if_large", "many_partitions")
+def test_a_hot_key_within_one_input_partition_is_spread(spark):
+    many = spark.range(0, 400, 1, 1).selectExpr("1L AS key", "map('id', id) AS payload")
+    joined = joins.join_lookup(many, spark.range(3).toDF("key"), ["key"])
+    assert joined.select(F.spark_partition_id()).distinct().count() > 4
+
+
 @pytest.mark.usefixtures("as_if_large", "many_partitions")
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, how):
