@@ -6,9 +6,8 @@ A flexible model drives this estimate below zero by memorising; non-negative lea
 whenever it does (Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator",
 2017).
 
-The model is linear in which terms a text has: its lower-cased words and their beginnings, which
-cover inflected forms. Terms only ever speak for toxicity, so no amount of harmless text hides an
-insult.
+The model is linear in the densities of terms. Terms are lower-cased words and their beginnings,
+which cover inflected forms. A density is the occurrences per passage of 100 words, 1 at most.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,39 +20,78 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.frames import add_text_columns, offsets_of, text_chunks, whole_text
+from milepost.llm.frames import add_text_columns, offsets_of, ranges, text_chunks, whole_text
 from milepost.llm.letters import SPACE, letter_symbols
 from milepost.operators.execution import materialize_measured
 
+_PASSAGE_WORDS = 100
+# Among many passages some look bad by chance, so one alone needs this many times the evidence.
+_LONE_PASSAGE_DOUBT = 3
 _STEM_LENGTHS = (4, 5, 6, 7)
-_MULTIPLIER = 0x9E3779B97F4A7C15
-# A term is a candidate if it is significantly more frequent in toxic texts (p < 0.001 by the
-# G-test), and if by estimate at least half of the texts with it are toxic.
-_MIN_G, _MIN_PRECISION = 10.83, 0.5
-_N_STEPS, _STEP_SIZE = 400, 0.1
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# A term is a candidate if it is significantly denser in toxic texts (p < 0.05 by the G-test), and
+# if by estimate at least this share of the texts with it are toxic.
+_MIN_G, _MIN_PRECISION = 3.84, 1 / 3
+_N_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 0.01
+_SAMPLES = ("is_toxic", "is_unlabelled")
 
 
 @dataclass(frozen=True)
-class Examples:
-    """Texts as a sparse matrix of zeros and ones: which text has which term."""
+class Densities:
+    """A sparse matrix with a row per text and a column per term, in the order of the rows."""
 
-    n_texts: int
-    texts: np.ndarray
+    n_rows: int
+    rows: np.ndarray
     terms: np.ndarray
-
-    @classmethod
-    def from_lists(cls, terms: pa.ListArray) -> "Examples":
-        """From one list of term numbers per text."""
-        texts = np.repeat(np.arange(len(terms)), terms.value_lengths())
-        return cls(len(terms), texts, terms.flatten().to_numpy())
+    values: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """Per text, the sum of its terms' weights."""
-        return np.bincount(self.texts, weights[self.terms], self.n_texts)
+        """The product with one weight per term."""
+        return np.bincount(self.rows, self.values * weights[self.terms], self.n_rows)
+
+    def sum_rows(self, weights: np.ndarray, n_terms: int) -> np.ndarray:
+        """The sum of the rows, with one weight per row."""
+        return np.bincount(self.terms, self.values * weights[self.rows], n_terms)
+
+
+@dataclass(frozen=True)
+class Occurrences:
+    """The ``terms`` in some texts, and in which of all their ``words``, counted through, each is."""
+
+    n_words: np.ndarray
+    words: np.ndarray
+    terms: np.ndarray
 
-    def sum_by_term(self, values: np.ndarray, n_terms: int) -> np.ndarray:
-        """Per term, the sum of its texts' values."""
-        return np.bincount(self.terms, values[self.texts], n_terms)
+    @classmethod
+    def in_texts(cls, texts: pa.Array) -> "Occurrences":
+        """All terms of the texts, as 64-bit hashes."""
+        symbols, offsets = letter_symbols(texts, padding=1)
+        starts, ends = (np.flatnonzero(np.diff(symbols != SPACE)) + 1).reshape(-1, 2).T
+        # A hash is the sum of what each symbol gives in its place, so stems cost no further pass.
+        places = ranges(0, np.diff(starts, prepend=0, append=len(symbols)))
+        mixed = ((places << 16) + symbols).view(np.uint64) * _MULTIPLIER
+        sums = np.cumsum((mixed ^ (mixed >> 29)) * _MULTIPLIER).view(np.int64)
+        # A whole word is hashed with the space after it, which tells it from a stem.
+        words, lasts = [np.arange(len(starts))], [ends]
+        for length in _STEM_LENGTHS:
+            words.append(np.flatnonzero(ends - starts >= length))
+            lasts.append(starts[words[-1]] + length - 1)
+        words, lasts = np.concatenate(words), np.concatenate(lasts)
+        n_words = np.diff(np.searchsorted(starts, offsets))
+        return cls(n_words, words, sums[lasts] - sums[starts - 1][words])
+
+    def among(self, terms: pd.Index) -> "Occurrences":
+        """Only the given terms, by their positions in that list."""
+        numbers = terms.get_indexer(self.terms)
+        return Occurrences(self.n_words, self.words[numbers >= 0], numbers[numbers >= 0])
+
+    def densities(self, n_words: np.ndarray) -> Densities:
+        """The densities of numbered terms in consecutive runs with the given numbers of words."""
+        run_of = np.repeat(np.arange(len(n_words)), n_words)
+        cells, counts = np.unique(run_of[self.words] << 32 | self.terms, return_counts=True)
+        runs, terms = np.divmod(cells, 1 << 32)
+        values = np.minimum(counts * _PASSAGE_WORDS / n_words[runs], 1)
+        return Densities(len(n_words), runs, terms, values)
 
 
 @dataclass(frozen=True)
@@ -66,15 +104,25 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """The column that ``score_toxicity`` adds."""
-        return [_sigmoid(self.bias + known_terms(texts, self.terms).times(self.weights))]
+        found = Occurrences.in_texts(texts).among(self.terms)
+        n_full, n_left = np.divmod(found.n_words, _PASSAGE_WORDS)
+        passage_offsets = offsets_of(n_full + 1)
+        passages = np.full(passage_offsets[-1], _PASSAGE_WORDS)
+        passages[passage_offsets[1:] - 1] = n_left
+        in_passages = found.densities(passages).times(self.weights)
+        evidence = np.maximum(
+            found.densities(found.n_words).times(self.weights),
+            np.maximum.reduceat(in_passages, passage_offsets[:-1]) / _LONE_PASSAGE_DOUBT,
+        )
+        return [_sigmoid(self.bias + evidence)]
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     toxic_ids: DataFrame,
     prior: float,
-    max_toxic: int = 20_000,
-    max_unlabelled: int = 40_000,
+    max_toxic: int = 10_000,
+    max_unlabelled: int = 30_000,
     max_terms: int = 5_000,
 ) -> ToxicityModel:
     """Learn from bounded samples of the confirmed documents and of all documents.
@@ -86,8 +134,8 @@ def fit_toxicity_model(
         docs: ``doc_id`` and ``text``.
         toxic_ids: The ``doc_id`` of the documents that are confirmed to be toxic.
         prior: The share of all documents that is toxic, confirmed or not.
-        max_toxic: The bound on the confirmed documents learned from, drawn by a hash of the id.
-        max_unlabelled: The like bound on the documents that stand for the whole corpus.
+        max_toxic: The bound on the confirmed documents learned from. They are drawn by a hash.
+        max_unlabelled: The like bound, in expectation, on those that stand for the whole corpus.
         max_terms: The bound on the model's size. The most telling terms are taken.
     """
     samples, sizes = materialize_measured(
@@ -100,46 +148,43 @@ def fit_toxicity_model(
     if terms.empty:
         return ToxicityModel(terms, np.zeros(0), min(np.log(prior / (1 - prior)), -1))
 
-    # Only the numbers of each sampled text's telling terms reach the driver.
-    encoded = add_text_columns(samples, "text", partial(_term_lists, terms=terms), "terms array<int>")
-    encoded = encoded.drop("text").orderBy("draw", "terms").limit(max_toxic + max_unlabelled)
-    rows = encoded.toArrow()
-    toxic, unlabelled = (
-        Examples.from_lists(rows["terms"].filter(rows[flag]).combine_chunks())
-        for flag in ("is_toxic", "is_unlabelled")
-    )
+    # Of each sampled text, only the densities of the telling terms are fetched.
+    schema = "terms array<int>, values array<double>"
+    encoded = add_text_columns(samples, "text", partial(_density_lists, terms=terms), schema)
+    rows = encoded.drop("text").orderBy("draw").limit(max_toxic + max_unlabelled).toArrow()
+    toxic, unlabelled = (_from_lists(rows.filter(rows[sample])) for sample in _SAMPLES)
     return ToxicityModel(terms, *minimise_risk(toxic, unlabelled, prior, len(terms)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: Column | str = "text") -> DataFrame:
     """Add the ``score`` of every whole text, from 0 to 1, without a shuffle.
 
-    A null or empty text gets the lowest score that the model gives. Equal texts get equal scores,
-    and an empty table gives an empty result.
+    A very toxic passage raises the score however much harmless text surrounds it. A null or empty
+    text gets the lowest score that the model gives. Equal texts get equal scores, and an empty
+    table gives an empty result.
     """
     return add_text_columns(docs, text, model.score, "score double")
 
 
 def minimise_risk(
-    toxic: Examples, unlabelled: Examples, prior: float, n_terms: int
+    toxic: Densities, unlabelled: Densities, prior: float, n_terms: int
 ) -> tuple[np.ndarray, float]:
-    """The weights and the bias of least non-negative risk under the sigmoid loss, by Adam."""
+    """The weights, none negative, and the bias of least risk under the sigmoid loss, by Adam."""
 
-    def mean_score(examples: Examples, parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def mean_score(texts: Densities, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """The loss of calling these texts clean, and its gradient."""
-        scores = _sigmoid(parameters[-1] + examples.times(parameters))
-        slopes = scores * (1 - scores) / examples.n_texts
-        return scores.mean(), np.append(examples.sum_by_term(slopes, n_terms), slopes.sum())
+        scores = _sigmoid(parameters[-1] + texts.times(parameters))
+        slopes = scores * (1 - scores) / texts.n_rows
+        return scores.mean(), np.append(texts.sum_rows(slopes, n_terms), slopes.sum())
 
     parameters, momentum, energy = np.zeros((3, n_terms + 1))
     for step in range(1, _N_STEPS + 1):
         on_toxic, toxic_gradient = mean_score(toxic, parameters)
         on_all, all_gradient = mean_score(unlabelled, parameters)
-        clean_gradient = all_gradient - prior * toxic_gradient
-        if on_all - prior * on_toxic >= 0:
-            gradient = clean_gradient - prior * toxic_gradient
-        else:
-            gradient = -clean_gradient
+        clean_risk, clean_gradient = on_all - prior * on_toxic, all_gradient - prior * toxic_gradient
+        gradient = clean_gradient - prior * toxic_gradient if clean_risk >= 0 else -clean_gradient
+        gradient[:-1] += _WEIGHT_DECAY * prior / toxic.n_rows * parameters[:-1]
+
         momentum = 0.9 * momentum + 0.1 * gradient
         energy = 0.99 * energy + 0.01 * gradient**2
         scale = np.sqrt(energy / (1 - 0.99**step)) + 1e-8
@@ -148,32 +193,6 @@ def minimise_risk(
     return parameters[:-1], parameters[-1]
 
 
-def term_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the words, and then for each length of stem: the text that each lies in, and its hash."""
-    symbols, offsets = letter_symbols(texts, padding=1)
-    starts, ends = (np.flatnonzero(np.diff(symbols != SPACE)) + 1).reshape(-1, 2).T
-    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    # A hash is the sum of what each symbol gives in its place, so stems cost no further pass.
-    places = np.arange(len(symbols)) - np.repeat(
-        np.append(0, starts), np.diff(starts, prepend=0, append=len(symbols))
-    )
-    mixed = ((places << 16) + symbols).view(np.uint64) * np.uint64(_MULTIPLIER)
-    sums = np.cumsum((mixed ^ (mixed >> 29)) * np.uint64(_MULTIPLIER)).view(np.int64)
-    yield owners, sums[ends] - sums[starts - 1]  # With its space, a word differs from a stem.
-    for length in _STEM_LENGTHS:
-        fits = ends - starts >= length
-        yield owners[fits], sums[starts[fits] + length - 1] - sums[starts[fits] - 1]
-
-
-def known_terms(texts: pa.Array, terms: pd.Index) -> Examples:
-    """Which of the given terms each text has."""
-    found, n_terms = [], max(len(terms), 1)
-    for owners, hashes in term_hashes(texts):
-        numbers = terms.get_indexer(hashes)
-        found.append((owners * n_terms + numbers)[numbers >= 0])
-    return Examples(len(texts), *np.divmod(np.unique(np.concatenate(found)), n_terms))
-
-
 def _samples(
     docs: DataFrame, toxic_ids: DataFrame, max_toxic: int, max_unlabelled: int
 ) -> DataFrame:
@@ -186,7 +205,7 @@ def _samples(
         .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53)
         .join(F.broadcast(confirmed), "doc_id", "left")
         .select("text", "draw", F.isnotnull("is_toxic"), F.col("draw") < share)
-        .toDF("text", "draw", "is_toxic", "is_unlabelled")
+        .toDF("text", "draw", *_SAMPLES)
         .filter("is_toxic OR is_unlabelled")
     )
 
@@ -196,41 +215,45 @@ def _telling_terms(
 ) -> pd.Index:
     if not n_toxic or not n_unlabelled:
         return pd.Index([], dtype=np.int64)
-    counts = (
-        samples.drop("draw")
-        .mapInArrow(_count_terms, "term long, n_toxic long, n_unlabelled long")
+    # Rounding hides the order in which the tasks' sums are added up.
+    totals = (
+        samples.mapInArrow(_sum_densities, "term long, seen double, overall double")
         .groupBy("term")
-        .agg(F.sum("n_toxic").alias("seen"), F.sum("n_unlabelled").alias("overall"))
+        .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("seen", "overall")))
     )
     seen, expected = F.col("seen"), (F.col("overall") + 1) * n_toxic / n_unlabelled
     g_statistic = 2 * (seen * F.log(seen / expected) - (seen - expected))
     is_precise = prior * seen >= max(_MIN_PRECISION, prior) * expected
-    telling = counts.filter(is_precise & (g_statistic >= _MIN_G))
+    telling = totals.filter(is_precise & (g_statistic >= _MIN_G))
     best = telling.orderBy(g_statistic.desc(), "term").limit(max_terms)
     return pd.Index(best.select("term").toArrow()["term"].to_numpy())
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each sample a term occurs, a chunk at a time."""
+def _sum_densities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's total density in either sample, a chunk at a time."""
     for batch in batches:
         done = 0
         for texts in text_chunks(batch["text"]):
-            owners, hashes = map(np.concatenate, zip(*term_hashes(texts)))
-            numbers, terms = pd.factorize(hashes)
-            pairs = pd.unique(numbers * len(texts) + owners)
-            examples = Examples(len(texts), pairs % len(texts), pairs // len(texts))
-            flags, done = batch.slice(done, len(texts)), done + len(texts)
-            counts = [
-                examples.sum_by_term(np.asarray(flags[flag]), len(terms)).astype(np.int64)
-                for flag in ("is_toxic", "is_unlabelled")
-            ]
-            yield pa.record_batch([terms, *counts], ["term", "n_toxic", "n_unlabelled"])
-
-
-def _term_lists(texts: pa.Array, terms: pd.Index) -> list[pa.Array]:
-    found = known_terms(texts, terms)
-    offsets = offsets_of(np.bincount(found.texts, minlength=len(texts)))
-    return [pa.ListArray.from_arrays(offsets, found.terms)]
+            rows, done = batch.slice(done, len(texts)), done + len(texts)
+            found = Occurrences.in_texts(texts)
+            terms = pd.Index(found.terms).unique()
+            densities = found.among(terms).densities(found.n_words)
+            totals = (densities.sum_rows(np.asarray(rows[s]), len(terms)) for s in _SAMPLES)
+            columns = [terms.to_numpy(), *(total.astype(float) for total in totals)]
+            yield pa.record_batch(columns, ["term", "seen", "overall"])
+
+
+def _density_lists(texts: pa.Array, terms: pd.Index) -> list[pa.Array]:
+    found = Occurrences.in_texts(texts).among(terms)
+    densities = found.densities(found.n_words)
+    offsets = offsets_of(np.bincount(densities.rows, minlength=len(texts)))
+    return [pa.ListArray.from_arrays(offsets, flat) for flat in (densities.terms, densities.values)]
+
+
+def _from_lists(texts: pa.Table) -> Densities:
+    terms, values = texts["terms"].combine_chunks(), texts["values"].combine_chunks()
+    rows = np.repeat(np.arange(len(terms)), terms.value_lengths())
+    return Densities(len(terms), rows, terms.flatten().to_numpy(), values.flatten().to_numpy())
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
