@@ -117,15 +117,20 @@ class Wrapper:
     def content(self, page: Node) -> list[str]:
         """The blocks of one of the pages that are content, in page order."""
         container, parts = self._region(page)
-        runs = [run for part in parts for run in self._runs(part, container.tag == "article")]
+        is_article = container.tag == "article"
+        runs = [run for part in parts for run in self._runs(part, is_article)]
         n_pages = self._slots[container].n_pages
-        varying = [run for run in runs if not self._is_constant(run, n_pages)]
-        if container.tag == "article":
-            # An article keeps its title, and all its text if the site merely repeats it.
-            is_repeated = all(run.label == TITLE for run in varying)
-            kept = set(varying)
-            varying = [run for run in runs if is_repeated or run.label == TITLE or run in kept]
-        return [block for run in varying for block in self._varying_blocks(run)]
+        varying = {run for run in runs if not self._is_constant(run, n_pages)}
+        body = max((run for run in runs if run.label != TITLE), key=self._weight, default=None)
+        if is_article and body not in varying or body in varying and self._is_one_text(body):
+            # The pages are copies or versions of one article, which says nothing of a template.
+            return [block for run in runs for block in run.blocks]
+        return [
+            block
+            for run in runs
+            for block in run.blocks
+            if is_article and run.label == TITLE or run in varying and not self._recurs(run, block)
+        ]
 
     def _merge(self, slot: Slot, node: Node, pairs: list) -> None:
         """Count a node into its slot, and give its unmatched children new slots in their place."""
@@ -203,12 +208,12 @@ class Wrapper:
         for child in node.children:
             yield from self._runs(child, in_article)
 
-    def _varying_blocks(self, run: Node) -> list[str]:
-        """A run without the paragraphs that the site puts into nearly every such run."""
+    def _recurs(self, run: Node, block: str) -> bool:
+        """Whether the site puts a paragraph into nearly every run in this place."""
         slot = self._slots[run]
-        needed = max(_PARAGRAPH_PAGES, _PARAGRAPH_SHARE * slot.n_pages)
-        constant = {block for block in run.blocks if slot.blocks[block] >= needed}
-        # If those make up most of the slot, the pages are versions of one text.
-        if 2 * sum(map(len, constant)) * slot.n_pages > slot.n_chars:
-            return run.blocks
-        return [block for block in run.blocks if block not in constant]
+        return slot.blocks[block] >= max(_PARAGRAPH_PAGES, _PARAGRAPH_SHARE * slot.n_pages)
+
+    def _is_one_text(self, run: Node) -> bool:
+        """Whether recurring paragraphs make up most of what the pages have in this place."""
+        n_recurring = sum(len(block) for block in run.blocks if self._recurs(run, block))
+        return 2 * n_recurring * self._slots[run].n_pages > self._slots[run].n_chars
