@@ -104,11 +104,12 @@ def positions_of(parts: str) -> str:
 
 def form_schema(form: str) -> dict:
     """The JSON Schema that accepts exactly what the expressions above accept for a form."""
+    title = {"title": f"GeoJSON {form}"}
     if form == "Geometry":
-        return {"oneOf": [form_schema(basic) for basic in BASIC_FORMS]}
+        return title | _any_basic_schema()
     optional = {"bbox": _list_schema({"type": "number"}, at_least=4)}
     if form == "GeometryCollection":
-        needed = {"geometries": _list_schema(form_schema("Geometry"))}
+        needed = {"geometries": _list_schema(_any_basic_schema())}
     elif form == "FeatureCollection":
         needed = {"features": _list_schema(form_schema("Feature"))}
     elif form == "Feature":
@@ -125,7 +126,11 @@ def form_schema(form: str) -> dict:
             coordinates = _list_schema(coordinates, at_least)
         needed = {"coordinates": coordinates}
     members = {"type": {"const": form}, **needed, **optional}
-    return {"type": "object", "required": ["type", *needed], "properties": members}
+    return title | {"type": "object", "required": ["type", *needed], "properties": members}
+
+
+def _any_basic_schema() -> dict:
+    return {"oneOf": [form_schema(basic) for basic in BASIC_FORMS]}
 
 
 def _list_schema(items: dict, at_least: int = 0) -> dict:

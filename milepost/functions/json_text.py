@@ -7,9 +7,10 @@ as the second element if the text was exactly one JSON value.
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.json_limits import SAFE_LENGTH, fit_texts
 from milepost.model import LABEL_MEMBER
 
 NUMBER_TYPES = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
@@ -17,17 +18,28 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A string, a bracket or comma, or a run of anything else.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
-_SEPARATOR = "\x1f"  # Strict JSON has no raw control characters.
+# An escaped high or low surrogate without its partner, or one whose partner is only plain text.
+_LONE_SURROGATE = r"(?i)\\(?:ud[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\)ud[c-f]|\\ud[89ab])"
 
 
 def parse_strict(text: Column) -> Column:
-    """The text as a variant; null if it is not strict JSON or repeats a member name."""
+    """The text as a variant; null if it is not strict JSON or repeats a member name.
 
-    def unseal(pair: Column) -> Column:
-        is_intact = F.try_variant_get(pair, "$[1]", "string") == _seal(text)
-        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
+    It is also null for the rare valid texts that need ``parse_beyond_limits``.
+    """
+    is_mangled = text.contains("\\u") & text.rlike(_LONE_SURROGATE)
+    return F.when(~is_mangled, _parse_sealed(text))
 
-    return _once(F.try_parse_json(_sealed(text)), unseal)
+
+def parse_beyond_limits(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the text as a variant like ``parse_strict``, however deep or long its parts are.
+
+    Only texts that Spark may have refused for its own limits are sent to Python.
+    """
+    is_doubtful = (F.octet_length(text) > SAFE_LENGTH) | text.rlike(_LONE_SURROGATE)
+    fitted = F.arrow_udf(fit_texts, "string")(F.when(F.isnull(name) & is_doubtful, text))
+    parsed = rows.withColumn(name, parse_strict(text))
+    return parsed.withColumn(name, F.coalesce(name, F.try_parse_json(fitted)))
 
 
 def is_object(text: Column) -> Column:
@@ -46,16 +58,28 @@ def children(text: Column) -> Column:
     Parsing and writing them again would change numbers such as ``1.10`` and very long ones.
     """
 
-    def step(so_far: Column, token: Column) -> Column:
-        nesting = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        depth = so_far["depth"] + nesting
-        piece = F.when((token == ",") & (depth == 0), _SEPARATOR).otherwise(token)
-        return F.struct(depth.alias("depth"), F.concat(so_far["text"], piece).alias("text"))
+    def cut(tokens: Column) -> Column:
+        def commas_among(some: Column) -> Column:
+            return F.array_compact(F.transform(some, lambda token, i: F.when(token == ",", i)))
+
+        def join_up_to(ends: Column) -> Column:
+            def child(end: Column, number: Column) -> Column:
+                start = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
+                return F.array_join(F.slice(tokens, start + 1, end - start), "")
+
+            return F.transform(ends, child)
+
+        # A comma is at the top level if as many brackets were opened before it as were closed.
+        commas = F.arrays_zip(
+            commas_among(tokens).alias("place"),
+            commas_among(F.filter(tokens, lambda token: token.isin(*",[{"))).alias("opened"),
+            commas_among(F.filter(tokens, lambda token: token.isin(*",]}"))).alias("closed"),
+        )
+        places = F.filter(commas, lambda comma: comma["opened"] == comma["closed"])["place"]
+        return _once(F.array_append(places, F.size(tokens)), join_up_to)
 
     inside = F.regexp_extract(text, r"(?s)\A\s*.\s*(.*)[\]}]\s*\z", 1)
-    tokens = F.regexp_extract_all(inside, F.lit(_TOKEN), 0)
-    marked = F.aggregate(tokens, F.expr("struct(0 AS depth, '' AS text)"), step)
-    return F.array_remove(F.split(marked["text"], _SEPARATOR), "")
+    return F.array_remove(_once(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), cut), "")
 
 
 def string_member(text: Column, name: str) -> Column:
@@ -127,6 +151,14 @@ def object_text(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
+def _parse_sealed(text: Column) -> Column:
+    def unseal(pair: Column) -> Column:
+        is_intact = F.try_variant_get(pair, "$[1]", "string") == _seal(text)
+        return F.when(is_intact, F.try_variant_get(pair, "$[0]", "variant"))
+
+    return _once(F.try_parse_json(_sealed(text)), unseal)
+
+
 def _is_json(text: Column) -> Column:
     pair = F.from_json(_sealed(text), "array<string>", _STRICT)
     return F.get(pair, 1).eqNullSafe(_seal(text))

@@ -17,12 +17,13 @@ from milepost.operators.inventory import required_columns, sorted_list
 from milepost.operators.joins import join_lookup
 
 DRAFT_07 = "http://json-schema.org/draft-07/schema#"
+_FORM_ID = "https://geojson.org/schema/{}.json"
 
 
 def standard_registry(spark: SparkSession) -> DataFrame:
     """The JSON Schemas of the ten GeoJSON forms, as ``geojson_type`` and ``json_schema``."""
     documents = [
-        json.dumps({"$schema": DRAFT_07, "title": f"GeoJSON {form}", **form_schema(form)})
+        json.dumps({"$schema": DRAFT_07, "$id": _FORM_ID.format(form), **form_schema(form)})
         for form in FORMS
     ]
     return spark.createDataFrame(pa.table({"geojson_type": FORMS, "json_schema": documents}))
@@ -101,6 +102,18 @@ def table_simplified_schemas(columns: DataFrame) -> DataFrame:
     return columns.groupBy(*TABLE_KEY).agg(entries.alias("simplified_schema"))
 
 
+def describe_in_full(columns: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per relation with its types and both descriptions. Columns need ``is_partition``."""
+    declared = sorted_list(F.struct("column_number", "column_name", "column_type", "is_partition"))
+    layouts = columns.groupBy(*TABLE_KEY).agg(
+        F.filter(declared, lambda c: c["is_partition"])["column_name"].alias("partition_columns"),
+        declared["column_type"].alias("column_types"),
+    )
+    documents = table_json_schemas(map_json_types(columns, registry))
+    described = layouts.join(documents.select(*TABLE_KEY, "table_json_schema"), TABLE_KEY)
+    return described.join(table_simplified_schemas(columns), TABLE_KEY)
+
+
 def simplified_schema_json() -> Column:
     """``simplified_schema`` as the JSON text that the catalog stores, null members included."""
     return F.to_json("simplified_schema", KEEP_NULLS)

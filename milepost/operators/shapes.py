@@ -1,14 +1,20 @@
 """Validating and measuring GeoJSON text.
 
-Each text is parsed once, with built-in functions, and nothing here shuffles the shapes. The input
-has the text in ``geojson`` and the form that it should have in ``geojson_type``.
+An ordinary text is parsed once, with built-in functions, and nothing here shuffles the shapes. The
+input has the text in ``geojson`` and the form that it should have in ``geojson_type``.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import geojson
-from milepost.functions.json_text import KEEP_NULLS, as_number, as_string, member, parse_strict
+from milepost.functions.json_text import (
+    KEEP_NULLS,
+    as_number,
+    as_string,
+    member,
+    parse_beyond_limits,
+)
 from milepost.functions.values import finite
 from milepost.model import STATE_YEAR
 from milepost.operators.execution import materialize
@@ -187,7 +193,7 @@ def _parse(shapes: DataFrame) -> DataFrame:
     }
     faults = " ".join(f"WHEN ({test}) IS NOT TRUE THEN '{text}'" for text, test in checks.items())
     return (
-        shapes.withColumn("document", parse_strict(F.col("geojson")))
+        parse_beyond_limits(shapes, F.col("geojson"), "document")
         .withColumn("features", F.expr(features))
         .withColumn("geometries", F.expr(geometries))
         .withColumn("fault", F.expr(f"CASE WHEN geojson IS NULL THEN NULL {faults} END"))

@@ -4,10 +4,13 @@ import json
 import random
 
 from milepost.functions.geojson import FORMS, form_schema
+from milepost.functions.json_limits import fit_to_parser
 from milepost.model import GEOJSON_SCHEMAS, SHAPES
+from milepost.operators.describe import standard_registry
 from milepost.operators.shapes import validate_geojson
 from milepost.plans import spatial
 from milepost.sources.lake import Lake
+from milepost.streaming.roads import stream_geojson_quarantine
 from tests.compare import by_key, rows
 from tests.odd_lake import damage, random_geojson
 
@@ -142,3 +145,51 @@ def test_flattened_features_keep_their_geometry(spark, lake):
     )
     assert found[0] == (None, 2.0, None)
     assert json.loads(found[1][2]) == geometries[1]
+
+
+def test_values_beyond_the_parsers_limits_are_valid_and_reach_later_jobs(spark, lake):
+    deep = "[" * 5000 + "%s" + "]" * 5000
+    valid = [
+        '"deep":' + deep % "",
+        '"number":' + "1" * 1100,
+        f'"{"n" * 60_000}1":1,"{"n" * 60_000}2":2',
+        f'"text":"{"t" * 21_000_000}"',
+        r'"\ud800":1,"\ud801":2,"\\ud800\udc00":3,"\\ud800\udc01":4',
+    ]
+    invalid = ['"deep":' + deep % '{"a":1,"a":2}', '"deep":' + deep % "1,", r'"\ud800":1,"\uD800":2']
+    for number, members in enumerate(valid + invalid):
+        text = f'{{"type":"Feature","geometry":{POINT},"properties":{{{members},"road":"é"}}}}'
+        lake.add(SHAPES, {"shape_id": number, "geojson_type": "Feature", "geojson": text})
+
+    found = by_key(spatial.validate_geojson(spark, lake.write()), "shape_id", "is_valid")
+    assert found == {number: number < 5 for number in range(8)}
+    features = rows(spatial.flatten_features(spark, lake.write()), "shape_id", "road", "n_positions")
+    assert features == [(number, "é", 1) for number in range(5)]
+    routed = stream_geojson_quarantine(spark, lake.write())
+    assert rows(routed, "n_accepted", "n_quarantined") == [(5, 3)]
+
+
+def test_fitting_accepts_exactly_strict_json_and_keeps_its_value():
+    def strictly(text):
+        def unique(members):
+            return dict(members) if len(dict(members)) == len(members) else int("repeated")
+
+        try:
+            return [json.loads(text, object_pairs_hook=unique, parse_constant=int)]
+        except ValueError:
+            return None
+
+    pick, pieces = random.Random(1), [*'[]{},: 01-.e"\\\n', '"a":', '"\\u0061":', "null", "NaN"]
+    texts = ["".join(pick.choices(pieces, k=pick.randrange(7))) for _ in range(50_000)]
+    for text in texts + [text for _, text, _ in CASES if text]:
+        fitted = fit_to_parser(text)
+        assert (fitted and [json.loads(fitted)]) == strictly(text), text
+    assert fit_to_parser(f"[0.5{'0' * 2000},-{'9' * 2000}]") == "[0.5,-1e999]"
+
+
+def test_built_in_schemas_carry_an_id_and_nested_titles(spark):
+    feature = json.loads(by_key(standard_registry(spark), "geojson_type", "json_schema")["Feature"])
+    assert feature["$id"] == "https://geojson.org/schema/Feature.json"
+    point = feature["properties"]["geometry"]["oneOf"][1]
+    assert (feature["title"], point["title"]) == ("GeoJSON Feature", "GeoJSON Point")
+    assert "$id" not in point

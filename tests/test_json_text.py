@@ -21,6 +21,7 @@ def test_children_come_back_exactly_as_written(spark):
         '{"a,":"}","b":{"c":1,"c":2}}': ['"a,":"}"', '"b":{"c":1,"c":2}'],
         r'["\\","\",["]': [r'"\\"', r'"\",["'],
         f"[{long_string},0]": [long_string, "0"],
+        f"[{','.join(['[1,2]'] * 200_000)}]": ["[1,2]"] * 200_000,
     }
     assert applied(spark, json_text.children, expected) == expected
 
