@@ -44,10 +44,10 @@ class WordSplitter:
             case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
                 self._word = regex.compile(_BYTE_LEVEL_WORD)
             case [
-                {"type": "Split", "pattern": {"Regex": word}, "behavior": "Removed", "invert": True},
+                {"type": "Split", "pattern": pattern, "behavior": "Removed", "invert": True},
                 {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
             ]:
-                self._word = regex.compile(word)
+                self._word = regex.compile(_as_regex(pattern))
             case _:
                 _require(False)
         steps = {name: settings[name] for name in ("normalizer", "pre_tokenizer")}
@@ -63,8 +63,7 @@ class WordSplitter:
             elif step["type"] == "Lowercase":
                 text = text.replace("Σ", "σ").lower()  # The format knows no final sigma.
             else:
-                pattern = step["pattern"].get("Regex") or regex.escape(step["pattern"]["String"])
-                text = step["content"].join(regex.split(pattern, text))
+                text = step["content"].join(regex.split(_as_regex(step["pattern"]), text))
         return self._word.findall(text)
 
     def _split_by_own_tables(self, text: str) -> list[str]:
@@ -132,8 +131,9 @@ class BytePairTokenizer:
         pieces = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
         offsets = known_before[offsets_of(token_ids.value_lengths().to_numpy())]
-        texts = pc.binary_join(pa.ListArray.from_arrays(offsets, pieces.drop_null()), self._separator)
-        return [text.decode(errors="replace") for text in texts.to_pylist()]
+        per_text = pa.ListArray.from_arrays(offsets, pieces.drop_null())
+        texts = pc.binary_join(per_text, self._separator).to_pylist()
+        return [text.decode(errors="replace") for text in texts]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths = pc.binary_length(words).to_numpy()
@@ -192,6 +192,10 @@ def _steps(step: dict | None, member: str) -> list[dict]:
     return step[member] if step["type"] == "Sequence" else [step]
 
 
+def _as_regex(pattern: dict) -> str:
+    return pattern.get("Regex") or regex.escape(pattern["String"])
+
+
 def _is_recent(character: str) -> bool:
     """Whether a character is unassigned here, or is newer than Unicode 3.2 and can normalise."""
     if unicodedata.ucd_3_2_0.category(character) != "Cn":

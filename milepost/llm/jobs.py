@@ -21,6 +21,19 @@ from milepost.llm.toxicity import fit_toxicity_model, score_toxicity
 from milepost.llm.vocabularies import read_word_pieces, vocabulary_path
 from milepost.sources import files
 
+__all__ = [
+    "exact_copies",
+    "language_predictions",
+    "near_copies",
+    "page_texts",
+    "personal_data_spans",
+    "quality_verdicts",
+    "source_mix",
+    "token_digests",
+    "toxicity_scores",
+    "word_piece_counts",
+]
+
 SOURCE_WEIGHTS = (1, 2, 3)
 WORD_PIECE_FILE = "byte_bpe_50k.json"
 TOKENIZER_FILE = "word_bpe_49k.json"

@@ -184,7 +184,8 @@ def identify_languages(
     0.5 if rejected), ``rejected``, ``cross_entropy`` and ``n_symbols``. A text without a letter is
     ``und`` with score 0, and rejected. If nothing was learned, all texts are ``und``.
     """
-    schema = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
+    schema = """lang_pred string, score double, rejected boolean,
+        cross_entropy double, n_symbols long"""
     return add_text_columns(docs, text, identifier.identify, schema)
 
 

@@ -60,8 +60,8 @@ class MergeTable:
         places, nodes, depth = np.arange(len(symbols)), symbols, 1
         while len(places):
             goes_on = places + depth < word_ends[places]
-            places = places[goes_on]
-            edges = self._edges.get_indexer(nodes[goes_on] * self._n_tokens + symbols[places + depth])
+            places, nodes = places[goes_on], nodes[goes_on]
+            edges = self._edges.get_indexer(nodes * self._n_tokens + symbols[places + depth])
             places, edges, depth = places[edges >= 0], edges[edges >= 0], depth + 1
             nodes, found = self._n_tokens + edges, self._token_after_edge[edges]
             matched = places[found != _NO_TOKEN]

@@ -4,7 +4,7 @@ Every document starts at the rate 1. The rates that meet each source's target in
 closest to that start in relative entropy, are ``min(max_copies, exp(tilt * size))`` with one tilt
 per source (Hainmueller, "Entropy balancing for causal effects", 2012). So long documents move most,
 and few documents need to be dropped or repeated. The tilts minimise a convex dual, whose gradient
-is the words expected less the target. Newton's method finds them, with one distributed sum per step.
+is the words expected less the target. Newton's method finds them, with a distributed sum per step.
 
 Rates then become whole copies. Each document draws a priority for being rounded up, and each source
 gets cut-offs on that priority, so that the words taken come near the target. Documents are never
@@ -105,8 +105,8 @@ def _plan(docs: DataFrame, weights: Weights, max_copies: int, seed: int) -> Data
 
     sources = _sources(histogram, weights, max_copies)
     sources = sources.append_column("tilt", [_solve_tilts(histogram, sources, max_copies)])
-    cut_offs = _cut_offs(_with_rates(sized, sources, max_copies))
-    planned = _join_sources(_with_rates(rows, sources, max_copies), cut_offs)
+    sized, rows = (_with_priorities(_with_rates(r, sources, max_copies)) for r in (sized, rows))
+    planned = _join_sources(rows, _cut_offs(sized))
     rounds_up = F.col("priority") < F.get("cut_offs", "size_class")
     copies = (F.floor("rate") + F.when(rounds_up, 1).otherwise(0)).cast("int")
     return planned.withColumns({"copies": copies, "taken": copies * F.col("size")})
@@ -161,12 +161,16 @@ def _solve_tilts(histogram: DataFrame, sources: pa.Table, max_copies: int) -> np
 
 
 def _with_rates(rows: DataFrame, sources: pa.Table, max_copies: int) -> DataFrame:
-    """Add the facts of each row's source and its ``rate``; to rows with a draw also a priority."""
+    """Add the facts of each row's source, and the row's ``rate``."""
     joined = _join_sources(rows, rows.sparkSession.createDataFrame(sources))
-    rated = joined.withColumn("rate", F.expr(f"least(exp(tilt * size), {max_copies})"))
-    if "draw" not in rows.columns:
-        return rated
-    # The odds of the draw over those of the fraction; low goes first (Pareto sampling).
+    return joined.withColumn("rate", F.expr(f"least(exp(tilt * size), {max_copies})"))
+
+
+def _with_priorities(rated: DataFrame) -> DataFrame:
+    """Add the ``size_class``, and a ``priority`` unless the rate is whole. Low goes first.
+
+    The priority compares the odds of the draw with those of the fraction (Pareto sampling).
+    """
     fraction, draw = F.col("rate") % 1, F.col("draw")
     share = draw * (1 - fraction) / (draw * (1 - fraction) + fraction * (1 - draw))
     return rated.withColumns(

@@ -134,8 +134,8 @@ def _words_in_repeats(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda at, i: F.least(F.get(starts, i + 1) - at, F.lit(WINDOW_WORDS)))
-        return F.aggregate(own, F.lit(0), lambda total, n_words: total + n_words)
+        gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(WINDOW_WORDS)))
 
     placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
     n_covered = _let(covered, _let(repeated_starts, F.sort_array(placed)))

@@ -78,7 +78,7 @@ def drop_near_copies(
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     """The SimHash of a UTF-8 text, as a signed 64-bit number."""
     words = text.lower().split()
-    shifted = (itertools.islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
+    shifted = (itertools.islice(words, n, None) for n in range(min(shingle_words, len(words))))
     hashes = map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), itertools.repeat(_SEED))
     votes, n_shingles = np.zeros(BITS, np.int64), 0
     for some in itertools.batched(hashes, _SHINGLES_AT_ONCE):

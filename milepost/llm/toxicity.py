@@ -56,7 +56,7 @@ class Densities:
 
 @dataclass(frozen=True)
 class Occurrences:
-    """The ``terms`` in some texts, and in which of all their ``words``, counted through, each is."""
+    """The ``terms`` in some texts, each with the number of its word among all their words."""
 
     n_words: np.ndarray
     words: np.ndarray
@@ -181,7 +181,8 @@ def minimise_risk(
     for step in range(1, _N_STEPS + 1):
         on_toxic, toxic_gradient = mean_score(toxic, parameters)
         on_all, all_gradient = mean_score(unlabelled, parameters)
-        clean_risk, clean_gradient = on_all - prior * on_toxic, all_gradient - prior * toxic_gradient
+        clean_risk = on_all - prior * on_toxic
+        clean_gradient = all_gradient - prior * toxic_gradient
         gradient = clean_gradient - prior * toxic_gradient if clean_risk >= 0 else -clean_gradient
         gradient[:-1] += _WEIGHT_DECAY * prior / toxic.n_rows * parameters[:-1]
 

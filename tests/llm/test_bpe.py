@@ -85,7 +85,8 @@ def test_tables_are_encoded_and_decoded(spark, both):
     decoded = [library.decode(own, False) for own in ids]
 
     found = decode_tokens(encode_texts(docs, ours), ours)
-    assert in_order(found, "token_ids", "n_tokens", "decoded") == list(zip(ids, map(len, ids), decoded))
+    assert in_order(found, "token_ids", "decoded") == list(zip(ids, decoded))
+    assert in_order(found, "n_tokens") == list(map(len, ids))
     packed = [np.array(own, "<u4").tobytes() for own in ids]
     found = encode_and_decode(docs, ours)
     assert in_order(found, "packed_ids", "decoded") == list(zip(packed, decoded))
@@ -93,8 +94,8 @@ def test_tables_are_encoded_and_decoded(spark, both):
 
 def test_null_and_unknown_ids_are_skipped(spark, both):
     lists = [(0, None), (1, []), (2, [None, -1, 64, 10**6])]
-    decoded = decode_tokens(spark.createDataFrame(lists, "doc_id int, token_ids array<int>"), both[0])
-    assert in_order(decoded, "decoded") == ["", "", "a"]
+    encoded = spark.createDataFrame(lists, "doc_id int, token_ids array<int>")
+    assert in_order(decode_tokens(encoded, both[0]), "decoded") == ["", "", "a"]
 
 
 def test_settings_that_would_change_the_ids_are_refused(tmp_path):

@@ -65,7 +65,8 @@ def test_unseen_texts_are_identified_and_an_unknown_language_is_rejected(spark,
     pick = random.Random(2)
     names = [*LEARNED, "fi"] * 25
     docs = numbered(spark, [prose(pick, pick.randint(4, 200), name) for name in names])
-    found = in_order(language.identify_languages(docs, identifier), "lang_pred", "rejected", "score")
+    identified = language.identify_languages(docs, identifier)
+    found = in_order(identified, "lang_pred", "rejected", "score")
 
     for name, (predicted, rejected, score) in zip(names, found):
         assert rejected == (name == "fi") == (score < 0.5)

@@ -39,7 +39,8 @@ def unmarked_page(pick: random.Random) -> tuple[str, list[str]]:
         ("", []),
         ("just  text", ["just text"]),
         ("<P>a <B>b</B>c\n d<p>e<br>f<br> <br>g", ["a bc d", "e f", "g"]),
-        ("<p>1 < 2 &amp;lt; &#233;&#x1F600;&nbsp;&bogus; &am<b>p;", ["1 < 2 &lt; é😀 &bogus; &amp;"]),
+        ("<p>1 < 2 &amp;lt; &#233;&#x1F600;&nbsp;&bogus;", ["1 < 2 &lt; é😀 &bogus;"]),
+        ("&am<b>p;", ["&amp;"]),
         ("<p>&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";", ["A�"]),
         ('<script>x="</p><p>no"</script><style>p{}</style><!-- <p>no --><p>yes', ["yes"]),
         ('<p title="a > b">yes<img alt=no></p><script>never closed', ["yes"]),
@@ -142,7 +143,7 @@ def test_a_hot_host_is_split_over_tasks_that_each_induce_its_wrapper(spark):
 
 def test_odd_rows_each_get_a_text(spark):
     table = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "no url", None), (2, "//x", "<p>b<p>c")]
-    pages = spark.createDataFrame(table, PAGES).coalesce(1).selectExpr("*", "1 AS text", "2 AS host")
+    pages = spark.createDataFrame(table, PAGES).selectExpr("*", "1 AS text", "2 AS host")
     expected = [(None, "no url", ""), (1, None, "a"), (1, None, "a"), (2, "//x", "b\n\nc")]
     assert rows(extract_main_text(pages)) == expected
     assert rows(extract_main_text(pages.filter("page_id < 0"))) == []

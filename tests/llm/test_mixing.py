@@ -26,11 +26,12 @@ def test_rates_are_tilted_to_the_targets_and_rounded_close_to_them(spark):
     planned = mixing.plan_mix(documents(spark, skewed_rows()), (1, 2, 3)).toPandas()
     sources = planned.fillna({"source": "null"}).groupby("source")
 
-    rest = planned["size"].sum() - 3 * sources["size"].sum()["c"]
-    weights = {"B": 1, "a": 2, "é": 1, "null": 2}
+    capped = 3 * sources["size"].sum()["c"]
+    unit = (planned["size"].sum() - capped) / 6
+    targets = {"B": unit, "a": 2 * unit, "c": capped, "é": unit, "null": 2 * unit}
     for name, own in sources:
         (target,) = set(own.target)
-        assert target == pytest.approx(rest * weights[name] / 6 if name != "c" else 3 * own["size"].sum())
+        assert target == pytest.approx(targets[name])
         assert (own.rate * own["size"]).sum() == pytest.approx(target, rel=1e-5)
         assert own.taken.sum() == pytest.approx(target, rel=0.01)
         assert all(abs(own.copies - own.rate) < 1) and own.copies.max() <= 3

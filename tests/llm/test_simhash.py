@@ -76,7 +76,8 @@ def test_groups_equal_a_brute_force_search(spark):
     texts.append(texts[-1].upper())
     prints = list(map(plain_fingerprint, texts))
     pairs = itertools.combinations(range(len(texts)), 2)
-    groups = groups_of(range(len(texts)), ((a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 4))
+    close = ((a, b) for a, b in pairs if distance(prints[a], prints[b]) <= 4)
+    groups = groups_of(range(len(texts)), close)
     least = [min(group) for group in groups.values()]
     assert any(distance(prints[n], prints[first]) > 4 for n, first in enumerate(least))
 
@@ -87,6 +88,7 @@ def test_groups_equal_a_brute_force_search(spark):
 
 
 def test_exactly_one_row_stays_if_ids_repeat_or_are_null(spark):
-    given = [(7, "a"), (7, "a"), (None, "A"), (None, "b"), (None, "b"), (7, "c"), (3, "C"), (7, "d")]
+    given = [(7, "a"), (7, "a"), (None, "A"), (None, "b"), (None, "b")]
+    given += [(7, "c"), (3, "C"), (7, "d")]
     kept = rows(drop_near_copies(documents(spark, given)), "doc_id", "text")
     assert kept == [(None, "b"), (3, "C"), (7, "a"), (7, "d")]
