@@ -1,6 +1,6 @@
 """Links that connect all sets whose Jaccard similarity reaches a threshold.
 
-Connecting similar sets needs far fewer links than there are similar pairs, and two exact methods
+Connecting similar sets needs far fewer links than there are similar pairs, and three exact methods
 supply them:
 
 * A narrow set lists the subsets that it could share with a similar one. All sets with the same
@@ -8,6 +8,8 @@ supply them:
 * A wide set has too many subsets. It is compared with sets that share one of its rarest names
   (prefix and position filtering; Xiao et al., "Efficient similarity joins for near duplicate
   detection", 2008), after each crowd of near copies has been linked to one anchor.
+* Where even the rarest names are common, sets are compared if they agree wholly on two parts of
+  the space of names (Arasu et al., "Efficient exact set-similarity joins", 2006).
 
 Sets are rows with a number in ``set_id``, distinct ``names`` and their count in ``width``.
 """
@@ -26,6 +28,10 @@ from milepost.operators.joins import join_lookup
 MAX_SUBSETS = 1200
 CROWD_SIZE = 64
 _SET_ID_BITS = 56
+# Two sets with at most seven differences among nine parts agree on two of them.
+_PARTS_PER_GROUP = 9
+_SETS_PER_BLOCK = 1000
+_KIND = ["name", "width", "n_from_here"]
 
 
 def link_similar_sets(
@@ -137,6 +143,10 @@ def _link_by_rare_names(
         candidates.append(_possible_pairs(near, matched, similarity, narrow))
         postings = materialize(postings.join(matched, ["name", "b"], "left_anti"))
 
+    if seen["n_tested"]:
+        crowded = tested.select(*postings.columns)
+        candidates.append(_pairs_in_crowds(crowded, sets, similarity, narrow))
+        postings = postings.join(crowded, ["name", "b"], "left_anti")
     candidates.append(_possible_pairs(postings, postings, similarity, narrow))
     compared = _with_overlap(union_all(candidates).distinct(), sets)
     return union_all([*links, compared.filter(_reaches(similarity)).select("a", "b")])
@@ -165,19 +175,81 @@ def _possible_pairs(
     That depends only on widths and positions. So those are matched first, and sets for which they
     rule it out are never paired up.
     """
-    kind = ["name", "width", "n_from_here"]
+    return _pairs_by_key(_asking(left, right, similarity, narrow), right, _KIND)
+
+
+def _asking(left: DataFrame, right: DataFrame, similarity: Fraction, narrow: int) -> DataFrame:
+    """Each left set ``a`` with every kind of right posting that it must be compared with."""
     left_kind = ["name", "a_width", "a_from_here"]
-    left = left.select(*kind, "b").toDF(*left_kind, "a")
+    left = left.select(*_KIND, "b").toDF(*left_kind, "a")
     matching_kinds = (
         left.select(*left_kind)
         .distinct()
-        .join(right.select(*kind).distinct(), "name")
+        .join(right.select(*_KIND).distinct(), "name")
         .selectExpr("*", "least(n_from_here, a_from_here) AS n_shared", "width + a_width AS n_both")
         .filter(f"greatest(width, a_width) > {narrow} AND {_reaches(similarity)}")
     )
+    return left.join(matching_kinds, left_kind).select("a", *_KIND)
+
+
+def _pairs_in_crowds(
+    crowded: DataFrame, sets: DataFrame, similarity: Fraction, narrow: int
+) -> DataFrame:
+    """The candidates among crowded sets, by names or by signatures, whichever gives fewer."""
+    by_name = materialize(_asking(crowded, crowded, similarity, narrow)), crowded, _KIND
+    askers = by_name[0].selectExpr("a AS set_id").distinct()
+    signed = materialize(_signatures(sets.join(askers, "set_id"), similarity))
+    by_signature = signed.filter("is_own").selectExpr("b AS a", "signature"), signed, ["signature"]
+    asking, asked, key = min(by_name, by_signature, key=lambda plan: _n_pairs(*plan))
+
+    # A large bucket is cut into blocks, and whoever asks for it visits each.
+    large = asked.groupBy(*key).agg(F.ceil(F.count("*") / _SETS_PER_BLOCK).alias("n_blocks"))
+    asking, asked = (
+        join_lookup(side, large.filter("n_blocks > 1"), key, "left").fillna(1, ["n_blocks"])
+        for side in (asking, asked)
+    )
+    return _pairs_by_key(
+        asking.withColumn("block", F.expr("explode(sequence(0, n_blocks - 1))")),
+        asked.withColumn("block", F.expr("pmod(xxhash64(b), n_blocks)")),
+        [*key, "block"],
+    )
+
+
+def _signatures(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """Hashes of each set ``b``'s names in two parts of a group, of which similar sets share one.
+
+    The narrower set of a pair decides how many groups leave one with at most seven differences.
+    So a set is signed for its own number of groups (``is_own``) and for that of narrower partners.
+    """
+
+    def n_groups(width: str) -> str:
+        return f"int({_share(width, 1 / similarity - 1)} DIV {_PARTS_PER_GROUP - 1} + 1)"
+
+    own, fewest = n_groups("width"), n_groups(f"width - {_share('width', 1 - similarity)}")
+    n_parts = f"n_groups * {_PARTS_PER_GROUP}"
+    parts = f"""transform(sequence(0, {n_parts} - 1),
+        part -> xxhash64(n_groups, part, filter(hashes, hash -> pmod(hash, {n_parts}) = part)))"""
+    later_in_group = f"slice(parts, i + 2, {_PARTS_PER_GROUP - 1} - i % {_PARTS_PER_GROUP})"
+    pairs = f"transform(parts, (one, i) -> transform({later_in_group}, other -> one ^ other))"
+    return (
+        sets.withColumn("hashes", F.expr("sort_array(transform(names, name -> xxhash64(name)))"))
+        .withColumn("n_groups", F.expr(f"explode(sequence({fewest}, {own}))"))
+        .selectExpr("set_id AS b", f"n_groups = {own} AS is_own", f"{parts} AS parts")
+        .selectExpr("b", "is_own", f"explode(flatten({pairs})) AS signature")
+    )
+
+
+def _n_pairs(asking: DataFrame, asked: DataFrame, key: list[str]) -> float:
+    """How many rows ``_pairs_by_key`` would join, counted without forming them."""
+    left, right = (side.groupBy(*key).count() for side in (asking, asked))
+    sizes = left.join(right.withColumnRenamed("count", "n_asked"), key)
+    return sizes.selectExpr("coalesce(sum(double(count) * n_asked), 0)").first()[0]
+
+
+def _pairs_by_key(asking: DataFrame, asked: DataFrame, key: list[str]) -> DataFrame:
     return (
-        left.join(matching_kinds, left_kind)
-        .join(right.select(*kind, "b"), kind)
+        asking.select(*key, "a")
+        .join(asked.select(*key, "b"), key)
         .filter("a != b")
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
     )

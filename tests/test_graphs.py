@@ -8,6 +8,7 @@ from fractions import Fraction
 
 import pytest
 
+from milepost.operators import set_links
 from milepost.operators.components import connected_components
 from milepost.operators.schema_clusters import cluster_schemas
 from milepost.operators.set_links import link_similar_sets
@@ -151,3 +152,36 @@ def test_a_crowd_of_near_copies_gets_few_links(spark, n_shared):
     links = rows(link_similar_sets(sets, Fraction(4, 5)))
     assert len(links) < 20 * 2000
     assert len(groups_of(range(2000), links)[0]) == 2000
+
+
+def test_sets_of_only_common_names_are_not_compared_in_all_pairs(spark, monkeypatch):
+    pick = random.Random(12)
+    drawn = [pick.sample(range(60), 30) for _ in range(3900)]
+    drawn += [sorted({*drawn[n][n % 5 :], *pick.sample(range(60), 6)}) for n in range(100)]
+    table = [(n, [f"c{name}" for name in names], len(names)) for n, names in enumerate(drawn)]
+    sets = spark.createDataFrame(table, "set_id long, names array<string>, width int").coalesce(2)
+
+    joins, join = [], set_links._pairs_by_key
+    monkeypatch.setattr(set_links, "_pairs_by_key", lambda *a: joins.append(join(*a)) or joins[-1])
+    monkeypatch.setattr(set_links, "_SETS_PER_BLOCK", 10)
+    links = rows(link_similar_sets(sets, Fraction(4, 5)))
+    assert sum(pairs.count() for pairs in joins) < 0.1 * math.comb(4000, 2)
+
+    masks = [sum(1 << name for name in names) for names in drawn]
+    similar = (
+        (a, b)
+        for (a, one), (b, other) in itertools.combinations(enumerate(masks), 2)
+        if 5 * (one & other).bit_count() >= 4 * (one | other).bit_count()
+    )
+    assert len(links) > 50 and groups_of(range(4000), links) == groups_of(range(4000), similar)
+
+
+def test_similar_sets_of_any_widths_share_a_signature(spark):
+    pick, table = random.Random(13), []
+    for width in range(4, 140):
+        names = [f"{width}.{pick.random()}" for _ in range(width + width // 4)]
+        table += [(2 * width, names[:width], width), (2 * width + 1, names, len(names))]
+    sets = spark.createDataFrame(table, "set_id long, names array<string>, width int")
+    signed = set_links._signatures(sets, Fraction(4, 5))
+    met = signed.filter("is_own AND b % 2 = 0").select("signature").join(signed, "signature")
+    assert met.select("b").distinct().count() == len(table)
