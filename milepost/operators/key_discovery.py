@@ -3,7 +3,8 @@
 Shuffling every row once per candidate would multiply the data by hundreds. Instead each task
 tests all candidates on the chunk of rows that it holds, where a single collision rules a candidate
 out for good. That settles a snapshot that fits into one chunk. For a larger one, only the smallest
-surviving candidates are checked across tasks.
+surviving candidates are checked across tasks, and each only on the rows whose value repeats in
+every one of its columns.
 
 A set of columns is a bit mask over the stack's content columns.
 """
@@ -49,7 +50,8 @@ def candidate_keys(
     found, is_open = take_stock(_test_within_chunks(rows, max_width))
     if is_open:
         split = found.filter("size(unproven) > 0").select("snapshot_id")
-        rows = materialize(stack.attach(rows, split, BY_ID))
+        rows = stack.attach(rows, split, BY_ID)
+        rows = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
     while is_open:  # Each pass leaves only wider candidates, so there are at most max_width.
         found, is_open = take_stock(_test_across_chunks(stack, rows, found, max_width))
 
@@ -124,15 +126,18 @@ def _test_across_chunks(
     indexes = f"filter(sequence(0, {len(stack.content) - 1}), i -> getbit(mask, i) = 1) AS indexes"
     tests = found.selectExpr("snapshot_id", "explode(unproven) AS mask").selectExpr("*", indexes)
     lanes = zip(*(fingerprint([field]) for field in stack.content_fields))
-    hashed = rows.select(
-        "snapshot_id", *(F.array(*lane).alias(name) for name, lane in zip(FINGERPRINT, lanes))
+    hashes = [F.array(*lane).alias(name) for name, lane in zip(FINGERPRINT, lanes)]
+    unrepeated = _unrepeated_columns(rows.select("row_id", "snapshot_id", hashes[0]))
+    marked = rows.join(unrepeated, "row_id", "left").select(
+        "snapshot_id", F.expr("coalesce(unrepeated, 0) AS unrepeated"), *hashes
     )
     values = (
         F.xxhash64(*(F.expr(f"get({lane}, get(indexes, {i}))") for i in range(max_width)))
         for lane in FINGERPRINT
     )
     refuted = (
-        join_lookup(hashed.hint("rebalance"), tests, BY_ID)
+        join_lookup(marked, tests, BY_ID, costly=True)
+        .filter("mask & unrepeated = 0")
         .groupBy("snapshot_id", "mask", *values)
         .count()
         .filter("count > 1")
@@ -147,6 +152,21 @@ def _test_across_chunks(
     )
 
 
+def _unrepeated_columns(hashed: DataFrame) -> DataFrame:
+    """Per ``row_id``, the columns in which no other row of the snapshot has the same value.
+
+    Equal hashes of different values only leave a row to be tested needlessly.
+    """
+    return (
+        hashed.select("row_id", "snapshot_id", F.posexplode(FINGERPRINT[0]).alias("index", "value"))
+        .groupBy("snapshot_id", "index", "value")
+        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("row_id"))
+        .filter("n_rows = 1")
+        .groupBy("row_id")
+        .agg(F.expr("bit_or(shiftleft(1L, index)) AS unrepeated"))
+    )
+
+
 def _unique_sets(rows: pa.Table, max_width: int) -> set[int]:
     """The sets that are unique in these rows. Two rows that collide rule out all they agree in."""
     codes = np.stack([dense_codes(column)[0] for column in rows.columns])

@@ -13,6 +13,7 @@ from milepost.operators.stack import SnapshotStack
 _DISTINCT_LG_K = 14  # a standard error of about 0.8%
 _RANK_ACCURACY = 1000  # a rank error of at most 0.1%
 _OVERLAP_LG_K = 12  # a standard error of about 0.01, and none up to 4,096 distinct rows
+_SKETCHES_PER_BLOCK = 32  # at most 1 MB; as a power of two, a block never joins chains
 _TRACKED_VALUES = 2000  # a count error of at most 0.1% of all values
 
 
@@ -72,8 +73,9 @@ def column_quantiles(
 def snapshot_similarity(stack: SnapshotStack) -> DataFrame:
     """The Jaccard similarity of the distinct rows of any two snapshots of a chain.
 
-    Each snapshot is reduced to one theta sketch, and rows are never compared. A snapshot asks for
-    the sketches of its forerunners by id, so a long chain's comparisons spread over all tasks.
+    Each snapshot is reduced to one theta sketch, and rows are never compared. Sketches travel in
+    blocks, and the pairs are formed after the shuffle. A block asks for the earlier blocks of its
+    chain by number, so a long chain's comparisons spread over all tasks.
     """
     hashed = stack.rows_of(stack.snapshots).select(
         "snapshot_id", *fingerprint(stack.content_fields)
@@ -81,19 +83,25 @@ def snapshot_similarity(stack: SnapshotStack) -> DataFrame:
     filled = hashed.groupBy("snapshot_id").agg(
         F.theta_sketch_agg("hash_high", _OVERLAP_LG_K).alias("sketch")
     )
-    sketches = materialize(stack.snapshots.join(filled, "snapshot_id", "left"))
-    earlier = sketches.selectExpr(
-        "snapshot_id AS earlier_id", "table_name AS earlier_table", "sketch AS earlier"
+    blocks = materialize(
+        stack.snapshots.join(filled, "snapshot_id", "left")
+        .groupBy(
+            "state",
+            F.expr(f"snapshot_id DIV {_SKETCHES_PER_BLOCK} AS block"),
+            F.expr(f"(snapshot_id - chain_position) DIV {_SKETCHES_PER_BLOCK} AS first_block"),
+        )
+        .agg(F.collect_list(F.struct("snapshot_id", "table_name", "sketch")).alias("members"))
     )
-    later = sketches.filter("chain_position > 0").selectExpr(
-        "state",
-        "table_name AS later_table",
-        "sketch AS later",
-        "explode(sequence(snapshot_id - chain_position, snapshot_id - 1)) AS earlier_id",
+    asking = blocks.selectExpr("members AS own", "explode(sequence(first_block, block)) AS block")
+    pairs = (
+        asking.join(blocks, "block")
+        .selectExpr("state", "members", "inline(own) AS (later_id, later_table, later)")
+        .selectExpr("*", "inline(members) AS (earlier_id, earlier_table, earlier)")
+        .filter("earlier_id < later_id")
     )
     overlap = f"""theta_sketch_estimate(theta_intersection(earlier, later))
         / theta_sketch_estimate(theta_union(earlier, later, {_OVERLAP_LG_K}))"""
-    return later.join(earlier, "earlier_id").selectExpr(
+    return pairs.selectExpr(
         "state",
         "earlier_table",
         "later_table",
