@@ -6,7 +6,7 @@ import inspect
 import logging
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from milepost.jobs import JOBS
 from milepost.plans.loads import LoadRefusedError
@@ -16,15 +16,15 @@ from milepost.sources.store import ConcurrentWriteError
 log = logging.getLogger(__name__)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job, and show or save its result. Returns the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, n_shown, result_dir = (arguments.pop(key) for key in ("job", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
 
     try:
-        result = JOBS[name](build_session(f"milepost {name}"), **arguments)
+        result = jobs[name](build_session(f"milepost {name}"), **arguments)
     except (LoadRefusedError, ConcurrentWriteError, FileNotFoundError) as error:
         log.error("%s failed: %s", name, error)
         return 1
@@ -35,11 +35,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Derive the subcommands from the jobs' signatures and docstrings."""
     parser = argparse.ArgumentParser(prog="milepost")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -60,6 +60,21 @@ def clip_paths(paths: str, kind: str, axis: int, low: str, high: str) -> str:
         ELSE filter({rings}, ring -> size(ring) >= 4) END"""
 
 
+def thin_paths(paths: str, kind: str, step: str) -> str:
+    """SQL for lines and rings without the positions that share a grid cell with the one before.
+
+    Ends and single points always stay, and so does a whole ring that would get too short.
+    """
+    moves = " OR ".join(
+        f"floor(point[{axis}] / ({step})) != floor(get(path, i - 1)[{axis}] / ({step}))"
+        for axis in (LONGITUDE, LATITUDE)
+    )
+    thinned = f"filter(path, (point, i) -> i = 0 OR i = size(path) - 1 OR {moves})"
+    is_usable = f"{kind} = 'MultiLineString' OR {kind} = 'Polygon' AND size(thin) >= 4"
+    return f"""transform({paths}, path ->
+        transform(array({thinned}), thin -> IF({is_usable}, thin, path))[0])"""
+
+
 def _edges_inside(axis: int, low: str, high: str) -> str:
     """The edges of ``path`` that touch the band, each cut down to a ``[from, to]`` inside it."""
     start, end = f"edge[0][{axis}]", f"edge[1][{axis}]"

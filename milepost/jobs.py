@@ -18,6 +18,7 @@ from milepost.plans import (
     segments,
     spatial,
     steps,
+    travel_times,
     versions,
 )
 from milepost.streaming import catalog as catalog_streams
@@ -34,6 +35,7 @@ _MODULES = (
     schemas,
     quality,
     spatial,
+    travel_times,
     publishing,
     estimates,
     steps,

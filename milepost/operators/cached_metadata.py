@@ -1,5 +1,7 @@
 """The cached segment metadata: checking it against the downloads, and building it anew."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +54,7 @@ def reconcile_with_downloads(cache: SnapshotStack, downloads: SnapshotStack) ->
 
     cached = cache.segments_of(based, COPIED_COLUMNS, by=["snapshot_id", "base_id"])
     base = downloads.segments_of(bases, COPIED_COLUMNS, by=["base_id"])
-    base = base.select("tmc", "base_id", copied.alias("base"))
+    base = materialize(base.select("tmc", "base_id", copied.alias("base")))
     matches = (
         cached.join(base, ["tmc", "base_id"], "left")
         .groupBy("snapshot_id")
@@ -77,8 +79,16 @@ def reconcile_with_downloads(cache: SnapshotStack, downloads: SnapshotStack) ->
     )
 
 
+def with_checksums(downloads: SnapshotStack) -> SnapshotStack:
+    """The stack with a ``checksum`` of each snapshot, computed once."""
+    return replace(downloads, snapshots=materialize(checksum_snapshots(downloads)))
+
+
 def find_stale(cached: DataFrame, downloads: SnapshotStack) -> DataFrame:
-    """For each chain of downloads, the real changes that its newest cached snapshot has missed."""
+    """For each chain of downloads, the real changes that its newest cached snapshot has missed.
+
+    The downloads come from ``with_checksums``.
+    """
     newest = (
         cached.filter("stamp_time IS NOT NULL")
         .groupBy(*STATE_YEAR)
@@ -87,7 +97,7 @@ def find_stale(cached: DataFrame, downloads: SnapshotStack) -> DataFrame:
             F.max("stamp_time").alias("cached_at"),
         )
     )
-    snapshots = materialize(checksum_snapshots(downloads))
+    snapshots = downloads.snapshots
     previous = snapshots.selectExpr("snapshot_id + 1 AS snapshot_id", "checksum AS prev_checksum")
     is_missed = F.expr("""
         (chain_position = 0 OR NOT checksum <=> prev_checksum)

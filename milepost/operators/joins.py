@@ -6,10 +6,10 @@ at all. Otherwise the join shuffles, with the hot keys salted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.values import row_hash
+from milepost.functions.values import row_hash, total
 from milepost.operators.execution import materialize, materialize_measured
 
 BROADCAST_LIMIT_SETTING = "spark.milepost.broadcastLimitBytes"
@@ -33,9 +33,14 @@ def join_lookup(
 
 def measure_lookup(facts: DataFrame) -> tuple[DataFrame, bool]:
     """Materialize a table of facts, and tell whether its size allows a broadcast."""
-    n_bytes = F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)
-    stored, measured = materialize_measured(facts, n_bytes=n_bytes)
-    return stored, (measured["n_bytes"] or 0) <= _setting(facts, BROADCAST_LIMIT_SETTING)
+    stored, measured = materialize_measured(facts, is_small=fits_broadcast(facts, "*"))
+    return stored, measured["is_small"]
+
+
+def fits_broadcast(facts: DataFrame, *columns: str) -> Column:
+    """An aggregate that tells whether the size of some columns of the facts allows a broadcast."""
+    n_bytes = total(F.octet_length(F.to_json(F.struct(*columns))) + _ROW_OVERHEAD_BYTES)
+    return n_bytes <= _setting(facts, BROADCAST_LIMIT_SETTING)
 
 
 def salted_join(

@@ -8,6 +8,7 @@ whether an old one arrives late.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.operators.execution import materialize
 from milepost.operators.stack import SnapshotStack
 
 _SEGMENT = ["tmc", "state"]
@@ -34,7 +35,8 @@ def merge_into(
     outdated = F.broadcast(outdated.distinct())  # at most 676 states
     master, ledger = (table.join(outdated, "state", "left_anti") for table in (master, ledger))
 
-    pending = stack.snapshots.join(ledger, _SNAPSHOT, "left_anti")
+    pending = materialize(stack.snapshots.join(ledger, _SNAPSHOT, "left_anti"))
+    stack = stack.narrowed_to(pending, with_predecessors=False)
     ledger = ledger.unionByName(pending.select(*_LEDGER))
     merged = _fold(master.drop("is_active").unionByName(_summarize(stack, pending)))
     return _mark_active(merged, ledger), ledger
@@ -43,25 +45,24 @@ def merge_into(
 def _summarize(stack: SnapshotStack, snapshots: DataFrame) -> DataFrame:
     """The master rows that the given snapshots alone would make.
 
-    Snapshots are counted on the narrow key columns, so the wide rows are shuffled only once.
+    Counting distinct snapshots would take a second scan. Instead a segment's rows are reduced for
+    64 snapshots at a time, whose sightings are the bits of one number.
     """
     rows = stack.rows_of(snapshots).filter("tmc IS NOT NULL")
-    newest_first = F.struct(F.expr("-snapshot_id AS age"), *stack.attributes)
-    values = rows.groupBy(*_SEGMENT).agg(F.min(newest_first).alias("newest"))
-    sightings = (
-        rows.select(*_SEGMENT, "snapshot_id")
-        .distinct()
-        .groupBy(*_SEGMENT)
-        .agg(
-            F.min("snapshot_id").alias("first_id"),
-            F.max("snapshot_id").alias("last_id"),
-            F.count("*").alias("n_snapshots"),
-        )
+    blocks = rows.groupBy(*_SEGMENT, F.expr("snapshot_id DIV 64")).agg(
+        F.min(F.struct(F.expr("-snapshot_id AS age"), *stack.attributes)).alias("newest"),
+        F.min("snapshot_id").alias("first_id"),
+        F.expr("bit_or(shiftleft(1L, int(snapshot_id % 64))) AS sightings"),
+    )
+    summary = blocks.groupBy(*_SEGMENT).agg(
+        F.min("newest").alias("newest"),
+        F.min("first_id").alias("first_id"),
+        F.expr("-min(newest.age) AS last_id"),
+        F.sum(F.bit_count("sightings")).alias("n_snapshots"),
     )
     for end in ("first", "last"):
         places = snapshots.select("snapshot_id", _place()).toDF(f"{end}_id", f"{end}_seen")
-        sightings = stack.attach(sightings, places, [f"{end}_id"])
-    summary = sightings.join(values, _SEGMENT)
+        summary = stack.attach(summary, places, [f"{end}_id"])
     return summary.select(*_SEGMENT, *_SIGHTINGS, "newest.*").drop("age")
 
 

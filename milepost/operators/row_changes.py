@@ -62,7 +62,10 @@ def count_shared_column_changes(stack: SnapshotStack, pairs: DataFrame) -> DataF
 
 
 def classify_versions(
-    stack: SnapshotStack, snapshots: DataFrame | None = None, symmetric: bool = False
+    stack: SnapshotStack,
+    snapshots: DataFrame | None = None,
+    symmetric: bool = False,
+    with_n_rows: bool = False,
 ) -> DataFrame:
     """Add a ``label`` that says how each snapshot differs from its predecessor.
 
@@ -75,12 +78,20 @@ def classify_versions(
         stack: A stack with column names.
         snapshots: The snapshots to label; all of the stack by default.
         symmetric: Whether added rows count as a change.
+        with_n_rows: Whether to add every snapshot's ``n_rows``, from the same scan.
     """
     snapshots = stack.snapshots if snapshots is None else snapshots
     is_first = F.col("prev_table_name").isNull()
     is_compared = ~is_first & ~F.col("schema_changed")
-    hashed = _hashed(stack).rows_of_pairs(snapshots.filter(is_compared))
-    counted = _add_surpluses(stack, snapshots, hashed)
+    if with_n_rows:
+        pairs = snapshots.withColumn("compares", is_compared)
+        pairs = pairs.withColumn("prev_table_name", F.expr("IF(compares, prev_table_name, NULL)"))
+        # Rows that are only counted lose their fingerprint, so they add up before the shuffle.
+        masked = {name: F.expr(f"IF(compares, {name}, 0)") for name in FINGERPRINT}
+        hashed = _hashed(stack).rows_of_pairs(pairs, ["compares"]).withColumns(masked)
+    else:
+        hashed = _hashed(stack).rows_of_pairs(snapshots.filter(is_compared))
+    counted = _add_surpluses(stack, snapshots, hashed, with_n_rows)
     label = (
         F.when(is_first, INITIAL_VERSION)
         .when(F.col("schema_changed"), SCHEMA_CHANGED)
@@ -174,16 +185,19 @@ def _hashed(stack: SnapshotStack) -> SnapshotStack:
     return stack.with_rows(stack.rows.select(*SNAPSHOT_KEY, *fingerprint(stack.content_fields)))
 
 
-def _add_surpluses(stack: SnapshotStack, snapshots: DataFrame, hashed: DataFrame) -> DataFrame:
+def _add_surpluses(
+    stack: SnapshotStack, snapshots: DataFrame, hashed: DataFrame, with_n_rows: bool = False
+) -> DataFrame:
+    totals = {"n_removed": "greatest(-change, 0)", "n_added": "greatest(change, 0)"}
+    if with_n_rows:
+        totals["n_rows"] = "n_current"
     surpluses = (
         hashed.groupBy("snapshot_id", *FINGERPRINT)
-        .agg(F.expr("sum(IF(is_previous, -1, 1)) AS change"))
-        .filter("change != 0")
-        .groupBy("snapshot_id")
         .agg(
-            F.expr("sum(greatest(-change, 0)) AS n_removed"),
-            F.expr("sum(greatest(change, 0)) AS n_added"),
+            F.expr("sum(IF(is_previous, -1, 1)) AS change"),
+            F.expr("count_if(NOT is_previous) AS n_current"),
         )
+        .groupBy("snapshot_id")
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in totals.items()))
     )
-    counted = stack.attach(snapshots, surpluses, BY_ID, "left")
-    return counted.fillna(0, ["n_removed", "n_added"])
+    return stack.attach(snapshots, surpluses, BY_ID, "left").fillna(0, list(totals))

@@ -1,10 +1,13 @@
 """A family's snapshots together with the table that stacks all their rows."""
 
+import itertools
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -12,12 +15,18 @@ from milepost.functions.json_text import parse_strict
 from milepost.functions.values import canonical, has_unordered_parts, identifier
 from milepost.model import SNAPSHOT_KEY, STATE_YEAR, Family
 from milepost.operators.chains import named_like, pairs_of
+from milepost.operators.execution import materialize_measured
 from milepost.operators.inventory import attach_columns, column_names
-from milepost.operators.joins import measure_lookup, salted_join
+from milepost.operators.joins import fits_broadcast, join_lookup
 
 BY_ID = ["snapshot_id"]
+# Marks a column of the files whose own name, such as ``state``, could be taken for one of ours.
+CONTENT_PREFIX = "file:"
 _POSITION_BITS = 32
-_MAX_PUSHED_SNAPSHOTS = 100
+_RANGES_PER_YEAR = 4
+_MAX_RANGES = 64
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,7 +41,8 @@ class SnapshotStack:
             name. With a column inventory, there are also ``columns``, ``prev_columns`` and
             ``schema_changed``.
         rows: The stacked rows under ``state`` and ``table_name``, those of copies included.
-        is_small: Whether ``snapshots`` was measured to be small enough for a broadcast.
+        is_small: Whether ``snapshots`` was measured to be small enough for a broadcast, with all
+            its columns.
     """
 
     family: Family
@@ -70,17 +80,15 @@ class SnapshotStack:
         """The same snapshots over other rows, which may hold maps, records and JSON text."""
         return replace(self, rows=comparable_rows(rows, json_columns))
 
-    def narrowed_to(self, snapshots: DataFrame) -> "SnapshotStack":
-        """A stack for work on just these snapshots and their predecessors.
+    def narrowed_to(self, snapshots: DataFrame, with_predecessors: bool = True) -> "SnapshotStack":
+        """A stack for work on just these snapshots, and by default their predecessors.
 
-        If they are few, their names become a filter that Parquet checks against its statistics.
-        Other snapshots' rows are then skipped even if the stacked table is not partitioned.
+        However many they are, a few ranges of names per year cover them. Parquet checks those
+        against its statistics, so it skips other snapshots even if the table is not partitioned.
         """
-        found = snapshots.select("table_name", "prev_table_name").take(_MAX_PUSHED_SNAPSHOTS + 1)
-        if len(found) > _MAX_PUSHED_SNAPSHOTS:
-            return self
-        names = sorted({name for pair in found for name in pair if name})
-        return replace(self, rows=self.rows.filter(F.col("table_name").isin(names)))
+        names = ["table_name", "prev_table_name"] if with_predecessors else ["table_name"]
+        tables = snapshots.select(*STATE_YEAR, F.explode(F.array(*names)).alias("table_name"))
+        return replace(self, rows=self.rows.filter(_covering(tables.dropna(), self.family)))
 
     def attach(
         self,
@@ -90,10 +98,14 @@ class SnapshotStack:
         how: str = "inner",
         costly: bool = True,
     ) -> DataFrame:
-        """Like ``join_lookup``, for facts of a row or two per snapshot, which need no measuring."""
+        """Like ``join_lookup``, for facts of a row or two per snapshot.
+
+        If the whole snapshot table is small they need no measuring. Otherwise they are measured
+        on their own, because names and ids are far narrower than that table.
+        """
         if self.is_small:
             return rows.join(F.broadcast(facts), list(keys), how)
-        return salted_join(rows, facts, keys, how, costly)
+        return join_lookup(rows, facts, keys, how, costly)
 
     def rows_of(self, snapshots: DataFrame, carry: Sequence[str] = ("snapshot_id",)) -> DataFrame:
         """The rows of the given snapshots, each with the ``carry`` columns of its snapshot.
@@ -158,17 +170,30 @@ def stack_snapshots(
         rows: Each family's stacked rows, under ``table_schema`` and ``table_name``.
         columns: The live columns of the tables, for jobs that compare column names.
     """
+    lacking = F.lit(None).cast("string")
     if columns is not None:
+        held = {
+            family.name: [name.removeprefix(CONTENT_PREFIX).lower() for name in stacked.columns]
+            for family, stacked in rows.items()
+        }
+        held = F.create_map(*map(F.lit, itertools.chain(*held.items())))[F.col("family")]
+        lacking = F.array_min(F.array_except(F.expr("transform(columns, c -> lower(c))"), held))
         relations = column_names(columns.filter(named_like(list(rows))))
         changed = F.expr("prev_table_name IS NOT NULL AND columns != prev_columns")
         snapshots = attach_columns(snapshots, relations).withColumn("schema_changed", changed)
-    snapshots, is_small = measure_lookup(snapshots.withColumn("snapshot_id", _snapshot_id()))
+    snapshots, measured = materialize_measured(
+        snapshots.withColumn("snapshot_id", _snapshot_id()),
+        is_small=fits_broadcast(snapshots, "*"),
+        lacking=F.min(lacking),
+    )
+    if measured["lacking"] is not None:
+        log.warning("The declared column %r is in no file and is not compared", measured["lacking"])
     return [
         SnapshotStack(
             family,
             snapshots.filter(F.col("family") == family.name),
             comparable_rows(stacked).withColumnRenamed("table_schema", "state"),
-            is_small,
+            measured["is_small"],
         )
         for family, stacked in rows.items()
     ]
@@ -200,6 +225,29 @@ def chain_start(snapshot_id: Column | str = "snapshot_id") -> Column:
     return F.shiftleft(chain_of(snapshot_id), _POSITION_BITS)
 
 
+def _covering(tables: DataFrame, family: Family) -> Column:
+    """A condition of bounded size on ``state`` and ``table_name`` that all the tables meet."""
+    day = F.substring("table_name", 1, len(f"{family.name}_yyyy_vyyyyMMdd")).alias("day")
+    days = tables.groupBy("data_year", day).agg(
+        F.min("table_name").alias("first"),
+        F.max("table_name").alias("last"),
+        F.collect_set("state").alias("states"),
+    )
+    part = F.ntile(_RANGES_PER_YEAR).over(Window.partitionBy("data_year").orderBy("day"))
+    parts = days.withColumn("part", part).groupBy("data_year", "part")
+    states = F.array_distinct(F.flatten(F.collect_set("states")))
+    # A few rows per year, with at most 676 states each.
+    found = sorted(parts.agg(F.min("first"), F.max("last"), states).collect())
+
+    condition = F.lit(False)
+    for neighbours in itertools.batched(found, math.ceil(len(found) / _MAX_RANGES) or 1):
+        _, _, firsts, lasts, states = zip(*neighbours)
+        is_named = F.col("table_name").between(firsts[0], lasts[-1])
+        # States are two letters, so they need no escaping.
+        condition |= is_named & F.expr(f"state IN ({str(sorted(set().union(*states)))[1:-1]})")
+    return condition
+
+
 def _snapshot_id() -> Column:
     chain = F.conv("state", 36, 10).cast("bigint") * 10_000 + F.col("data_year")
     return F.shiftleft(chain, _POSITION_BITS) + F.col("chain_position")

@@ -12,6 +12,7 @@ from milepost.operators.shapes import OFF_GLOBE, valid_shapes
 
 TILE = ["z", "x", "y"]
 MAX_ZOOM = 24
+RESOLUTION = 4096
 # A layer's state and year become part of its tiles' address.
 _HAS_LAYER = r"state RLIKE r'\A\w+\z' AND data_year BETWEEN 1 AND 9999"
 
@@ -49,11 +50,12 @@ def undrawn_shapes(shapes: DataFrame, pieces: DataFrame) -> DataFrame:
     return reasons.filter("reason IS NOT NULL")
 
 
-def cut_into_tiles(pieces: DataFrame, zooms: Sequence[int]) -> DataFrame:
+def cut_into_tiles(pieces: DataFrame, zooms: Sequence[int], resolution: int = 0) -> DataFrame:
     """One row per piece and tile that it reaches, with the clipped piece as a GeoJSON ``feature``.
 
     A piece is first cut into columns of the grid and each column then into tiles, so a long
     diagonal line costs as many rows as it has tiles, not as many as its bounding box covers.
+    With a ``resolution``, lines and rings are thinned to that many steps across a tile.
     """
     if not zooms or not all(0 <= zoom <= MAX_ZOOM for zoom in zooms):
         raise ValueError(f"Give one or more zoom levels from 0 to {MAX_ZOOM}")
@@ -74,6 +76,9 @@ def cut_into_tiles(pieces: DataFrame, zooms: Sequence[int]) -> DataFrame:
     cells = _clip(
         cells, tiles.LATITUDE, tiles.north_edge(y + 1, n_tiles), tiles.north_edge(y, n_tiles)
     )
+    if resolution:
+        step = f"360D / {resolution} / shiftleft(1L, z)"
+        cells = cells.withColumn("paths", F.expr(tiles.thin_paths("paths", "kind", step)))
     return cells.select(*STATE_YEAR, *TILE, "shape_id", _feature().alias("feature"))
 
 

@@ -84,6 +84,11 @@ def measure_layers(shapes: DataFrame, geography: DataFrame) -> DataFrame:
         F.sum("n_valid").alias("n_valid"),
         F.expr("count_if(n_valid > 0 AND tmc IS NOT NULL) AS n_codes"),
     )
+    return judge_layers(layers, geography)
+
+
+def judge_layers(layers: DataFrame, geography: DataFrame) -> DataFrame:
+    """Add to rows with a state and year its code, and the ``rejection`` if it can get no view."""
     rejection = """CASE WHEN geography_version IS NULL THEN 'NO_STATE_CODE'
                         WHEN (data_year BETWEEN 1 AND 9999) IS NOT TRUE THEN 'BAD_YEAR' END"""
     coded = layers.join(state_codes(geography), "state", "left")

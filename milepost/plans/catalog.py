@@ -138,9 +138,11 @@ def backfill_source_metadata(
     return sources.select("id", "name", *TABLE_KEY, "is_filled", "metadata")
 
 
-def backfill(catalog: Catalog, change: Change, schema_name: str) -> DataFrame:
+def backfill(
+    catalog: Catalog, change: Change, schema_name: str, columns: DataFrame | None = None
+) -> DataFrame:
     """Write the backfilled sources as part of a change, and return them with ``is_filled``."""
-    columns = catalog.lake.live_columns()
+    columns = catalog.lake.live_columns() if columns is None else columns
     sources = catalog_upkeep.backfill_source_metadata(
         catalog.sources, catalog.views, columns, schema_name
     )

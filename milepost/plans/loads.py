@@ -17,7 +17,9 @@ from milepost.model import (
     READINGS,
     READINGS_SOURCE,
     ROAD_FAMILIES,
+    SHAPES,
     SHAPES_SOURCE,
+    STATE_YEAR,
     VIEWS,
     Family,
 )
@@ -213,17 +215,20 @@ def load_shape_views(
 ) -> DataFrame:
     """Catalog the yearly map layers, with their counts of shapes, valid shapes and codes.
 
-    Layers without a state code or a proper year are counted in ``rejected_shapes``. A rerun
-    updates the views.
+    The shapes of layers without a state code or a proper year are listed in ``rejected_shapes``.
+    A rerun updates the views.
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
+    geography = catalog.lake.read(GEOGRAPHY)
+    shape_ids = catalog.lake.read(SHAPES).select("shape_id", *STATE_YEAR)
     views = _upsert_measured(
         catalog,
-        view_records.measure_layers(catalog.lake.shapes(), catalog.lake.read(GEOGRAPHY)),
+        view_records.measure_layers(catalog.lake.shapes(), geography),
         counts=view_records.LAYER_COUNTS,
         make_records=view_records.layer_view_records,
         source_name=SHAPES_SOURCE,
         rejects_table=REJECTED_SHAPES,
+        judged_rows=view_records.judge_layers(shape_ids, geography),
     )
     return views.select(*_PERIOD_VIEW, *view_records.LAYER_COUNTS)
 
@@ -255,8 +260,12 @@ def _upsert_measured(
     make_records: Callable[[DataFrame, int | None], DataFrame],
     source_name: str,
     rejects_table: str,
+    judged_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Store a view per measured group without a ``rejection``. ``counts[0]`` counts its rows."""
+    """Store a view per measured group without a ``rejection``. ``counts[0]`` counts its rows.
+
+    The other groups go to the rejects table, or in their place the rejected ``judged_rows``.
+    """
     source_id = catalog.source_id(source_name)
     if source_id is None:
         log.error("Nothing was loaded: the source %s is not registered", source_name)
@@ -266,9 +275,10 @@ def _upsert_measured(
     records = make_records(measured.filter("rejection IS NULL"), source_id)
     records = records.withColumn("statistics", F.to_json(F.struct(*counts)))
     with catalog.store.commit() as change:
-        rejected = change.replace(rejects_table, measured.filter("rejection IS NOT NULL"))
+        judged = measured if judged_rows is None else judged_rows
+        change.replace(rejects_table, judged.filter("rejection IS NOT NULL"))
         views = catalog.upsert_views(change, records)
     if change.n_written[rejects_table]:
-        n_rows = rejected.agg(F.sum(counts[0])).first()[0]
+        n_rows = measured.filter("rejection IS NOT NULL").agg(F.sum(counts[0])).first()[0]
         log.warning("%d rows of %s got no view; see %s", n_rows, source_name, rejects_table)
     return views

@@ -1,34 +1,75 @@
 """The cached segment metadata: is it right, is it current, and building it anew."""
 
 import datetime
+import logging
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.model import COLUMNS, GEOGRAPHY, LISTING, METADATA, READINGS, STATE_YEAR, TABLE_KEY
+from milepost.functions.json_text import recorded_label
+from milepost.functions.names import qualified_name
+from milepost.model import (
+    CHANGE_LABELS,
+    COLUMNS,
+    GEOGRAPHY,
+    LISTING,
+    METADATA,
+    READINGS,
+    SNAPSHOT_KEY,
+    STATE_YEAR,
+    TABLE_KEY,
+)
 from milepost.operators import cached_metadata
+from milepost.operators.constraints import constraint_violations
+from milepost.operators.execution import materialize, materialize_measured
+from milepost.operators.stack import SnapshotStack
+from milepost.plans.loads import LoadRefusedError, append_snapshots, report_refusal
+from milepost.plans.quality import CATALOG_RULES
+from milepost.sources.catalog import SNAPSHOTS_LOCATION, Catalog
 from milepost.sources.footers import declare_columns
 from milepost.sources.lake import Lake
-from milepost.sources.store import TableStore
+from milepost.sources.store import Change, TableStore
+from milepost.streaming.catalog import stream_change_alerts
+
+__all__ = [
+    "build_segment_metadata",
+    "metadata_reconciliation",
+    "rebuild_stale_metadata",
+    "stale_metadata_snapshots",
+]
+
+REBUILD_PLAN = "rebuild_plan"
+REBUILT_VIEWS = "rebuilt_views"
+VIOLATIONS = "catalog_violations"
+_STAMP_FORMAT = "%Y%m%d%H%M%S"
+# Columns of a download that only a full build copies.
+_FULL_BUILD_ONLY = ("direction", "f_system")
 
-__all__ = ["build_segment_metadata", "metadata_reconciliation", "stale_metadata_snapshots"]
+log = logging.getLogger(__name__)
 
-_STAMP_FORMAT = "%Y%m%d%H%M%S"
 
+def metadata_reconciliation(
+    spark: SparkSession, data_dir: str, snapshots_dir: str | None = None
+) -> DataFrame:
+    """Check each cached snapshot against the download that was current when it was made.
 
-def metadata_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each cached snapshot against the download that was current when it was made."""
-    downloads, cache = Lake(spark, data_dir).stacks()
+    Snapshots that were built at ``snapshots_dir`` are checked too.
+    """
+    downloads, cache = Lake(spark, data_dir, snapshots_dir).stacks()
     return cached_metadata.reconcile_with_downloads(cache, downloads)
 
 
-def stale_metadata_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_metadata_snapshots(
+    spark: SparkSession, data_dir: str, snapshots_dir: str | None = None
+) -> DataFrame:
     """Decide per state and year if the cache is CURRENT, STALE or MISSING.
 
-    A download that changed no row does not make the cache stale.
+    A download that changed no row does not make the cache stale. Snapshots that were built at
+    ``snapshots_dir`` count as part of the cache.
     """
-    downloads, cache = Lake(spark, data_dir).stacks()
-    return cached_metadata.find_stale(cache.snapshots, downloads)
+    downloads, cache = Lake(spark, data_dir, snapshots_dir).stacks()
+    return cached_metadata.find_stale(cache.snapshots, cached_metadata.with_checksums(downloads))
 
 
 def build_segment_metadata(
@@ -40,30 +81,161 @@ def build_segment_metadata(
     Earlier snapshots stay untouched, and so does one that already exists under this ``stamp``,
     which is yyyyMMddHHmmss and by default the present time in UTC.
     """
-    stamp = stamp or datetime.datetime.now(datetime.UTC).strftime(_STAMP_FORMAT)
-    if datetime.datetime.strptime(stamp, _STAMP_FORMAT).strftime(_STAMP_FORMAT) != stamp:
-        raise ValueError(f"The stamp {stamp!r} is not written as yyyyMMddHHmmss")
+    stamp = _checked(stamp or datetime.datetime.now(datetime.UTC).strftime(_STAMP_FORMAT))
     lake, store = Lake(spark, data_dir), TableStore(spark, output_dir)
     downloads, is_stamped = lake.downloads(), F.col("table_name").endswith(f"_v{stamp}")
+    if store.has(LISTING):
+        built = lake.snapshots([METADATA], store.read(LISTING).filter(is_stamped))
+        downloads = _of_chains(downloads, downloads.latest.join(built, STATE_YEAR, "left_anti"))
+    with store.commit() as change:
+        _write_snapshots(change, lake, downloads, stamp)
 
-    def unwritten(per_year: DataFrame) -> DataFrame:
-        name = F.format_string(f"{METADATA.name}_%04d_v{stamp}", "data_year").alias("table_name")
-        named = per_year.select(F.col("state").alias("table_schema"), name, "*").drop("state")
-        if not store.has(LISTING):
-            return named
-        return downloads.attach(
-            named, store.read(LISTING).filter(is_stamped), TABLE_KEY, "left_anti"
-        )
+    stored = store.read(METADATA.name).filter(is_stamped).withColumnRenamed("table_schema", "state")
+    year = F.substring("table_name", len(METADATA.name) + 2, 4).cast("int").alias("data_year")
+    return stored.select("state", year, *stored.drop(*SNAPSHOT_KEY, *_FULL_BUILD_ONLY).columns)
+
+
+def rebuild_stale_metadata(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots_dir: str | None = None,
+    catalog_dir: str | None = None,
+    stamp: str = "20260101000000",
+) -> DataFrame:
+    """Rebuild the missing and stale metadata, catalog it, raise alerts and check the outcome.
 
+    The new snapshots get the ``stamp`` and go to ``snapshots_dir``, by default the catalog's own
+    location. Broken catalog rules are stored in ``catalog_violations``. Returns one row per chain
+    of downloads with its status before and after, and what was built for it. A stopped run is
+    resumed by the next call with its stamp, and a call after a finished run adds nothing.
+    """
+    store = TableStore(spark, snapshots_dir or catalog_dir)
+    lake, progress = Lake(spark, data_dir, store.location), f"rebuild:{_checked(stamp)}"
+    downloads = cached_metadata.with_checksums(lake.downloads())
+    if store.note(progress) is None:
+        plan, has_work = _plan_rebuild(lake, downloads, stamp)
+        if has_work:
+            stale = _of_chains(downloads, plan.filter("table_name IS NOT NULL"))
+            with store.commit() as change:
+                _write_snapshots(change, lake, stale, stamp, left_out=_FULL_BUILD_ONLY)
+                change.replace(REBUILD_PLAN, plan)
+                change.set_note(progress, store.version + 1)
+
+    catalog = Catalog(spark, data_dir, catalog_dir, store.location)
+    views = catalog.views.limit(0)
+    if built_at := store.note(progress):
+        plan = store.at(built_at).read(REBUILD_PLAN)
+        views = _catalog_once(catalog, store.at(built_at))
+    _report_violations(catalog)
+    alerts = stream_change_alerts(spark, data_dir, catalog.store.location)
+    outcome = _rebuild_outcome(catalog.lake, downloads, plan, views, alerts)
+    with TableStore(spark, store.location).commit() as change:
+        change.set_note(progress, None)
+    return outcome
+
+
+def _checked(stamp: str) -> str:
+    if datetime.datetime.strptime(stamp, _STAMP_FORMAT).strftime(_STAMP_FORMAT) != stamp:
+        raise ValueError(f"The stamp {stamp!r} is not written as yyyyMMddHHmmss")
+    return stamp
+
+
+def _new_name(stamp: str) -> Column:
+    return F.format_string(f"{METADATA.name}_%04d_v{stamp}", "data_year")
+
+
+def _of_chains(downloads: SnapshotStack, chains: DataFrame) -> SnapshotStack:
+    """The latest downloads of just these states and years."""
+    latest = materialize(downloads.latest.join(chains, STATE_YEAR, "left_semi"))
+    return replace(downloads.narrowed_to(latest, with_predecessors=False), snapshots=latest)
+
+
+def _write_snapshots(
+    change: Change, lake: Lake, downloads: SnapshotStack, stamp: str, left_out: tuple[str, ...] = ()
+) -> None:
+    """Add a snapshot for each chain. Columns that are left out are undeclared, and null."""
+    key = F.col("state").alias("table_schema"), _new_name(stamp).alias("table_name")
     segments = cached_metadata.build_metadata(
         downloads, lake.shapes(), lake.read(READINGS), lake.read(GEOGRAPHY)
     )
-    with store.commit() as change:
-        rows = change.append(METADATA.name, unwritten(segments))
-        years = unwritten(downloads.latest.select(*STATE_YEAR))
-        listed = years.selectExpr(*TABLE_KEY, "localtimestamp() AS listed_at")
-        tables = change.append(LISTING, listed)
-        change.append(COLUMNS, declare_columns(tables, rows.drop(*TABLE_KEY).schema))
-
-    stored = store.read(METADATA.name).filter(is_stamped).withColumnRenamed("table_schema", "state")
-    return stored.drop("table_name", "direction", "f_system")
+    rows = segments.select(*key, *segments.drop(*STATE_YEAR).columns)
+    declared = change.append(METADATA.name, rows.drop(*left_out).to(rows.schema)).drop(*left_out)
+    listed = downloads.latest.select(*key, F.localtimestamp().alias("listed_at"))
+    tables = change.append(LISTING, listed)
+    change.append(COLUMNS, declare_columns(tables, declared.drop(*TABLE_KEY).schema))
+
+
+def _plan_rebuild(lake: Lake, downloads: SnapshotStack, stamp: str) -> tuple[DataFrame, bool]:
+    """Each chain's ``old_status`` and the ``table_name`` to build; and whether there is any."""
+    cached = materialize(lake.snapshots([METADATA]))
+    taken = cached.filter(F.col("stamp") == stamp).selectExpr(*STATE_YEAR, "true AS is_taken")
+    name = F.when(F.expr("status != 'CURRENT' AND is_taken IS NULL"), _new_name(stamp))
+    plan, measured = materialize_measured(
+        cached_metadata.find_stale(cached, downloads)
+        .join(taken, STATE_YEAR, "left")
+        .select(*STATE_YEAR, F.col("status").alias("old_status"), name.alias("table_name")),
+        n_to_build=F.count("table_name"),
+    )
+    return plan, measured["n_to_build"] > 0
+
+
+def _catalog_once(catalog: Catalog, built: TableStore) -> DataFrame:
+    """The views of the snapshots in one commit, appended unless a stopped run has done that."""
+    this_build = [built.location, built.version]
+    if catalog.store.note(REBUILT_VIEWS) != this_build:
+        (cache,) = catalog.lake.stacks([METADATA], with_columns=True)
+        new = materialize(cache.snapshots.join(built.read(REBUILD_PLAN), SNAPSHOT_KEY, "left_semi"))
+        with catalog.store.commit() as change:
+            try:
+                stacks = [replace(cache.narrowed_to(new), snapshots=new)]
+                views = append_snapshots(catalog, change, stacks)
+            except LoadRefusedError as refusal:
+                report_refusal(change, refusal)
+                views = catalog.views.limit(0)
+            change.replace(REBUILT_VIEWS, views)
+            change.set_note(REBUILT_VIEWS, this_build)
+            change.set_note(SNAPSHOTS_LOCATION, built.location)
+    return catalog.store.read(REBUILT_VIEWS)
+
+
+def _report_violations(catalog: Catalog) -> None:
+    violations = materialize(constraint_violations(catalog.read, CATALOG_RULES))
+    if n_broken := violations.count():
+        log.warning("%d keys break a rule of the catalog; see %s", n_broken, VIOLATIONS)
+    if n_broken or catalog.store.has(VIOLATIONS):
+        catalog.store.publish(VIOLATIONS, violations)
+
+
+def _rebuild_outcome(
+    lake: Lake, downloads: SnapshotStack, plan: DataFrame, views: DataFrame, digest: DataFrame
+) -> DataFrame:
+    """The plan with what is now stored for it."""
+    counts = {"n_rows": "*", "n_speeds": "avg_speed", "n_boxes": "bounding_box"}
+    (cache,) = lake.stacks([METADATA])
+    sizes = (
+        cache.narrowed_to(plan, with_predecessors=False)
+        .rows.groupBy(*SNAPSHOT_KEY)
+        .agg(*(F.count(column).alias(name) for name, column in counts.items()))
+    )
+    alert = ["source_id", "alert_date", "data_table"]
+    alerts = digest.withColumn("data_table", F.explode("data_tables"))
+    labels = (
+        views.withColumn("alert_date", F.to_date("last_updated"))
+        .join(alerts.selectExpr(*alert, "true AS is_listed"), alert, "left")
+        .select("data_table", recorded_label(F.col("statistics")).alias("label"), "is_listed")
+    )
+    return (
+        plan.withColumn("data_table", qualified_name("state", "table_name"))
+        .join(sizes, SNAPSHOT_KEY, "left")
+        .join(labels, "data_table", "left")
+        .join(cached_metadata.find_stale(cache.snapshots, downloads), STATE_YEAR)
+        .selectExpr(
+            *STATE_YEAR,
+            "old_status",
+            "table_name AS new_table",
+            *(f"IF(table_name IS NULL, NULL, coalesce({name}, 0)) AS {name}" for name in counts),
+            "label",
+            f"(is_listed AND label IN {tuple(CHANGE_LABELS)}) IS TRUE AS is_alerted",
+            "status AS new_status",
+        )
+    )

@@ -59,7 +59,7 @@ def export_snapshot_folders(
     lake = Lake(spark, data_dir)
     with TableStore(spark, output_dir).commit() as change:
         root = change.replace_folder(FOLDER_EXPORT)
-        written = write_snapshot_folders(lake.downloads(), lake.live_columns(), root)
+        written = write_snapshot_folders([lake.downloads()], lake.live_columns(), root)
     log.info("Snapshot folders are in %s", root)
     return written
 
@@ -102,39 +102,35 @@ def publish_map_tiles(
     catalog_dir: str | None = None,
     zooms: Sequence[int] = (3, 5, 7),
     base_url: str | None = None,
+    resolution: int = tiling.RESOLUTION,
 ) -> DataFrame:
     """Cut each map layer into z/x/y tiles of GeoJSON, and record their address in its view.
 
-    The tiles are written below ``catalog_dir`` and appear in the same commit as ``tiles_url``.
-    ``base_url`` is the address under which that folder is served. A layer without a view gets
-    one. Returns one row per tile with its size, its view and the layer's address template.
+    Each tile is one FeatureCollection. The tiles are written below ``catalog_dir`` and appear in
+    the same commit as ``tiles_url``. ``base_url`` is the address under which that folder is served.
+    Lines are thinned to ``resolution`` steps across a tile, or with 0 not at all; no feature is
+    dropped. A layer without a view gets one. Returns one row per tile with its size, its view and
+    the layer's address template.
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
     pieces = materialize(tiling.drawable_pieces(catalog.lake.shapes()))
-    features = materialize(tiling.cut_into_tiles(pieces.filter("is_on_globe"), zooms))
-    tile = [*STATE_YEAR, *tiling.TILE]
+    features = tiling.cut_into_tiles(pieces.filter("is_on_globe"), zooms, resolution)
 
     with catalog.store.commit() as change:
         root = change.replace_folder(TILE_EXPORT)
-        exports.write_lines(features.drop("shape_id"), root, tile)
+        sizes = exports.write_feature_collections(features, root, [*STATE_YEAR, *tiling.TILE])
         if base_url is not None:
             root = base_url.rstrip("/") + root.removeprefix(catalog.store.location)
-        views = _point_views_at(catalog, change, features.select(*STATE_YEAR).distinct(), root)
+        views = _point_views_at(catalog, change, sizes.select(*STATE_YEAR).distinct(), root)
         change.replace(UNDRAWN_SHAPES, tiling.undrawn_shapes(catalog.lake.read(SHAPES), pieces))
     if n_undrawn := change.n_written[UNDRAWN_SHAPES]:
         log.warning("%d shapes are not drawn in full; see %s", n_undrawn, UNDRAWN_SHAPES)
-
-    sizes = features.groupBy(*tile).agg(
-        F.count("*").alias("n_features"), F.sum(F.octet_length("feature") + 1).alias("n_bytes")
-    )
     return sizes.join(views.selectExpr(*STATE_YEAR, "id AS view_id", "tiles_url"), STATE_YEAR)
 
 
 def _point_views_at(catalog: Catalog, change: Change, layers: DataFrame, root: str) -> DataFrame:
     """Store each layer's ``tiles_url``, and return the layers with it and their view's ``id``."""
-    template = F.format_string(
-        "%s/%s/z={z}/x={x}/y={y}", F.lit(root), exports.folder_of(STATE_YEAR)
-    )
+    template = F.concat_ws("/", F.lit(root), *STATE_YEAR, F.lit("{z}/{x}/{y}.geojson"))
     layers = layers.withColumn("tiles_url", template)
     source_id = catalog.source_id(SHAPES_SOURCE)
     if source_id is None:

@@ -23,6 +23,7 @@ from milepost.operators.constraints import ForeignKey, NotNull, Rule, Unique
 from milepost.operators.execution import union_all
 from milepost.operators.row_validation import offending_rows
 from milepost.sources import files
+from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
 
@@ -38,6 +39,15 @@ __all__ = [
 ]
 
 QUARANTINED_ROWS = "quarantined_rows"
+CATALOG_RULES = (
+    Unique("source_pk", [SOURCES], ["id"]),
+    Unique("view_pk", [VIEWS], ["id"]),
+    Unique("name_unique", [SOURCES], ["name"]),
+    NotNull("id_not_null", [SOURCES, VIEWS], "id"),
+    NotNull("name_not_null", [SOURCES], "name"),
+    NotNull("view_source_not_null", [VIEWS], "source_id"),
+    ForeignKey("view_source_fk", VIEWS, "source_id", SOURCES, "id"),
+)
 LAKE_RULES = (
     Unique("source_pk", [SOURCES], ["id"]),
     Unique("view_pk", [VIEWS], ["id"]),
@@ -52,17 +62,22 @@ LAKE_RULES = (
 
 
 def constraint_violations(
-    spark: SparkSession, data_dir: str, rules: str | Sequence[Rule] = LAKE_RULES
+    spark: SparkSession,
+    data_dir: str,
+    rules: str | Sequence[Rule] = LAKE_RULES,
+    catalog_dir: str | None = None,
 ) -> DataFrame:
     """Find the rows that break key, not-null, foreign-key and allowed-value rules.
 
-    ``rules`` is a list of rules, or the path of a JSON file that lists them.
+    ``rules`` is a list of rules, or the path of a JSON file that lists them. With ``catalog_dir``,
+    the tables stored there are checked in place of the lake's.
     """
     if isinstance(rules, str):
         rules = [
             constraints.rule_from_settings(r) for r in json.loads(files.read_text(spark, rules))
         ]
-    return constraints.constraint_violations(Lake(spark, data_dir).read, rules)
+    catalog = Catalog.existing(spark, data_dir, catalog_dir)
+    return constraints.constraint_violations(catalog.read, rules)
 
 
 def validate_rows_against_schema(

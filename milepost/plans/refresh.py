@@ -2,26 +2,30 @@
 
 Each stage commits its writes together with a record of its outcome. A restart therefore finds a
 stage either finished or never begun, and goes on with the first one that is not finished.
+A last commit records that the run has ended.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.json_text import recorded_label
-from milepost.model import CHANGE_LABELS, DESCRIPTORS, LISTING, ROAD_FAMILIES, SOURCES, VIEWS
+from milepost.model import CHANGE_LABELS, DESCRIPTORS, ROAD_FAMILIES, SOURCES, VIEWS, Family
 from milepost.operators.execution import union_all
+from milepost.operators.joins import join_lookup
 from milepost.operators.stack import SnapshotStack
 from milepost.plans.catalog import DEFAULT_SCHEMA_NAME, backfill, set_up
 from milepost.plans.loads import LoadRefusedError, append_snapshots, report_refusal
 from milepost.sources.catalog import Catalog
-from milepost.sources.lake import Lake
+from milepost.sources.folder_reader import SnapshotFolders
 from milepost.sources.store import Change, TableStore
 
-__all__ = ["catalog_refresh"]
+__all__ = ["catalog_refresh", "load_folders"]
+
+_FAMILIES = {family.name: family for family in ROAD_FAMILIES}
 
 log = logging.getLogger(__name__)
 
@@ -38,55 +42,104 @@ def catalog_refresh(
     A load that is refused appends nothing, and the later stages still run. Returns one row per
     source with what this run did to it.
 
-    Calling it again with the same ``run_id`` resumes the run. By default the id follows from the
-    listed tables and the descriptors, so a new run begins when either has changed.
+    A call resumes the last run if that was stopped, and otherwise begins a new one. A ``run_id``
+    names one run for good: calling again with it only retries the loads that were refused, and
+    then the backfill.
     """
     catalog = Catalog(spark, data_dir, catalog_dir)
-    run = RefreshRun(catalog.store, run_id or _inputs_id(catalog.lake, schema_name))
+    run = RefreshRun(catalog.store, run_id)
     run.stage("set_up", partial(_set_up, catalog))
     run.stage("register", partial(_register, catalog))
-    for stack in catalog.lake.stacks(ROAD_FAMILIES, with_columns=True):
-        run.stage(f"load_{stack.family.name}", partial(_load, catalog, stack))
-    run.stage("backfill", partial(_backfill, catalog, schema_name))
-    return _summarize(catalog, run)
+    _load_and_backfill(catalog, run, catalog.lake.stacks(with_columns=True), schema_name)
+    summary = _summarize(catalog, run)
+    run.end()
+    return summary
+
+
+def load_folders(
+    spark: SparkSession,
+    folders_dir: str,
+    lake_dir: str,
+    catalog_dir: str | None = None,
+    families: Sequence[str] = tuple(_FAMILIES),
+    schema_name: str = DEFAULT_SCHEMA_NAME,
+) -> DataFrame:
+    """Catalog a lake of ``<state>/<table_name>`` folders, with the files as its only description.
+
+    Each family is loaded and may be refused like ``load_identification_views``. Then the column
+    lists are backfilled from the folders' own columns. A stopped run is resumed by the next call.
+    Returns the appended views, each with the metadata of its source.
+
+    ``lake_dir`` supplies the state codes, and the sources and views that a new catalog starts
+    with. A family is the name of a road family or, from Python, any ``Family``.
+    """
+    if unknown := [f for f in families if not isinstance(f, Family) and f not in _FAMILIES]:
+        raise ValueError(f"The families {unknown} are not among {list(_FAMILIES)}")
+    families = [_FAMILIES.get(family, family) for family in families]
+    catalog, folders = Catalog(spark, lake_dir, catalog_dir), SnapshotFolders(spark, folders_dir)
+    run = RefreshRun(catalog.store, job=f"load_folders:{folders_dir}")
+    _load_and_backfill(catalog, run, map(folders.stack, families), schema_name, folders.columns())
+
+    views = _appended_views(catalog, run, families)
+    metadata = catalog.sources.join(views.selectExpr("source_id AS id").distinct(), "id")
+    metadata = metadata.selectExpr("id AS source_id", "metadata AS source_metadata")
+    described = join_lookup(views, metadata, ["source_id"])
+    run.end()
+    return described.select(*views.columns, "source_metadata")
 
 
 class RefreshRun:
     """The progress of one run, as recorded in the catalog's commits."""
 
-    def __init__(self, store: TableStore, run_id: str):
+    def __init__(self, store: TableStore, run_id: str | None = None, job: str = "refresh"):
         self._store = store
-        self._note = f"refresh:{run_id}"
+        self._is_named = bool(run_id)
+        self._note = f"{job}:{run_id or ''}"
 
     @property
     def outcomes(self) -> dict[str, dict]:
-        """For each stage that has run: whether it ``finished``, its ``commit`` and a ``report``."""
-        return self._store.note(self._note, {})
+        """For each stage that has run: if it ``finished``, its ``commits`` and a ``report``."""
+        return self._store.note(self._note) or {}
 
-    def stage(self, name: str, work: Callable[[Change], str]) -> None:
-        """Run a stage in a commit of its own, unless it has finished before."""
-        if self.after(name) is None:
+    def stage(self, name: str, work: Callable[[Change], str], needs: Sequence[str] = ()) -> None:
+        """Run a stage in a commit of its own, unless it has finished after all that it needs."""
+        latest = {stage: max(self._commits(stage), default=0) for stage in (name, *needs)}
+        if not latest[name] or latest[name] < max(latest.values()):
             with self._store.commit() as change:
-                outcome = {"commit": self._store.version + 1}
                 try:
-                    outcome.update(finished=True, report=work(change))
+                    commits = [*self._commits(name), self._store.version + 1]
+                    outcome = {"finished": True, "commits": commits, "report": work(change)}
                 except LoadRefusedError as refusal:
                     report_refusal(change, refusal)
-                    outcome.update(finished=False, report=str(refusal))
+                    outcome = {"finished": False, "commits": [], "report": str(refusal)}
                 change.set_note(self._note, {**self.outcomes, name: outcome})
         log.info("%s: %s", name, self.outcomes[name]["report"])
 
-    def after(self, name: str) -> TableStore | None:
-        """The catalog as a stage left it; None if the stage has not finished."""
-        outcome = self.outcomes.get(name, {})
-        return self._store.at(outcome["commit"]) if outcome.get("finished") else None
+    def after(self, name: str) -> list[TableStore]:
+        """The catalog as a stage left it, for each time that the stage has finished."""
+        return [self._store.at(commit) for commit in self._commits(name)]
+
+    def end(self) -> None:
+        """Let the next call begin a new run, unless it asks for this one by its id."""
+        if not self._is_named:
+            with self._store.commit() as change:
+                change.set_note(self._note, None)
+
+    def _commits(self, name: str) -> list[int]:
+        return self.outcomes.get(name, {}).get("commits", [])
 
 
-def _inputs_id(lake: Lake, schema_name: str) -> str:
-    tables = lake.read(LISTING).selectExpr("xxhash64(table_schema, table_name) AS hash")
-    inputs = tables.union(lake.read(DESCRIPTORS).selectExpr("xxhash64(descriptor_id)"))
-    (checksum,) = inputs.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()
-    return f"{schema_name}:{checksum}"
+def _load_and_backfill(
+    catalog: Catalog,
+    run: RefreshRun,
+    stacks: Iterable[SnapshotStack],
+    schema_name: str,
+    columns: DataFrame | None = None,
+) -> None:
+    loads = {f"load_{stack.family.name}": stack for stack in stacks}
+    for name, stack in loads.items():
+        run.stage(name, partial(_load, catalog, stack))
+    run.stage("backfill", partial(_backfill, catalog, schema_name, columns), needs=list(loads))
 
 
 def _set_up(catalog: Catalog, change: Change) -> str:
@@ -106,23 +159,35 @@ def _load(catalog: Catalog, stack: SnapshotStack, change: Change) -> str:
     return f"{change.n_written[VIEWS]} views appended"
 
 
-def _backfill(catalog: Catalog, schema_name: str, change: Change) -> str:
-    n_filled = backfill(catalog, change, schema_name).filter("is_filled").count()
+def _backfill(catalog: Catalog, schema_name: str, columns: DataFrame | None, change: Change) -> str:
+    n_filled = backfill(catalog, change, schema_name, columns).filter("is_filled").count()
     return f"{n_filled} column lists filled"
 
 
+def _appended_views(catalog: Catalog, run: RefreshRun, families: Sequence[Family]) -> DataFrame:
+    def appended(load: TableStore) -> DataFrame:
+        written = load.read_written(VIEWS)
+        if load.at(load.version - 1).has(VIEWS):
+            return written
+        # The first change to a catalog also copies the lake's views.
+        return written.join(catalog.lake.read(VIEWS), "id", "left_anti")
+
+    loads = (load for family in families for load in run.after(f"load_{family.name}"))
+    return union_all([catalog.views.limit(0), *map(appended, loads)])
+
+
+def _filled_sources(backfilled: TableStore) -> DataFrame:
+    lacking = backfilled.at(backfilled.version - 1).read(SOURCES).filter("metadata IS NULL")
+    having = backfilled.read(SOURCES).filter("metadata IS NOT NULL")
+    return having.join(lacking, "id", "left_semi").selectExpr("id", "true AS is_filled")
+
+
 def _summarize(catalog: Catalog, run: RefreshRun) -> DataFrame:
     """Read what the run did from its commits, so that it does not matter when each was made."""
-    registered = run.after("register").read_written(SOURCES).selectExpr("id", "true AS is_new")
-    backfilled = run.after("backfill")
-    lacking = backfilled.at(backfilled.version - 1).read(SOURCES).filter("metadata IS NULL")
-    filled = (
-        backfilled.read(SOURCES)
-        .join(lacking, "id", "left_semi")
-        .selectExpr("id", "metadata IS NOT NULL AS is_filled")
-    )
-    loads = filter(None, (run.after(f"load_{family.name}") for family in ROAD_FAMILIES))
-    new_views = union_all([catalog.views.limit(0), *(load.read_written(VIEWS) for load in loads)])
+    (registration,) = run.after("register")
+    registered = registration.read_written(SOURCES).selectExpr("id", "true AS is_new")
+    filled = union_all(map(_filled_sources, run.after("backfill")))
+    new_views = _appended_views(catalog, run, ROAD_FAMILIES)
     by_source = F.col("source_id").alias("id")
     appended = new_views.groupBy(by_source).agg(
         F.count("*").alias("n_appended"),

@@ -1,17 +1,2 @@
 -- The latest segments with their geography codes, mean speeds and bounding boxes.
-WITH speeds AS (
-    SELECT state, year(measured_at)::INT AS data_year, tmc, count(*) AS n, avg(speed) AS avg_speed
-    FROM (SELECT DISTINCT * FROM travel_times WHERE isfinite(speed) AND speed > 0) GROUP BY ALL
-), boxes AS (
-    SELECT state, data_year, tmc, [min(lon), min(lat), max(lon), max(lat)] AS bounding_box
-    FROM segment_shapes JOIN shape_positions USING (shape_id) GROUP BY ALL
-)
-SELECT state, data_year, tmc, road, county, miles, aadt, geography_version AS state_code,
-       (SELECT min(county_code) FROM fips_codes f
-        WHERE f.state = s.state AND lower(trim(f.county, ' ')) = lower(trim(s.county, ' ')))
-           AS county_code,
-       coalesce(n, 0) AS n_readings, avg_speed, bounding_box
-FROM latest_segments s
-LEFT JOIN state_codes USING (state)
-LEFT JOIN speeds USING (state, data_year, tmc)
-LEFT JOIN boxes USING (state, data_year, tmc)
+SELECT * FROM built_segments

@@ -1,16 +1,2 @@
 -- The real changes in each chain of downloads since its newest cached snapshot.
-WITH newest AS (
-    SELECT state, data_year, arg_max(table_name, stamp_time) AS metadata_table,
-           max(stamp_time) AS cached_at
-    FROM snapshots WHERE family = 'tmc_metadata' GROUP BY ALL
-), judged AS (
-    SELECT *, (chain_position = 0 OR n_removed + n_added > 0)
-              AND stamp_time > coalesce(cached_at, '-infinity') AS is_missed
-    FROM road_snapshots LEFT JOIN newest USING (state, data_year)
-    WHERE family = 'tmc_identification'
-)
-SELECT state, data_year, metadata_table, count(*) FILTER (is_missed) AS n_missed,
-       arg_min(table_name, chain_position) FILTER (is_missed) AS first_missed,
-       CASE WHEN metadata_table IS NULL THEN 'MISSING'
-            WHEN n_missed > 0 THEN 'STALE' ELSE 'CURRENT' END AS status
-FROM judged GROUP BY state, data_year, metadata_table
+SELECT * FROM cache_statuses

@@ -44,9 +44,8 @@ def classify_versions(spark: SparkSession, data_dir: str, symmetric: bool = Fals
     """
 
     def labelled(stack: SnapshotStack) -> DataFrame:
-        labels = row_changes.classify_versions(stack, symmetric=symmetric)
-        counted = row_changes.count_rows(stack, labels)
-        return counted.select("family", *SNAPSHOT_KEY, "n_rows", "n_removed", "n_added", "label")
+        labels = row_changes.classify_versions(stack, symmetric=symmetric, with_n_rows=True)
+        return labels.select("family", *SNAPSHOT_KEY, "n_rows", "n_removed", "n_added", "label")
 
     return union_all(map(labelled, Lake(spark, data_dir).stacks(with_columns=True)))
 

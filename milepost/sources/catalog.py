@@ -16,6 +16,7 @@ from milepost.sources.lake import Lake
 from milepost.sources.store import Change, TableStore
 
 REJECTED_DESCRIPTORS = "rejected_descriptors"
+SNAPSHOTS_LOCATION = "snapshots_location"
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +26,21 @@ class Catalog:
 
     A table that is not stored yet starts out as the lake's table of the same name, and is copied
     by the first change to it. So any job can run against a new location.
+
+    Its lake includes the built snapshots at ``snapshots_dir``. By default that is the location
+    whose snapshots were last catalogued here, or else the catalog's own.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, catalog_dir: str | None = None):
-        self.lake = Lake(spark, data_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        catalog_dir: str | None = None,
+        snapshots_dir: str | None = None,
+    ):
         self.store = TableStore(spark, catalog_dir)
+        snapshots_dir = snapshots_dir or self.store.note(SNAPSHOTS_LOCATION, catalog_dir)
+        self.lake = Lake(spark, data_dir, snapshots_dir)
 
     @classmethod
     def existing(cls, spark: SparkSession, data_dir: str, catalog_dir: str | None) -> "Catalog":

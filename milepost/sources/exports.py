@@ -1,17 +1,22 @@
-"""Files for download, in folders by their key columns: lossless CSV, and one JSON text per line."""
+"""Files for download, in folders by their key columns: lossless CSV, JSON lines and GeoJSON."""
 
+import itertools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.operators.execution import materialize
 from milepost.sources import files
 
 # Files with line breaks inside values cannot be split between tasks, so they are kept moderate.
 MAX_ROWS_PER_FILE = 2_000_000
 
+_DOCUMENT_SIZES = "path string, n_features bigint, n_bytes bigint"
 _CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -49,9 +54,46 @@ def read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).text(files.literal(folder))
 
 
-def folder_of(by: Sequence[str]) -> Column:
-    """The folder of a row within an export, for key values that need no escaping."""
-    return F.concat_ws("/", *(F.format_string(f"{name}=%s", name) for name in by))
+def write_feature_collections(features: DataFrame, folder: str, by: Sequence[str]) -> DataFrame:
+    """Write each group's ``feature`` texts as one document, at the path that its key values spell.
+
+    The values must need no escaping, and the folder must be ``qualified``. Tasks stream the
+    documents straight to their places. Returns the keys with ``n_features`` and ``n_bytes``.
+    """
+    placed = features.select(F.concat_ws("/", *by).alias("path"), "feature")
+    written = materialize(
+        placed.repartition("path")
+        .sortWithinPartitions("path", "feature")
+        .mapInArrow(partial(_write_documents, folder=folder), _DOCUMENT_SIZES)
+    )
+    keys = (
+        F.split("path", "/")[place].cast(features.schema[name].dataType).alias(name)
+        for place, name in enumerate(by)
+    )
+    return written.select(*keys, "n_features", "n_bytes")
+
+
+def _write_documents(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """A document appears whole or not at all, and a retried task writes the same ones again."""
+    file_system, base = files.ArrowFileSystems().resolve(folder)
+
+    def write(path: str, features: Iterable[tuple[str, str]]) -> dict:
+        parent = f"{base}/{path}".rpartition("/")[0]
+        draft = f"{parent}/.{uuid.uuid4().hex}"
+        file_system.create_dir(parent)
+        with file_system.open_output_stream(draft, buffer_size=1 << 16) as document:
+            document.write(b'{"type":"FeatureCollection","features":[')
+            for n_features, (_, feature) in enumerate(features, start=1):
+                document.write(f"{',' * (n_features > 1)}\n{feature}".encode())
+            document.write(b"]}\n")
+            n_bytes = document.tell()
+        file_system.move(draft, f"{base}/{path}.geojson")
+        return {"path": path, "n_features": n_features, "n_bytes": n_bytes}
+
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    sizes = itertools.starmap(write, itertools.groupby(rows, key=lambda row: row[0]))
+    for some in itertools.batched(sizes, 10_000):
+        yield pa.RecordBatch.from_pylist(list(some))
 
 
 def _writer(rows: DataFrame, by: Sequence[str]) -> DataFrameWriter:

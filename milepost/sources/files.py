@@ -53,6 +53,13 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(hadoop_path).getLength()
 
 
+def version(spark: SparkSession, path: str) -> list[int]:
+    """A file's length and modification time, which change when it is written again."""
+    file_system, hadoop_path = _resolve(spark, path)
+    status = file_system.getFileStatus(hadoop_path)
+    return [status.getLen(), status.getModificationTime()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, hadoop_path = _resolve(spark, folder)

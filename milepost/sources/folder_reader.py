@@ -18,12 +18,10 @@ from milepost.operators.chains import discover_snapshots, link_versions, named_l
 from milepost.operators.execution import materialize_measured
 from milepost.operators.inventory import sorted_list
 from milepost.operators.joins import join_lookup
-from milepost.operators.stack import SnapshotStack, stack_snapshots
+from milepost.operators.stack import CONTENT_PREFIX, SnapshotStack, stack_snapshots
 from milepost.sources import files
 from milepost.sources.footers import file_columns, merge_file_columns
 
-# The files' columns get this prefix, so that one called ``state`` is not taken for the folder's.
-CONTENT_PREFIX = "file:"
 # Types that the Parquet reader can read as any later type of the same list, without loss.
 _WIDENINGS = [
     ["smallint", "integer", "bigint"],
@@ -45,28 +43,47 @@ _SPARK_TYPES = {
 _FEW_FILES = 1_000_000
 
 
-def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> SnapshotStack:
-    """Discover a family's snapshots from the folders alone, and stack their rows by column name.
+class SnapshotFolders:
+    """The folders below a root. Their footers are read once, on the executors."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._root = root
+        self._footers, self._seen = materialize_measured(
+            file_columns(spark, [root]).select("*", *_table_of(F.col("path"))),
+            n_files=F.expr("count_if(column_number = 1)"),
+            least=F.coalesce(F.min("table_name"), F.lit("")),
+            greatest=F.coalesce(F.max("table_name"), F.lit("")),
+        )
+
+    def columns(self) -> DataFrame:
+        """The column inventory of all folders."""
+        return merge_file_columns(self._footers, TABLE_KEY)
+
+    def stack(self, family: Family) -> SnapshotStack:
+        """Discover a family's snapshots among the folders, and stack their rows by column name.
+
+        Names, columns and each snapshot's ``n_rows`` come from paths and footers, so a snapshot
+        without rows counts too.
+        """
+        own = self._footers.filter(named_like([family]))
+        own_files = own.filter("column_number = 1")
+        tables = own_files.groupBy(*TABLE_KEY).agg(F.sum("n_rows").alias("n_rows"))
+        has_long_chains = self._seen["n_files"] > _FEW_FILES
+        linked = link_versions(discover_snapshots(tables, [family]), has_long_chains)
+        snapshots = linked.join(tables.withColumnRenamed("table_schema", "state"), SNAPSHOT_KEY)
+
+        prefix = f"{family.name}_"
+        is_alone = all(self._seen[end].startswith(prefix) for end in ("least", "greatest"))
+        pattern = files.literal(self._root) + ("" if is_alone else f"/*/{prefix}*")
+        rows = join_lookup(_stack_files(pattern, own), own_files.select("uri", *TABLE_KEY), ["uri"])
+        prefixed = replace(family, ignored=tuple(CONTENT_PREFIX + name for name in family.ignored))
+        columns = own.select(*TABLE_KEY, "column_name").distinct()
+        return stack_snapshots(snapshots, {prefixed: rows.drop("uri")}, columns)[0]
 
-    Names, columns and each snapshot's ``n_rows`` come from paths and footers, so a snapshot
-    without rows counts too.
-    """
-    footers, seen = materialize_measured(
-        file_columns(spark, [root]).select("*", *_table_of(F.col("path"))),
-        n_files=F.expr("count_if(column_number = 1)"),
-        has_others=F.bool_or(~named_like([family])),
-    )
-    own = footers.filter(named_like([family]))
-    own_files = own.filter("column_number = 1")
-    tables = own_files.groupBy(*TABLE_KEY).agg(F.sum("n_rows").alias("n_rows"))
-    linked = link_versions(discover_snapshots(tables, [family]), seen["n_files"] > _FEW_FILES)
-    snapshots = linked.join(tables.withColumnRenamed("table_schema", "state"), SNAPSHOT_KEY)
-
-    pattern = files.literal(root) + (f"/*/{family.name}_*" if seen["has_others"] else "")
-    rows = join_lookup(_stack_files(pattern, own), own_files.select("uri", *TABLE_KEY), ["uri"])
-    prefixed = replace(family, ignored=tuple(CONTENT_PREFIX + name for name in family.ignored))
-    columns = own.select(*TABLE_KEY, "column_name").distinct()
-    return stack_snapshots(snapshots, {prefixed: rows.drop("uri")}, columns)[0]
+
+def read_snapshot_folders(spark: SparkSession, root: str, family: Family) -> SnapshotStack:
+    """The stack of one family's folders below a root."""
+    return SnapshotFolders(spark, root).stack(family)
 
 
 def folder_inventory(spark: SparkSession, root: str) -> DataFrame:

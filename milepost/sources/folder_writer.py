@@ -5,7 +5,7 @@ Here Spark partitions the rows and the tasks write the files with Arrow, in a si
 """
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from urllib.parse import quote
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from milepost.model import SNAPSHOT_KEY
 from milepost.operators.batches import in_chunks, runs_of
 from milepost.operators.chains import named_like
-from milepost.operators.execution import materialize
+from milepost.operators.execution import materialize, union_all
 from milepost.operators.inventory import sorted_list
 from milepost.operators.stack import SnapshotStack
 from milepost.sources import files
@@ -28,27 +28,33 @@ _BIGINT_MARK = "L"
 _ROW_GROUP_ROWS = 500_000
 
 
-def write_snapshot_folders(stack: SnapshotStack, columns: DataFrame, root: str) -> DataFrame:
+def write_snapshot_folders(
+    stacks: Sequence[SnapshotStack], columns: DataFrame, root: str
+) -> DataFrame:
     """Write each snapshot below a new ``root`` with just its live columns, and list the files.
 
     Integer columns get 64 bits where they are declared ``bigint``. An empty snapshot still gets a
     file, which keeps its columns. ``_SUCCESS`` appears in the root once all files are there.
     """
-    spark = stack.rows.sparkSession
+    spark = columns.sparkSession
     if files.exists(spark, root):
         raise FileExistsError(f"{root} exists; snapshot folders are only written to a new place")
+    written = [_write_stack(stack, columns, files.qualified(spark, root)) for stack in stacks]
+    files.create_text(spark, f"{root}/_SUCCESS", "")
+    return union_all(written)
+
+
+def _write_stack(stack: SnapshotStack, columns: DataFrame, root: str) -> DataFrame:
     stored = stack.rows.drop(*SNAPSHOT_KEY).columns
     layouts = materialize(_layouts(stack, columns, stored))
     rows = stack.rows_of(layouts, ["snapshot_id", "layout"]).withColumn("is_row", F.lit(True))
-    write = partial(_write_files, root=files.qualified(spark, root), stored=stored)
-    written = materialize(
+    write = partial(_write_files, root=root, stored=stored)
+    return materialize(
         rows.unionByName(layouts.withColumn("is_row", F.lit(False)), allowMissingColumns=True)
         .hint("rebalance", "snapshot_id")
         .sortWithinPartitions("snapshot_id")
         .mapInArrow(write, "state string, table_name string, path string, n_rows bigint")
     )
-    files.create_text(spark, f"{root}/_SUCCESS", "")
-    return written
 
 
 def _layouts(stack: SnapshotStack, columns: DataFrame, stored: list[str]) -> DataFrame:
@@ -57,7 +63,7 @@ def _layouts(stack: SnapshotStack, columns: DataFrame, stored: list[str]) -> Dat
         F.array_position(F.lit(stored), F.col("column_name")).cast("string"),
         F.when(F.col("column_type") == "bigint", _BIGINT_MARK).otherwise(""),
     )
-    places = sorted_list(F.struct("column_number", place.alias("place")))["place"]
+    places = sorted_list(F.struct("column_number", "column_name", place.alias("place")))["place"]
     held = columns.filter(named_like([stack.family]) & F.col("column_name").isin(stored))
     return (
         stack.attach(held.withColumnRenamed("table_schema", "state"), stack.snapshots, SNAPSHOT_KEY)

@@ -1,14 +1,20 @@
 """The input tables of one lake."""
 
+import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from milepost.functions.values import identifier
 from milepost.model import (
     COLUMNS,
     GEOJSON_SCHEMAS,
     IDENTIFICATION,
     LISTING,
+    METADATA,
     ROAD_FAMILIES,
     SHAPES,
     SOURCES,
@@ -22,24 +28,31 @@ from milepost.operators.execution import spread
 from milepost.operators.inventory import live_columns
 from milepost.operators.stack import SnapshotStack, stack_snapshots
 from milepost.sources import files
+from milepost.sources.store import TableStore
 
 # Up to this size on disk, any one chain of the listing fits comfortably into a task.
 _SMALL_LISTING_BYTES = 32 * 1024 * 1024
+_BUILT_TABLES = (LISTING, COLUMNS, METADATA.name)
+_SNAPSHOT_FACTS = {"state", "data_year", "family", "stamp", "snapshot_id", "n_rows", "change"}
 
 
 class Lake:
-    """A folder with one Parquet file or folder ``<table>.parquet`` per table of the model."""
+    """A folder with one Parquet file or folder ``<table>.parquet`` per table of the model.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    The snapshots that jobs have built at ``snapshots_dir`` count as part of the lake.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, snapshots_dir: str | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self._built = TableStore(spark, snapshots_dir) if snapshots_dir else None
 
     def path(self, table: str) -> str:
         """Where a table's files are."""
         return f"{self.data_dir}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
-        """A table with its declared schema, so that no job is spent on inferring one.
+        """A table with its declared columns. A stack of snapshots has all that its files hold.
 
         A lake need not bring catalog tables. It then has no sources and views yet, and gets the
         standard GeoJSON schemas.
@@ -49,7 +62,13 @@ class Lake:
             if table == GEOJSON_SCHEMAS:
                 return standard_registry(self.spark)
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(files.literal(path))
+        if table in (family.name for family in ROAD_FAMILIES):
+            rows = self._read_stack(files.literal(path), StructType.fromDDL(schema))
+        else:
+            rows = self.spark.read.schema(schema).parquet(files.literal(path))
+        if table in _BUILT_TABLES and self._built and self._built.has(table):
+            return rows.unionByName(self._built.read(table), allowMissingColumns=True)
+        return rows
 
     def live_columns(self) -> DataFrame:
         """The column inventory without dropped and system columns."""
@@ -82,6 +101,29 @@ class Lake:
         """The stack of downloaded segment tables, which most jobs work on."""
         return self.stacks([IDENTIFICATION], with_columns)[0]
 
+    def _read_stack(self, path: str, declared: StructType) -> DataFrame:
+        """Snapshots gain columns, and a change in one of those counts like any other."""
+        # A damaged file is passed over here, and fails whichever job needs its rows.
+        footers = self.spark.read.option("ignoreCorruptFiles", True)
+        try:
+            found = footers.parquet(path, mergeSchema=True).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            found = declared  # There is no file yet.
+        gained = [field for field in found if field.name.lower() not in declared.names]
+        gained.sort(key=lambda field: field.name)
+        rows = self.spark.read.schema(StructType([*declared, *gained])).parquet(path)
+        names = [F.col(identifier(field.name)).alias(_plain_name(field.name)) for field in gained]
+        return rows.select(*declared.names, *names)
+
     def _lacks(self, path: str) -> bool:
         """Whether the lake is there but this table is not; a wrong folder must still fail."""
         return not files.exists(self.spark, path) and files.exists(self.spark, self.data_dir)
+
+
+def _plain_name(name: str) -> str:
+    """A name that needs no quoting, and that jobs do not use for the facts of a snapshot."""
+    if re.fullmatch("[A-Za-z][A-Za-z0-9_]*", name) and name.lower() not in _SNAPSHOT_FACTS:
+        return name
+    return "file_" + re.sub("[^A-Za-z0-9]", lambda match: f"_{ord(match[0]):x}_", name)

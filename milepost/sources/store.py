@@ -14,7 +14,7 @@ import copy
 import json
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from milepost.session import fresh_folder
 from milepost.sources import files
 
+_PART = "part"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one had read it."""
@@ -64,16 +66,32 @@ class TableStore:
         """All rows of the table."""
         return self._read_folders(table, self.folders(table))
 
+    def read_parts(self, table: str, parts: Iterable[object]) -> DataFrame:
+        """Only the files with the given values of ``split_by``; all if the table is not split."""
+        if not self._state["tables"][table].get("split_by"):
+            return self.read(table)
+        wanted = {f"{_PART}={part}" for part in parts}
+        paths = [
+            f"{folder}/{name}"
+            for folder in self.folders(table)
+            for name in files.list_names(self.spark, folder)
+            if name in wanted
+        ]
+        return self._read_folders(table, paths)
+
     def at(self, version: int) -> "TableStore":
         """The store as an earlier commit left it."""
         return TableStore(self.spark, self.location, version)
 
     def read_written(self, table: str) -> DataFrame:
         """The rows that the commit itself wrote to the table."""
-        before = self.at(self.version - 1)
+        return self.read_since(table, self.version - 1)
+
+    def read_since(self, table: str, version: int) -> DataFrame:
+        """The table's rows that were written after an earlier commit."""
+        before = self.at(version)
         older = before.folders(table) if before.has(table) else []
-        folders = [folder for folder in self.folders(table) if folder not in older]
-        return self._read_folders(table, folders) if folders else self.read(table).limit(0)
+        return self._read_folders(table, [f for f in self.folders(table) if f not in older])
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier commits and stopped jobs that this commit no longer uses.
@@ -113,7 +131,7 @@ class TableStore:
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return self.spark.read.schema(schema).parquet(*map(files.literal, folders))
+        return _read_parquet(self.spark, schema, folders)
 
     def _latest_version(self) -> int:
         names = files.list_names(self.spark, f"{self.location}/_commits")
@@ -139,28 +157,49 @@ class Change:
         """Whether the table is stored or has been written by this change."""
         return table in self.state["tables"]
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the table's whole content."""
-        self.state["tables"].pop(table, None)
-        return self.append(table, rows)
+    def replace(self, table: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+        """Make the rows the table's whole content. A table that was split stays so."""
+        replaced = self.state["tables"].pop(table, {})
+        return self.append(table, rows, split_by=split_by or replaced.get("split_by"))
+
+    def append(
+        self, table: str, rows: DataFrame, max_rows_per_file: int = 0, split_by: str | None = None
+    ) -> DataFrame:
+        """Add rows to a table, creating it if needed. They must have the table's columns.
 
-    def append(self, table: str, rows: DataFrame, max_rows_per_file: int = 0) -> DataFrame:
-        """Add rows to a table, creating it if needed. They must have the table's columns."""
-        new_table = {"schema": rows.schema.jsonValue(), "folders": []}
-        schema = StructType.fromJson(self.state["tables"].setdefault(table, new_table)["schema"])
+        ``split_by`` is SQL for a whole number. Rows with different numbers go to different files.
+        """
+        new_table = {"schema": rows.schema.jsonValue(), "folders": [], "split_by": split_by}
+        entry = self.state["tables"].setdefault(table, new_table)
+        schema = StructType.fromJson(entry["schema"])
         if schema.simpleString() != rows.schema.simpleString():
             raise ValueError(
                 f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        folder = self._add_folder(table)
-        written = Observation()
+        if split_by and split_by != entry.get("split_by"):
+            self.replace(table, self._read(table, entry["folders"]), split_by)
+            return self.append(table, rows, max_rows_per_file)
+
+        written, parts = Observation(), [_PART] if entry.get("split_by") else []
+        if parts:
+            rows = rows.withColumn(_PART, F.expr(entry["split_by"])).hint("rebalance", _PART)
         counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
-        n_rows, folders = written.get["n_rows"], self.state["tables"][table]["folders"]
-        if n_rows == 0 and len(folders) > 1:
-            folders.pop()
+        writer = counted.write.option("maxRecordsPerFile", max_rows_per_file)
+        writer.parquet(self._add_folder(table), partitionBy=parts)
+        n_rows, added = written.get["n_rows"], self._read(table, entry["folders"][-1:])
+        if n_rows == 0 and len(entry["folders"]) > 1:
+            entry["folders"].pop()
         self.n_written[table] += n_rows
-        return self._store.spark.read.schema(schema).parquet(files.literal(folder))
+        return added
+
+    def fold_newest(
+        self, table: str, n_folders: int, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the table's newest folders by one with what ``fold`` makes of their rows."""
+        folders = self.state["tables"][table]["folders"]
+        rows = fold(self._read(table, folders[-n_folders:]))
+        del folders[-n_folders:]
+        self.append(table, rows)
 
     def replace_folder(self, name: str) -> str:
         """Name a new folder for an export in any format; it takes the place of the last one."""
@@ -168,10 +207,21 @@ class Change:
         return self._add_folder(name)
 
     def set_note(self, key: str, value: Any) -> None:
-        """Record a small JSON value that becomes visible together with the tables."""
+        """Record a small JSON value that becomes visible with the tables; None removes it."""
         self.state["notes"][key] = value
+        if value is None:
+            del self.state["notes"][key]
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self.state["tables"][table]["schema"])
+        paths = [f"{self._store.location}/{folder}" for folder in folders]
+        return _read_parquet(self._store.spark, schema, paths)
 
     def _add_folder(self, table: str) -> str:
         folder = f"{table}/{self._store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         self.state["tables"][table]["folders"].append(folder)
         return f"{self._store.location}/{folder}"
+
+
+def _read_parquet(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(files.literal, folders), recursiveFileLookup=True)

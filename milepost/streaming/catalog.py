@@ -14,7 +14,9 @@ from milepost.model import (
     VIEWS,
 )
 from milepost.operators.catalog_reports import with_source_name
+from milepost.operators.execution import materialize_counted
 from milepost.operators.inventory import column_definitions, live_columns
+from milepost.operators.joins import join_lookup
 from milepost.operators.registration import DETAILS
 from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
@@ -26,6 +28,8 @@ __all__ = ["stream_change_alerts", "stream_register_sources", "stream_table_colu
 REQUESTS = "registration_requests"
 DIGEST = "change_digest"
 DESCRIPTIONS = "table_descriptions"
+_ALERT_DAY = ["source_id", "alert_date"]
+_ALERTED_UP_TO = "alerts:version"
 
 
 def stream_register_sources(
@@ -69,35 +73,58 @@ def stream_register_sources(
 def stream_change_alerts(
     spark: SparkSession,
     data_dir: str,
-    output_dir: str | None = None,
+    catalog_dir: str | None = None,
     n_batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Keep a daily digest per source of the views that record a real change.
 
-    A view that a rerun load repeats alerts once, however much later the repeat arrives.
+    It follows the lake's views, or those of the catalog once a job has stored views there. A view
+    that a rerun load repeats alerts once, however much later the repeat arrives.
     """
-    catalog = Catalog(spark, data_dir, output_dir)
-    day = ["source_id", "alert_date"]
-    changes = (
-        read_stream(catalog.lake, VIEWS, catalog.store, n_batches)
-        .dropna(subset=["data_table", "last_updated"])
+    catalog = Catalog(spark, data_dir, catalog_dir)
+    digest = KeyedTable(catalog.store, DIGEST, _ALERT_DAY)
+    if catalog.store.has(VIEWS):
+        _follow_stored_views(catalog.store, digest)
+    else:
+        arriving = read_stream(catalog.lake, VIEWS, catalog.store, n_batches)
+        run_to_end("change_alerts", _daily_digest(_changes(arriving)), catalog.store, digest.merge)
+    return with_source_name(digest.read(), catalog.sources).select(
+        *_ALERT_DAY, "source_name", "n_schema_changed", "n_data_changed", "data_tables"
+    )
+
+
+def _follow_stored_views(store: TableStore, digest: KeyedTable) -> None:
+    """Revise the days of the views committed since the last call.
+
+    A file stream would also see the files of loads that never commit.
+    """
+    arrived = _changes(store.read_since(VIEWS, store.note(_ALERTED_UP_TO, 0)))
+    days, n_days = materialize_counted(arrived.select(*_ALERT_DAY).distinct())
+    if n_days or not digest.exists:
+        revised = join_lookup(_changes(store.read(VIEWS)), days, _ALERT_DAY, "left_semi")
+        with store.commit() as change:
+            digest.merge(change, _daily_digest(revised))
+            change.set_note(_ALERTED_UP_TO, store.version)
+
+
+def _changes(views: DataFrame) -> DataFrame:
+    return (
+        views.dropna(subset=["data_table", "last_updated"])
         .withColumn("alert_date", F.to_date("last_updated"))
         .withColumn("label", recorded_label(F.col("statistics")))
         .filter(F.col("label").isin(CHANGE_LABELS))
     )
+
+
+def _daily_digest(changes: DataFrame) -> DataFrame:
     alerts = F.collect_set(F.struct("data_table", "last_updated", "label")).alias("alerts")
-    per_day = changes.groupBy(*day).agg(alerts)
-    days = per_day.selectExpr(
-        *day,
+    per_day = changes.groupBy(*_ALERT_DAY).agg(alerts)
+    return per_day.selectExpr(
+        *_ALERT_DAY,
         f"bigint(size(array_remove(alerts.label, '{DATA_CHANGED}'))) AS n_schema_changed",
         f"bigint(size(array_remove(alerts.label, '{SCHEMA_CHANGED}'))) AS n_data_changed",
         "sort_array(array_distinct(alerts.data_table)) AS data_tables",
     )
-    digest = KeyedTable(catalog.store, DIGEST, day)
-    run_to_end("change_alerts", days, catalog.store, digest.merge)
-    return with_source_name(digest.read(), catalog.sources).select(
-        *day, "source_name", "n_schema_changed", "n_data_changed", "data_tables"
-    )
 
 
 def stream_table_columns(

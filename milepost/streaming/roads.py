@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from milepost.functions.names import is_state
 from milepost.functions.values import finite
 from milepost.model import IDENTIFICATION, READINGS, SHAPES, STATE_YEAR, TABLE_KEY
-from milepost.operators.execution import spread
+from milepost.operators.execution import materialize, spread
 from milepost.operators.joins import join_lookup
 from milepost.operators.shapes import validate_geojson
 from milepost.sources.lake import Lake
 from milepost.sources.store import Change, TableStore
-from milepost.streaming.runner import DEFAULT_BATCHES, KeyedTable, read_stream, run_to_end
+from milepost.streaming.runner import (
+    DEFAULT_BATCHES,
+    KeyedTable,
+    fold_piled_up,
+    read_stream,
+    run_to_end,
+)
 
 __all__ = ["stream_geojson_quarantine", "stream_latest_segments", "stream_travel_time_statistics"]
 
@@ -22,6 +28,7 @@ RECEIVED_READINGS = "received_readings"
 DAILY_STATISTICS = "daily_statistics"
 LATE_AFTER = "INTERVAL 24 HOURS"
 _DAY = ["state", "measured_date"]
+_MONTH = "year(measured_date) * 100 + month(measured_date)"
 
 
 def stream_geojson_quarantine(
@@ -107,7 +114,8 @@ def stream_travel_time_statistics(
     """Keep daily delivery statistics of the readings, despite repeated, revised and late rows.
 
     Any reading may be revised at any time, and there are too many to hold in Spark's state. So
-    they are kept in a table, and each batch computes anew just the days that it touches.
+    they are kept in a table that is split by month. Each batch opens just the months that it
+    touches, and computes anew just its days.
     """
     store = TableStore(spark, output_dir)
     statistics = KeyedTable(store, DAILY_STATISTICS, _DAY)
@@ -120,10 +128,10 @@ def stream_travel_time_statistics(
             "received_at AS first_received",
             "struct(received_at, speed) AS newest",
         )
-        readings = change.append(RECEIVED_READINGS, _fold_readings(versions))
+        fold_piled_up(store, change, RECEIVED_READINGS, _fold_readings)
+        readings = change.append(RECEIVED_READINGS, _fold_readings(versions), split_by=_MONTH)
         if store.has(RECEIVED_READINGS):
-            earlier = _same_days(store.read(RECEIVED_READINGS), readings)
-            readings = _fold_readings(earlier.union(readings))
+            readings = _fold_readings(_same_days(store, readings).union(readings))
         statistics.merge(change, _daily_statistics(readings))
 
     arriving = read_stream(Lake(spark, data_dir), READINGS, store, n_batches)
@@ -140,12 +148,12 @@ def _fold_readings(versions: DataFrame) -> DataFrame:
     )
 
 
-def _same_days(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored readings of the days that have new ones. Files of older days are skipped."""
-    first, last = arrived.agg(F.min("measured_date"), F.max("measured_date")).first()
-    recent = stored.filter(F.col("measured_date").between(first, last))
-    touched = join_lookup(recent, arrived.select(*_DAY).distinct(), _DAY, "left_semi")
-    return touched.select(*stored.columns)
+def _same_days(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """The stored readings of the days that have new ones."""
+    days = materialize(arrived.select(*_DAY).distinct())
+    months = [month for (month,) in days.selectExpr(_MONTH).distinct().collect()]
+    stored = store.read_parts(RECEIVED_READINGS, months)
+    return join_lookup(stored, days, _DAY, "left_semi").select(*stored.columns)
 
 
 def _daily_statistics(readings: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.model import TABLE_SCHEMAS
 from milepost.sources import files
 from milepost.sources.lake import Lake
 from milepost.sources.store import Change, TableStore
@@ -21,19 +20,23 @@ def read_stream(lake: Lake, table: str, store: TableStore, n_batches: int) -> Da
     """Watch a table's folder, taking the files that are there now in about ``n_batches``.
 
     A table that is a single file cannot be watched. It is cut into files in the store, once and in
-    its own order, and those are streamed.
+    its own order, and those are streamed. If that file changes later, the stream refuses to go on,
+    because it cannot tell which rows are new.
     """
     if n_batches < 1:
         raise ValueError("n_batches must be at least 1")
     folder, rows = lake.path(table), lake.read(table)
     if not files.is_folder(lake.spark, folder):
-        landed = f"landed_{table}"
+        landed, version = f"landed_{table}", files.version(lake.spark, folder)
         if not store.has(landed):
             with store.commit() as change:
                 change.append(landed, rows, max_rows_per_file=_rows_per_file(rows, n_batches))
+                change.set_note(landed, version)
+        if store.note(landed, version) != version:
+            raise ValueError(f"{folder} has changed; deliver new rows as new files in a folder")
         (folder,), rows = store.folders(landed), store.read(landed)
     per_batch = min(max(math.ceil(len(rows.inputFiles()) / n_batches), 1), MAX_FILES_PER_BATCH)
-    reader = lake.spark.readStream.schema(TABLE_SCHEMAS[table])
+    reader = lake.spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", per_batch).parquet(files.literal(folder))
 
 
@@ -80,6 +83,22 @@ def run_to_end(
             write(change, store.spark.createDataFrame([], stream.schema))
 
 
+def fold_piled_up(
+    store: TableStore, change: Change, table: str, fold: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Keep a growing table's folders few, before a batch adds one more.
+
+    A folder is folded in only if the newer ones are half its size, so a row is rewritten a
+    logarithmic number of times.
+    """
+    folders = store.folders(table) if store.has(table) else []
+    if len(folders) >= _MAX_FOLDERS:
+        sizes, n_folded = [files.size(store.spark, folder) for folder in reversed(folders)], 2
+        while n_folded < len(sizes) and sizes[n_folded] <= 2 * sum(sizes[:n_folded]):
+            n_folded += 1
+        change.fold_newest(table, n_folded, fold)
+
+
 class KeyedTable:
     """A stored table with one current row per key, which batches merge their rows into.
 

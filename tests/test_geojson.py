@@ -148,23 +148,23 @@ def test_flattened_features_keep_their_geometry(spark, lake):
 
 
 def test_values_beyond_the_parsers_limits_are_valid_and_reach_later_jobs(spark, lake):
-    deep = "[" * 5000 + "%s" + "]" * 5000
+    deep = '"deep":' + "[" * 5000 + "%s" + "]" * 5000
     valid = [
-        '"deep":' + deep % "",
+        deep % "",
         '"number":' + "1" * 1100,
         f'"{"n" * 60_000}1":1,"{"n" * 60_000}2":2',
         f'"text":"{"t" * 21_000_000}"',
         r'"\ud800":1,"\ud801":2,"\\ud800\udc00":3,"\\ud800\udc01":4',
     ]
-    invalid = ['"deep":' + deep % '{"a":1,"a":2}', '"deep":' + deep % "1,", r'"\ud800":1,"\uD800":2']
+    invalid = [deep % '{"a":1,"a":2}', deep % "1,", r'"\ud800":1,"\uD800":2']
     for number, members in enumerate(valid + invalid):
         text = f'{{"type":"Feature","geometry":{POINT},"properties":{{{members},"road":"é"}}}}'
         lake.add(SHAPES, {"shape_id": number, "geojson_type": "Feature", "geojson": text})
 
     found = by_key(spatial.validate_geojson(spark, lake.write()), "shape_id", "is_valid")
     assert found == {number: number < 5 for number in range(8)}
-    features = rows(spatial.flatten_features(spark, lake.write()), "shape_id", "road", "n_positions")
-    assert features == [(number, "é", 1) for number in range(5)]
+    features = spatial.flatten_features(spark, lake.write())
+    assert rows(features, "shape_id", "road", "n_positions") == [(n, "é", 1) for n in range(5)]
     routed = stream_geojson_quarantine(spark, lake.write())
     assert rows(routed, "n_accepted", "n_quarantined") == [(5, 3)]
 

@@ -1,10 +1,12 @@
 import json
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from milepost import sql_forms
-from milepost.model import DESCRIPTORS, READINGS, SHAPES, VIEWS
-from milepost.plans import loads
+from milepost.model import DESCRIPTORS, GEOGRAPHY, READINGS, SHAPES, SOURCES, VIEWS
+from milepost.plans import loads, quality, versions
 from milepost.plans.refresh import RefreshRun, catalog_refresh
 from milepost.sources.store import TableStore
 from tests.compare import assert_matches_sql, by_key, rows
@@ -110,8 +112,8 @@ def test_layers_are_only_loaded_under_their_source(spark, lake, location):
 
     views = loads.load_shape_views(spark, lake.road_catalog().write(), location)
     assert rows(views, "id", "data_table", "n_valid") == [(1, '"ny".shapes_2020', 1)]
-    found = rows(TableStore(spark, location).read(loads.REJECTED_SHAPES), "rejection")
-    assert found == [("BAD_YEAR",)]
+    found = rows(TableStore(spark, location).read(loads.REJECTED_SHAPES), "shape_id", "rejection")
+    assert found == [(2, "BAD_YEAR")]
 
 
 def test_a_refresh_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(
@@ -126,7 +128,7 @@ def test_a_refresh_that_is_stopped_at_every_stage_ends_like_an_unbroken_one(
 
     result = catalog_refresh(spark, data_dir, location)
     assert_matches_sql(result, data_dir, sql_forms.load("catalog_refresh"))
-    assert TableStore(spark, location).version == 5
+    assert TableStore(spark, location).version == 6  # five stages and the run's end
 
 
 def test_a_refresh_goes_on_after_a_refused_load(spark, lake, location):
@@ -143,3 +145,53 @@ def test_a_refresh_goes_on_after_a_refused_load(spark, lake, location):
     unfinished = [stage for stage, outcome in outcomes.items() if not outcome["finished"]]
     assert unfinished == ["load_tmc_identification"]
     assert "BAD_STAMP" in outcomes["load_tmc_identification"]["report"]
+
+
+@pytest.mark.parametrize("run_id", [None, "monday"])
+def test_a_refresh_after_a_repair_fills_the_metadata(spark, lake, location, run_id):
+    def refresh():
+        summary = catalog_refresh(spark, lake.write(), location, "zz", run_id)
+        return by_key(summary, "name", "n_appended", "is_filled")["ROADS:TMC_IDENTIFICATION"]
+
+    lake.road_catalog().snapshot(download_name(1), state="zz")
+    assert refresh() == (0, False)
+    lake.add(GEOGRAPHY, {"state": "zz", "state_code": "99"})
+    assert refresh() == (1, True)
+
+
+def test_a_later_refresh_takes_in_new_sources_and_columns(spark, lake, location):
+    catalog_refresh(spark, lake.road_catalog().write(), location)
+    lake.add(SOURCES, {"id": 9, "name": "bridges"})
+    lake.add(VIEWS, {"id": 1, "source_id": 9, "data_table": "zy.bridges"})
+    lake.table("zy", "bridges", ["span"], listed=False)
+    summary = catalog_refresh(spark, lake.write(), location)
+    assert by_key(summary, "name", "n_views", "is_filled")["bridges"] == (1, True)
+
+
+@pytest.mark.parametrize("column", ["speed_limit", "state", "max. speed"])
+def test_a_change_in_a_column_that_snapshots_have_gained_is_seen(spark, lake, column):
+    names = lake.road_catalog().chain([], [], [], columns=["tmc", column])
+    data_dir = lake.write()
+    held = {"table_schema": ["ny"] * 3, "table_name": names, "tmc": ["a"] * 3, column: [55, 65, 65]}
+    pq.write_table(pa.table(held), lake.root / "tmc_identification.parquet" / "part-new.parquet")
+
+    loaded = rows(loads.load_views_incremental(spark, data_dir), "id", "label")
+    assert loaded == [(1, "INITIAL_VERSION"), (2, "DATA_CHANGED"), (3, "UNCHANGED")]
+    assert [row[-2:] for row in versions.row_diff(spark, data_dir).collect()] == [(55, 1)]
+
+
+def test_a_declared_column_that_no_file_holds_is_reported(spark, lake, caplog):
+    lake.chain([segment("a")], columns=["tmc", "speed_limit"])
+    versions.classify_versions(spark, lake.write())
+    assert "'speed_limit' is in no file" in caplog.text
+
+
+def test_rules_are_checked_against_the_stored_catalog(spark, lake, location):
+    lake.road_catalog().snapshot(download_name(1))
+    loads.load_identification_views(spark, lake.write(), location)
+    store = TableStore(spark, location)
+    store.publish(SOURCES, store.read(VIEWS).selectExpr("7L AS id", "'other' AS name"))
+
+    assert rows(quality.constraint_violations(spark, lake.write())) == []
+    found = quality.constraint_violations(spark, lake.write(), catalog_dir=location)
+    assert rows(found) == [("view_source_fk", "2", 1)]

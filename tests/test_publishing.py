@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
+from milepost.functions.geojson import form_schema
 from milepost.model import SHAPES, VIEWS
 from milepost.operators.tiling import cut_into_tiles, drawable_pieces
 from milepost.plans import publishing
@@ -18,6 +19,7 @@ from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
 from tests.compare import assert_same_rows, rows, run_sql
 from tests.lakes import download_name, segment
+from tests.test_geojson import satisfies
 
 
 def export_folder(spark, location, name) -> Path:
@@ -156,8 +158,10 @@ def test_a_layers_view_points_at_its_tiles(spark, lake, location):
     (tile,) = publishing.publish_map_tiles(spark, lake.write(), location, zooms=[10]).collect()
 
     assert (tile.z, tile.x, tile.y, tile.n_features, tile.view_id) == (10, 301, 385, 1, 1)
-    (path,) = Path(tile.tiles_url.format(**tile.asDict()).removeprefix("file:")).glob("part-*")
-    assert json.loads(path.read_text())["geometry"]["coordinates"] == [[-74.0, 40.7]]
+    text = Path(tile.tiles_url.format(**tile.asDict()).removeprefix("file:")).read_text()
+    assert satisfies(json.loads(text), form_schema("FeatureCollection"))
+    assert len(text) == tile.n_bytes
+    assert [f["geometry"]["coordinates"] for f in json.loads(text)["features"]] == [[[-74.0, 40.7]]]
     undrawn = TableStore(spark, location).read(publishing.UNDRAWN_SHAPES)
     assert rows(undrawn) == [(2, "OFF_GLOBE"), (3, "INVALID_OR_EMPTY"), (4, "NO_LAYER")]
 
@@ -167,3 +171,13 @@ def test_a_layers_view_points_at_its_tiles(spark, lake, location):
     views = TableStore(spark, location).read(VIEWS)
     ((code, url),) = rows(views, "geography_version", "tiles_url")
     assert code == "36" and url.startswith("https://maps.example/map_tiles/")
+
+
+def test_far_tiles_hold_every_feature_with_fewer_positions(spark, lake, location):
+    add_shape(lake.road_catalog(), 1, "LineString", [[10 + n / 1000, 10] for n in range(1001)])
+    add_shape(lake, 2, "Polygon", [[[10, 10], [10.001, 10], [10, 10.001], [10, 10]]])
+    (tile,) = publishing.publish_map_tiles(spark, lake.write(), location, zooms=[0]).collect()
+
+    text = Path(tile.tiles_url.format(z=0, x=0, y=0).removeprefix("file:")).read_text()
+    (line,), (ring,) = (f["geometry"]["coordinates"] for f in json.loads(text)["features"])
+    assert (line[0], line[-1], len(ring)) == ([10, 10], [11, 10], 4) and len(line) < 20

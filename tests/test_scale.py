@@ -1,14 +1,18 @@
 """The paths that only large data takes, and the shape of the plans that touch data rows."""
 
+import itertools
+import json
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from milepost import sql_forms
+from milepost.functions import json_text
 from milepost.jobs import JOBS
-from milepost.model import IDENTIFICATION
-from milepost.operators import joins, row_changes
+from milepost.model import IDENTIFICATION, SHAPES
+from milepost.operators import joins, master, row_changes
 from milepost.sources import lake as lake_module
 from milepost.sources.lake import Lake
 from tests.compare import assert_matches_sql, rows
@@ -95,9 +99,20 @@ def test_labelling_scans_the_rows_once_and_shuffles_only_fingerprints(spark, sam
 
 
 @pytest.mark.parametrize("name", ["validate_geojson", "geojson_bounds", "geometry_quality_audit"])
-def test_geojson_is_parsed_once_and_in_the_jvm(spark, samples, capsys, name):
-    plan = plan_of(JOBS[name](spark, str(samples / "sf0.001")).dropna(), capsys)
-    assert plan.count("parseJson") == 1 and "Python" not in plan
+def test_ordinary_geojson_is_parsed_once_and_in_the_jvm(spark, lake, capsys, monkeypatch, name):
+    def expect_nothing(texts: pa.Array) -> pa.Array:
+        if texts.null_count < len(texts):
+            raise ValueError("an ordinary text was sent to Python")
+        return texts
+
+    line = json.dumps({"type": "LineString", "coordinates": [[0, 0]] * 999, "😀": "\n"})
+    for number, text in enumerate([line, line[:99], None]):
+        lake.add(SHAPES, {"shape_id": number, "geojson_type": "LineString", "geojson": text})
+    monkeypatch.setattr(json_text, "fit_texts", expect_nothing)
+    result = JOBS[name](spark, lake.write()).dropna()
+
+    assert re.findall(r"parseJson\(([a-z]+)", plan_of(result, capsys)) == ["concat", "python"]
+    assert len(result.collect()) == 1
 
 
 def test_a_stack_that_is_partitioned_by_table_is_only_read_where_needed(spark, lake, tmp_path):
@@ -126,3 +141,31 @@ def test_an_incremental_load_skips_the_rows_of_older_snapshots(spark, lake, loca
     assert rows(loaded, "label") == [("DATA_CHANGED",)]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         JOBS["classify_versions"](spark, lake.write()).collect()
+
+
+@pytest.mark.parametrize(
+    "name", ["load_views_incremental", "stream_snapshot_labels", "merge_current_segments"]
+)
+def test_older_snapshots_are_skipped_however_many_are_pending(spark, lake, location, name):
+    def deliver(day, years):
+        for state, year in itertools.product(["ny", "nj"], years):
+            lake.snapshot(download_name(day, year), [segment(f"new on {day}")], state=state)
+        return lake.write()
+
+    lake.road_catalog()
+    deliver(1, [2010])
+    JOBS[name](spark, deliver(2, [2010]), location)
+
+    # The first snapshots' data is damaged on purpose; only the footer can still be read.
+    oldest = lake.root / f"{IDENTIFICATION.name}.parquet" / "part-000.parquet"
+    oldest.write_bytes(bytes(300) + oldest.read_bytes()[300:])
+    for day in range(3, 8):
+        deliver(day, range(2005, 2020))
+    options = {"n_batches": 1} if name.startswith("stream_") else {}
+    n_rows = len(JOBS[name](spark, lake.write(), location, **options).collect())
+    assert n_rows == {"load": 150, "stream": 154, "merge": 14}[name.partition("_")[0]]
+
+
+def test_the_master_table_is_built_in_one_scan(spark, samples, capsys):
+    segments, _ = master.start_master(Lake(spark, samples / "sf0.001").downloads())
+    assert plan_of(segments, capsys).count("Location:") == 1

@@ -1,10 +1,12 @@
 import shutil
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost import sql_forms
 from milepost.jobs import JOBS
-from milepost.model import DESCRIPTORS, READINGS, SHAPES, SOURCES
+from milepost.model import DESCRIPTORS, READINGS, SHAPES, SOURCES, VIEWS
 from milepost.sources.catalog import REJECTED_DESCRIPTORS
 from milepost.sources.lake import Lake
 from milepost.sources.store import TableStore
@@ -13,7 +15,7 @@ from milepost.streaming.catalog import DESCRIPTIONS, stream_register_sources, st
 from milepost.streaming.labels import stream_snapshot_labels
 from tests.compare import assert_matches_sql, by_key, rows
 from tests.failures import stopped_at_commit
-from tests.lakes import download_name, moment, segment
+from tests.lakes import day, download_name, moment, segment, view
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 
@@ -124,3 +126,58 @@ def test_a_keyed_table_folds_its_merges(spark, location, monkeypatch):
 
     assert by_key(table.read(), "id", "step") == {0: 0, 1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
     assert len(store.folders("t")) == 2
+
+
+def test_a_single_file_that_has_changed_is_refused(spark, samples, location, tmp_path):
+    columns = pq.read_table(samples / "sf0.001" / "table_columns.parquet")
+    pq.write_table(columns[:20], tmp_path / "table_columns.parquet")
+    stream_table_columns(spark, str(tmp_path), location, n_batches=1)
+    pq.write_table(columns[:60], tmp_path / "table_columns.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        stream_table_columns(spark, str(tmp_path), location)
+
+
+def test_a_batch_opens_only_its_months_and_folders_are_folded(spark, lake, location, monkeypatch):
+    def arrive(*days):
+        lake.add(READINGS, *({"state": "ny", "tmc": "a", "measured_at": moment(d)} for d in days))
+        found = roads.stream_travel_time_statistics(spark, lake.write(), location)
+        return [n_rows for _, n_rows in rows(found, "measured_date", "n_rows")]
+
+    with monkeypatch.context() as patch:
+        patch.setattr(runner, "_MAX_FOLDERS", 2)
+        for measured in ("2015-01-01", "2018-06-01", "2020-01-01"):
+            arrive(measured)
+    assert len(TableStore(spark, location).folders(roads.RECEIVED_READINGS)) == 2
+
+    between = list(Path(location).glob("received_readings/*/part=201806/*.parquet"))
+    for path in between:
+        path.write_text("damaged on purpose, so that reading it would fail")
+    assert between and arrive("2015-01-01", "2020-01-01") == [2, 1, 2]
+
+
+def test_alerts_count_a_change_once_and_follow_what_loads_store(spark, lake, location):
+    def labelled(number, table, label):
+        statistics = f'{{"previous_version_comparison":"{label}"}}'
+        return view(number, 8, table, last_updated=moment("2020-05-01 10"), statistics=statistics)
+
+    lake.road_catalog().chain([segment("a")], [segment("b")])
+    lake.add(VIEWS, labelled(1, "b", "DATA_CHANGED"), labelled(2, "b", "DATA_CHANGED"))
+    lake.add(VIEWS, labelled(3, "a", "SCHEMA_CHANGED"), labelled(4, "c", "UNCHANGED"))
+    listed = (8, day("2020-05-01"), None, 1, 1, ["a", "b"])
+    assert rows(JOBS["stream_change_alerts"](spark, lake.write(), location)) == [listed]
+
+    loaded = (2, day("2021-01-02"), "ROADS:TMC_IDENTIFICATION", 0, 1, [f'"ny".{download_name(2)}'])
+    for _ in range(2):
+        JOBS["load_identification_views"](spark, lake.write(), location)
+        assert rows(JOBS["stream_change_alerts"](spark, lake.write(), location)) == [loaded, listed]
+
+
+def test_the_newest_download_wins_and_ties_go_to_the_least_table_and_content(spark, lake):
+    early, late = moment("2021-01-01"), moment("2021-02-01")
+    lake.snapshot(download_name(3), [segment("a", road="A", download_timestamp=late)])
+    lake.write()
+    lake.snapshot(download_name(2), [segment("a", road=r, download_timestamp=late) for r in "CB"])
+    lake.snapshot(download_name(1), [segment("a", download_timestamp=early), segment("undated")])
+    assert rows(roads.stream_latest_segments(spark, lake.write())) == [
+        ("ny", "a", early, late, download_name(2), "B", None, None, None)
+    ]
