@@ -110,7 +110,8 @@ def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
     codes, n_codes = materialize_counted(
         prints.groupBy("code").agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
     )
-    links = spanning_links(codes, max_distance, plan_segments(n_codes, max_distance))
+    # A task that runs again may pick another forest, so the links are stored before they move.
+    links = materialize(spanning_links(codes, max_distance, plan_segments(n_codes, max_distance)))
     components = connected_components(links.distinct().withColumn("scope", F.lit(0)))
     members = materialize(
         codes.join(components.selectExpr("node AS code", "component"), "code", "left")
