@@ -12,7 +12,7 @@ from milepost.operators.execution import materialize_measured
 from milepost.operators.ordering import number_rows
 from milepost.operators.registration import nameless_descriptors, new_sources
 from milepost.operators.view_records import resolve_source_ids
-from milepost.sources.lake import Lake
+from milepost.sources.lake import BUILT_TABLES, Lake
 from milepost.sources.store import Change, TableStore
 
 REJECTED_DESCRIPTORS = "rejected_descriptors"
@@ -52,7 +52,8 @@ class Catalog:
 
     def read(self, table: str) -> DataFrame:
         """A catalog table as of the last commit."""
-        return self.store.read(table) if self.store.has(table) else self.lake.read(table)
+        is_stored = self.store.has(table) and table not in BUILT_TABLES
+        return self.store.read(table) if is_stored else self.lake.read(table)
 
     @property
     def sources(self) -> DataFrame:

@@ -32,7 +32,8 @@ from milepost.sources.store import TableStore
 
 # Up to this size on disk, any one chain of the listing fits comfortably into a task.
 _SMALL_LISTING_BYTES = 32 * 1024 * 1024
-_BUILT_TABLES = (LISTING, COLUMNS, METADATA.name)
+# The tables that built snapshots add rows to.
+BUILT_TABLES = (LISTING, COLUMNS, METADATA.name)
 _SNAPSHOT_FACTS = {"state", "data_year", "family", "stamp", "snapshot_id", "n_rows", "change"}
 
 
@@ -66,7 +67,7 @@ class Lake:
             rows = self._read_stack(files.literal(path), StructType.fromDDL(schema))
         else:
             rows = self.spark.read.schema(schema).parquet(files.literal(path))
-        if table in _BUILT_TABLES and self._built and self._built.has(table):
+        if table in BUILT_TABLES and self._built and self._built.has(table):
             return rows.unionByName(self._built.read(table), allowMissingColumns=True)
         return rows
 
