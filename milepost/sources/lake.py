@@ -3,7 +3,8 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +35,7 @@ from milepost.sources.store import TableStore
 _SMALL_LISTING_BYTES = 32 * 1024 * 1024
 # The tables that built snapshots add rows to.
 BUILT_TABLES = (LISTING, COLUMNS, METADATA.name)
+_FAMILIES = {family.name: family for family in ROAD_FAMILIES}
 _SNAPSHOT_FACTS = {"state", "data_year", "family", "stamp", "snapshot_id", "n_rows", "change"}
 
 
@@ -63,8 +65,8 @@ class Lake:
             if table == GEOJSON_SCHEMAS:
                 return standard_registry(self.spark)
             return self.spark.createDataFrame([], schema)
-        if table in (family.name for family in ROAD_FAMILIES):
-            rows = self._read_stack(files.literal(path), StructType.fromDDL(schema))
+        if table in _FAMILIES:
+            rows = self._read_stack(_FAMILIES[table], StructType.fromDDL(schema))
         else:
             rows = self.spark.read.schema(schema).parquet(files.literal(path))
         if table in BUILT_TABLES and self._built and self._built.has(table):
@@ -102,22 +104,29 @@ class Lake:
         """The stack of downloaded segment tables, which most jobs work on."""
         return self.stacks([IDENTIFICATION], with_columns)[0]
 
-    def _read_stack(self, path: str, declared: StructType) -> DataFrame:
+    def _read_stack(self, family: Family, declared: StructType) -> DataFrame:
         """Snapshots gain columns, and a change in one of those counts like any other."""
-        # A damaged file is passed over here, and fails whichever job needs its rows.
-        footers = self.spark.read.option("ignoreCorruptFiles", True)
+        path = files.literal(self.path(family.name))
         try:
-            found = footers.parquet(path, mergeSchema=True).schema
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            found = self.spark.read.parquet(path, mergeSchema=True).schema
+        except (PySparkException, Py4JJavaError):
+            # There is no file yet, or one is damaged, or a column's type has been widened. Only
+            # jobs that need such a file should fail, unless a column would go unnoticed.
+            if self._declares_other_columns(family, declared.names):
                 raise
-            found = declared  # There is no file yet.
+            found = declared
         gained = [field for field in found if field.name.lower() not in declared.names]
         gained.sort(key=lambda field: field.name)
         rows = self.spark.read.schema(StructType([*declared, *gained])).parquet(path)
         names = [F.col(identifier(field.name)).alias(_plain_name(field.name)) for field in gained]
         return rows.select(*declared.names, *names)
 
+    def _declares_other_columns(self, family: Family, known: list[str]) -> bool:
+        if not files.exists(self.spark, self.path(COLUMNS)):
+            return False
+        columns = Lake(self.spark, self.data_dir).live_columns().filter(named_like([family]))
+        return not columns.filter(~F.lower("column_name").isin(known)).isEmpty()
+
     def _lacks(self, path: str) -> bool:
         """Whether the lake is there but this table is not; a wrong folder must still fail."""
         return not files.exists(self.spark, path) and files.exists(self.spark, self.data_dir)
