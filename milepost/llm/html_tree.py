@@ -11,7 +11,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+# The label of an h1, and of any heading whose start is found in the page's own title.
 TITLE = "#title"
+_TITLE_START, _MAX_TITLE = 40, 1000
 # Deeper elements hand their text to an ancestor, which bounds every recursion over a tree.
 _MAX_DEPTH = 100
 
@@ -75,11 +77,13 @@ class Node:
 
     Attributes:
         label: What must be equal for two nodes to match: the tag, and a class or id without digits.
+        name: That class or id as written.
         is_suspect: Whether the container is named like furniture.
     """
 
     label: str
     tag: str = ""
+    name: str = ""
     is_suspect: bool = False
     children: list["Node"] = field(default_factory=list)
     blocks: list[str] = field(default_factory=list)
@@ -114,8 +118,11 @@ def parse_page(page: str) -> Node:
     for markup in _MARKUP.finditer(page):
         if markup.start() > done:
             reader.text(page[done : markup.start()])
-        _, slash, tag, attributes = markup.groups()
-        if slash:
+        unseen_tag, slash, tag, attributes = markup.groups()
+        if unseen_tag and unseen_tag.lower() == "title":
+            title = markup[0][:_MAX_TITLE].partition(">")[2].partition("</")[0]
+            reader.title = reader.title or " ".join(_decoded(title).split())
+        elif slash:
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
@@ -128,16 +135,14 @@ def parse_page(page: str) -> Node:
 
 class _Reader:
     def __init__(self):
-        self.root, self.n_chars = Node("page", "page"), 0
+        self.root, self.n_chars, self.title = Node("page", "page"), 0, ""
         self._stack, self._n_open = [_Open("", self.root)], Counter()
         self._pieces, self._n_link_chars, self._after_break = [], 0, False
 
     def text(self, text: str) -> None:
         if self._stack[-1].is_muted:
             return
-        if "&" in text:
-            text = html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text))
-        self._pieces.append(text)
+        self._pieces.append(text := _decoded(text))
         self._after_break &= text.isspace()
         if self._stack[-1].in_link:
             self._n_link_chars += len(text.strip())
@@ -169,7 +174,9 @@ class _Reader:
 
     def end_block(self) -> None:
         if block := " ".join("".join(self._pieces).split()):
-            siblings, label = self._stack[-1].container.children, self._stack[-1].run_label
+            within = self._stack[-1]
+            is_title = within.block_tag in _HEADINGS and block[:_TITLE_START] in self.title
+            siblings, label = within.container.children, TITLE if is_title else within.run_label
             if not siblings or siblings[-1].label != label:
                 siblings.append(Node(label))
             run = siblings[-1]
@@ -180,6 +187,10 @@ class _Reader:
         self._pieces, self._n_link_chars = [], 0
 
 
+def _decoded(text: str) -> str:
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _ends(tag: str, inner: str) -> bool:
     return inner in _IMPLIED_ENDS.get(tag, ()) or inner in _HEADINGS and tag in _PARAGRAPHS
 
@@ -198,7 +209,7 @@ def _enter(outer: _Open, tag: str, attribute_text: str) -> _Open:
     name = re.sub("[0-9]+", "", names[0]) if names else ""
     if is_container:
         tag = attributes["role"] if attributes.get("role") in ("main", "article") else tag
-        node = Node(f"{tag}.{name}", tag, is_suspect)
+        node = Node(f"{tag}.{name}", tag, "".join(names[:1]), is_suspect)
         outer.container.children.append(node)
         in_article = outer.in_article or tag in ("main", "article")
         return inner._replace(container=node, depth=outer.depth + 1, in_article=in_article)

@@ -16,14 +16,18 @@ from milepost.llm.html_tree import TITLE, Node
 # Text is template if this share of the pages has it in the same slot.
 _CONSTANT_SHARE = 0.7
 # Articles quote each other, so a single paragraph among varying ones needs stronger evidence.
-_PARAGRAPH_SHARE, _PARAGRAPH_PAGES = 0.9, 5
+_PARAGRAPH_SHARE, _PARAGRAPH_PAGES = 0.9, 8
 _MENU_LINK_SHARE = 0.7
 # The share of the varying text for which a child stands for its parent, if it is the only one of
 # its kind, if it has like siblings, and if it holds the title.
 _DOMINANT, _DOMINANT_AMONG_LIKE, _DOMINANT_WITH_TITLE = 0.6, 0.8, 0.35
 # Like children are tried against each other as far apart as this, divided by the size of the tree.
 _MATCHING_EFFORT = 1000
+_SAME_NAME_FACTOR = 4
+# A place that usually has this many blocks and characters holds a body, not a teaser or a byline.
+_BODY_BLOCKS, _BODY_CHARS = 2, 200
 _PARTS_OF_PROSE = {"", "blockquote", "details", "dl", "figure", "ol", "ul"}
+_SEQUELS = _PARTS_OF_PROSE | {"section", "table"}
 
 
 @dataclass(eq=False)
@@ -38,11 +42,13 @@ class Slot:
     """
 
     label: str
+    name: str = ""
     children: list["Slot"] = field(default_factory=list)
     n_pages: int = 0
     n_nodes: int = 0
     texts: Counter = field(default_factory=Counter)
     blocks: Counter = field(default_factory=Counter)
+    n_blocks: int = 0
     n_chars: int = 0
     n_link_chars: int = 0
     n_varying_chars: int = 0
@@ -51,7 +57,7 @@ class Slot:
 def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
     """The heaviest matching of two trees that keeps parents and the order of siblings.
 
-    A matched pair weighs 1, or 2 if the slot has held the same text before. Returns the weight,
+    A matched pair weighs 1, and more for the same text or the very same name. Returns the weight,
     and for each matched pair of children their two positions and the like list below them.
     """
     if not node.children:
@@ -70,7 +76,8 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
     while chain:
         pair, chain = chain
         pairs.append(pair)
-    return 1 + totals[-1], pairs[::-1]
+    is_same = bool(node.name) and node.name == slot.name
+    return (1 + totals[-1]) * (_SAME_NAME_FACTOR if is_same else 1), pairs[::-1]
 
 
 def _candidate_pairs(slot: Slot, node: Node) -> Iterator[tuple[int, int]]:
@@ -104,6 +111,10 @@ def _mostly_equal(blocks: tuple[str, ...], others: tuple[str, ...]) -> bool:
     return shared > _DOMINANT_AMONG_LIKE * min(sum(map(len, blocks)), sum(map(len, others)))
 
 
+def _like(node: Node, siblings: list[Node]) -> list[Node]:
+    return [other for other in siblings if (other.label, other.name) == (node.label, node.name)]
+
+
 class Wrapper:
     """The layout that some pages share, and the slot of each of their nodes."""
 
@@ -137,6 +148,7 @@ class Wrapper:
         self._slots[node] = slot
         slot.n_pages += 1
         slot.n_nodes = max(slot.n_nodes, node.n_nodes)
+        slot.n_blocks += len(node.blocks)
         slot.n_chars += node.n_chars
         slot.n_link_chars += node.n_link_chars
         if node.blocks:
@@ -146,7 +158,7 @@ class Wrapper:
         for j, child in enumerate(node.children):
             i, below = partners.get(j, (None, []))
             if i is None:
-                merged.append(Slot(child.label))
+                merged.append(Slot(child.label, child.name))
             else:
                 merged += slot.children[done : i + 1]
                 done = i + 1
@@ -171,6 +183,10 @@ class Wrapper:
         titles = (run for run in node.walk() if run.label == TITLE)
         return any(not self._is_constant(run, self._slots[run].n_pages) for run in titles)
 
+    def _is_body(self, run: Node) -> bool:
+        slot = self._slots[run]
+        return slot.n_blocks >= _BODY_BLOCKS * slot.n_pages and self._weight(run) >= _BODY_CHARS
+
     def _region(self, page: Node) -> tuple[Node, list[Node]]:
         """The container of the content, and those of its children that belong to it."""
         node = next((node for node in page.walk() if node.tag == "main"), page)
@@ -178,25 +194,46 @@ class Wrapper:
         if likely := articles if len(articles) == 1 else list(filter(self._has_title, articles)):
             node = max(likely, key=self._weight)
         while node.children and node.tag != "article":
-            children, total = node.children, sum(map(self._weight, node.children))
-            heaviest = max(children, key=self._weight)
-            like = [child for child in children if child.label == heaviest.label]
-            titled = next(filter(self._has_title, children), None)
-            if titled is None:
-                inner, share = heaviest, _DOMINANT if len(like) == 1 else _DOMINANT_AMONG_LIKE
-            else:
-                is_a_section = len(like) > 1 and titled in like and titled.label != "div."
-                inner, share = titled, 1 if is_a_section else _DOMINANT_WITH_TITLE
-            if inner.tag not in _PARTS_OF_PROSE and self._weight(inner) >= share * total:
-                node = inner
-            elif titled is None:
-                break
-            else:  # From the title to the end of the prose.
-                first = min(children.index(titled), children.index(heaviest))
-                is_prose = [c.label == heaviest.label or c.tag in _PARTS_OF_PROSE for c in children]
-                return node, children[first : len(children) - is_prose[::-1].index(True)]
+            parts = self._main_parts(node)
+            if len(parts) > 1 or parts[0].tag in _PARTS_OF_PROSE:
+                return node, parts
+            (node,) = parts
         return node, node.children
 
+    def _main_parts(self, node: Node) -> list[Node]:
+        """The children that hold the content: one that dominates, or those from the title on."""
+        children, total = node.children, sum(map(self._weight, node.children))
+        heaviest = max(children, key=self._weight)
+        titled = next(filter(self._has_title, children), None)
+        if titled is None:
+            share = _DOMINANT if len(_like(heaviest, children)) == 1 else _DOMINANT_AMONG_LIKE
+            dominates = self._weight(heaviest) >= share * total
+            return [heaviest] if dominates and heaviest.tag not in _PARTS_OF_PROSE else children
+
+        is_enough = titled.children and self._weight(titled) >= _DOMINANT_WITH_TITLE * total
+        body = self._first_body(children[children.index(titled) :])
+        body = body or (titled if is_enough else heaviest)
+        if body is not titled and self._has_title(body):
+            titled = body  # The earlier title names the site.
+        last = _like(body, children)[-1]
+        if body is not titled:
+            last = next(c for c in reversed(children) if c is last or c.tag in _SEQUELS)
+        elif not body.name and body.tag != "section":
+            last = body  # Boxes without a name all look alike, so that tells nothing.
+        return children[min(map(children.index, (titled, body))) : children.index(last) + 1]
+
+    def _first_body(self, nodes: list[Node]) -> Node | None:
+        """The first node with a body, unless a single run further on outweighs all of it.
+
+        Reader comments can outweigh an article, but only together.
+        """
+        body = None
+        for node in nodes:
+            weight = max(map(self._weight, filter(self._is_body, node.walk())), default=0)
+            if weight > (self._weight(body) if body else 0):
+                body = node
+        return body
+
     def _runs(self, node: Node, in_article: bool) -> Iterator[Node]:
         """The runs of text below a node, without menus and the articles that comment on one."""
         slot = self._slots[node]
@@ -214,6 +251,7 @@ class Wrapper:
         return slot.blocks[block] >= max(_PARAGRAPH_PAGES, _PARAGRAPH_SHARE * slot.n_pages)
 
     def _is_one_text(self, run: Node) -> bool:
-        """Whether recurring paragraphs make up most of what the pages have in this place."""
-        n_recurring = sum(len(block) for block in run.blocks if self._recurs(run, block))
-        return 2 * n_recurring * self._slots[run].n_pages > self._slots[run].n_chars
+        """Whether shared paragraphs make up most of what the pages have in this place."""
+        slot = self._slots[run]
+        shared = (b for b in run.blocks if slot.blocks[b] >= max(2, _CONSTANT_SHARE * slot.n_pages))
+        return 2 * sum(map(len, shared)) * slot.n_pages > slot.n_chars

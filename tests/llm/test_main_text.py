@@ -12,6 +12,7 @@ from milepost.llm.main_text import extract_main_text
 from milepost.llm.wrappers import Wrapper, main_texts, match_trees
 from tests.compare import by_key, rows
 from tests.llm.corpus import prose
+from tests.llm.sites import STYLES, site
 
 PAGES = "page_id long, url string, html string"
 
@@ -27,7 +28,7 @@ def unmarked_page(pick: random.Random) -> tuple[str, list[str]]:
     sale = "<div>Sale today</div>" * pick.randrange(2)
     page = f"""<div><h1>The Site</h1><div>{prose(random.Random(0), 200)}</div></div>{sale}
         <div><a href=/a>{prose(pick, 3)}</a> | <a href=/b>{prose(pick, 3)}</a></div>
-        <div><div><h1>{title}</h1>{body}<div>Tell a friend about us.</div></div>
+        <div><div><h1>{title}</h1><div>Tell a friend about us.</div>{body}</div>
              <div>{prose(pick, 6)}</div></div>
         <div>All rights reserved, in every country.</div>"""
     return page, [title, *paragraphs]
@@ -72,6 +73,30 @@ def test_alignment_finds_the_template_that_no_markup_announces(n_pages):
     assert extract(pages[0]) != [articles[0]]
 
 
+@pytest.mark.parametrize("style", STYLES)
+@pytest.mark.parametrize("n_pages", [4, 30])
+def test_sidebars_adverts_and_comments_go_in_any_style_of_markup(style, n_pages):
+    for seed in range(8):
+        pages, articles = zip(*site(style, seed, n_pages))
+        assert extract(*pages) == list(articles)
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=lead><h1>{}</h1><p>{}<p>{}</div><div class=rest><p>{}<p>{}<p>{}</div>",
+        "<section><h1>{}</h1><p>{}<p>{}<p>{}</section><section><h2>{}</h2><p>{}</section>",
+        "<h1>{}</h1><div>{}</div><div>{}</div><div>{}</div><ul><li>{}<li>{}</ul>",
+        "<h1>{}</h1><p>{}<p>{}<p>{}<table><tr><td>{}<td>{}</table>",
+        "<h1>{}</h1><p>{}<p>{}<section><p>{}</section><section><p>{}<p>{}</section>",
+    ],
+)
+def test_an_article_in_several_boxes_stays_whole(layout):
+    pick = random.Random(5)
+    article = ["Title", *(prose(pick, 40) for _ in range(5))]
+    assert extract(layout.format(*article)) == [article]
+
+
 def test_a_paragraph_on_every_page_goes_but_one_that_some_articles_share_stays():
     pick = random.Random(1)
     articles = [[prose(pick, 30), *["A shared quote."] * (n % 2)] for n in range(8)]
