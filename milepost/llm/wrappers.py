@@ -15,8 +15,9 @@ from milepost.llm.html_tree import TITLE, Node
 
 # Text is template if this share of the pages has it in the same slot.
 _CONSTANT_SHARE = 0.7
-# Articles quote each other, so a single paragraph among varying ones needs stronger evidence.
-_PARAGRAPH_SHARE, _PARAGRAPH_PAGES = 0.9, 8
+# Articles quote each other, so a single paragraph among varying ones needs stronger evidence: this
+# share of the pages, and this many if it is marked as part of an article or is not.
+_PARAGRAPH_SHARE, _ARTICLE_PAGES, _OTHER_PAGES = 0.9, 8, 3
 _MENU_LINK_SHARE = 0.7
 # The share of the varying text for which a child stands for its parent, if it is the only one of
 # its kind, if it has like siblings, and if it holds the title.
@@ -133,15 +134,17 @@ class Wrapper:
         n_pages = self._slots[container].n_pages
         varying = {run for run in runs if not self._is_constant(run, n_pages)}
         body = max((run for run in runs if run.label != TITLE), key=self._weight, default=None)
-        if is_article and body not in varying or body in varying and self._is_one_text(body):
-            # The pages are copies or versions of one article, which says nothing of a template.
+        is_version = body in varying and self._is_one_text(body) and not self._has_title(container)
+        if is_version or is_article and body not in varying:
+            # Copies or versions of one article say nothing of a template.
             return [block for run in runs for block in run.blocks]
-        return [
-            block
-            for run in runs
-            for block in run.blocks
-            if is_article and run.label == TITLE or run in varying and not self._recurs(run, block)
-        ]
+
+        def is_content(run: Node, block: str) -> bool:
+            slot, least = self._slots[run], _ARTICLE_PAGES if is_article else _OTHER_PAGES
+            recurs = slot.blocks[block] >= max(least, _PARAGRAPH_SHARE * slot.n_pages)
+            return is_article and run.label == TITLE or run in varying and not recurs
+
+        return [block for run in runs for block in run.blocks if is_content(run, block)]
 
     def _merge(self, slot: Slot, node: Node, pairs: list) -> None:
         """Count a node into its slot, and give its unmatched children new slots in their place."""
@@ -245,11 +248,6 @@ class Wrapper:
         for child in node.children:
             yield from self._runs(child, in_article)
 
-    def _recurs(self, run: Node, block: str) -> bool:
-        """Whether the site puts a paragraph into nearly every run in this place."""
-        slot = self._slots[run]
-        return slot.blocks[block] >= max(_PARAGRAPH_PAGES, _PARAGRAPH_SHARE * slot.n_pages)
-
     def _is_one_text(self, run: Node) -> bool:
         """Whether shared paragraphs make up most of what the pages have in this place."""
         slot = self._slots[run]

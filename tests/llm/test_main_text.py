@@ -104,6 +104,12 @@ def test_a_paragraph_on_every_page_goes_but_one_that_some_articles_share_stays()
     assert extract(*pages) == articles
 
 
+def test_a_long_fixed_paragraph_goes_from_short_pages_without_boxes():
+    articles = [[f"Title {n}", f"Text {n}"] for n in range(3)]
+    pages = [f"<h1>{title}</h1><p>{text}<p>{'Terms apply. ' * 50}" for title, text in articles]
+    assert extract(*pages) == articles
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 @pytest.mark.parametrize("n_pages", [2, 8])
 def test_copies_and_versions_of_one_article_keep_their_text(tag, n_pages):
