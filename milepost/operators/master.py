@@ -38,7 +38,9 @@ def merge_into(
     pending = materialize(stack.snapshots.join(ledger, _SNAPSHOT, "left_anti"))
     stack = stack.narrowed_to(pending, with_predecessors=False)
     ledger = ledger.unionByName(pending.select(*_LEDGER))
-    merged = _fold(master.drop("is_active").unionByName(_summarize(stack, pending)))
+    # Snapshots may have gained a column since the last merge.
+    arrived = _summarize(stack, pending)
+    merged = _fold(master.drop("is_active").unionByName(arrived, allowMissingColumns=True))
     return _mark_active(merged, ledger), ledger
 
 

@@ -90,9 +90,9 @@ def segment_history(stack: SnapshotStack) -> DataFrame:
         chain_of().alias("chain"), "tmc", "snapshot_id", F.struct(*attributes).alias("content")
     )
     # Consecutive ids and their row numbers rise in step, so their difference identifies a run.
-    same_content = Window.partitionBy("tmc", "chain", "content").orderBy("snapshot_id")
+    by_content = Window.partitionBy("tmc", "chain").orderBy("content", "snapshot_id")
     runs = (
-        segments.withColumn("run", F.col("snapshot_id") - F.row_number().over(same_content))
+        segments.withColumn("run", F.col("snapshot_id") - F.row_number().over(by_content))
         .groupBy("tmc", "chain", "content", "run")
         .agg(F.min("snapshot_id").alias("snapshot_id"), F.count("*").alias("n_snapshots"))
         .withColumn("next_id", F.col("snapshot_id") + F.col("n_snapshots"))

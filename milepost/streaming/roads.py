@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.functions.names import is_state
 from milepost.functions.values import finite
-from milepost.model import IDENTIFICATION, READINGS, SHAPES, STATE_YEAR, TABLE_KEY
+from milepost.model import IDENTIFICATION, READINGS, SHAPES, STATE_YEAR, TABLE_KEY, TABLE_SCHEMAS
 from milepost.operators.execution import materialize, spread
 from milepost.operators.joins import join_lookup
 from milepost.operators.shapes import validate_geojson
@@ -81,10 +82,12 @@ def stream_latest_segments(
     """Keep each segment's most recently downloaded values while rows arrive out of order.
 
     Ties go to the least table name and then the least content, so arrival order never matters.
-    The stored table has all content columns; the result shows the main ones.
+    The stored table has the content columns of the model, because Spark's state cannot gain
+    columns. The result shows the main ones.
     """
     store, segment = TableStore(spark, output_dir), ["state", "tmc"]
     rows = read_stream(Lake(spark, data_dir), IDENTIFICATION.name, store, n_batches)
+    rows = rows.to(StructType.fromDDL(TABLE_SCHEMAS[IDENTIFICATION.name]))
     attributes = rows.drop(*TABLE_KEY, "tmc", "download_timestamp").columns
     age = F.expr("TIMESTAMP_NTZ '1970-01-01' - download_timestamp AS age")
     winners = (
