@@ -13,7 +13,8 @@ import pyarrow as pa
 
 # No text up to this length can exceed a limit of the parser.
 SAFE_LENGTH = 1000
-_MAX_DEPTH = 100
+# The parser accepts more, but inferring the type of a much deeper value overflows the stack.
+MAX_DEPTH = 200
 _MAX_NAME = 10_000
 _MAX_STRING = 20_000_000
 _TOKEN = re.compile(
@@ -59,7 +60,7 @@ def fit_to_parser(text: str) -> str | None:
             token, expected = _fitted_value(kind, token), set()
             if names_so_far:
                 expected = {",", "]" if names_so_far[-1] is None else "}"}
-        if min(depth, len(names_so_far)) < _MAX_DEPTH:
+        if min(depth, len(names_so_far)) < MAX_DEPTH:
             kept.append(token)
     return None if expected else "".join(kept)
 

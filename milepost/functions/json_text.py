@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.json_limits import SAFE_LENGTH, fit_texts
+from milepost.functions.json_limits import MAX_DEPTH, SAFE_LENGTH, fit_texts
 from milepost.model import LABEL_MEMBER
 
 NUMBER_TYPES = r"BIGINT|DOUBLE|DECIMAL\(\d+,\d+\)"
@@ -18,6 +18,7 @@ KEEP_NULLS = {"ignoreNullFields": "false"}
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A string, a bracket or comma, or a run of anything else.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+_NO_BRACKETS = r'(?:"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++)++'
 # An escaped high or low surrogate without its partner, or one whose partner is only plain text.
 _LONE_SURROGATE = r"(?i)\\(?:ud[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..\\)ud[c-f]|\\ud[89ab])"
 
@@ -27,8 +28,7 @@ def parse_strict(text: Column) -> Column:
 
     It is also null for the rare valid texts that need ``parse_beyond_limits``.
     """
-    is_mangled = text.contains("\\u") & text.rlike(_LONE_SURROGATE)
-    return F.when(~is_mangled, _parse_sealed(text))
+    return F.when(~_is_harmful(text), _parse_sealed(text))
 
 
 def parse_beyond_limits(rows: DataFrame, text: Column, name: str) -> DataFrame:
@@ -36,7 +36,7 @@ def parse_beyond_limits(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
     Only texts that Spark may have refused for its own limits are sent to Python.
     """
-    is_doubtful = (F.octet_length(text) > SAFE_LENGTH) | text.rlike(_LONE_SURROGATE)
+    is_doubtful = (F.octet_length(text) > SAFE_LENGTH) | _is_harmful(text)
     fitted = F.arrow_udf(fit_texts, "string")(F.when(F.isnull(name) & is_doubtful, text))
     parsed = rows.withColumn(name, parse_strict(text))
     return parsed.withColumn(name, F.coalesce(name, F.try_parse_json(fitted)))
@@ -151,6 +151,17 @@ def object_text(members: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
+def _is_harmful(text: Column) -> Column:
+    """Whether Spark could parse the text into a variant that its functions then fail on."""
+    # Each step takes off one level at most. What is left of ordinary values is next to nothing.
+    brackets, innermost = F.regexp_replace(text, _NO_BRACKETS, ""), ["[]", "{}"] * 6
+    for pair in innermost:
+        brackets = F.replace(brackets, F.lit(pair))
+    is_long = F.octet_length(text) > 2 * MAX_DEPTH
+    is_deep = is_long & (F.octet_length(brackets) > 2 * (MAX_DEPTH - len(innermost)))
+    return is_deep | text.contains("\\u") & text.rlike(_LONE_SURROGATE)
+
+
 def _parse_sealed(text: Column) -> Column:
     def unseal(pair: Column) -> Column:
         is_intact = F.try_variant_get(pair, "$[1]", "string") == _seal(text)

@@ -152,6 +152,7 @@ def test_values_beyond_the_parsers_limits_are_valid_and_reach_later_jobs(spark,
     valid = [
         deep % "",
         '"number":' + "1" * 1100,
+        '"within":' + '{"]":' * 990 + "1" + "}" * 990,
         f'"{"n" * 60_000}1":1,"{"n" * 60_000}2":2',
         f'"text":"{"t" * 21_000_000}"',
         r'"\ud800":1,"\ud801":2,"\\ud800\udc00":3,"\\ud800\udc01":4',
@@ -162,11 +163,11 @@ def test_values_beyond_the_parsers_limits_are_valid_and_reach_later_jobs(spark,
         lake.add(SHAPES, {"shape_id": number, "geojson_type": "Feature", "geojson": text})
 
     found = by_key(spatial.validate_geojson(spark, lake.write()), "shape_id", "is_valid")
-    assert found == {number: number < 5 for number in range(8)}
+    assert found == {number: number < 6 for number in range(9)}
     features = spatial.flatten_features(spark, lake.write())
-    assert rows(features, "shape_id", "road", "n_positions") == [(n, "é", 1) for n in range(5)]
+    assert rows(features, "shape_id", "road", "n_positions") == [(n, "é", 1) for n in range(6)]
     routed = stream_geojson_quarantine(spark, lake.write())
-    assert rows(routed, "n_accepted", "n_quarantined") == [(5, 3)]
+    assert rows(routed, "n_accepted", "n_quarantined") == [(6, 3)]
 
 
 def test_fitting_accepts_exactly_strict_json_and_keeps_its_value():
