@@ -7,6 +7,7 @@ rows each get their verdict, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from milepost.llm.frames import WORD, add_fields, whole_text
 
-WINDOW_WORDS = 8
+_DOUBLINGS = 3
+WINDOW_WORDS = 2**_DOUBLINGS
+_CASES = (str.lower, str.title, str.upper)
 
 # The most frequent function words of each language.
 STOP_WORDS = {
@@ -72,7 +75,8 @@ def apply_quality_rules(
     """Add the counts, the ``RATIOS``, the ``failed_rules`` and whether a text is ``kept``.
 
     Among the counts, ``n_dup_lines`` are lines equal to an earlier line, and ``n_repeat_words``
-    are the words within any window of ``WINDOW_WORDS`` that the text has twice or more.
+    are the words within any window of ``WINDOW_WORDS`` that the text has twice or more. Windows
+    are compared by 64-bit hashes, within their own text only.
     """
     counts = _counts(whole_text(text), stop_words)
     names = docs.select(counts).schema[0].dataType.names
@@ -92,36 +96,50 @@ def apply_quality_rules(
 
 
 def _counts(text: Column, stop_words: Collection[str]) -> Column:
-    def count(words: Column, lines: Column, text: Column) -> Column:
-        def n_lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+    spellings = sorted({case(word) for word in stop_words for case in _CASES})
 
+    def count(words: Column, lines: Column, rest: Column) -> Column:
+        def n_lines_with(test: Callable[[Column], Column]) -> Column:
+            return F.size(F.filter(lines, lambda line: test(F.btrim(line, F.lit(" \t\r")))))
+
+        word_chars = F.length(F.array_join(words, ""))
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_letters": F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", "")),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(stop_words)))),
-            "n_repeat_words": _let(_words_in_repeats, _windows(words)),
+            "word_chars": word_chars,
+            "n_symbols": F.regexp_count(rest, F.lit("[#*$%&|<>]")),
+            "n_letters": word_chars - F.length(F.regexp_replace(rest, r"[\p{L}\p{M}\s]+", "")),
+            "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+            "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
+            "n_repeat_words": _let(_words_in_repeats, _window_hashes(words)),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_bullet_lines": n_lines_like(r"^\s*+[-*•‣◦·]\s"),
-            "n_ellipsis_lines": n_lines_like(r"(?:\.\.\.|…)\s*+$"),
+            "n_bullet_lines": n_lines_with(lambda s: s.substr(1, 2).rlike(r"[-*•‣◦·]\s")),
+            "n_ellipsis_lines": n_lines_with(lambda s: s.endswith("...") | s.endswith("…")),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
 
     def split(text: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-        return _let(count, F.regexp_extract_all(text, F.lit(WORD), 0), lines, text)
+        # Most of a text is small letters and spaces, so other characters are sought in the rest.
+        rest = F.regexp_replace(text, "[a-z ]+", "")
+        return _let(count, F.regexp_extract_all(text, F.lit(WORD), 0), lines, rest)
 
     return _let(split, text)
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS)))
-    return F.when(F.size(words) > WINDOW_WORDS, windows).otherwise(F.array())
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each window, from those of its halves."""
+
+    def doubled(hashes: Column, width: int) -> Column:
+        return F.zip_with(hashes, F.slice(hashes, width + 1, F.size(hashes)), hash_pair)
+
+    def hash_pair(first: Column, second: Column) -> Column:
+        return F.xxhash64(first, second)
+
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(_DOUBLINGS):
+        hashes = _let(partial(doubled, width=2**step), hashes)
+    return F.slice(hashes, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
 
 
 def _words_in_repeats(windows: Column) -> Column:
