@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import DataFrame
 
 from milepost import sql_forms
-from milepost.model import TABLE_SCHEMAS
 
 
 def run_sql(data_dir: str | Path, statement: str) -> list[dict]:
@@ -49,10 +48,9 @@ def by_key(result: DataFrame, key: str, *columns: str) -> dict:
 
 def _run(data_dir: str | Path, statement: str):
     with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(statement).to_arrow_table()
 
 
