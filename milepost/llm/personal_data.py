@@ -137,8 +137,10 @@ _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})
 _CARD_AMONG_NUMBERS = r"\b(?<!\d\.)[2-6]\d{3}(?:\d{11,12}|([ -])\d{4}\1\d{4}\1\d{4})\b"
 _MARKED_PHONE = r"(?:\+1[ -]?(?:\(\d{3}\)|\d{3})|\(\d{3}\))[ .-]?\d{3}[ .-]\d{4}\b"
 _PLAIN_PHONE = r"\b(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0[1-9](?:[ ./-]?\d){7,10})\b"
-# Every span holds a digit or an @, and none holds a line break.
-_REST_OF_A_SUSPECT_LINE = re.compile(r"[0-9@].*")
+# Access keys whose public prefix gives them away without any context.
+_PREFIXED_KEY = r"\b(?:AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36})\b"
+# Every span holds a digit, an @ or such a prefix, and none holds a line break.
+_REST_OF_A_SUSPECT_LINE = re.compile(r"[0-9@_A](?:(?<!A)|KIA).*")
 
 RECOGNIZERS = (
     Recognizer("email", _addresses, bool, 0.9, is_base=True),
@@ -151,6 +153,7 @@ RECOGNIZERS = (
     Recognizer("phone", _matches(_MARKED_PHONE), _is_phone, 0.6),
     Recognizer("phone", _matches(_PLAIN_PHONE), _is_phone, 0.3),
     Recognizer("ip", _matches(r"(?i)\b(?<!:)[\da-f]{4}(?::[\da-f]{0,4}){2,7}\b"), _is_ipv6, 0.6),
+    Recognizer("secret", _matches(_PREFIXED_KEY), bool, 0.85),
     Recognizer("secret", _matches(r"(?<![\w-])[\w-]{20,}+"), _looks_random, 0.25),
 )
 
