@@ -4,6 +4,10 @@ Each model is an interpolated Kneser-Ney model of order 4 over lower-cased lette
 The hash of an n-gram is its 16-bit symbols side by side, the newest highest, so hashes never
 collide. They lie in sorted arrays and are found by binary search.
 
+Spark works out the counts, totals and discounts of all orders from all n-grams. The models that
+travel with the tasks have a bounded size: the share of an n-gram that finds no room in them goes to
+the order below, so probabilities still add up to one.
+
 A text gets the language whose model needs the fewest bits per symbol. It is rejected if that is
 still far more than texts of that language usually need. What is usual, and how far is too far, is
 calibrated on a tenth of the training texts, with models that have not seen them.
@@ -28,7 +32,7 @@ from milepost.llm.frames import (
     wrapped,
 )
 from milepost.llm.letters import N_SYMBOLS, SPACE, letter_symbols
-from milepost.operators.execution import materialize
+from milepost.operators.execution import materialize, union_all
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -40,6 +44,9 @@ _DEFAULT_DISCOUNT = 0.75
 _NOISY_LENGTH = 40
 # Cross-entropies are calibrated on a histogram with this many steps per bit.
 _STEPS_PER_BIT = 32
+# A language has two models: the final one, and one that has not seen the calibration texts.
+_MODEL = ["language", "is_final"]
+_STATISTICS = ["ngram", "n", "total", "discount"]
 
 
 @dataclass(frozen=True)
@@ -65,19 +72,19 @@ class CharacterModel:
     backoffs: dict[int, SortedHashes]
 
     @classmethod
-    def from_counts(cls, ngrams: np.ndarray, counts: np.ndarray) -> "CharacterModel":
-        """Estimate a model from the distinct n-grams of the highest order."""
-        by_hash = np.argsort(ngrams)
-        ngrams, counts, shares, backoffs = ngrams[by_hash], counts[by_hash], {}, {}
+    def from_counts(cls, counts: pd.DataFrame) -> "CharacterModel":
+        """A model from each ``ngram`` with its ``order``, ``n``, ``total`` and ``discount``."""
+        counts = counts.assign(ngram=counts.ngram.to_numpy().view(np.uint64)).sort_values("ngram")
+        shares, backoffs = {}, {}
         for order in range(_ORDER, 0, -1):
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else _DEFAULT_DISCOUNT
-            contexts, context_of = np.unique(_contexts(ngrams, order), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            shares[order] = SortedHashes(ngrams, (counts - discount) / totals[context_of])
-            backoffs[order] = SortedHashes(contexts, discount * np.bincount(context_of) / totals)
-            # The order below counts after how many different symbols an n-gram was seen.
-            ngrams, counts = np.unique(ngrams >> _SYMBOL_BITS, return_counts=True)
+            own = counts[counts.order == order]
+            ngrams, n, total, discount = (own[name].to_numpy() for name in _STATISTICS)
+            shares[order] = SortedHashes(ngrams, (n - discount) / total)
+            contexts, first, context_of = np.unique(
+                _contexts(ngrams, order), return_index=True, return_inverse=True
+            )
+            left = total[first] - np.bincount(context_of, n) + np.bincount(context_of, discount)
+            backoffs[order] = SortedHashes(contexts, left / total[first])
         return cls(shares, backoffs)
 
 
@@ -169,10 +176,10 @@ def fit_language_identifier(
     # Going by the text keeps copies on one side.
     labelled = labelled.withColumn("calibrates", F.pmod(F.xxhash64("text"), F.lit(10)) == 0)
 
-    counts = _frequent_ngrams(labelled, max_ngrams)
-    unbiased = _identifier_from(counts.assign(n=counts.n - counts.n_calibrating))
+    counts = _frequent_ngrams(_counts_of_all_orders(labelled), max_ngrams)
+    final, unbiased = map(_identifier_from, (counts[counts.is_final], counts[~counts.is_final]))
     scored = identify_languages(labelled.filter("calibrates"), unbiased)
-    return _calibrated(_identifier_from(counts), scored, false_rejection_rate, min_margin_bits)
+    return _calibrated(final, scored, false_rejection_rate, min_margin_bits)
 
 
 def identify_languages(
@@ -206,7 +213,11 @@ def ngram_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contexts(ngrams: np.ndarray, order: int) -> np.ndarray:
-    return ngrams & ((1 << _SYMBOL_BITS * (order - 1)) - 1)
+    return ngrams & _context_mask(order)
+
+
+def _context_mask(order: int) -> int:
+    return (1 << _SYMBOL_BITS * (order - 1)) - 1
 
 
 def _is_padding(ngrams: np.ndarray) -> np.ndarray:
@@ -217,25 +228,52 @@ def _leeway(lengths: np.ndarray) -> np.ndarray:
     return np.sqrt(1 + _NOISY_LENGTH / lengths)
 
 
-def _frequent_ngrams(labelled: DataFrame, max_ngrams: int) -> pd.DataFrame:
-    """The counts of all n-grams above the lowest cut-off that keeps a language within its share."""
+def _counts_of_all_orders(labelled: DataFrame) -> DataFrame:
+    """Every model's n-grams, with ``order``, ``context``, ``n_seen`` and the Kneser-Ney ``n``."""
     schema = "language string, ngram bigint, n bigint, n_calibrating bigint"
     counts = materialize(
         labelled.mapInArrow(_count_ngrams, schema)
         .groupBy("language", "ngram")
-        .agg(F.sum("n").alias("n"), F.sum("n_calibrating").alias("n_calibrating"))
+        .agg(F.sum("n").alias("n_all"), F.expr("sum(n - n_calibrating) AS n_other"))
+        .selectExpr("language", "ngram", "stack(2, true, n_all, false, n_other) AS (is_final, n)")
+        .filter("n > 0")
     )
+    counts, orders = counts.withColumn("n_seen", F.col("n")), []
+    for order in range(_ORDER, 0, -1):
+        context = F.col("ngram").bitwiseAND(_context_mask(order))
+        orders.append(counts.withColumns({"order": F.lit(order), "context": context}))
+        # The order below counts after how many different symbols an n-gram was seen.
+        endings = F.shiftrightunsigned("ngram", _SYMBOL_BITS).alias("ngram")
+        counts = counts.groupBy(*_MODEL, endings).agg(
+            F.count("*").alias("n"), F.sum("n_seen").alias("n_seen")
+        )
+    return materialize(union_all(orders))
+
+
+def _frequent_ngrams(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
+    """The statistics of the n-grams above the lowest cut-off that keeps a model in its share."""
     languages = collect_at_most(counts.select("language").distinct(), MAX_LANGUAGES, "languages")
-    # A language has at most 256 levels, which bounds the window and the broadcast.
-    counts = counts.withColumn("level", F.floor(4 * F.log2("n")))
-    from_the_top = Window.partitionBy("language").orderBy(F.desc("level"))
+    # A model has at most 256 levels, which bounds the window and the broadcast.
+    counts = counts.withColumn("level", F.floor(4 * F.log2("n_seen")))
+    from_the_top = Window.partitionBy(*_MODEL).orderBy(F.desc("level"))
     levels = (
-        counts.groupBy("language", "level")
+        counts.groupBy(*_MODEL, "level")
         .agg(F.sum(F.count("*")).over(from_the_top).alias("n_ngrams"))
         .filter(F.col("n_ngrams") * languages.num_rows <= max_ngrams)
     )
-    kept = counts.join(F.broadcast(levels), ["language", "level"], "left_semi")
-    return kept.drop("level").toArrow().to_pandas()
+    once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
+    discount = F.when(F.least(once, twice) > 0, once / (once + 2 * twice))
+    discounts = counts.groupBy(*_MODEL, "order").agg(
+        discount.otherwise(_DEFAULT_DISCOUNT).alias("discount")
+    )
+    # A context has at most one row per symbol.
+    total = F.sum("n").over(Window.partitionBy(*_MODEL, "order", "context"))
+    kept = (
+        counts.withColumn("total", total)
+        .join(F.broadcast(levels), [*_MODEL, "level"], "left_semi")
+        .join(F.broadcast(discounts), [*_MODEL, "order"])
+    )
+    return kept.select(*_MODEL, "order", *_STATISTICS).toArrow().to_pandas()
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,10 +295,7 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _identifier_from(counts: pd.DataFrame) -> LanguageIdentifier:
-    models = {
-        language: CharacterModel.from_counts(own.ngram.to_numpy().view(np.uint64), own.n.to_numpy())
-        for language, own in counts[counts.n > 0].groupby("language")
-    }
+    models = {name: CharacterModel.from_counts(own) for name, own in counts.groupby("language")}
     return LanguageIdentifier(list(models), list(models.values()), np.zeros(len(models)))
 
 

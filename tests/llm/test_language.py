@@ -91,6 +91,27 @@ def test_models_keep_within_their_bound_and_ties_go_to_the_least_language(spark)
     assert list(small.identify(texts)[0]) == LEARNED
 
 
+def test_a_bounded_model_rests_on_all_counts_and_loses_no_probability(spark, identifier):
+    small = language.fit_language_identifier(documents(spark, training_rows()), max_ngrams=900)
+    packed = int.from_bytes("tio".encode("utf-16-le"), "little")
+    after_one_context = np.arange(2**16, dtype=np.uint64) << 48 | packed
+    for bounded, whole in zip(small.models, identifier.models, strict=True):
+        assert len(bounded.shares[4].hashes) < len(whole.shares[4].hashes)
+        assert sum(len(shares.hashes) for shares in bounded.shares.values()) <= 300
+        for order, shares in bounded.shares.items():
+            assert shares.values == pytest.approx(whole.shares[order].get(shares.hashes, -1))
+        assert next(language.probabilities([bounded], after_one_context)).sum() == pytest.approx(1)
+
+
+def test_a_language_whose_long_ngrams_are_all_rare_is_known_by_its_characters(spark):
+    pick, characters = random.Random(5), [chr(0x4E00 + n) for n in range(300)]
+    unseen, *texts = ("".join(pick.choices(characters, k=3000)) for _ in range(6))
+    docs = documents(spark, training_rows(20) + [(0, text, "zh") for text in texts])
+    small = language.fit_language_identifier(docs, max_ngrams=2000)
+    predicted, _, rejected, *_ = small.identify(pa.array([unseen]))
+    assert (predicted[0], rejected[0]) == ("zh", False)
+
+
 def test_without_labels_nothing_is_known_and_no_text_with_letters_is_rejected(spark):
     docs = numbered(spark, ["some text", None])
     found = language.identify_languages(docs, language.fit_language_identifier(docs))
