@@ -6,6 +6,9 @@ per source (Hainmueller, "Entropy balancing for causal effects", 2012). So long
 and few documents need to be dropped or repeated. The tilts minimise a convex dual, whose gradient
 is the words expected less the target. Newton's method finds them, with a distributed sum per step.
 
+The entropy can also count every word instead of every document, or lie between the two. The tilt
+then acts on the *lever* ``size ** length_bias``; at 0, a source keeps its blend of long and short.
+
 Rates then become whole copies. Each document draws a priority for being rounded up, and each source
 gets cut-offs on that priority, so that the words taken come near the target. Documents are never
 shuffled: only sums per source travel, and the tilts and cut-offs are broadcast.
@@ -44,7 +47,11 @@ _RESULT = ("size", "source_size", "target", "rate", "copies", "taken")
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    max_copies: int = MAX_COPIES,
+    seed: int = 0,
+    length_bias: float = 1.0,
 ) -> DataFrame:
     """Add how often the mix takes each row. The mix has as many words as the input.
 
@@ -58,19 +65,25 @@ def plan_mix(
             the sources in the order of their names, null last.
         max_copies: The most copies of a document. A target stops at that many times its source's
             size, and the excess goes to the other sources by weight.
+        length_bias: From 0 to 1. At 1, a shrinking source loses its long documents first, and a
+            growing one repeats them first. At 0, documents of all lengths fare alike.
 
     Returns:
         The rows with ``size`` (words), ``source_size``, ``target`` (of the source), ``rate``,
         ``copies`` and ``taken`` (words, repeats counted).
     """
-    return unwrap_rows(_plan(docs, weights, max_copies, seed), _RESULT)
+    return unwrap_rows(_plan(docs, weights, max_copies, seed, length_bias), _RESULT)
 
 
 def mix(
-    docs: DataFrame, weights: Weights, max_copies: int = MAX_COPIES, seed: int = 0
+    docs: DataFrame,
+    weights: Weights,
+    max_copies: int = MAX_COPIES,
+    seed: int = 0,
+    length_bias: float = 1.0,
 ) -> DataFrame:
     """The whole rows, each as often as ``plan_mix`` says."""
-    planned = _plan(docs, weights, max_copies, seed)
+    planned = _plan(docs, weights, max_copies, seed, length_bias)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
@@ -89,9 +102,13 @@ def share_out(sizes: np.ndarray, weights: np.ndarray, max_copies: int) -> np.nda
     return targets
 
 
-def _plan(docs: DataFrame, weights: Weights, max_copies: int, seed: int) -> DataFrame:
+def _plan(
+    docs: DataFrame, weights: Weights, max_copies: int, seed: int, length_bias: float
+) -> DataFrame:
     if max_copies < 1:
         raise ValueError("max_copies must be at least 1.")
+    if not 0 <= length_bias <= 1:
+        raise ValueError("length_bias must lie between 0 and 1.")
     text = whole_text(wrapped("text"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), wrapped("doc_id"), text), 12)
     rows = wrap_rows(docs).select(
@@ -102,6 +119,8 @@ def _plan(docs: DataFrame, weights: Weights, max_copies: int, seed: int) -> Data
     )
     sized = materialize(rows.drop("row"))
     histogram = materialize(sized.groupBy("source", "size").agg(F.sum("size").alias("words")))
+    lever = F.when(F.col("size") > 0, F.pow("size", length_bias)).otherwise(0)
+    rows, sized, histogram = (r.withColumn("lever", lever) for r in (rows, sized, histogram))
 
     sources = _sources(histogram, weights, max_copies)
     sources = sources.append_column("tilt", [_solve_tilts(histogram, sources, max_copies)])
@@ -113,10 +132,10 @@ def _plan(docs: DataFrame, weights: Weights, max_copies: int, seed: int) -> Data
 
 
 def _sources(histogram: DataFrame, weights: Weights, max_copies: int) -> pa.Table:
-    """Each source's ``position``, ``source_size``, ``least_size`` above 0 and ``target``."""
+    """Each source's ``position``, ``source_size``, ``least_lever`` above 0 and ``target``."""
     totals = histogram.groupBy("source").agg(
         F.sum("words").alias("source_size"),
-        F.expr("coalesce(min(nullif(size, 0)), 1) AS least_size"),
+        F.expr("coalesce(min(nullif(lever, 0)), 1) AS least_lever"),
     )
     sources = collect_at_most(totals, MAX_SOURCES, "sources").sort_by("source")
     if isinstance(weights, Mapping):
@@ -131,7 +150,9 @@ def _sources(histogram: DataFrame, weights: Weights, max_copies: int) -> pa.Tabl
 
 def _solve_tilts(histogram: DataFrame, sources: pa.Table, max_copies: int) -> np.ndarray:
     """Minimise the dual for all sources at once, by Newton steps within a shrinking bracket."""
-    sizes, least, targets = (sources[c].to_numpy() for c in ("source_size", "least_size", "target"))
+    sizes, least, targets = (
+        sources[name].to_numpy() for name in ("source_size", "least_lever", "target")
+    )
     # At the low end no word is expected; at the high end every document is at its limit.
     low, high = np.log(_TOLERANCE / 2 / (sizes + 1)) / least, math.log(max_copies + 1) / least
     tilts = np.select([targets == 0, targets == max_copies * sizes], [low, high], 0.0)
@@ -139,7 +160,7 @@ def _solve_tilts(histogram: DataFrame, sources: pa.Table, max_copies: int) -> np
         tilted = _with_rates(histogram, sources.append_column("tilt", [tilts]), max_copies)
         sums = tilted.groupBy("position").agg(
             F.expr("sum(words * rate) AS expected"),
-            F.expr(f"sum(IF(rate < {max_copies}, words * rate * size, 0)) AS curvature"),
+            F.expr(f"sum(IF(rate < {max_copies}, words * rate * lever, 0)) AS curvature"),
         )
         sums = sums.toArrow().sort_by("position")
         # Single precision hides the order in which the tasks' sums were added up.
@@ -163,7 +184,7 @@ def _solve_tilts(histogram: DataFrame, sources: pa.Table, max_copies: int) -> np
 def _with_rates(rows: DataFrame, sources: pa.Table, max_copies: int) -> DataFrame:
     """Add the facts of each row's source, and the row's ``rate``."""
     joined = _join_sources(rows, rows.sparkSession.createDataFrame(sources))
-    return joined.withColumn("rate", F.expr(f"least(exp(tilt * size), {max_copies})"))
+    return joined.withColumn("rate", F.expr(f"least(exp(tilt * lever), {max_copies})"))
 
 
 def _with_priorities(rated: DataFrame) -> DataFrame:

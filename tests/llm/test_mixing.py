@@ -49,6 +49,19 @@ def test_the_mix_repeats_rows_as_planned_however_they_are_partitioned(spark):
     assert not any(copies[:400])
 
 
+def test_without_length_bias_a_shrinking_source_keeps_its_blend_of_lengths(spark):
+    sizes = {"web": [2000] * 20 + [50] * 800 + [0], "books": [100] * 400}
+    given = [(size, source) for source, own in sizes.items() for size in own]
+    docs = documents(spark, [(n, "w " * size, None, s) for n, (size, s) in enumerate(given)])
+
+    def copies_by_size(length_bias: float) -> dict[int, int]:
+        planned = mixing.plan_mix(docs, {"web": 1, "books": 2}, length_bias=length_bias)
+        return dict(planned.groupBy("size").sum("copies").collect())
+
+    assert copies_by_size(0) == pytest.approx({2000: 10, 50: 400, 0: 1, 100: 800}, rel=0.02)
+    assert copies_by_size(1)[2000] < copies_by_size(0.5)[2000] < 10
+
+
 def test_texts_without_words_keep_one_copy(spark):
     docs = documents(spark, [(1, None, None, "a"), (2, " ", None, "b"), (3, "x y", None, "b")])
     found = rows(mixing.plan_mix(docs, [1]), "doc_id", "size", "target", "copies", "taken")
@@ -59,6 +72,8 @@ def test_impossible_settings_are_refused(spark, monkeypatch):
     docs = documents(spark, [(1, "x", None, "a"), (2, "x", None, "b")])
     with pytest.raises(ValueError, match="negative"):
         mixing.plan_mix(docs, [-1])
+    with pytest.raises(ValueError, match="length_bias"):
+        mixing.plan_mix(docs, [1], length_bias=2)
     monkeypatch.setattr(mixing, "MAX_SOURCES", 1)
     with pytest.raises(ValueError, match="more than 1 sources"):
         mixing.plan_mix(docs, [1])
