@@ -5,7 +5,9 @@ themselves page furniture, by their tag, role, class or id, are left out.
 """
 
 import html
+import json
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -133,6 +135,23 @@ def parse_page(page: str) -> Node:
     return reader.root
 
 
+def pack_tree(root: Node) -> bytes:
+    """A tree in few bytes, to be sent to another task."""
+    nested = json.dumps(root, default=lambda node: [*vars(node).values()], ensure_ascii=False)
+    return zlib.compress(nested.encode(), zlib.Z_BEST_SPEED)
+
+
+def unpack_tree(packed: bytes) -> Node:
+    """The tree that ``pack_tree`` was given."""
+
+    def rebuilt(fields: list) -> Node:
+        node = Node(*fields)
+        node.children = [rebuilt(child) for child in node.children]
+        return node
+
+    return rebuilt(json.loads(zlib.decompress(packed)))
+
+
 class _Reader:
     def __init__(self):
         self.root, self.n_chars, self.title = Node("page", "page"), 0, ""

@@ -1,8 +1,9 @@
 """Extracting the main text of web pages with wrappers that are induced per host.
 
-The pages are shuffled once, by host, and a host with many pages is split over many tasks. A task
-streams through its pages in cohorts of one host. Each cohort induces a wrapper from all its pages
-and is extracted with it, so every page is parsed once and memory does not grow with a host.
+Every page is parsed once, where it lies, so its scripts, styles and markup never travel. The trees
+are shuffled by host, and a host with many pages is split over many tasks. A task streams through
+its trees in cohorts of one host. Each cohort induces a wrapper from all its pages and is extracted
+with it, so memory does not grow with a host.
 """
 
 import itertools
@@ -14,12 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.values import row_hash
-from milepost.llm.frames import whole_text
-from milepost.llm.html_tree import parse_page
+from milepost.llm.frames import add_text_columns, whole_text
+from milepost.llm.html_tree import pack_tree, parse_page, unpack_tree
 from milepost.llm.wrappers import main_texts
 
 COHORT_PAGES = 48
 _COHORT_CHARS = 16 << 20
+# A node takes about as much memory as this many characters.
+_NODE_CHARS = 100
 # A shard holds at least one page in this many, so at most this many hosts are split.
 _MAX_SPLIT_HOSTS = 200_000
 _BLOCK_SEPARATOR = "\n\n"
@@ -56,13 +59,16 @@ def extract_main_text(
     )
     # Going by a hash of the row gives the same cohorts however the input is partitioned.
     shard = F.expr("IF(host IS NULL, draw, pmod(draw, coalesce(n_shards, 1)))")
-    ordered = (
+    sharded = (
         rows.withColumn("draw", row_hash(rows.schema))
         .join(F.broadcast(split_hosts), "host", "left")
         .withColumn("shard", F.xxhash64("host", shard))
+    )
+    ordered = (
+        add_text_columns(sharded, "html", _packed_trees, "tree binary")
         .repartition("shard")
         .sortWithinPartitions("shard", "draw")
-        .select("id", "url", "html", "shard")
+        .select("id", "url", "tree", "shard")
     )
     extracted = ordered.mapInArrow(
         partial(_extract, cohort_pages=cohort_pages),
@@ -76,27 +82,35 @@ def _host_key(url: Column) -> Column:
     return F.when(host != "", F.xxhash64(host))
 
 
+def _packed_trees(pages: pa.Array) -> list[list[bytes]]:
+    return [[pack_tree(parse_page(page)) for page in pages.to_pylist()]]
+
+
 def _extract(batches: Iterable[pa.RecordBatch], cohort_pages: int) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.columns))
     for _, shard in itertools.groupby(rows, key=lambda row: row[-1].as_py()):
-        pages = ((page_id, url, html.as_py()) for page_id, url, html, _ in shard)
+        pages = ((page_id, url, unpack_tree(tree.as_py())) for page_id, url, tree, _ in shard)
         for cohort in _cohorts(pages, cohort_pages):
-            ids, urls, htmls = zip(*cohort)
-            texts = map(_BLOCK_SEPARATOR.join, main_texts([parse_page(html) for html in htmls]))
+            ids, urls, trees = zip(*cohort)
+            texts = map(_BLOCK_SEPARATOR.join, main_texts(trees))
             columns = [pa.array(ids, ids[0].type), pa.array(urls, urls[0].type), pa.array(texts)]
             yield pa.record_batch(columns, ["id", "url", "text"])
 
 
 def _cohorts(pages: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
     """Groups of pages, bounded in number and text. The last takes the rest, so it is not tiny."""
+
+    def bulk(page: tuple) -> int:
+        return page[-1].n_chars + _NODE_CHARS * page[-1].n_nodes
+
     pending, n_chars = [], 0
     for page in pages:
         pending.append(page)
-        n_chars += len(page[-1])
+        n_chars += bulk(page)
         if len(pending) == 2 * size or n_chars > _COHORT_CHARS:
             half = (len(pending) + 1) // 2
             yield pending[:half]
             pending = pending[half:]
-            n_chars = sum(len(html) for *_, html in pending)
+            n_chars = sum(map(bulk, pending))
     if pending:
         yield pending

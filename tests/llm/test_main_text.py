@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from milepost.llm.html_tree import Node, parse_page
+from milepost.llm.html_tree import Node, pack_tree, parse_page, unpack_tree
 from milepost.llm.main_text import extract_main_text
 from milepost.llm.wrappers import Wrapper, main_texts, match_trees
 from tests.compare import by_key, rows
@@ -178,3 +178,15 @@ def test_odd_rows_each_get_a_text(spark):
     expected = [(None, "no url", ""), (1, None, "a"), (1, None, "a"), (2, "//x", "b\n\nc")]
     assert rows(extract_main_text(pages)) == expected
     assert rows(extract_main_text(pages.filter("page_id < 0"))) == []
+
+
+def test_a_packed_tree_is_whole_and_holds_nothing_of_scripts():
+    script = f"<script>{random.Random(1).randbytes(50_000).hex()}</script>"
+    body = "<main id=m1><h1>Título</h1><p>a\x00 &#xD800; 😀 <a href=x>link</a><p>two"
+    tree = parse_page(script + body + "<div>deep" * 500)
+
+    def fields(root: Node) -> list[dict]:
+        return [vars(node) | {"children": len(node.children)} for node in root.walk()]
+
+    assert fields(unpack_tree(pack_tree(tree))) == fields(tree)
+    assert len(pack_tree(tree)) < len(script) / 50
