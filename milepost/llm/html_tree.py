@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 
 # The label of an h1, and of any heading whose start is found in the page's own title.
@@ -34,6 +35,9 @@ _NEVER_CONTENT = set(
     "aside audio button canvas datalist dialog footer label menu nav object select svg template "
     "video".split()
 )
+_ARTICLES = ("main", "article")
+# The tags of furniture that would swallow the article after it if its end tag were missing.
+_FURNITURE_TAG = re.compile(r"<(/?)(aside|header|menu|nav)[\s>]")
 # The open elements that a tag closes although their end tags are missing.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -53,19 +57,30 @@ _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "notice pager pagination popup promo recommended related replies reply search share sharing "
     "sidebar signup social subscribe toolbar widget".split()
 )
+# What is written together with such words, as in "mainmenu" or "commentlist".
+_AFFIXES = (
+    re.compile("^(?:bottom|left|main|page|right|site|top|user)"),
+    re.compile("(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)$"),
+)
 # Class names that describe a state or a topic, not what the element is.
-_QUALIFIER = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]")
+_QUALIFIER = re.compile(r"(?:has|with|without|no|is|tag|category)[-_]|.*[-_](?:en|dis)abled$")
+# The names of a box that holds the article, and of a box that may lie around everything.
+_CONTENT_NAMES = set("article content entry main post story".split())
+_LAYOUT_NAME = re.compile("content|layout", re.IGNORECASE)
 
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
-      | (script|style|title|textarea|noscript|iframe)(?=[\s>])[^>]*+(?<!/)>.*?(?:</\1\b[^>]*+>?|\Z)
+      | (script|style|title|textarea|noscript|noembed|noframes|iframe)
+        (?=[\s>])[^>]*+(?<![\s"']/)>.*?(?:</\1\b[^>]*+>?|\Z)
       | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
       | [!?/][^>]*+>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# A slash after an unquoted value is part of that value.
+_CLOSING_SLASH = re.compile(r"""[\s"']?/""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"[A-Za-z0-9]*[0-9][A-Za-z][A-Za-z0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -116,7 +131,7 @@ class _Open(NamedTuple):
 
 def parse_page(page: str) -> Node:
     """The tree of a page. Any text is accepted, and takes linear time."""
-    reader, done = _Reader(), 0
+    reader, done = _Reader(page), 0
     for markup in _MARKUP.finditer(page):
         if markup.start() > done:
             reader.text(page[done : markup.start()])
@@ -124,13 +139,15 @@ def parse_page(page: str) -> Node:
         if unseen_tag and unseen_tag.lower() == "title":
             title = markup[0][:_MAX_TITLE].partition(">")[2].partition("</")[0]
             reader.title = reader.title or " ".join(_decoded(title).split())
-        elif slash:
+        elif slash and tag.lower() != "br":
             reader.close(tag.lower())
         elif tag:
             reader.open(tag.lower(), attributes)
         done = markup.end()
     reader.text(page[done:])
     reader.end_block()
+    if not _has_content(reader.root):
+        _acquit_layout(reader.root)
     _prune(reader.root, reader.n_chars)
     return reader.root
 
@@ -153,7 +170,8 @@ def unpack_tree(packed: bytes) -> Node:
 
 
 class _Reader:
-    def __init__(self):
+    def __init__(self, page: str):
+        self._page, self._before_article = page, True
         self.root, self.n_chars, self.title = Node("page", "page"), 0, ""
         self._stack, self._n_open = [_Open("", self.root)], Counter()
         self._pieces, self._n_link_chars, self._after_break = [], 0, False
@@ -176,7 +194,11 @@ class _Reader:
             self.end_block()
             while (inner := self._stack[-1].block_tag) == "p" or _ends(tag, inner):
                 self.close(inner)
-        is_empty = tag in _NEVER_OPEN or attributes.endswith("/") and tag != "a"
+        if tag in _ARTICLES and self._before_article:
+            self._before_article = False
+            for outer in {element.tag for element in self._stack if self._is_unclosed(element)}:
+                self.close(outer)
+        is_empty = tag in _NEVER_OPEN or tag != "a" and _CLOSING_SLASH.fullmatch(attributes[-2:])
         is_plain_inline = not (attributes or tag in _BLOCKS or tag in _NEVER_CONTENT)
         if not is_empty and (not is_plain_inline or self._n_open[tag]):
             self._stack.append(_enter(self._stack[-1], tag, attributes))
@@ -205,6 +227,15 @@ class _Reader:
             self.n_chars += len(block)
         self._pieces, self._n_link_chars = [], 0
 
+    def _is_unclosed(self, element: _Open) -> bool:
+        """Whether an element is furniture whose tag the page opens more often than it closes."""
+        is_furniture = element.is_muted or element.container.is_suspect
+        return is_furniture and self._n_tags["", element.tag] > self._n_tags["/", element.tag]
+
+    @cached_property
+    def _n_tags(self) -> Counter:
+        return Counter(_FURNITURE_TAG.findall(self._page.lower()))
+
 
 def _decoded(text: str) -> str:
     return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
@@ -227,10 +258,10 @@ def _enter(outer: _Open, tag: str, attribute_text: str) -> _Open:
 
     name = re.sub("[0-9]+", "", names[0]) if names else ""
     if is_container:
-        tag = attributes["role"] if attributes.get("role") in ("main", "article") else tag
+        tag = attributes["role"] if attributes.get("role") in _ARTICLES else tag
         node = Node(f"{tag}.{name}", tag, "".join(names[:1]), is_suspect)
         outer.container.children.append(node)
-        in_article = outer.in_article or tag in ("main", "article")
+        in_article = outer.in_article or tag in _ARTICLES
         return inner._replace(container=node, depth=outer.depth + 1, in_article=in_article)
     if tag in _PARAGRAPHS:
         return inner._replace(run_label=TITLE if tag == "h1" else f"#.{name}" if name else "#")
@@ -249,6 +280,8 @@ def _is_suspect(tag: str, names: list[str], in_article: bool) -> bool:
     parts = (part for name in names if not _QUALIFIER.match(name) for part in name.split("-"))
     meant = " ".join(part for part in parts if not _GENERATED_NAME.match(part))
     words = set(map(str.lower, _NAME_WORD.findall(meant)))
+    for affix in _AFFIXES:
+        words |= {affix.sub("", word) for word in words}
     if tag not in _BLOCKS or tag in _HEADINGS:
         return not words.isdisjoint(_ADVERT_WORDS)
     # The header of an article holds its title.
@@ -256,6 +289,21 @@ def _is_suspect(tag: str, names: list[str], in_article: bool) -> bool:
     return bool(words & _FURNITURE_WORDS or words & _HEADER_WORDS and not heads_article)
 
 
+def _has_content(node: Node) -> bool:
+    """Whether an unpruned tree has an article, or text beside links, that is not suspect."""
+    is_content = node.tag in _ARTICLES or node.n_chars > node.n_link_chars
+    return not node.is_suspect and (is_content or any(map(_has_content, node.children)))
+
+
+def _acquit_layout(node: Node) -> bool:
+    """Clear the forms and layout boxes around a box named as content. Tells if there is one."""
+    if node.is_suspect and node.tag != "form" and not _LAYOUT_NAME.search(node.name):
+        return False
+    wraps = sum(map(_acquit_layout, node.children)) > 0
+    node.is_suspect &= not wraps
+    return wraps or not node.is_suspect and node.name.lower() in _CONTENT_NAMES
+
+
 def _prune(node: Node, n_page_chars: int) -> None:
     """Remove furniture and empty containers, and sum up what is left."""
     for child in node.children:

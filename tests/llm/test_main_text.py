@@ -50,12 +50,49 @@ def unmarked_page(pick: random.Random) -> tuple[str, list[str]]:
         ("<nav>no</nav><div class=ad>no</div><article></article><footer>no", []),
         ("<form><div class='sidebar-layout'><main>yes</main></div></form>", ["yes"]),
         ("<div class='post tag-social css-3ad9'>yes</div><div id=cookieNotice>no</div>", ["yes"]),
+        ("<div class=ad title=//x/>no</div><script src=//x/>no()</script>yes", ["yes"]),
+        ("<div class='ad'/>a <script src='x' />b <nav/>c", ["a b", "c"]),
+        ("a</br>b<noframes>no</noframes><noembed>no</noembed>", ["a b"]),
     ],
 )
 def test_markup_is_read_like_a_browser_reads_it(page, expected):
     assert extract(page) == [expected]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<nav><ul><li><a href=/>Home</a></ul><main>{}</main><nav>More</nav>",
+        "<HEADER>Site<nav><a href=/>Home</a><article>{}</article>",
+        "<nav><article>A teaser</article></nav><article>{}</article>",
+        "<article>{}</article><aside><article>A teaser in a page that was cut off",
+        "<article class='post share-enabled'>{}</article>",
+        "<div class=content-sidebar-wrap><div class=content>{}</div><div class=sidebar>no</div>",
+        "<a href=#top>Skip</a><form><div id=menu>no</div><div id=Content>{}</div></form>",
+        "<div id=main><form><div class=post>{}</div></form></div>",
+    ],
+)
+def test_an_article_is_not_lost_in_furniture_that_is_unclosed_or_only_named_so(layout):
+    assert extract(layout.format("<h2>Title</h2><p>One<p>Two")) == [["Title", "One", "Two"]]
+
+
+def test_a_page_of_furniture_alone_has_no_text():
+    page = "<div class=modal><div class=content>We use cookies</div></div><form><p>Log in</form>"
+    assert extract(page) == [[]]
+
+
+@pytest.mark.parametrize(
+    ("name", "is_furniture"),
+    [
+        *((name, True) for name in "adbox commentlist cookiebar mainmenu rightsidebar".split()),
+        *((name, False) for name in "address commentary infobox leadbox maincontent".split()),
+    ],
+)
+def test_names_that_are_written_together_are_understood(name, is_furniture):
+    page = f"<article><p>Text</p><div class={name}>Box</div></article>"
+    assert extract(page) == [["Text"] if is_furniture else ["Text", "Box"]]
+
+
 def test_a_lone_page_is_judged_by_its_markup():
     page = f"""<header><h1>Site</h1></header><div role=dialog>We use cookies</div><main>
         <article><header><h1>Title</h1></header><p>One <a href=x>link</a>.<aside>no</aside>
