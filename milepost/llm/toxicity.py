@@ -8,8 +8,14 @@ whenever it does (Kiryo et al., "Positive-unlabeled learning with non-negative r
 
 The model is linear in the densities of terms. Terms are lower-cased words and their beginnings,
 which cover inflected forms. A density is the occurrences per passage of 100 words, 1 at most.
+
+Only the confirmed documents are sampled. Terms are counted in all documents, and all are learned
+from: they are dealt into blocks of bounded size, a task fits a model to each block, and the models
+are averaged (Zhang, Duchi and Wainwright, "Communication-efficient algorithms for statistical
+optimization", 2013). No text is shuffled.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,18 +28,19 @@ from pyspark.sql import functions as F
 
 from milepost.llm.frames import add_text_columns, offsets_of, ranges, text_chunks, whole_text
 from milepost.llm.letters import SPACE, letter_symbols
-from milepost.operators.execution import materialize_measured
+from milepost.operators.execution import materialize_counted
 
 _PASSAGE_WORDS = 100
 # Among many passages some look bad by chance, so one alone needs this many times the evidence.
 _LONE_PASSAGE_DOUBT = 3
 _STEM_LENGTHS = (4, 5, 6, 7)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# A term is a candidate if it is significantly denser in toxic texts (p < 0.05 by the G-test), and
+# A term is telling if it is significantly denser in toxic texts (p < 0.05 by the G-test), and
 # if by estimate at least this share of the texts with it are toxic.
 _MIN_G, _MIN_PRECISION = 3.84, 1 / 3
 _N_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 0.01
-_SAMPLES = ("is_toxic", "is_unlabelled")
+# Rounding to this many decimals hides the order in which the tasks' sums are added up.
+_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -122,38 +129,43 @@ def fit_toxicity_model(
     toxic_ids: DataFrame,
     prior: float,
     max_toxic: int = 10_000,
-    max_unlabelled: int = 30_000,
+    block_size: int = 30_000,
     max_terms: int = 5_000,
+    max_candidates: int = 100_000,
 ) -> ToxicityModel:
-    """Learn from bounded samples of the confirmed documents and of all documents.
+    """Learn from a bounded sample of the confirmed documents, and from all documents as unlabelled.
 
-    Without a confirmed document, or without a telling term, every text scores below 0.5. Repeated
-    ids count once, and an id that is null or names no document confirms nothing.
+    Without a confirmed document, or without a telling term, every text scores below 0.5. An id
+    that is confirmed twice counts once, and one that is null or names no document confirms nothing.
+    Rows equal in id and text enter a block once, so no number of repeats overfills it.
 
     Args:
         docs: ``doc_id`` and ``text``.
         toxic_ids: The ``doc_id`` of the documents that are confirmed to be toxic.
         prior: The share of all documents that is toxic, confirmed or not.
         max_toxic: The bound on the confirmed documents learned from. They are drawn by a hash.
-        max_unlabelled: The like bound, in expectation, on those that stand for the whole corpus.
+        block_size: About the most unlabelled documents that a task holds at a time.
         max_terms: The bound on the model's size. The most telling terms are taken.
+        max_candidates: They are chosen from this many terms, the densest in the confirmed sample.
     """
-    samples, sizes = materialize_measured(
-        _samples(docs, toxic_ids, max_toxic, max_unlabelled),
-        n_toxic=F.count_if("is_toxic"),
-        n_unlabelled=F.count_if("is_unlabelled"),
-    )
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
-    terms = _telling_terms(samples, prior, max_terms, **sizes)
+    docs = docs.select("doc_id", whole_text("text").alias("text"))
+    ids = toxic_ids.select("doc_id").distinct().orderBy(F.hash("doc_id"), "doc_id").limit(max_toxic)
+    confirmed, n_toxic = materialize_counted(docs.join(F.broadcast(ids), "doc_id", "left_semi"))
+    n_docs = max(docs.count(), 1)
+    n_blocks = math.ceil(n_docs / block_size)
+
+    densest = total_densities(confirmed).orderBy(F.desc("total"), "term")
+    seen = _by_term(densest.limit(max_candidates))
+    overall = _by_term(total_densities(docs, seen.index))
+    # One occurrence more per block keeps out terms that only a few confirmed texts happen to have.
+    terms = _telling_terms(seen, (overall + n_blocks) * n_toxic / n_docs, prior)[:max_terms]
     if terms.empty:
         return ToxicityModel(terms, np.zeros(0), min(np.log(prior / (1 - prior)), -1))
 
-    # Of each sampled text, only the densities of the telling terms are fetched.
-    schema = "terms array<int>, values array<double>"
-    encoded = add_text_columns(samples, "text", partial(_density_lists, terms=terms), schema)
-    rows = encoded.drop("text").orderBy("draw").limit(max_toxic + max_unlabelled).toArrow()
-    toxic, unlabelled = (_from_lists(rows.filter(rows[sample])) for sample in _SAMPLES)
-    return ToxicityModel(terms, *minimise_risk(toxic, unlabelled, prior, len(terms)))
+    toxic = _from_lists(_encoded(confirmed, terms).orderBy("draw").limit(max_toxic).toArrow())
+    parameters = _fit_blocks(toxic, _encoded(docs, terms), n_blocks, prior, len(terms))
+    return ToxicityModel(terms, parameters[:-1], parameters[-1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: Column | str = "text") -> DataFrame:
@@ -194,54 +206,58 @@ def minimise_risk(
     return parameters[:-1], parameters[-1]
 
 
-def _samples(
-    docs: DataFrame, toxic_ids: DataFrame, max_toxic: int, max_unlabelled: int
-) -> DataFrame:
-    """The ``text`` of the documents in either sample, with ``is_toxic`` and ``is_unlabelled``."""
-    confirmed = toxic_ids.select("doc_id", F.lit(True).alias("is_toxic")).distinct()
-    confirmed = confirmed.orderBy(F.hash("doc_id"), "doc_id").limit(max_toxic)
-    share = max_unlabelled / max(docs.count(), 1)
-    return (
-        docs.select("doc_id", whole_text("text").alias("text"))
-        .withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53)
-        .join(F.broadcast(confirmed), "doc_id", "left")
-        .select("text", "draw", F.isnotnull("is_toxic"), F.col("draw") < share)
-        .toDF("text", "draw", *_SAMPLES)
-        .filter("is_toxic OR is_unlabelled")
-    )
+def total_densities(docs: DataFrame, terms: pd.Index | None = None) -> DataFrame:
+    """The ``total`` density over all texts of each ``term`` in them, or of just the given ones."""
 
+    def sum_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (chunk for batch in batches for chunk in text_chunks(batch["text"])):
+            found = Occurrences.in_texts(texts)
+            wanted = pd.Index(found.terms).unique() if terms is None else terms
+            densities = found.among(wanted).densities(found.n_words)
+            totals = densities.sum_rows(np.ones(len(texts)), len(wanted)).astype(float)
+            yield pa.record_batch({"term": wanted.to_numpy(), "total": totals}).filter(totals > 0)
 
-def _telling_terms(
-    samples: DataFrame, prior: float, max_terms: int, n_toxic: int, n_unlabelled: int
-) -> pd.Index:
-    if not n_toxic or not n_unlabelled:
-        return pd.Index([], dtype=np.int64)
-    # Rounding hides the order in which the tasks' sums are added up.
-    totals = (
-        samples.mapInArrow(_sum_densities, "term long, seen double, overall double")
-        .groupBy("term")
-        .agg(*(F.round(F.sum(name), 6).alias(name) for name in ("seen", "overall")))
-    )
-    seen, expected = F.col("seen"), (F.col("overall") + 1) * n_toxic / n_unlabelled
-    g_statistic = 2 * (seen * F.log(seen / expected) - (seen - expected))
+    sums = docs.select("text").mapInArrow(sum_chunks, "term long, total double")
+    return sums.groupBy("term").agg(F.round(F.sum("total"), _DECIMALS).alias("total"))
+
+
+def _by_term(totals: DataFrame) -> pd.Series:
+    return totals.toArrow().to_pandas().set_index("term").total.sort_index()
+
+
+def _telling_terms(seen: pd.Series, expected: pd.Series, prior: float) -> pd.Index:
+    """The terms that confirmed texts have far more of than expected, the most telling first."""
     is_precise = prior * seen >= max(_MIN_PRECISION, prior) * expected
-    telling = totals.filter(is_precise & (g_statistic >= _MIN_G))
-    best = telling.orderBy(g_statistic.desc(), "term").limit(max_terms)
-    return pd.Index(best.select("term").toArrow()["term"].to_numpy())
+    seen, expected = seen[is_precise], expected[is_precise]
+    g_statistic = 2 * (seen * np.log(seen / expected) - (seen - expected))
+    return g_statistic[g_statistic >= _MIN_G].sort_values(ascending=False, kind="stable").index
+
+
+def _fit_blocks(
+    toxic: Densities, unlabelled: DataFrame, n_blocks: int, prior: float, n_terms: int
+) -> np.ndarray:
+    """The mean over all blocks of the weights, followed by that of the bias."""
+
+    def fit(block: pa.Table) -> pa.Table:
+        weights, bias = minimise_risk(toxic, _from_lists(block.sort_by("draw")), prior, n_terms)
+        return pa.table({"position": np.arange(n_terms + 1), "value": np.append(weights, bias)})
+
+    means = (
+        unlabelled.distinct()
+        .withColumn("block", F.pmod("draw", F.lit(n_blocks)))
+        .groupBy("block")
+        .applyInArrow(fit, "position long, value double")
+        .groupBy("position")
+        .agg(F.round(F.avg("value"), _DECIMALS).alias("value"))
+    )
+    return means.toArrow().sort_by("position")["value"].to_numpy()
 
 
-def _sum_densities(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term's total density in either sample, a chunk at a time."""
-    for batch in batches:
-        done = 0
-        for texts in text_chunks(batch["text"]):
-            rows, done = batch.slice(done, len(texts)), done + len(texts)
-            found = Occurrences.in_texts(texts)
-            terms = pd.Index(found.terms).unique()
-            densities = found.among(terms).densities(found.n_words)
-            totals = (densities.sum_rows(np.asarray(rows[s]), len(terms)) for s in _SAMPLES)
-            columns = [terms.to_numpy(), *(total.astype(float) for total in totals)]
-            yield pa.record_batch(columns, ["term", "seen", "overall"])
+def _encoded(docs: DataFrame, terms: pd.Index) -> DataFrame:
+    """Each document as a ``draw`` by hash, with its ``terms`` and their densities as ``values``."""
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    kernel, schema = partial(_density_lists, terms=terms), "terms array<int>, values array<double>"
+    return add_text_columns(drawn, "text", kernel, schema).drop("text")
 
 
 def _density_lists(texts: pa.Array, terms: pd.Index) -> list[pa.Array]:

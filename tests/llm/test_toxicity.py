@@ -3,11 +3,12 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from milepost.llm import toxicity
-from tests.llm.corpus import in_order, numbered, prose
+from tests.llm.corpus import documents, in_order, numbered, prose
 
 INSULTS = ["grobnik", "zilchwad", "mukfuz", "blorp"]
 
@@ -43,9 +44,9 @@ def test_case_endings_and_long_harmless_text_hide_nothing(model):
     assert 0 <= scores[0] == scores[1] == scores.min()
 
 
-def test_the_samples_are_bounded_and_do_not_depend_on_partitions(spark):
+def test_the_model_is_bounded_and_does_not_depend_on_partitions(spark):
     docs, confirmed = numbered(spark, corpus(1, 1000)), spark.range(0, 1000, 5).toDF("doc_id")
-    bounds = {"max_toxic": 40, "max_unlabelled": 300, "max_terms": 7}
+    bounds = {"max_toxic": 40, "block_size": 300, "max_terms": 7}
     one, other = (
         toxicity.fit_toxicity_model(docs.repartition(n), confirmed, 0.2, **bounds) for n in (1, 3)
     )
@@ -53,6 +54,35 @@ def test_the_samples_are_bounded_and_do_not_depend_on_partitions(spark):
     assert one.weights.tolist() == other.weights.tolist()
 
 
+def test_models_of_many_blocks_average_to_a_good_one_despite_a_much_repeated_row(spark):
+    texts = corpus(1, 2000)
+    docs = documents(spark, [*enumerate(texts), *[(1, texts[1])] * 1000])
+    confirmed = spark.range(0, 2000, 20).toDF("doc_id")
+    model = toxicity.fit_toxicity_model(docs, confirmed, prior=0.2, block_size=500)
+    (scores,) = model.score(pa.array(corpus(2, 500)))
+    is_right = (scores >= 0.5) == (np.arange(500) % 5 == 0)
+    assert np.mean(is_right[::5]) >= 0.95 and np.mean(is_right) >= 0.98
+
+
+def test_any_single_unlabelled_document_moves_the_model(spark):
+    texts, confirmed = corpus(1, 300), spark.range(0, 300, 10).toDF("doc_id")
+
+    def weights_with_rant_at(place: int | None) -> tuple:
+        changed = [" ".join(INSULTS) if n == place else text for n, text in enumerate(texts)]
+        model = toxicity.fit_toxicity_model(numbered(spark, changed), confirmed, 0.2, block_size=60)
+        return tuple(model.weights)
+
+    assert len({weights_with_rant_at(place) for place in (None, 1, 152, 299)}) == 4
+
+
+def test_densities_are_summed_over_all_texts(spark):
+    docs = numbered(spark, ["ab", "AB ab", "ab " + "c " * 399, ""])
+    totals = dict(toxicity.total_densities(docs).collect())
+    assert sorted(totals.values()) == [1, 2.25]
+    rarer = min(totals, key=totals.get)
+    assert dict(toxicity.total_densities(docs, pd.Index([rarer, 0])).collect()) == {rarer: 1}
+
+
 def test_the_estimated_risk_on_clean_text_is_not_driven_below_zero():
     # Each confirmed text has a term of its own, so an unconstrained model would memorise them.
     toxic = toxicity.Densities(20, np.arange(20), np.arange(20), np.ones(20))
