@@ -242,9 +242,11 @@ def _fit_blocks(
         weights, bias = minimise_risk(toxic, _from_lists(block.sort_by("draw")), prior, n_terms)
         return pa.table({"position": np.arange(n_terms + 1), "value": np.append(weights, bias)})
 
+    # A block is few bytes but much work, so adaptive execution must not merge blocks into one task.
     means = (
         unlabelled.distinct()
-        .withColumn("block", F.pmod("draw", F.lit(n_blocks)))
+        .withColumn("block", F.pmod("draw", F.lit(n_blocks)).cast("int"))
+        .repartitionById(n_blocks, "block")
         .groupBy("block")
         .applyInArrow(fit, "position long, value double")
         .groupBy("position")
