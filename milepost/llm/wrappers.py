@@ -10,6 +10,10 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import accumulate, pairwise
+
+import numpy as np
 
 from milepost.llm.html_tree import TITLE, Node
 
@@ -22,8 +26,8 @@ _MENU_LINK_SHARE = 0.7
 # The share of the varying text for which a child stands for its parent, if it is the only one of
 # its kind, if it has like siblings, and if it holds the title.
 _DOMINANT, _DOMINANT_AMONG_LIKE, _DOMINANT_WITH_TITLE = 0.6, 0.8, 0.35
-# Like children are tried against each other as far apart as this, divided by the size of the tree.
-_MATCHING_EFFORT = 1000
+# A table of best totals with more cells than this is not held, but worked out again in halves.
+_HELD_CELLS = 1 << 22
 _SAME_NAME_FACTOR = 4
 # A place that usually has this many blocks and characters holds a body, not a teaser or a byline.
 _BODY_BLOCKS, _BODY_CHARS = 2, 200
@@ -36,7 +40,6 @@ class Slot:
     """A place in a site's layout, with what the pages have there.
 
     Attributes:
-        n_nodes: The size of the largest tree that was matched with it.
         texts: On how many pages it holds each whole run of blocks.
         blocks: On how many pages it holds each single block.
         n_varying_chars: Its text on all pages that is neither template nor link.
@@ -46,7 +49,6 @@ class Slot:
     name: str = ""
     children: list["Slot"] = field(default_factory=list)
     n_pages: int = 0
-    n_nodes: int = 0
     texts: Counter = field(default_factory=Counter)
     blocks: Counter = field(default_factory=Counter)
     n_blocks: int = 0
@@ -81,17 +83,80 @@ def match_trees(slot: Slot, node: Node) -> tuple[int, list]:
     return (1 + totals[-1]) * (_SAME_NAME_FACTOR if is_same else 1), pairs[::-1]
 
 
-def _candidate_pairs(slot: Slot, node: Node) -> Iterator[tuple[int, int]]:
-    """The positions of children with equal labels: rising in the slot, falling in the node."""
-    reach = max(1, _MATCHING_EFFORT // max(slot.n_nodes, node.n_nodes))
-    positions, n_seen = defaultdict(list), Counter()
-    for j, child in enumerate(node.children):
-        positions[child.label].append(j)
-    for i, child in enumerate(slot.children):
-        rank = n_seen[child.label]
-        n_seen[child.label] += 1
-        for j in reversed(positions[child.label][max(rank - reach, 0) : rank + reach + 1]):
-            yield i, j
+def _candidate_pairs(slot: Slot, node: Node) -> list[tuple[int, int]]:
+    """Positions of children with equal labels, rising in the slot, that hold the best matching."""
+    positions = {child.label: j for j, child in enumerate(node.children)}
+    if len(positions) == len(node.children):
+        labels = (child.label for child in slot.children)
+        return [(i, positions[label]) for i, label in enumerate(labels) if label in positions]
+
+    peers, pairs, i, j = _Peers([node]), [], len(slot.children), len(node.children)
+    for above, row in peers.steps_backwards(peers.first_row, slot.children):
+        i, j = i - 1, int(row.searchsorted(row[j]))
+        if above[j] < row[j]:
+            j -= 1
+            pairs.append((i, j))
+    return pairs[::-1]
+
+
+class _Peers:
+    """Nodes with one label, laid out so that a slot is weighed against all of them at once.
+
+    Their tables of best totals lie side by side. Each starts above any total of the one before, so
+    one running maximum along a row serves them all.
+    """
+
+    def __init__(self, nodes: list[Node]):
+        by_text, by_name, columns, children = (defaultdict(list) for _ in range(4))
+        owners, ends = [], []
+        for number, node in enumerate(nodes):
+            if not node.children:
+                by_text[tuple(node.blocks)].append(number)
+            elif node.name:
+                by_name[node.name].append(number)
+            for column, child in enumerate(node.children, len(owners)):
+                columns[child.label].append(column)
+                children[child.label].append(child)
+            owners += [number] * (len(node.children) + 1)
+            ends.append(len(owners) - 1)
+        self._by_text, self._by_name, self._columns = (
+            {key: np.array(places) for key, places in lists.items()}
+            for lists in (by_text, by_name, columns)
+        )
+        self._below = {label: _Peers(alike) for label, alike in children.items()}
+        self._ends = np.array(ends)
+
+        spacing = sum(peers.max_total for peers in self._below.values())
+        self.max_total = (2 * len(nodes) + spacing) * (_SAME_NAME_FACTOR if by_name else 1)
+        # Names multiply weights at every level, so those of deep trees outgrow 64 bits.
+        number_type = np.int64 if len(nodes) * self.max_total < 1 << 63 else object
+        self.first_row = np.array(owners, number_type) * spacing
+
+    def weights(self, slot: Slot) -> np.ndarray:
+        """The weight that ``match_trees`` gives the slot with each of the nodes."""
+        last_row = reduce(self._next_row, slot.children, self.first_row)
+        weights = 1 + (last_row - self.first_row)[self._ends]
+        for text in slot.texts.keys() & self._by_text.keys():
+            weights[self._by_text[text]] += 1
+        if slot.name in self._by_name:
+            weights[self._by_name[slot.name]] *= _SAME_NAME_FACTOR
+        return weights
+
+    def steps_backwards(self, row: np.ndarray, slots: list[Slot]) -> Iterator[tuple]:
+        """The rows before and after each of the slots that follow a row, the last slot first."""
+        if len(slots) == 1 or len(slots) * len(row) <= _HELD_CELLS:
+            yield from reversed([*pairwise(accumulate(slots, self._next_row, initial=row))])
+        else:
+            early, late = slots[: len(slots) // 2], slots[len(slots) // 2 :]
+            yield from self.steps_backwards(reduce(self._next_row, early, row), late)
+            yield from self.steps_backwards(row, early)
+
+    def _next_row(self, above: np.ndarray, slot: Slot) -> np.ndarray:
+        if slot.label not in self._below:
+            return above
+        row, columns = above.copy(), self._columns[slot.label]
+        row[1:][columns] = above[columns] + self._below[slot.label].weights(slot)
+        return np.maximum.accumulate(np.maximum(row, above))
 
 
 def main_texts(pages: Sequence[Node]) -> list[list[str]]:
@@ -150,7 +215,6 @@ class Wrapper:
         """Count a node into its slot, and give its unmatched children new slots in their place."""
         self._slots[node] = slot
         slot.n_pages += 1
-        slot.n_nodes = max(slot.n_nodes, node.n_nodes)
         slot.n_blocks += len(node.blocks)
         slot.n_chars += node.n_chars
         slot.n_link_chars += node.n_link_chars

@@ -1,5 +1,6 @@
 """The pages here are made up, and many are broken on purpose."""
 
+import itertools
 import random
 
 import pytest
@@ -7,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from milepost.llm import wrappers
 from milepost.llm.html_tree import Node, pack_tree, parse_page, unpack_tree
 from milepost.llm.main_text import extract_main_text
-from milepost.llm.wrappers import Wrapper, main_texts, match_trees
+from milepost.llm.wrappers import Slot, Wrapper, main_texts, match_trees
 from tests.compare import by_key, rows
 from tests.llm.corpus import prose
 from tests.llm.sites import STYLES, site
@@ -174,6 +176,41 @@ def test_matching_equals_the_textbook_algorithm():
         assert match_trees(Wrapper([a]).layout, b)[0] == plainly(a, b)
 
 
+@pytest.mark.parametrize("lengths", [*itertools.permutations((10, 30, 60)), (3000, 5, 700)])
+def test_a_fixed_notice_goes_however_far_the_article_pushes_it(lengths):
+    pick = random.Random(6)
+    articles = [[f"Title {n}", *(prose(pick, 12) for _ in range(n))] for n in lengths]
+    layout = "<div><h1>{}</h1><div>{}</div><div>Tell a friend about us.</div></div>"
+    pages = [layout.format(title, "</div><div>".join(body)) for title, *body in articles]
+    assert extract(*pages) == articles
+
+
+@pytest.mark.parametrize("in_halves", [False, True])
+def test_wide_trees_of_unequal_length_match_as_in_the_textbook(in_halves, monkeypatch):
+    def boxes(n_boxes: int, depth: int) -> str:
+        names = pick.choices(["", "", " class=a1", " class=a2"], k=n_boxes if depth else 0)
+        inner = (f"<div{name}>{boxes(pick.randrange(4), depth - 1)}</div>" for name in names)
+        return "".join(inner) or f"text {pick.randrange(30)}"
+
+    def plainly(a: Slot, b: Node) -> int:
+        if not b.children:
+            return 1 + (tuple(b.blocks) in a.texts)
+        best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+        for (i, x), (j, y) in itertools.product(enumerate(a.children), enumerate(b.children)):
+            weight = plainly(x, y) if x.label == y.label else 0
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + weight)
+        return (1 + best[-1][-1]) * (4 if b.name and a.name == b.name else 1)
+
+    if in_halves:
+        monkeypatch.setattr(wrappers, "_HELD_CELLS", 100)
+    pick = random.Random(7)
+    for depth in [0] * 10 + [25, 30, 60]:
+        deep = "<div class=a1>" * depth + "deep"
+        *known, page = (parse_page(boxes(pick.randint(5, 120), 3) + deep) for _ in range(3))
+        layout = Wrapper(known).layout
+        assert match_trees(layout, page)[0] == plainly(layout, page)
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
