@@ -41,6 +41,8 @@ _MIN_G, _MIN_PRECISION = 3.84, 1 / 3
 _N_STEPS, _STEP_SIZE, _WEIGHT_DECAY = 400, 0.1, 0.01
 # Rounding to this many decimals hides the order in which the tasks' sums are added up.
 _DECIMALS = 6
+# Running sums count in whole steps of this size, so no rounding error passes from text to text.
+_WEIGHT_STEP = 2.0**-40
 
 
 @dataclass(frozen=True)
@@ -100,6 +102,26 @@ class Occurrences:
         values = np.minimum(counts * _PASSAGE_WORDS / n_words[runs], 1)
         return Densities(len(n_words), runs, terms, values)
 
+    def heaviest_passages(self, weights: np.ndarray) -> np.ndarray:
+        """Per text, the most that the distinct numbered terms of a passage weigh, wherever it lies.
+
+        No weight may be negative.
+        """
+        order, offsets = np.lexsort((self.words, self.terms)), offsets_of(self.n_words)
+        words, terms = self.words[order], self.terms[order]
+        texts = np.searchsorted(offsets, words, side="right") - 1
+        # An occurrence counts until it leaves the passage, its text ends, or its term comes again.
+        ends = np.minimum(words + _PASSAGE_WORDS, offsets[texts + 1])
+        repeated = np.flatnonzero(terms[:-1] == terms[1:])
+        ends[repeated] = np.minimum(ends[repeated], words[repeated + 1])
+
+        steps = np.rint(weights[terms] / _WEIGHT_STEP).astype(np.int64)
+        changes, heaviest = (np.zeros(n, np.int64) for n in (offsets[-1] + 1, len(self.n_words)))
+        np.add.at(changes, words, steps)
+        np.subtract.at(changes, ends, steps)
+        np.maximum.at(heaviest, texts, np.cumsum(changes)[words])
+        return heaviest * _WEIGHT_STEP
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -112,14 +134,9 @@ class ToxicityModel:
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """The column that ``score_toxicity`` adds."""
         found = Occurrences.in_texts(texts).among(self.terms)
-        n_full, n_left = np.divmod(found.n_words, _PASSAGE_WORDS)
-        passage_offsets = offsets_of(n_full + 1)
-        passages = np.full(passage_offsets[-1], _PASSAGE_WORDS)
-        passages[passage_offsets[1:] - 1] = n_left
-        in_passages = found.densities(passages).times(self.weights)
         evidence = np.maximum(
             found.densities(found.n_words).times(self.weights),
-            np.maximum.reduceat(in_passages, passage_offsets[:-1]) / _LONE_PASSAGE_DOUBT,
+            found.heaviest_passages(self.weights) / _LONE_PASSAGE_DOUBT,
         )
         return [_sigmoid(self.bias + evidence)]
 

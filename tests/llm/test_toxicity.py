@@ -44,6 +44,27 @@ def test_case_endings_and_long_harmless_text_hide_nothing(model):
     assert 0 <= scores[0] == scores[1] == scores.min()
 
 
+def test_a_rant_scores_the_same_wherever_it_lies_in_a_long_text(model):
+    texts = [" ".join(["the"] * n + INSULTS + ["the"] * (5000 - n)) for n in range(205)]
+    (scores,) = model.score(pa.array(texts))
+    assert scores.min() == scores.max() >= 0.5
+
+
+def test_the_heaviest_passage_is_that_of_trying_every_start():
+    pick, vocabulary = random.Random(5), [a + b for a in "abcdefghijkl" for b in "mnopqrstuvwx"]
+    weights = {word: pick.random() for word in vocabulary[:60]}
+    terms = pd.Index(toxicity.Occurrences.in_texts(pa.array(list(weights))).terms)
+    texts = [pick.choices(vocabulary, k=n) for n in (0, 1, 99, 0, 100, 101, 700, 3, 0)]
+    found = toxicity.Occurrences.in_texts(pa.array(map(" ".join, texts))).among(terms)
+
+    def plainly(words: list[str]) -> float:
+        passages = (set(words[start : start + 100]) for start in range(len(words) + 1))
+        return max(sum(weights.get(word, 0) for word in passage) for passage in passages)
+
+    heaviest = found.heaviest_passages(np.array(list(weights.values())))
+    assert heaviest == pytest.approx(list(map(plainly, texts)))
+
+
 def test_the_model_is_bounded_and_does_not_depend_on_partitions(spark):
     docs, confirmed = numbered(spark, corpus(1, 1000)), spark.range(0, 1000, 5).toDF("doc_id")
     bounds = {"max_toxic": 40, "block_size": 300, "max_terms": 7}
