@@ -148,7 +148,6 @@ def fit_toxicity_model(
     max_toxic: int = 10_000,
     block_size: int = 30_000,
     max_terms: int = 5_000,
-    max_candidates: int = 100_000,
 ) -> ToxicityModel:
     """Learn from a bounded sample of the confirmed documents, and from all documents as unlabelled.
 
@@ -162,8 +161,7 @@ def fit_toxicity_model(
         prior: The share of all documents that is toxic, confirmed or not.
         max_toxic: The bound on the confirmed documents learned from. They are drawn by a hash.
         block_size: About the most unlabelled documents that a task holds at a time.
-        max_terms: The bound on the model's size. The most telling terms are taken.
-        max_candidates: They are chosen from this many terms, the densest in the confirmed sample.
+        max_terms: The bound on the model's size. The most telling of all terms are taken.
     """
     prior = float(np.clip(prior, 1e-6, 1 - 1e-6))
     docs = docs.select("doc_id", whole_text("text").alias("text"))
@@ -172,11 +170,11 @@ def fit_toxicity_model(
     n_docs = max(docs.count(), 1)
     n_blocks = math.ceil(n_docs / block_size)
 
-    densest = total_densities(confirmed).orderBy(F.desc("total"), "term")
-    seen = _by_term(densest.limit(max_candidates))
-    overall = _by_term(total_densities(docs, seen.index))
+    seen = total_densities(confirmed).withColumnRenamed("total", "seen")
     # One occurrence more per block keeps out terms that only a few confirmed texts happen to have.
-    terms = _telling_terms(seen, (overall + n_blocks) * n_toxic / n_docs, prior)[:max_terms]
+    expected = (F.col("total") + n_blocks) * n_toxic / n_docs
+    totals = seen.join(total_densities(docs), "term").withColumn("expected", expected)
+    terms = _telling_terms(totals, prior, max_terms)
     if terms.empty:
         return ToxicityModel(terms, np.zeros(0), min(np.log(prior / (1 - prior)), -1))
 
@@ -238,16 +236,16 @@ def total_densities(docs: DataFrame, terms: pd.Index | None = None) -> DataFrame
     return sums.groupBy("term").agg(F.round(F.sum("total"), _DECIMALS).alias("total"))
 
 
-def _by_term(totals: DataFrame) -> pd.Series:
-    return totals.toArrow().to_pandas().set_index("term").total.sort_index()
-
-
-def _telling_terms(seen: pd.Series, expected: pd.Series, prior: float) -> pd.Index:
-    """The terms that confirmed texts have far more of than expected, the most telling first."""
-    is_precise = prior * seen >= max(_MIN_PRECISION, prior) * expected
-    seen, expected = seen[is_precise], expected[is_precise]
-    g_statistic = 2 * (seen * np.log(seen / expected) - (seen - expected))
-    return g_statistic[g_statistic >= _MIN_G].sort_values(ascending=False, kind="stable").index
+def _telling_terms(totals: DataFrame, prior: float, max_terms: int) -> pd.Index:
+    """The terms ``seen`` in confirmed texts far more than ``expected``, the most telling first."""
+    seen, expected = F.col("seen"), F.col("expected")
+    telling = (
+        totals.filter(prior * seen >= max(_MIN_PRECISION, prior) * expected)
+        .withColumn("g_statistic", 2 * (seen * F.log(seen / expected) - (seen - expected)))
+        .filter(F.col("g_statistic") >= _MIN_G)
+        .orderBy(F.desc("g_statistic"), "term")
+    )
+    return pd.Index(telling.limit(max_terms).toArrow()["term"].to_numpy())
 
 
 def _fit_blocks(

@@ -1,6 +1,8 @@
 """The insults here are made up."""
 
+import itertools
 import random
+import string
 
 import numpy as np
 import pandas as pd
@@ -96,6 +98,18 @@ def test_any_single_unlabelled_document_moves_the_model(spark):
     assert len({weights_with_rant_at(place) for place in (None, 1, 152, 299)}) == 4
 
 
+def test_a_rare_insult_is_learned_among_any_number_of_denser_words(spark):
+    words = ["".join(letters) for letters in itertools.product(string.ascii_lowercase, repeat=3)]
+    words = [f"{start}{word}ness" for start in "ab" for word in words][:22_000]
+    # Each of these 110,000 terms is in five confirmed texts, and the insult in only four.
+    texts = [" ".join(words[n : n + 100]) for n in range(0, len(words), 100)] * 50
+    texts[:4] = ["blorp"] * 4
+    confirmed = spark.range(1104).toDF("doc_id")
+    model = toxicity.fit_toxicity_model(numbered(spark, texts), confirmed, prior=0.1)
+    assert set(model.terms) == set(toxicity.Occurrences.in_texts(pa.array(["blorp"])).terms)
+    assert model.weights.min() > 0
+
+
 def test_densities_are_summed_over_all_texts(spark):
     docs = numbered(spark, ["ab", "AB ab", "ab " + "c " * 399, ""])
     totals = dict(toxicity.total_densities(docs).collect())
