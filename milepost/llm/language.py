@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from milepost.llm.frames import (
     add_text_columns,
     collect_at_most,
+    offsets_of,
     text_chunks,
     whole_text,
     wrap_rows,
@@ -167,7 +168,8 @@ def fit_language_identifier(
 
     Args:
         max_ngrams: The bound on the models' size, shared evenly by at most ``MAX_LANGUAGES``
-            languages. Beyond it, a language's rarest n-grams are left to the lower orders.
+            languages; what a small one does not use goes to the larger ones. Only if all together
+            exceed it are the rarest n-grams of the largest left to the lower orders.
         false_rejection_rate: At most this share of the calibration texts lies beyond the margin.
         min_margin_bits: The least margin, so that a very uniform corpus does not lose its tail.
     """
@@ -252,14 +254,17 @@ def _counts_of_all_orders(labelled: DataFrame) -> DataFrame:
 
 def _frequent_ngrams(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
     """The statistics of the n-grams above the lowest cut-off that keeps a model in its share."""
-    languages = collect_at_most(counts.select("language").distinct(), MAX_LANGUAGES, "languages")
+    is_final = F.col("is_final")
+    sizes = counts.groupBy("language").agg(F.count_if(is_final), F.count_if(~is_final))
+    sizes = collect_at_most(sizes.drop("language"), MAX_LANGUAGES, "languages")
+    final, unbiased = (_largest_share(own.to_numpy(), max_ngrams) for own in sizes.columns)
     # A model has at most 256 levels, which bounds the window and the broadcast.
     counts = counts.withColumn("level", F.floor(4 * F.log2("n_seen")))
     from_the_top = Window.partitionBy(*_MODEL).orderBy(F.desc("level"))
     levels = (
         counts.groupBy(*_MODEL, "level")
         .agg(F.sum(F.count("*")).over(from_the_top).alias("n_ngrams"))
-        .filter(F.col("n_ngrams") * languages.num_rows <= max_ngrams)
+        .filter(F.col("n_ngrams") <= F.when(is_final, final).otherwise(unbiased))
     )
     once, twice = (F.count_if(F.col("n") == n) for n in (1, 2))
     discount = F.when(F.least(once, twice) > 0, once / (once + 2 * twice))
@@ -276,6 +281,12 @@ def _frequent_ngrams(counts: DataFrame, max_ngrams: int) -> pd.DataFrame:
     return kept.select(*_MODEL, "order", *_STATISTICS).toArrow().to_pandas()
 
 
+def _largest_share(sizes: np.ndarray, budget: int) -> int:
+    """The highest ceiling on the sizes under which they add up to no more than the budget."""
+    left = budget - offsets_of(np.sort(sizes))[:-1]
+    return int(np.max(left // np.arange(len(sizes), 0, -1), initial=0))
+
+
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch.drop_columns("text").to_pandas().groupby(["language", "calibrates"])

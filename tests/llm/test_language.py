@@ -103,6 +103,22 @@ def test_a_bounded_model_rests_on_all_counts_and_loses_no_probability(spark, ide
         assert next(language.probabilities([bounded], after_one_context)).sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("max_ngrams", [4000, 10_000])
+def test_stray_labels_take_only_the_room_that_they_use(spark, identifier, max_ngrams):
+    def sizes(fitted: language.LanguageIdentifier) -> list[int]:
+        return [sum(len(own.hashes) for own in model.shares.values()) for model in fitted.models]
+
+    docs = documents(spark, training_rows() + [(n, "q", f"stray{n}") for n in range(200)])
+    crowded = language.fit_language_identifier(docs, max_ngrams=max_ngrams)
+    main, n_stray = sizes(crowded)[:3], sum(sizes(crowded)[3:])
+    assert sum(main) + n_stray <= max_ngrams and min(main) > 500
+    assert (main == sizes(identifier)) == (max_ngrams == 10_000)
+
+    pick, names = random.Random(6), LEARNED * 50
+    predicted, _, rejected, *_ = crowded.identify(pa.array([prose(pick, 5, n) for n in names]))
+    assert list(predicted) == names and not rejected.any()
+
+
 def test_a_language_whose_long_ngrams_are_all_rare_is_known_by_its_characters(spark):
     pick, characters = random.Random(5), [chr(0x4E00 + n) for n in range(300)]
     unseen, *texts = ("".join(pick.choices(characters, k=3000)) for _ in range(6))
