@@ -2,7 +2,8 @@
 
 JSON sets no limits, but the parser does: on nesting, and on the length of numbers, names and
 strings. It also takes all lone surrogates in names for the same character. The rewritten text keeps
-every kind of value in its place. Only the parts beyond the limits get stand-ins.
+every kind of value in its place. Only the parts beyond the limits get stand-ins, so values that are
+passed on must be cut from the original text instead.
 """
 
 import hashlib
@@ -65,6 +66,32 @@ def fit_to_parser(text: str) -> str | None:
     return None if expected else "".join(kept)
 
 
+def written_elements(text: str) -> list[str]:
+    """The elements of a valid array, or the names and values of an object, as compact JSON."""
+    elements, tokens, depth = [], [], 0
+    for match in _TOKEN.finditer(text):
+        token = match[0]
+        depth -= token in "]}"
+        if depth > 1 or depth == 1 and token not in ",:":
+            tokens.append(token)
+        elif tokens:
+            elements.append("".join(tokens))
+            tokens = []
+        depth += token in "[{"
+    return elements
+
+
+def written_members(text: str) -> dict[str, str]:
+    """The values of a valid object by name, as JSON text, however deep or long they are."""
+    elements = written_elements(text)
+    return dict(zip(map(json.loads, elements[::2]), elements[1::2]))
+
+
+def string_value(token: str) -> str:
+    """The whole text of a JSON string. UTF-8 cannot hold a lone surrogate, which becomes ``?``."""
+    return json.loads(token).encode(errors="replace").decode()
+
+
 def _fitted_name(name: str) -> str:
     if len(name) <= _MAX_NAME and not re.search("[\ud800-\udfff]", name):
         return json.dumps(name, ensure_ascii=False)

@@ -34,11 +34,13 @@ def parse_strict(text: Column) -> Column:
 def parse_beyond_limits(rows: DataFrame, text: Column, name: str) -> DataFrame:
     """Add the text as a variant like ``parse_strict``, however deep or long its parts are.
 
-    Only texts that Spark may have refused for its own limits are sent to Python.
+    Only texts that Spark may have refused for its own limits are sent to Python. Their variants may
+    hold stand-ins, so they are kept in ``original``, which is null for the texts that Spark parsed.
     """
     is_doubtful = (F.octet_length(text) > SAFE_LENGTH) | _is_harmful(text)
     fitted = F.arrow_udf(fit_texts, "string")(F.when(F.isnull(name) & is_doubtful, text))
     parsed = rows.withColumn(name, parse_strict(text))
+    parsed = parsed.withColumn("original", F.when(F.isnull(name), text))
     return parsed.withColumn(name, F.coalesce(name, F.try_parse_json(fitted)))
 
 

@@ -4,10 +4,12 @@ An ordinary text is parsed once, with built-in functions, and nothing here shuff
 input has the text in ``geojson`` and the form that it should have in ``geojson_type``.
 """
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import geojson
+from milepost.functions.json_limits import string_value, written_elements, written_members
 from milepost.functions.json_text import (
     KEEP_NULLS,
     as_number,
@@ -24,6 +26,7 @@ END_POINTS = ["start_lon", "start_lat", "end_lon", "end_lat"]
 FEATURE_PROPERTIES = ["road", "direction", "miles", "aadt"]
 OFF_GLOBE = "point -> abs(point[0]) > 180 OR abs(point[1]) > 90"
 _HAS_FEATURES = "geojson_type IN ('Feature', 'FeatureCollection')"
+_COPIED = ["properties", "geometry", "road"]
 
 
 def validate_geojson(shapes: DataFrame) -> DataFrame:
@@ -39,9 +42,19 @@ def valid_shapes(shapes: DataFrame) -> DataFrame:
     ``document`` is the whole value as a variant. ``features`` lists the features, if it has any.
     ``geometries`` has the parts of each feature, or of the one bare geometry.
     """
-    parsed = "IF(fault IS NULL, array(struct(document, features, geometries)), NULL)"
-    kept = shapes.drop("geojson").columns
-    return _parse(shapes.filter("geojson IS NOT NULL")).selectExpr(*kept, f"inline({parsed})")
+    return _valid_shapes(shapes)
+
+
+def valid_shapes_with_copies(shapes: DataFrame) -> DataFrame:
+    """``valid_shapes`` with ``copies``, for jobs that pass values on.
+
+    A text beyond the parser's limits has stand-ins in its variants. Its ``copies`` list each
+    feature's whole ``properties``, ``geometry`` and ``road``. The list is empty for any other text.
+    """
+    original = F.expr(f"IF({_HAS_FEATURES}, original, NULL)")
+    fields = ", ".join(f"{name}: string" for name in _COPIED)
+    copies = F.arrow_udf(_copy_features, f"array<struct<{fields}>>")(original)
+    return _valid_shapes(shapes, "original").withColumn("copies", copies).drop("original")
 
 
 def shape_bounds(shapes: DataFrame) -> DataFrame:
@@ -95,22 +108,25 @@ def audit_geometries(shapes: DataFrame) -> DataFrame:
 
 def flatten_features(shapes: DataFrame) -> DataFrame:
     """One typed row per feature of the valid features and feature collections."""
-    features = valid_shapes(shapes.filter(_HAS_FEATURES)).selectExpr(
+    features = valid_shapes_with_copies(shapes.filter(_HAS_FEATURES)).selectExpr(
         "shape_id",
         *STATE_YEAR,
         "tmc",
-        "posexplode(arrays_zip(features, geometries)) AS (feature_index, item)",
+        "posexplode(arrays_zip(features, geometries, copies)) AS (feature_index, item)",
     )
     geometry = "item.features.geometry"
+    geometry_text = f"coalesce(item.copies.geometry, to_json({geometry}))"
+    road, miles = _road_properties(F.col("item.features.properties"))
     return features.select(
         "shape_id",
         "feature_index",
         *STATE_YEAR,
         "tmc",
-        *_road_properties(F.col("item.features.properties")),
+        F.coalesce("item.copies.road", road).alias("road"),
+        miles,
         F.expr(f"{geojson.read(geometry, 'string', '$.type')} AS geometry_type"),
         F.expr(f"bigint(size({geojson.positions_of('item.geometries')})) AS n_positions"),
-        F.expr(f"IF(is_variant_null({geometry}), NULL, to_json({geometry})) AS geometry"),
+        F.expr(f"IF(is_variant_null({geometry}), NULL, {geometry_text}) AS geometry"),
     )
 
 
@@ -159,6 +175,29 @@ def segment_feature() -> Column:
     return F.to_json(feature, KEEP_NULLS)
 
 
+def _valid_shapes(shapes: DataFrame, *more: str) -> DataFrame:
+    parts = ", ".join(["document", "features", "geometries", *more])
+    parsed = f"IF(fault IS NULL, array(struct({parts})), NULL)"
+    kept = shapes.drop("geojson").columns
+    return _parse(shapes.filter("geojson IS NOT NULL")).selectExpr(*kept, f"inline({parsed})")
+
+
+def _copy_features(texts: pa.Array) -> pa.Array:
+    def copy(feature: dict[str, str]) -> tuple:
+        road = written_members(feature["properties"]).get("road", "null")
+        road = string_value(road) if road.startswith('"') else None
+        return feature["properties"], feature["geometry"], road
+
+    def copy_all(text: str) -> list[tuple]:
+        members = written_members(text)
+        if string_value(members["type"]) == "Feature":
+            return [copy(members)]
+        return [copy(written_members(each)) for each in written_elements(members["features"])]
+
+    copies = [copy_all(text) if text else [] for text in texts.to_pylist()]
+    return pa.array(copies, pa.list_(pa.struct([(name, pa.string()) for name in _COPIED])))
+
+
 def _road_properties(properties: Column) -> list[Column]:
     return [
         as_string(member(properties, "road")).alias("road"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions import tiles
 from milepost.functions.json_text import KEEP_NULLS
 from milepost.model import STATE_YEAR
-from milepost.operators.shapes import OFF_GLOBE, valid_shapes
+from milepost.operators.shapes import OFF_GLOBE, valid_shapes_with_copies
 
 TILE = ["z", "x", "y"]
 MAX_ZOOM = 24
@@ -28,10 +28,11 @@ def drawable_pieces(shapes: DataFrame) -> DataFrame:
     flat = "transform(paths, path -> transform(path, point -> slice(point, 1, 2)))"
     is_open = "kind = 'Polygon' AND path[0] != element_at(path, -1)"
     closed = f"transform(paths, path -> IF({is_open}, array_append(path, path[0]), path))"
+    properties = F.coalesce("copies.properties", F.to_json("features.properties", KEEP_NULLS))
     return (
-        valid_shapes(shapes.filter(_HAS_LAYER))
-        .selectExpr(*kept, "inline(arrays_zip(features, geometries))")
-        .selectExpr(*kept, "features.properties", "explode(geometries) AS part")
+        valid_shapes_with_copies(shapes.filter(_HAS_LAYER))
+        .selectExpr(*kept, "inline(arrays_zip(features, geometries, copies))")
+        .select(*kept, properties.alias("properties"), F.explode("geometries").alias("part"))
         .selectExpr(*kept, "properties", f"{kind} AS kind", "explode(part.polygons) AS paths")
         .filter("size(flatten(paths)) > 0")
         .withColumn("is_on_globe", F.expr(f"NOT exists(flatten(paths), {OFF_GLOBE})"))
@@ -102,7 +103,7 @@ def _feature() -> Column:
     return F.format_string(
         '{"type":"Feature","id":%d,"properties":%s,"geometry":{"type":"%s","coordinates":%s}}',
         "shape_id",
-        F.coalesce(F.to_json("properties", KEEP_NULLS), F.lit("null")),
+        F.coalesce("properties", F.lit("null")),
         "kind",
         coordinates,
     )

@@ -2,13 +2,14 @@
 
 import json
 import random
+from pathlib import Path
 
 from milepost.functions.geojson import FORMS, form_schema
 from milepost.functions.json_limits import fit_to_parser
 from milepost.model import GEOJSON_SCHEMAS, SHAPES
 from milepost.operators.describe import standard_registry
 from milepost.operators.shapes import validate_geojson
-from milepost.plans import spatial
+from milepost.plans import publishing, spatial
 from milepost.sources.lake import Lake
 from milepost.streaming.roads import stream_geojson_quarantine
 from tests.compare import by_key, rows
@@ -170,6 +171,29 @@ def test_values_beyond_the_parsers_limits_are_valid_and_reach_later_jobs(spark,
     assert rows(routed, "n_accepted", "n_quarantined") == [(6, 3)]
 
 
+def test_values_beyond_the_parsers_limits_are_passed_on_whole(spark, lake, location):
+    extreme = f'"deep":{"[" * 300}7{"]" * 300},"{"n" * 60_000}":{"1" * 1100},"\\ud800":"],:"'
+    road = "r" * 20_000_001
+    geometry, properties = f"{POINT[:-1]},{extreme}}}", f'{{{extreme},"road":"{road}"}}'
+    feature = '{"type":"Feature",\n"geometry": %s, "properties": %s}'
+    listed = ", ".join([feature % ("null", "null"), feature % (geometry, properties)])
+    texts = {
+        "FeatureCollection": f'{{"type":"FeatureCollection","features":[{listed}]}}',
+        "Feature": feature % (geometry, '{"road":5}'),
+    }
+    for number, (form, text) in enumerate(texts.items()):
+        layer = {"state": "ny", "data_year": 2021}
+        lake.add(SHAPES, {"shape_id": number, "geojson_type": form, "geojson": text} | layer)
+
+    features = spatial.flatten_features(spark, lake.write())
+    found = rows(features, "shape_id", "feature_index", "road", "geometry")
+    assert [row[3] for row in found] == [None, geometry, geometry]
+    assert [row[2] and len(row[2]) for row in found] == [None, len(road), None]
+    publishing.publish_map_tiles(spark, lake.write(), location, zooms=[0])
+    (tile,) = Path(location).rglob("*.geojson")
+    assert tile.read_text().count(properties) == 1
+
+
 def test_fitting_accepts_exactly_strict_json_and_keeps_its_value():
     def strictly(text):
         def unique(members):
