@@ -30,14 +30,14 @@ def aggregate_travel_times(
 
     Repeats and revisions of a reading count once, with the values received last. Only finite
     values above 0 are averaged. Rows without a state, code or time go to ``incomplete_readings``.
-    ``TableStore.read_parts`` reads one interval length alone.
+    The table is partitioned by ``interval_minutes``, so a filter on it opens one length alone.
     """
     rows = Lake(spark, data_dir).read(READINGS)
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in readings.READING)
     averages = readings.average_readings(rows.filter(is_complete), interval_minutes)
     with TableStore(spark, output_dir).commit() as change:
         change.replace(INCOMPLETE_READINGS, rows.filter(f"NOT ({is_complete})"))
-        stored = change.replace(AVERAGES, averages, split_by="interval_minutes")
+        stored = change.replace(AVERAGES, averages, partition_by=["interval_minutes"])
     if n_rejected := change.n_written[INCOMPLETE_READINGS]:
         log.warning("%d readings are incomplete; see %s", n_rejected, INCOMPLETE_READINGS)
     return stored

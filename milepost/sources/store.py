@@ -14,8 +14,9 @@ import copy
 import json
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -25,8 +26,6 @@ from pyspark.sql.types import StructType
 from milepost.session import fresh_folder
 from milepost.sources import files
 
-_PART = "part"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another job committed to the store after this one had read it."""
@@ -66,19 +65,6 @@ class TableStore:
         """All rows of the table."""
         return self._read_folders(table, self.folders(table))
 
-    def read_parts(self, table: str, parts: Iterable[object]) -> DataFrame:
-        """Only the files with the given values of ``split_by``; all if the table is not split."""
-        if not self._state["tables"][table].get("split_by"):
-            return self.read(table)
-        wanted = {f"{_PART}={part}" for part in parts}
-        paths = [
-            f"{folder}/{name}"
-            for folder in self.folders(table)
-            for name in files.list_names(self.spark, folder)
-            if name in wanted
-        ]
-        return self._read_folders(table, paths)
-
     def at(self, version: int) -> "TableStore":
         """The store as an earlier commit left it."""
         return TableStore(self.spark, self.location, version)
@@ -130,8 +116,7 @@ class TableStore:
         self.version, self._state = self.version + 1, change.state
 
     def _read_folders(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._state["tables"][table]["schema"])
-        return _read_parquet(self.spark, schema, folders)
+        return _read_parquet(self.spark, self._state["tables"][table], folders)
 
     def _latest_version(self) -> int:
         names = files.list_names(self.spark, f"{self.location}/_commits")
@@ -157,32 +142,35 @@ class Change:
         """Whether the table is stored or has been written by this change."""
         return table in self.state["tables"]
 
-    def replace(self, table: str, rows: DataFrame, split_by: str | None = None) -> DataFrame:
-        """Make the rows the table's whole content. A table that was split stays so."""
-        replaced = self.state["tables"].pop(table, {})
-        return self.append(table, rows, split_by=split_by or replaced.get("split_by"))
+    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make the rows the table's whole content. A table that was partitioned stays so."""
+        before = self.state["tables"].pop(table, {}).get("partition_by", ())
+        return self.append(table, rows, partition_by=partition_by or before)
 
     def append(
-        self, table: str, rows: DataFrame, max_rows_per_file: int = 0, split_by: str | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        max_rows_per_file: int = 0,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Add rows to a table, creating it if needed. They must have the table's columns.
 
-        ``split_by`` is SQL for a whole number. Rows with different numbers go to different files.
+        ``partition_by`` names the columns by which Spark partitions the files of a new table.
         """
-        new_table = {"schema": rows.schema.jsonValue(), "folders": [], "split_by": split_by}
+        new_table = {"schema": rows.schema.jsonValue(), "folders": []}
+        if partition_by:
+            new_table["partition_by"] = list(partition_by)
         entry = self.state["tables"].setdefault(table, new_table)
         schema = StructType.fromJson(entry["schema"])
         if schema.simpleString() != rows.schema.simpleString():
             raise ValueError(
                 f"{table} holds {schema.simpleString()}, not {rows.schema.simpleString()}"
             )
-        if split_by and split_by != entry.get("split_by"):
-            self.replace(table, self._read(table, entry["folders"]), split_by)
-            return self.append(table, rows, max_rows_per_file)
 
-        written, parts = Observation(), [_PART] if entry.get("split_by") else []
+        written, parts = Observation(), entry.get("partition_by", [])
         if parts:
-            rows = rows.withColumn(_PART, F.expr(entry["split_by"])).hint("rebalance", _PART)
+            rows = rows.hint("rebalance", *parts)
         counted = rows.observe(written, F.count("*").alias("n_rows"))
         writer = counted.write.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(self._add_folder(table), partitionBy=parts)
@@ -213,9 +201,8 @@ class Change:
             del self.state["notes"][key]
 
     def _read(self, table: str, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.state["tables"][table]["schema"])
         paths = [f"{self._store.location}/{folder}" for folder in folders]
-        return _read_parquet(self._store.spark, schema, paths)
+        return _read_parquet(self._store.spark, self.state["tables"][table], paths)
 
     def _add_folder(self, table: str) -> str:
         folder = f"{table}/{self._store.version + 1:010d}-{uuid.uuid4().hex[:12]}"
@@ -223,5 +210,10 @@ class Change:
         return f"{self._store.location}/{folder}"
 
 
-def _read_parquet(spark: SparkSession, schema: StructType, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*map(files.literal, folders), recursiveFileLookup=True)
+def _read_parquet(spark: SparkSession, entry: dict, folders: list[str]) -> DataFrame:
+    schema, paths = StructType.fromJson(entry["schema"]), list(map(files.literal, folders))
+    if not (paths and entry.get("partition_by")):
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    # Spark finds partitions below only one root at a time, and puts their columns last.
+    scans = (spark.read.schema(schema).parquet(path).select(*schema.names) for path in paths)
+    return reduce(lambda so_far, scan: so_far.union(scan), scans)

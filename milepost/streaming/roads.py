@@ -117,11 +117,15 @@ def stream_travel_time_statistics(
     """Keep daily delivery statistics of the readings, despite repeated, revised and late rows.
 
     Any reading may be revised at any time, and there are too many to hold in Spark's state. So
-    they are kept in a table that is split by month. Each batch opens just the months that it
+    they are kept in a table that is partitioned by month. Each batch opens just the months that it
     touches, and computes anew just its days.
     """
     store = TableStore(spark, output_dir)
     statistics = KeyedTable(store, DAILY_STATISTICS, _DAY)
+    if store.has(RECEIVED_READINGS) and "month" not in store.read(RECEIVED_READINGS).columns:
+        with store.commit() as change:  # Readings that were stored without their month gain it.
+            stored = _fold_readings(store.read(RECEIVED_READINGS))
+            change.replace(RECEIVED_READINGS, stored, partition_by=["month"])
 
     def revise(change: Change, rows: DataFrame) -> None:
         versions = rows.dropna(subset=["state", "tmc", "measured_at"]).selectExpr(
@@ -132,7 +136,8 @@ def stream_travel_time_statistics(
             "struct(received_at, speed) AS newest",
         )
         fold_piled_up(store, change, RECEIVED_READINGS, _fold_readings)
-        readings = change.append(RECEIVED_READINGS, _fold_readings(versions), split_by=_MONTH)
+        readings = _fold_readings(versions)
+        readings = change.append(RECEIVED_READINGS, readings, partition_by=["month"])
         if store.has(RECEIVED_READINGS):
             readings = _fold_readings(_same_days(store, readings).union(readings))
         statistics.merge(change, _daily_statistics(readings))
@@ -144,18 +149,19 @@ def stream_travel_time_statistics(
 
 def _fold_readings(versions: DataFrame) -> DataFrame:
     """One row per reading. The result can be folded again with rows that arrive later."""
-    return versions.groupBy("measured_date", "state", "tmc", "measured_at").agg(
+    readings = versions.groupBy("measured_date", "state", "tmc", "measured_at").agg(
         F.sum("n_rows").alias("n_rows"),
         F.min("first_received").alias("first_received"),
         F.max("newest").alias("newest"),
     )
+    return readings.withColumn("month", F.expr(_MONTH))
 
 
 def _same_days(store: TableStore, arrived: DataFrame) -> DataFrame:
     """The stored readings of the days that have new ones."""
     days = materialize(arrived.select(*_DAY).distinct())
     months = [month for (month,) in days.selectExpr(_MONTH).distinct().collect()]
-    stored = store.read_parts(RECEIVED_READINGS, months)
+    stored = store.read(RECEIVED_READINGS).filter(F.col("month").isin(months))
     return join_lookup(stored, days, _DAY, "left_semi").select(*stored.columns)
 
 

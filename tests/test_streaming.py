@@ -149,12 +149,28 @@ def test_a_batch_opens_only_its_months_and_folders_are_folded(spark, lake, locat
             arrive(measured)
     assert len(TableStore(spark, location).folders(roads.RECEIVED_READINGS)) == 2
 
-    between = list(Path(location).glob("received_readings/*/part=201806/*.parquet"))
+    between = list(Path(location).glob("received_readings/*/month=201806/*.parquet"))
     for path in between:
         path.write_text("damaged on purpose, so that reading it would fail")
     assert between and arrive("2015-01-01", "2020-01-01") == [2, 1, 2]
 
 
+def test_readings_that_were_stored_without_their_month_are_still_revised(spark, lake, location):
+    reading = {"state": "ny", "tmc": "a", "measured_at": moment("2015-01-01")}
+    lake.add(READINGS, reading)
+    roads.stream_travel_time_statistics(spark, lake.write(), location)
+    store = TableStore(spark, location)
+    stored = store.read(roads.RECEIVED_READINGS)
+    assert rows(stored, "month") == [(201501,)]
+    with store.commit() as change:
+        del change.state["tables"][roads.RECEIVED_READINGS]
+        change.append(roads.RECEIVED_READINGS, stored.drop("month"))
+
+    lake.add(READINGS, reading)
+    found = roads.stream_travel_time_statistics(spark, lake.write(), location)
+    assert rows(found, "n_rows", "n_readings") == [(2, 1)]
+
+
 def test_alerts_count_a_change_once_and_follow_what_loads_store(spark, lake, location):
     def labelled(number, table, label):
         statistics = f'{{"previous_version_comparison":"{label}"}}'

@@ -1,4 +1,5 @@
 import math
+from pathlib import Path
 
 from milepost.model import READINGS
 from milepost.plans import travel_times
@@ -30,7 +31,11 @@ def test_the_last_revision_counts_once_in_each_interval_length(spark, lake, loca
         (60, "02:00", 3, 30.0, 30.0),
     ]
     store = TableStore(spark, location)
-    assert rows(store.read_parts(travel_times.AVERAGES, [60]), "n_readings") == [(3,)]
+    shorter = list(Path(location).glob("travel_time_averages/*/interval_minutes=*5/*.parquet"))
+    for path in shorter:
+        path.write_text("damaged")  # Made up for the test, so that reading the file would fail.
+    hourly = store.read(travel_times.AVERAGES).filter("interval_minutes = 60")
+    assert shorter and rows(hourly, "n_readings") == [(3,)]
     assert rows(store.read(travel_times.INCOMPLETE_READINGS), "measured_at") == [(None,)]
 
 
