@@ -16,6 +16,7 @@ from milepost.model import (
     TABLE_KEY,
 )
 from milepost.operators import chains, describe, geography
+from milepost.operators.execution import count_repeats
 from milepost.operators.joins import join_lookup
 from milepost.sources.catalog import Catalog
 from milepost.sources.lake import Lake
@@ -71,8 +72,8 @@ def number_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the downloads as change detection sees them: each distinct content with its count."""
     stack = Lake(spark, data_dir).downloads()
-    contents = stack.rows_of(stack.snapshots).groupBy("snapshot_id", *stack.content)
-    return stack.with_snapshot(contents.agg(F.count("*").alias("n_rows")))
+    contents = stack.rows_of(stack.snapshots).select("snapshot_id", *stack.content)
+    return stack.with_snapshot(count_repeats(contents))
 
 
 def attach_geography(spark: SparkSession, data_dir: str) -> DataFrame:

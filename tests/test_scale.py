@@ -12,7 +12,7 @@ from milepost import sql_forms
 from milepost.functions import json_text
 from milepost.jobs import JOBS
 from milepost.model import IDENTIFICATION, SHAPES
-from milepost.operators import joins, master, row_changes
+from milepost.operators import execution, joins, master, row_changes
 from milepost.sources import lake as lake_module
 from milepost.sources.lake import Lake
 from tests.compare import assert_matches_sql, rows
@@ -169,3 +169,37 @@ def test_older_snapshots_are_skipped_however_many_are_pending(spark, lake, locat
 def test_the_master_table_is_built_in_one_scan(spark, samples, capsys):
     segments, _ = master.start_master(Lake(spark, samples / "sf0.001").downloads())
     assert plan_of(segments, capsys).count("Location:") == 1
+
+
+def test_distinct_contents_are_shuffled_once_and_before_they_are_grouped(spark, lake, capsys):
+    lake.chain([segment("a", miles=1.5), segment("b"), segment("a", miles=1.5)], [segment("b")])
+    result = JOBS["comparable_rows"](spark, lake.write())
+
+    steps = re.findall(r"\n\(\d+\) (Exchange|\w+Aggregate|Sort)", plan_of(result, capsys))
+    assert steps == ["Exchange", "HashAggregate", "HashAggregate"]
+    assert rows(result, "tmc", "n_rows") == [("a", 2), ("b", 1), ("b", 1)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("n_rows", [1_000, 4_000])
+def test_more_contents_make_more_tasks_and_not_larger_ones(spark, lake, monkeypatch, n_rows):
+    monkeypatch.setattr(execution, "_ROWS_PER_PART", 100)
+    monkeypatch.setattr(execution, "_MIN_PARTS", 1)
+    lake.chain([segment(str(number)) for number in range(n_rows)])
+    result = JOBS["comparable_rows"](spark, lake.write())
+
+    sizes = [size for _, size in rows(result.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == n_rows and max(sizes) < 150
+
+
+def test_equal_rows_are_counted_together_however_many_and_however_written(spark):
+    values = "'a', 0D, 'a', double('-0.0'), 'a', double('NaN'), 'a', -double('NaN'), NULL, NULL"
+    repeated = spark.range(0, 500, 1, 5).selectExpr(f"stack(5, {values}) AS (`the.road`, miles)")
+    # Every part is now oversized, and splitting one would split its counts.
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "16")
+    try:
+        counted = rows(execution.count_repeats(repeated), "`the.road`", "n_rows")
+    finally:
+        spark.conf.unset(setting)
+    assert counted == [(None, 500), ("a", 1000), ("a", 1000)]
