@@ -4,6 +4,9 @@ A stage is a function of a session, the documents that the stage before it kept,
 folder. All but the last return rows of their input, with every column as it was. Null texts and
 texts without a letter go in the first stage, and count as empty in the others. Nulls in other
 columns and repeated rows are ordinary input, and an empty table stays empty.
+
+The stages share their executors, which keep much of the memory that a stage once took. So those
+that hand texts to Python limit the session's Arrow batches, unless it names a size itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,22 +17,25 @@ from milepost.llm.exact_dedup import drop_copies
 from milepost.llm.language import drop_rejected
 from milepost.llm.mixing import mix
 from milepost.llm.simhash import drop_near_copies
-from milepost.session import fresh_folder
+from milepost.session import fresh_folder, limit_python_batches
 from milepost.sources import files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop what fits none of them."""
+    limit_python_batches(spark)
     return drop_rejected(docs, jobs.learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the one with the largest id."""
+    limit_python_batches(spark)
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of close SimHash fingerprints, keep the document with the smallest id."""
+    limit_python_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -40,6 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The packed token ids of every row, with digests of them and of the text they decode to."""
+    limit_python_batches(spark)
     encoded = encode_and_decode(docs, jobs.load_tokenizer())
     return encoded.select("doc_id", *jobs.round_trip_digests(), "lang", "source", "packed_ids")
 

@@ -9,6 +9,8 @@ repeated rows each get their result, and an empty table gives an empty result.
 import itertools
 import json
 import unicodedata
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -21,12 +23,14 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.frames import add_fields, add_text_columns, offsets_of, ranges, runs_of_size
+from milepost.llm.frames import add_fields, add_text_columns, offsets_of, runs_of_size
 from milepost.llm.merges import MergeTable
 from milepost.llm.vocabularies import BYTE_CHARACTERS, token_bytes
 
 _CHUNK_BYTES = 3 << 20
 _CHUNK_TOKENS = 1 << 20
+# Merging and decoding need up to 100 bytes per byte or token, so they take a chunk in such runs.
+_SYMBOLS_AT_ONCE = 1 << 17
 # The pattern that the file format's ByteLevel step splits by.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BEYOND_LATIN = regex.compile(r"[^\x00-˿]+")
@@ -108,25 +112,37 @@ class BytePairTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of non-null texts."""
-        words, text_ends, special_at = [], [0], {}
-        for text in texts.to_pylist():
-            for plain, *special in itertools.batched(self._special.split(text), 2):
-                words += self._splitter.split(plain)
-                if special:
-                    special_at[len(words)] = self._special_ids[special[0]]
-                    words.append("?")  # One byte, to hold the place of one token.
-            text_ends.append(len(words))
-
-        words = pa.array(words, pa.string()).dictionary_encode()
-        tokens, counts = self._encode_words(words.dictionary)
-        codes = words.indices.to_numpy()
-        ids = tokens.astype(np.int32)[ranges(offsets_of(counts)[codes], counts[codes])]
-        word_offsets = offsets_of(counts[codes])
+        words, text_ends, special_at = self._split_texts(texts)
+        runs = runs_of_size(pc.binary_length(words.dictionary).to_numpy(), _SYMBOLS_AT_ONCE)
+        tokens = [self._encode_words(words.dictionary[run]) for run in runs]
+        tokens = pa.chunked_array(tokens, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        ids, word_offsets = np.array(tokens.values), tokens.offsets.to_numpy()
         ids[word_offsets[list(special_at)]] = list(special_at.values())
         return pa.ListArray.from_arrays(word_offsets[text_ends], ids)
 
     def decode(self, token_ids: pa.ListArray) -> list[str]:
         """The texts of non-null lists. Ids that are null or not in the vocabulary are skipped."""
+        runs = runs_of_size(token_ids.value_lengths().to_numpy(), _SYMBOLS_AT_ONCE)
+        return [text for run in runs for text in self._decode_lists(token_ids[run])]
+
+    def _split_texts(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int], dict[int, int]]:
+        """All words, where each text ends among them, and the special tokens' ids by place.
+
+        Words are numbered text by text, so a repeat costs four bytes instead of a string.
+        """
+        code_of = defaultdict(itertools.count().__next__)
+        codes, text_ends, special_at = array("i"), [0], {}
+        for text in texts:
+            for plain, *special in itertools.batched(self._special.split(text.as_py()), 2):
+                codes.extend(map(code_of.__getitem__, self._splitter.split(plain)))
+                if special:
+                    special_at[len(codes)] = self._special_ids[special[0]]
+                    codes.append(code_of["?"])  # One byte, to hold the place of one token.
+            text_ends.append(len(codes))
+        distinct = pa.array(list(code_of), pa.string())
+        return pa.DictionaryArray.from_arrays(np.asarray(codes), distinct), text_ends, special_at
+
+    def _decode_lists(self, token_ids: pa.ListArray) -> list[str]:
         ids = pc.fill_null(token_ids.flatten(), -1).to_numpy()
         pieces = self._spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._spellings))))
         known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
@@ -135,12 +151,13 @@ class BytePairTokenizer:
         texts = pc.binary_join(per_text, self._separator).to_pylist()
         return [text.decode(errors="replace") for text in texts]
 
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
         lengths = pc.binary_length(words).to_numpy()
         data = np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8)
         symbols, last = self._byte_ids[data], offsets_of(lengths)[1:] - 1
         symbols[last] = self._last_byte_ids[data[last]]
-        return self.merges.encode(symbols, lengths)
+        tokens, counts = self.merges.encode(symbols, lengths)
+        return pa.ListArray.from_arrays(offsets_of(counts), tokens.astype(np.int32))
 
 
 def encode_texts(

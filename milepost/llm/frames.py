@@ -43,6 +43,8 @@ def add_text_columns(
                 results = zip(kernel(texts), arrow_fields, strict=True)
                 columns = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+            # Spark reuses the worker, so what Arrow keeps in reserve would burden all later stages.
+            pa.default_memory_pool().release_unused()
 
     return add_fields(rows, F.arrow_udf(compute, fields)(whole_text(text)), fields.names)
 

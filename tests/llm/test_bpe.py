@@ -1,6 +1,8 @@
 import itertools
 import json
 import random
+import string
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,16 @@ def assert_same_encoding(both, texts: list[str]):
     assert ours.decode(encoded) == [library.decode(ids, False) for ids in expected]
 
 
+def peak_bytes_of_round_trip(tokenizer: BytePairTokenizer, texts: list[str]) -> int:
+    chunk = pa.array(texts, pa.string())
+    tracemalloc.start()
+    try:
+        tokenizer.decode(tokenizer.encode(chunk))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def merge_plainly(word: list[int], merges: list[tuple]) -> list[int]:
     for left, right, merged in merges:
         while (left, right) in (pairs := list(itertools.pairwise(word))):
@@ -45,6 +57,20 @@ def test_prose_odd_texts_and_very_long_words_are_encoded_like_the_library(both):
     assert_same_encoding(both, [""])
 
 
+def test_repeated_words_take_little_memory(both):
+    texts = ["to be or not to be " * 200] * 400
+    assert peak_bytes_of_round_trip(both[0], texts) < 8 * sum(map(len, texts))
+    assert_same_encoding(both, texts)
+
+
+def test_many_distinct_words_are_merged_in_little_memory(both):
+    pick = random.Random(2)
+    words = ("".join(pick.choices(string.ascii_lowercase, k=24)) for _ in range(40_000))
+    texts = [" ".join(some) + "<|endoftext|>" for some in itertools.batched(words, 100)]
+    assert peak_bytes_of_round_trip(both[0], texts) < 30 * sum(map(len, texts))
+    assert_same_encoding(both, ["", *texts, ""])
+
+
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text() | st.text("abet '!1\nΣ̣́࣊Ɤ"), max_size=5))
 def test_any_text_is_encoded_like_the_library(both, texts):

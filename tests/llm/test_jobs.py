@@ -9,7 +9,9 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -17,6 +19,7 @@ from milepost.llm import jobs, sql_forms
 from milepost.llm.vocabularies import vocabulary_path
 from tests.compare import assert_same_rows, by_key
 from tests.failures import losing_executors
+from tests.llm.corpus import documents
 from tests.llm.test_simhash import distance, plain_fingerprint
 
 
@@ -110,6 +113,38 @@ def test_reports_on_words_fingerprints_and_tokens(spark, samples):
         assert found == [len(ids), *map(sha256, digests)]
 
 
+@pytest.fixture
+def batch_setting(spark):
+    """The setting for the size of Arrow batches, unset before and after the test."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    yield setting
+    spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize(
+    "stage", ["language_id", "exact_dedup", "simhash_near_dedup", "bpe_encoding"]
+)
+def test_stages_have_whole_texts_handed_to_python_in_small_batches(spark, batch_setting, stage):
+    dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, [(1, "a text", "en")]), "")
+
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def sizes(n_texts: int, length: int) -> list[int]:
+        texts = spark.range(0, n_texts, 1, 1).select(F.lpad("id", length, "a").alias("text"))
+        return [row[0] for row in texts.select(F.arrow_udf(batch_bytes, "long")("text")).collect()]
+
+    assert max(sizes(200, 100_000)) < 3_200_000
+    assert min(sizes(2, 5_000_000)) >= 5_000_000
+
+
+def test_the_pipeline_keeps_a_batch_size_that_the_session_names(spark, batch_setting):
+    spark.conf.set(batch_setting, "20m")
+    corpus_pipeline.encode_tokens(spark, documents(spark, [(1, "a text")]), "")
+    assert spark.conf.get(batch_setting) == "20m"
+
+
 def test_each_stage_of_the_pipeline_takes_effect_while_executors_are_lost(spark, docs, tmp_path):
     foreign = {"doc_id": [-1, -2], "text": ["Съешь же ещё этих мягких булок " * 9, None]}
     pd.concat([docs, pd.DataFrame(foreign)]).to_parquet(tmp_path / "documents.parquet", index=False)
